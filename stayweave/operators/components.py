@@ -1,7 +1,7 @@
 """Connected components by repeated contraction.
 
 Every node merges into the neighbour, or itself, with the least hash, and the graph of the merged
-nodes is treated likewise until no edge is left. A fresh hash in each pass removes a constant share
+nodes is treated likewise until no edge is left. A pass with a fresh hash removes a constant share
 of the nodes on average, so even a long chain takes a logarithmic number of ever smaller passes
 (Bögeholz et al., "In-database connected component analysis", ICDE 2020).
 """
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from stayweave.operators.joins import salted_join
 from stayweave.sources.scratch import materialize
 
+# Small components collapse onto their least node sooner if the hash stays for a few passes.
+_PASSES_PER_HASH = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each end of the undirected ``(source, target)`` edges.
@@ -20,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = [materialize(_merge_into_neighbours(edges, seed=0))]
     while not (edges := materialize(_contract(edges, merges[-1]))).isEmpty():
-        merges.append(materialize(_merge_into_neighbours(edges, seed=len(merges))))
+        merges.append(materialize(_merge_into_neighbours(edges, len(merges) // _PASSES_PER_HASH)))
     components = merges.pop()
     while merges:
         components = _relabel(merges.pop(), "component", components)

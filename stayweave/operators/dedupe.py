@@ -6,14 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_one(rows: DataFrame, key: Sequence[str], prefer: Sequence[Column] = ()) -> DataFrame:
+def keep_one(
+    rows: DataFrame, key: Sequence[str], prefer: Sequence[Column] = (), **totals: Column
+) -> DataFrame:
     """The least row of each key: by ``prefer``, then by its other columns in order, nulls last.
 
+    A column named in ``totals`` is not taken from that row but aggregated over all of the key's.
+
     This is an aggregate and not a window, so each task reduces a hot key to one row before the
     shuffle, and it works on streams. Applied to its own result plus new rows, it gives what it
     would give over all of them.
     """
-    others = [column for column in rows.columns if column not in key]
-    nulls_last = [part for column in others for part in (F.isnull(column), column)]
-    least = rows.groupBy(*key).agg(F.min(F.struct(*prefer, *nulls_last)).alias("_least"))
-    return least.select([name if name in key else f"_least.{name}" for name in rows.columns])
+    kept = [column for column in rows.columns if column not in (*key, *totals)]
+    nulls_last = [part for column in kept for part in (F.isnull(column), column)]
+    least = rows.groupBy(*key).agg(
+        F.min(F.struct(*prefer, *nulls_last)).alias("_least"),
+        *(total.alias(name) for name, total in totals.items()),
+    )
+    return least.selectExpr(*(f"_least.{name}" if name in kept else name for name in rows.columns))

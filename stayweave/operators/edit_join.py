@@ -44,18 +44,22 @@ def edit_distance_join(
         F.col("text").alias("right_text"),
         F.col("text").alias("right_rest"),
     )
-    distance = F.levenshtein("left_text", "right_text", max_distance)
     pairs = candidate_pairs(
         probes,
         indexed,
         partial(_possible_segments, max_distance=max_distance),
         partial(_own_segments, max_distance=max_distance),
-        (distance >= 0) & (F.col("left_group") == F.col("right_group")),
+        F.levenshtein("left_rest", "right_rest", max_distance) >= 0,
         _MAX_DEPTH,
         crowd,
     )
-    found = pairs.select("left_group.*", "left_text", "right_text").distinct()
-    return found.withColumn("distance", distance)
+    return (
+        pairs.where("left_group = right_group")
+        .select("left_group.*", "left_text", "right_text")
+        .withColumn("distance", F.levenshtein("left_text", "right_text", max_distance))
+        .where("distance >= 0")
+        .distinct()
+    )
 
 
 def _own_segments(rows: DataFrame, max_distance: int) -> DataFrame:

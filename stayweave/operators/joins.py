@@ -31,12 +31,14 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which ``rows`` may have hot keys.
 
-    A small ``lookup`` is broadcast, so nothing is shuffled. Otherwise the keys of ``rows`` are
-    counted, the rows of each hot key are dealt over several salts, and only the lookup rows of
+    A small ``lookup`` is broadcast, and small ``rows`` cannot overload a task. Otherwise their keys
+    are counted, the rows of each hot key are dealt over several salts, and only the lookup rows of
     those keys are copied to every salt. The salt depends on a row's input partition alone, so it
     spreads identical rows too and comes out the same when a lost task runs again.
     """
     on = list(on)
+    if is_small(rows):
+        return rows.join(lookup, on, how)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), on, how)
     hot_keys = F.broadcast(_hot_keys(rows, on))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayweave.functions.keys import name_key
-from stayweave.operators.joins import salted_join, union_all
+from stayweave.operators.joins import union_all
 from stayweave.plans.catalog.job import republish_groups
 from stayweave.plans.matching.names import NAME_GROUP
 from stayweave.plans.prepare import enrich
@@ -34,33 +34,35 @@ def apply_batch(batch: Sources, store: Store, number: int) -> None:
     if totals.holds(number):
         return
     with scratch_scope(store.spark):
-        arrived = _batch_totals(batch)
-        stored = totals.read_or_empty(like=_placed(arrived, batch))
-        before = stored.join(arrived, LISTING_KEY, "semi")
-        after = materialize(_placed(_combine(arrived, before), batch))
-        groups = materialize(union_all([before, after]).select(NAME_GROUP).distinct())
-        current = union_all([stored.join(after, LISTING_KEY, "anti"), after])
-        listings = enrich.finish_listings(salted_join(current, groups, NAME_GROUP, "semi"), batch)
-        republish_groups(store, groups, batch.masters, listings, service_scores(batch))
-        totals.patch(after, run=number)
+        stored = totals.read() if totals.exists() else None
+        updated = materialize(_updated_totals(batch, stored))
+        untouched = [stored.join(updated, LISTING_KEY, "anti")] if stored else []
+        republish_groups(
+            store,
+            groups=updated.select(F.inline(F.array(F.struct(*NAME_GROUP), "former_group"))),
+            masters=batch.masters,
+            listings=enrich.finish_listings(union_all([updated, *untouched]), batch),
+            service=service_scores(batch),
+        )
+        totals.patch(updated.drop("former_group"), run=number)
 
 
-def _batch_totals(batch: Sources) -> DataFrame:
-    """One row per listing key in the batch; prices and reviews may come before the listing."""
-    figures = [enrich.lowest_prices(batch.prices), enrich.count_reviews(batch.reviews)]
-    totals = latest_crawls(batch.listings)
-    for figure in figures:
-        totals = totals.join(figure, LISTING_KEY, "full")
-    return materialize(totals)
+def _updated_totals(batch: Sources, stored: DataFrame | None) -> DataFrame:
+    """The totals of each listing key in the batch, with its name group now and before.
 
-
-def _combine(arrived: DataFrame, before: DataFrame) -> DataFrame:
-    both = arrived.union(before.withColumnRenamed("hotel_id", "id").select(arrived.columns))
-    figures = both.groupBy(LISTING_KEY).agg(
-        F.min("final_amount_min").alias("final_amount_min"), F.sum("review").alias("review")
+    A key may have prices and reviews before its first crawl arrives, so it keeps them meanwhile.
+    """
+    rows = union_all(
+        [batch.listings, enrich.lowest_prices(batch.prices), enrich.count_reviews(batch.reviews)]
+    ).withColumn("former_group", F.lit(None).cast("struct<province_id bigint, name_key string>"))
+    if stored:
+        earlier = stored.join(rows.select(LISTING_KEY).distinct(), LISTING_KEY, "semi")
+        as_crawled = {"id": F.col("hotel_id"), "former_group": F.struct(*NAME_GROUP)}
+        rows = rows.union(earlier.withColumns(as_crawled).select(rows.columns))
+    merged = latest_crawls(
+        rows,
+        final_amount_min=F.min("final_amount_min"),
+        review=F.sum("review"),
+        former_group=F.max("former_group"),
     )
-    return latest_crawls(both.drop("final_amount_min", "review")).join(figures, LISTING_KEY)
-
-
-def _placed(totals: DataFrame, sources: Sources) -> DataFrame:
-    return place_in_provinces(totals, sources).withColumn("name_key", name_key("name"))
+    return place_in_provinces(merged, batch).withColumn("name_key", name_key("name"))

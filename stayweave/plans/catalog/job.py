@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stayweave.functions.formats import offer_as_map, offer_as_struct
 from stayweave.operators.joins import salted_join
 from stayweave.plans.catalog.offers import CATALOG_COLUMNS, catalog_masters, consolidate
-from stayweave.plans.matching.names import NAME_GROUP
+from stayweave.plans.matching.names import NAME_GROUP, keyed
 from stayweave.plans.prepare.job import (
     CLEAN_LISTINGS,
     CLEAN_MASTERS,
@@ -28,7 +28,8 @@ def publish_catalog(store: Store, run: int | None = None, legacy: bool = False)
     With ``legacy`` empty name keys match each other and prices are compared as text.
     """
     masters = catalog_masters(store[CLEAN_MASTERS].read(), legacy)
-    hotels = consolidate(masters, store[CLEAN_LISTINGS].read(), store[SERVICE_SCORES].read(), legacy)
+    listings = keyed(store[CLEAN_LISTINGS].read())
+    hotels = consolidate(masters, listings, store[SERVICE_SCORES].read(), legacy)
     store[CATALOG].upsert(_stored_form(hotels, run), run)
 
 
@@ -43,7 +44,7 @@ def republish_groups(
 ) -> DataFrame:
     """Rebuild only the hotels of some name groups, deleting those that have no offer left.
 
-    ``listings`` must hold all clean listings of those groups. Returns the ids of the hotels.
+    ``listings`` must hold all keyed clean listings of those groups. Returns the ids of the hotels.
     """
     wanted = groups.select(NAME_GROUP).distinct()
     affected = materialize(salted_join(catalog_masters(masters), wanted, NAME_GROUP, "semi"))

@@ -8,7 +8,7 @@ from stayweave.operators.joins import salted_join
 from stayweave.plans.matching.names import NAME_GROUP, keyed, named
 from stayweave.plans.prepare.enrich import clean_listings, zero_for_missing_numbers
 from stayweave.plans.prepare.service import service_scores, with_value_for_money
-from stayweave.sources.raw import Sources
+from stayweave.sources.raw import SOURCE_TABLES, Sources
 from stayweave.sources.schemas import LISTING_KEY
 
 MASTER_COLUMNS = ["address", "star_number", "overall_score", "checkin_time", "checkout_time"]
@@ -56,14 +56,14 @@ def consolidate(
 ) -> DataFrame:
     """The catalogue columns of every linked master, and the key and amount of its first offer.
 
-    ``masters`` come from ``catalog_masters`` and ``listings`` are clean ones. Listings without a
+    ``masters`` come from ``catalog_masters`` and ``listings`` are clean and keyed. Those without a
     master are dropped before any list is built, and a list is built once per name group, so nothing
     is gathered that is not one cell of the result.
 
     With ``legacy`` the price is the least price text instead of the least amount, as under the
     rules that this catalogue replaces: "1,200,000" then beats "950,000", and "0" beats both.
     """
-    linked = salted_join(keyed(listings), masters.select(NAME_GROUP).distinct(), NAME_GROUP, "semi")
+    linked = salted_join(listings, masters.select(NAME_GROUP).distinct(), NAME_GROUP, "semi")
     lists = offer_lists(with_value_for_money(linked, service))
     if legacy:
         lists = lists.withColumn("price", F.array_min("suggest.price"))
@@ -73,5 +73,5 @@ def consolidate(
 
 def catalog_from(sources: Sources) -> DataFrame:
     """The consolidated hotels straight from the sources, for reports that need no store."""
-    masters = catalog_masters(sources.masters)
-    return consolidate(masters, clean_listings(sources), service_scores(sources))
+    masters = catalog_masters(sources.require(*SOURCE_TABLES).masters)
+    return consolidate(masters, keyed(clean_listings(sources)), service_scores(sources))

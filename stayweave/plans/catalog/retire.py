@@ -29,7 +29,7 @@ def retire_listings(store: Store, crawls: DataFrame, unseen_since: datetime) ->
         store,
         groups=keyed(vanished),
         masters=store[CLEAN_MASTERS].read(),
-        listings=listings.join(vanished, LISTING_KEY, "anti"),
+        listings=keyed(listings.join(vanished, LISTING_KEY, "anti")),
         service=store[SERVICE_SCORES].read(),
     )
     store[CLEAN_LISTINGS].delete(vanished)

@@ -1,5 +1,6 @@
 """The prepare job: from the raw sources to five stored tables."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -34,8 +35,9 @@ def prepare(sources: Sources, store: Store, run: int | None = None) -> None:
         (PROVIDER_DIM, lambda: enrich.provider_names(sources.providers)),
     ]
 
-    def upsert(layout: Layout, build) -> None:
-        store[layout].upsert(build(), run)
+    def upsert(layout: Layout, build: Callable[[], DataFrame]) -> None:
+        if not store[layout].holds(run):
+            store[layout].upsert(build(), run)
 
     run_together(store.spark, *(partial(upsert, *table) for table in tables))
 

@@ -15,12 +15,12 @@ STATUSES = ("no_address", "foreign", "unresolved", "located")
 
 def newest_first() -> Column:
     """A sort key that puts the latest crawl first."""
-    return -F.unix_micros("crawled_at")
+    return F.expr("-unix_micros(crawled_at)")
 
 
-def latest_crawls(listings: DataFrame) -> DataFrame:
+def latest_crawls(listings: DataFrame, **totals: Column) -> DataFrame:
     """Each listing's latest row with an address; one without only if there is no other."""
-    return keep_one(listings, LISTING_KEY, prefer=[F.isnull("address"), newest_first()])
+    return keep_one(listings, LISTING_KEY, [F.isnull("address"), newest_first()], **totals)
 
 
 def with_address(listings: DataFrame) -> DataFrame:
@@ -34,11 +34,10 @@ def is_foreign() -> Column:
 
 
 def with_province(rows: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Add ``province``: the one that ``place`` is an alias of, else ``place``; null abroad."""
+    """Add ``province``: the one that ``place`` is an alias of, else ``place`` itself."""
     targets = aliases.groupBy(F.col("locality").alias("place")).agg(F.min("province").alias("alias"))
     followed = rows.join(broadcast_if_small(targets), "place", "left")
-    province = F.when(~is_foreign(), F.coalesce("alias", "place"))
-    return followed.select(*rows.columns, province.alias("province"))
+    return followed.selectExpr(*rows.columns, "coalesce(alias, place) province")
 
 
 def with_province_id(rows: DataFrame, provinces: DataFrame) -> DataFrame:
@@ -54,6 +53,7 @@ def place_in_provinces(crawls: DataFrame, sources: Sources) -> DataFrame:
         crawls.withColumnRenamed("id", "hotel_id")
         .withColumn("place", address_place("address"))
         .transform(with_province, sources.locality_aliases)
+        .withColumn("province", F.when(~is_foreign(), F.col("province")))
         .transform(with_province_id, sources.provinces)
     )
 

@@ -29,6 +29,11 @@ class Location:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
+    def stamp(self) -> tuple[int, int]:
+        """The time of the last change and the size, which tell one version from another."""
+        status = self._files.getFileStatus(self._path)
+        return status.getModificationTime(), status.getLen()
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; none if it does not exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []

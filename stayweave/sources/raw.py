@@ -8,10 +8,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stayweave import rules
 from stayweave.session import run_together
 from stayweave.sources.database import Database
+from stayweave.sources.files import Location
 from stayweave.sources.schemas import SCHEMAS, SchemaError, conform
 
 # The tables that the crawler and the master catalogue supply.
@@ -30,6 +32,9 @@ SOURCE_TABLES = (
 # Those that grow with every crawl and say when each row was fetched.
 CRAWLED_TABLES = ("listings", "prices", "reviews")
 
+# The schema last found at each path, with the stamp that the path had then.
+_file_schemas: dict[str, tuple[tuple[int, int], StructType]] = {}
+
 
 class Sources:
     """The raw tables as attributes, such as ``sources.prices``. Each is opened on first use."""
@@ -42,7 +47,8 @@ class Sources:
     @classmethod
     def from_files(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> "Sources":
         """Tables in self-describing files or folders named ``<table>.<file_format>``."""
-        return cls(spark, lambda name: spark.read.load(f"{folder}/{name}.{file_format}", file_format))
+        root = Location(spark, str(folder))
+        return cls(spark, lambda name: _read_files(root / f"{name}.{file_format}", file_format))
 
     @classmethod
     def from_database(cls, spark: SparkSession, database: Database) -> "Sources":
@@ -91,3 +97,12 @@ def built_in_aliases(spark: SparkSession, legacy: bool = False) -> DataFrame:
         provinces |= rules.LEGACY_TOWN_PROVINCES
     aliases = F.map_from_arrays(F.lit(list(provinces)), F.lit(list(provinces.values())))
     return spark.tvf.explode(aliases).toDF(*SCHEMAS["locality_aliases"])
+
+
+def _read_files(location: Location, file_format: str) -> DataFrame:
+    """Finding the schema of files takes a Spark job, so it is done again only if they change."""
+    reader, stamp = location.spark.read.format(file_format), location.stamp()
+    known_stamp, schema = _file_schemas.get(location.uri, (None, None))
+    rows = reader.load(location.uri, schema=schema if stamp == known_stamp else None)
+    _file_schemas[location.uri] = stamp, rows.schema
+    return rows

@@ -77,11 +77,6 @@ class Table:
             raise SchemaError(f"table {self.layout.name} has not been stored yet")
         return self._rows(commit)
 
-    def read_or_empty(self, like: DataFrame) -> DataFrame:
-        """The stored rows, or before the first write no rows with the columns of ``like``."""
-        commit = self._latest()
-        return self._rows(commit) if commit.number else like.limit(0)
-
     def folders(self) -> list[str]:
         """The folders that hold the current rows."""
         commit = self._latest()
@@ -165,15 +160,22 @@ class Table:
         schema = StructType.fromJson(commit.schema)
         rows = self._read_folders(commit.folders, schema)
         if commit.patches:
-            key = list(self.layout.key)
-            extended = StructType(list(schema)).add("_live", "boolean").add("_patch", "integer")
-            paths = [(self._data / name).uri for name in commit.patches]
-            changes = self.spark.read.schema(extended).parquet(*paths)
-            newest = changes.groupBy(key).agg(F.max("_patch").alias("_patch"))
-            current = changes.where("_live").join(newest, [*key, "_patch"], "left_semi")
-            rows = rows.join(newest, key, "left_anti").unionByName(current.select(schema.names))
+            changes = self._latest_changes(commit.patches, schema)
+            untouched = rows.join(changes, list(self.layout.key), "anti")
+            rows = untouched.unionByName(changes.where("_live").select(schema.names))
         return rows.select(schema.names)
 
+    def _latest_changes(self, patches: Sequence[str], schema: StructType) -> DataFrame:
+        """For each key in the patches, the rows of the last patch that has it."""
+        key = list(self.layout.key)
+        extended = StructType(list(schema)).add("_live", "boolean").add("_patch", "integer")
+        paths = [(self._data / name).uri for name in patches]
+        changes = self.spark.read.schema(extended).parquet(*paths)
+        if len(patches) == 1:
+            return changes
+        newest = changes.groupBy(key).agg(F.max("_patch").alias("_patch"))
+        return changes.join(newest, [*key, "_patch"], "semi")
+
     def _read_folders(self, names: Sequence[str], schema: StructType) -> DataFrame:
         layout = self.layout
         reader = self.spark.read.format(layout.file_format).schema(schema).options(**layout.options)

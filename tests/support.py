@@ -24,6 +24,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns and the same rows in any order, with floats equal to nine digits."""
     assert actual.column_names == expected.column_names
@@ -39,7 +44,7 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    return sorted((_plain(row) for row in table.to_pylist()), key=_order)
+    return sorted((_plain(row) for row in table.to_pylist()), key=lambda row: (_order(row, 7), _order(row, 17)))
 
 
 def _plain(value):
@@ -50,11 +55,12 @@ def _plain(value):
     return value
 
 
-def _order(value):
+def _order(value, digits: int):
+    """A sort key that copes with nulls and NaN, and looks at only so many digits of a float."""
     if isinstance(value, (tuple, list)):
-        return 1, [_order(part) for part in value]
+        return 1, [_order(part, digits) for part in value]
     if isinstance(value, float):
-        return (2, 0) if math.isnan(value) else (1, float(f"{value:.7g}"))
+        return (2, 0) if math.isnan(value) else (1, float(f"{value:.{digits}g}"))
     return (0, 0) if value is None else (1, value)
 
 
