@@ -16,6 +16,7 @@ MASTER_FEED = Layout(
         "encoding": "UTF-8",
         "quoteAll": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": "true",
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",

@@ -2,8 +2,8 @@
 
 from datetime import datetime
 from functools import partial
+from math import log
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -16,10 +16,11 @@ from stayweave.functions.keys import standard_name
 from stayweave.functions.scores import known_score, known_stars, unknown_as_zero
 from stayweave.functions.text import words
 from stayweave.operators.joins import salted_join
+from stayweave.operators.least_squares import ridge_fit
 from stayweave.plans.prepare.locate import located_listings
 from stayweave.plans.prepare.service import service_scores, with_service
 from stayweave.plans.pricing.daily import typical_prices
-from stayweave.session import run_together
+from stayweave.session import literal_rows, run_together
 from stayweave.sources.raw import Sources
 from stayweave.sources.schemas import AMENITY_FLAGS, LISTING_KEY, QUALITY_SCORES
 from stayweave.sources.scratch import materialize
@@ -31,7 +32,7 @@ _PENALTY = 1e-3
 
 # What is predicted before there is anything to learn from.
 _DEFAULT_PRICE = 1_000_000
-_DEFAULT_SCORE = 5
+_DEFAULT_SCORE = 5.0
 
 
 def fair_prices(sources: Sources, new_since: datetime) -> DataFrame:
@@ -39,7 +40,7 @@ def fair_prices(sources: Sources, new_since: datetime) -> DataFrame:
     listings = _described(sources, new_since).join(typical_prices(sources.prices), LISTING_KEY, "left")
     examples = listings.withColumn("log_price", F.ln("typical_price"))
     scores = ["overall_score", *QUALITY_SCORES]
-    fitted = _with_estimates(examples, scores, {"log_price": float(np.log(_DEFAULT_PRICE))})
+    fitted = _with_estimates(examples, scores, {"log_price": log(_DEFAULT_PRICE)})
     return fitted.where("is_new").selectExpr(
         *LISTING_KEY, "typical_price", "exp(log_price_estimate) fair_price"
     )
@@ -47,7 +48,7 @@ def fair_prices(sources: Sources, new_since: datetime) -> DataFrame:
 
 def quality_estimates(sources: Sources, new_since: datetime) -> DataFrame:
     """Each listing's known quality scores beside estimates that use no quality score as input."""
-    defaults = dict.fromkeys(QUALITY_SCORES, float(_DEFAULT_SCORE))
+    defaults = dict.fromkeys(QUALITY_SCORES, _DEFAULT_SCORE)
     return _with_estimates(_described(sources, new_since), ["overall_score"], defaults).selectExpr(
         *LISTING_KEY,
         *QUALITY_SCORES,
@@ -57,26 +58,16 @@ def quality_estimates(sources: Sources, new_since: datetime) -> DataFrame:
 
 
 def service_weights(sources: Sources, penalty: float = 1) -> DataFrame:
-    """The ridge regression of guests' overall scores on the six inputs of the service score.
-
-    Spark sums the normal equations in one pass, and NumPy solves the seven of them exactly.
-    """
+    """The ridge regression of guests' overall scores on the six inputs of the service score."""
     inputs = [*rules.SERVICE_INPUTS, "scoreservice"]
     listings = with_service(located_listings(sources), service_scores(sources), inputs)
-    observations = listings.where(known_score().isNotNull() & F.isnotnull("scoreservice")).select(
-        F.lit(1.0).alias("intercept"),
-        *(unknown_as_zero(name).alias(name) for name in rules.SERVICE_INPUTS),
-        "overall_score",
-    )
-    *terms, _ = observations.columns
-    products = (f"zeroifnull(sum({a} * {b}))" for a in terms for b in observations.columns)
-    sums = np.reshape(observations.selectExpr(*products).first(), (len(terms), -1))
-    n_listings, weights = int(sums[0, 0]), []
-    if n_listings:
-        ridge = np.diag([0] + [penalty] * len(rules.SERVICE_INPUTS))
-        weights = np.linalg.solve(sums[:, :-1] + ridge, sums[:, -1]).tolist()
-    return sources.spark.createDataFrame(
-        [(term, weight, n_listings) for term, weight in zip(terms, weights)],
+    rated = listings.where(known_score().isNotNull() & F.isnotnull("scoreservice"))
+    observations = rated.select(*map(unknown_as_zero, rules.SERVICE_INPUTS), "overall_score")
+    n_listings, weights = ridge_fit(observations.toDF(*rules.SERVICE_INPUTS, "score"), penalty)
+    terms = zip(("intercept", *rules.SERVICE_INPUTS), weights)
+    return literal_rows(
+        sources.spark,
+        [(term, weight, n_listings) for term, weight in terms],
         "term string, weight double, n_listings bigint",
     )
 
@@ -92,27 +83,24 @@ def market_segments(sources: Sources, n_segments: int = 6, seed: int = 0) -> Dat
     priced = located_listings(sources).join(typical_prices(sources.prices), LISTING_KEY)
     measured = with_service(priced, service_scores(sources)).withColumns(measures)
     points = materialize(measured.select(*LISTING_KEY, *measures).dropna())
-    if points.isEmpty():
+    axes = _standard_scores(points, list(measures))
+    if not axes:
         return points.selectExpr(*LISTING_KEY, "0 segment", "0D distance")
-    standard = _standardized(points, list(measures))
-    vectors = standard.withColumn("features", array_to_vector(F.array(*measures)))
+    vectors = points.withColumns(axes).withColumn("features", array_to_vector(F.array(*axes)))
     clustering = KMeans(k=n_segments, seed=seed, predictionCol="segment", maxIter=50, tol=0.02)
     assigned = clustering.fit(vectors).transform(vectors)
-    centres = assigned.groupBy("segment").agg(*(F.avg(name).alias(f"mean_{name}") for name in measures))
-    squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in measures)
+    centres = assigned.groupBy("segment").agg(*(F.avg(name).alias(f"mean_{name}") for name in axes))
+    squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in axes)
     return salted_join(assigned, centres, ["segment"]).selectExpr(
         *LISTING_KEY, "segment", f"sqrt({squares}) distance"
     )
 
 
-def _standardized(points: DataFrame, columns: list[str]) -> DataFrame:
-    moments = points.selectExpr(*(f"array(avg({c}), stddev_pop({c})) {c}" for c in columns)).first()
-    return points.withColumns(
-        {
-            name: (F.col(name) - mean) / spread if spread else F.lit(0.0)
-            for name, (mean, spread) in moments.asDict().items()
-        }
-    )
+def _standard_scores(points: DataFrame, columns: list[str]) -> dict[str, Column]:
+    """Each column that varies, scaled to mean 0 and variance 1. The others add no distance."""
+    moments = (f"if(min({c}) < max({c}), array(avg({c}), stddev_pop({c})), NULL)" for c in columns)
+    found = zip(columns, points.selectExpr(*moments).first())
+    return {name: (F.col(name) - both[0]) / both[1] for name, both in found if both}
 
 
 def _described(sources: Sources, new_since: datetime) -> DataFrame:

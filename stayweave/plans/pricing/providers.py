@@ -5,6 +5,8 @@ gathered for a hotel is bounded by the number of booking sites, and a name that
 is worked out once and weighted by their number.
 """
 
+from math import exp
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from stayweave.plans.matching.names import (
 )
 from stayweave.plans.prepare.enrich import lowest_prices
 from stayweave.plans.pricing.daily import daily_prices
+from stayweave.session import literal_rows
 from stayweave.sources.raw import Sources
 from stayweave.sources.schemas import LISTING_KEY
 
@@ -117,8 +120,9 @@ def price_effects(sources: Sources) -> DataFrame:
     for row in equations:
         matrix[index[row.domain_id], index[row.rival]] = row.coefficient
     effects = np.linalg.lstsq(matrix, [row.excess for row in providers], rcond=1e-13)[0]
-    return sources.spark.createDataFrame(
-        [(row.domain_id, row.n_prices, float(np.exp(effect))) for row, effect in zip(providers, effects)],
+    return literal_rows(
+        sources.spark,
+        [(row.domain_id, row.n_prices, exp(effect)) for row, effect in zip(providers, effects)],
         "domain_id bigint, n_prices bigint, price_factor double",
     )
 

@@ -1,12 +1,13 @@
-"""Starting a Spark session, and running independent actions of one side by side."""
+"""Starting a Spark session, and two conveniences for working with one."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
@@ -32,6 +33,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A handful of rows as a frame of known size, which ``createDataFrame`` would not give."""
+    structs = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    return spark.tvf.inline(structs.cast(f"array<struct<{schema}>>"))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle.
 

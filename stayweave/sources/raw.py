@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayweave import rules
-from stayweave.session import run_together
+from stayweave.session import literal_rows, run_together
 from stayweave.sources.database import Database
 from stayweave.sources.files import Location
-from stayweave.sources.schemas import SCHEMAS, SchemaError, conform
+from stayweave.sources.schemas import SCHEMAS, SchemaError, conform, ddl
 
 # The tables that the crawler and the master catalogue supply.
 SOURCE_TABLES = (
@@ -95,8 +95,7 @@ def built_in_aliases(spark: SparkSession, legacy: bool = False) -> DataFrame:
     provinces = {town: name for name, towns in rules.TOWNS_BY_PROVINCE.items() for town in towns}
     if legacy:
         provinces |= rules.LEGACY_TOWN_PROVINCES
-    aliases = F.map_from_arrays(F.lit(list(provinces)), F.lit(list(provinces.values())))
-    return spark.tvf.explode(aliases).toDF(*SCHEMAS["locality_aliases"])
+    return literal_rows(spark, provinces.items(), ddl(SCHEMAS["locality_aliases"]))
 
 
 def _read_files(location: Location, file_format: str) -> DataFrame:

@@ -22,6 +22,11 @@ def names() -> list[str]:
 
 def specification(name: str) -> str:
     """One statement, with everything that it builds on written in."""
-    template = Template(_files()[name].read_text(encoding="utf-8"))
+    return expand(_files()[name].read_text(encoding="utf-8"))
+
+
+def expand(sql: str) -> str:
+    """Replace each ``${name}`` in any SQL by that statement."""
+    template = Template(sql)
     parts = {part: f"(\n{specification(part)})" for part in template.get_identifiers()}
     return template.safe_substitute(parts)

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stayweave.sources.schemas import SCHEMAS
+from stayweave.specs import expand
 
 
 def database_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -19,6 +20,14 @@ def database_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(folder: str | Path, sql: str, **results: pa.Table) -> list[tuple]:
+    """Run SQL over the raw tables, the ``${specifications}`` and the given results."""
+    connection = database_over(folder)
+    for name, result in results.items():
+        connection.register(name, result)
+    return connection.sql(expand(sql)).fetchall()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples."""
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
