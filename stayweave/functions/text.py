@@ -5,7 +5,8 @@ but ``unaccent`` mention that input once, so they nest to any depth without repe
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,9 +42,14 @@ def rewrite(text: Text, rules: Iterable[tuple[str, str]]) -> Column:
     return text
 
 
-def delete_all(text: Text, patterns: Iterable[str]) -> Column:
-    """Delete the matches of all patterns in one pass, so no deletion gives rise to another."""
-    return F.regexp_replace(text, "(?s)" + "|".join(patterns), "")
+def delete_all(text: Text, patterns: Sequence[str]) -> Column:
+    """Delete the matches of all patterns in one pass, so no deletion gives rise to another.
+
+    Each pattern must open with a plain character or a class. Testing for those first spares most
+    positions the attempt at every pattern, which halves the time.
+    """
+    openings = sorted({re.match(r"\[.*?\]|.", pattern)[0].strip("[]") for pattern in patterns})
+    return F.regexp_replace(text, f"(?s)(?=[{''.join(openings)}])(?:{'|'.join(patterns)})", "")
 
 
 def trim(text: Text) -> Column:
@@ -51,16 +57,18 @@ def trim(text: Text) -> Column:
     return F.btrim(text, F.lit(_CONTROLS_AND_SPACE))
 
 
-def last_segment(text: Text, separator: str = ", ") -> Column:
-    """The last non-empty segment, or the empty string if there is none."""
-    segments = F.array_remove(F.split(text, re.escape(separator)), "")
-    return F.array_join(F.slice(segments, -1, 1), "")
+def last_segment(text: Text) -> Column:
+    """The last non-empty one of the segments between ", ", or the empty string."""
+    without_trailing_separators = F.regexp_extract(text, r"(?s)\A.*(?<!, |,(?= ))", 0)
+    return F.substring_index(without_trailing_separators, ", ", -1)
 
 
-def before_last(marker: str, if_any_of: Iterable[str] = ()) -> str:
+def before_last(marker: str, if_any_of: Sequence[str] = ()) -> str:
     """A cut that keeps what precedes the last ``marker``, optionally only if a phrase occurs."""
-    phrases = "|".join(map(re.escape, if_any_of))
-    return (f"(?=.*(?:{phrases}))" if phrases else "") + f"(.*){re.escape(marker)}"
+    stem = commonprefix(if_any_of)
+    endings = "|".join(re.escape(phrase.removeprefix(stem)) for phrase in if_any_of)
+    condition = f"(?=.*{re.escape(stem)}(?:{endings}))" if if_any_of else ""
+    return f"{condition}(.*){re.escape(marker)}"
 
 
 def inside_last_brackets() -> str:

@@ -9,6 +9,7 @@ its own.
 
 from itertools import cycle
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +18,8 @@ from stayweave.operators.ordering import with_position
 from stayweave.operators.top import top_rows
 from stayweave.sources.scratch import materialize, materialize_all
 
-# A unit with at most this many candidate pairs is finished pair by pair within one row.
-SMALL_UNIT = 2000
+# A unit with at most this many candidate pairs is finished pair by pair in one task.
+SMALL_UNIT = 200_000
 
 _RESULT = ["unit", "left_member", "right_member", "cost"]
 
@@ -102,12 +103,16 @@ def _member_pairs(edges: DataFrame, members: dict[str, DataFrame]) -> DataFrame:
 
 
 def _pair_by_pair(pairs: DataFrame) -> DataFrame:
-    candidate = F.struct("cost", "left_member", "right_member")
-    units = pairs.groupBy("unit").agg(F.sort_array(F.collect_list(candidate)).alias("candidates"))
-    is_taken = (
-        "array_contains(kept.left_member, next.left_member)"
-        " OR array_contains(kept.right_member, next.right_member)"
-    )
-    step = f"(kept, next) -> if({is_taken}, kept, array_append(kept, next))"
-    kept = f"inline(aggregate(candidates, slice(candidates, 1, 0), {step}))"
-    return units.selectExpr("unit", kept).select(_RESULT)
+    """The sequential pass itself, over each of the small units."""
+
+    def accept(unit: pa.Table) -> pa.Table:
+        unit = unit.sort_by([(name, "ascending") for name in ("cost", "left_member", "right_member")])
+        taken_left, taken_right, accepted = set(), set(), []
+        for left, right in zip(unit["left_member"].to_pylist(), unit["right_member"].to_pylist()):
+            accepted.append(left not in taken_left and right not in taken_right)
+            if accepted[-1]:
+                taken_left.add(left)
+                taken_right.add(right)
+        return unit.filter(accepted)
+
+    return pairs.groupBy("unit").applyInArrow(accept, pairs.schema)

@@ -9,10 +9,10 @@ common to be selective the same argument is applied to the remainders.
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayweave.operators.blocking import CROWD, candidate_pairs
+from stayweave.operators.blocking import CROWD, candidate_pairs, parity_bits
 from stayweave.sources.scratch import materialize_all
 
 # Six cuts of a third each leave under a tenth of a text uncompared.
@@ -28,40 +28,44 @@ def edit_distance_join(
     the ``within`` columns, ``left_text``, ``right_text`` and ``distance``. The left side yields
     more signatures, so it should be the smaller.
     """
-    left, right = materialize_all(left.distinct(), right.distinct())
+    letters = parity_bits(F.transform(F.split("text", ""), F.ascii))
+    left, right = materialize_all(*(rows.distinct().withColumn("bits", letters) for rows in (left, right)))
     length = F.length("text")
     partner_lengths = F.sequence(F.greatest(length - max_distance, F.lit(0)), length + max_distance)
     probes = left.withColumn("partner_length", F.explode(partner_lengths)).select(
         F.xxhash64(*within, "partner_length").alias("block"),
-        F.struct(*within).alias("left_group"),
-        F.col("text").alias("left_text"),
-        F.col("text").alias("left_rest"),
+        *_carried("left", within),
         "partner_length",
     )
     indexed = right.select(
         F.xxhash64(*within, length).alias("block"),
-        F.struct(*within).alias("right_group"),
-        F.col("text").alias("right_text"),
-        F.col("text").alias("right_rest"),
+        *_carried("right", within),
     )
     pairs = candidate_pairs(
         probes,
         indexed,
         partial(_possible_segments, max_distance=max_distance),
         partial(_own_segments, max_distance=max_distance),
-        F.levenshtein("left_rest", "right_rest", max_distance) >= 0,
+        F.expr("bit_count(left_bits ^ right_bits)") <= 2 * max_distance,
         _MAX_DEPTH,
         crowd,
     )
     return (
         pairs.where("left_group = right_group")
         .select("left_group.*", "left_text", "right_text")
-        .withColumn("distance", F.levenshtein("left_text", "right_text", max_distance))
+        .groupBy(*within, "left_text", "right_text")
+        .agg(F.max(F.levenshtein("left_text", "right_text", max_distance)).alias("distance"))
         .where("distance >= 0")
-        .distinct()
     )
 
 
+def _carried(side: str, within: Sequence[str]) -> list[Column]:
+    """What a row carries through the blocks; the remainder starts as the whole text."""
+    columns = {"group": F.struct(*within), "text": F.col("text"), "bits": F.col("bits")}
+    columns["rest"] = columns["text"]
+    return [column.alias(f"{side}_{name}") for name, column in columns.items()]
+
+
 def _own_segments(rows: DataFrame, max_distance: int) -> DataFrame:
     """One row for each of the even segments of the remainder."""
     cuts = _with_segment_bounds(rows, "length(right_rest)", max_distance + 1)

@@ -20,10 +20,17 @@ ADDRESS_PARTS = ["house_number", "lane", "street", "ward", "town", "province", "
 _ABBREVIATION = r"\b(p|q|tp)\."
 _SEPARATOR = r"[,.()]"
 
-_STREET_LINE = r"\A(?:so )?([0-9][0-9a-z/-]*+)(?: (?:ngo|hem|kiet) ([0-9/]++))? ?(.*?)(?: street)?\z"
+# A house number, perhaps a lane, and a street. A ward is marked by one of the words for it.
+_STREET_LINE = r"\A(?:so )?(\d[\w/-]*+)(?: (?:ngo|hem|kiet) ([\d/]++))? ?(.*?)(?: street)?\z"
 _WARD = r"\A(?:phuong(?= \S+ \S| [0-9])|p|xa) | ward\z"
-_PLACE_TITLE = r"\A(?:khu vuc )?(?:thanh pho|tp|tinh|huyen|q) | (?:city|district|province|municipality)\b"
-_POSTCODE_OR_DASH = r" ?\b[0-9]{4,}\b| -"
+
+# Titles, postcodes and dashes in and around a place name, and segments that name no town at all.
+_AROUND_PLACE = (
+    r"\A(?:khu vuc )?(?:thanh pho|tp|tinh|huyen|q) ",
+    r" (?:city|district|province|municipality)\b",
+    r" ?\b[0-9]{4,}\b",
+    " -",
+)
 _NO_PLACE = r"\A(?:viet ?nam|vn|tinh|va vung (?:lan|phu) can|[0-9]*)\z"
 
 
@@ -63,7 +70,7 @@ def _segments(address: Column) -> Column:
 
 
 def _bare_place(segment: Column) -> Column:
-    return text.trim(text.delete_all(segment, [_PLACE_TITLE, _POSTCODE_OR_DASH]))
+    return text.trim(F.regexp_replace(segment, "|".join(_AROUND_PLACE), ""))
 
 
 def _resolve(parsed: DataFrame, index: int, name: str, sources: Sources) -> DataFrame:
