@@ -1,4 +1,10 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Where a side is too large to broadcast, its keys are counted, the rows of each hot key are dealt over
+several salts, and only the other side's rows of those keys are copied to every salt. A row's salt
+depends on its input partition alone, so it spreads identical rows too and comes out the same when a
+lost task runs again.
+"""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -15,10 +21,14 @@ _DEFAULTS = {BROADCAST_BYTES_SETTING: 10 * 2**20, ROWS_PER_SALT_SETTING: 10_000}
 _MAX_HOT_KEYS = 10_000
 
 
+def size_in_bytes(rows: DataFrame) -> int:
+    """The planner's size of ``rows``, which it derives from their files without running a job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether the planner's size of ``rows``, derived from their files, allows a broadcast."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= _setting(rows, BROADCAST_BYTES_SETTING)
+    """Whether ``rows`` are within the limit for a broadcast."""
+    return size_in_bytes(rows) <= _setting(rows, BROADCAST_BYTES_SETTING)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -26,32 +36,28 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner, left, semi or anti equi-join in which ``rows`` may have hot keys.
-
-    A small ``lookup`` is broadcast, and small ``rows`` cannot overload a task. Otherwise their keys
-    are counted, the rows of each hot key are dealt over several salts, and only the lookup rows of
-    those keys are copied to every salt. The salt depends on a row's input partition alone, so it
-    spreads identical rows too and comes out the same when a lost task runs again.
-    """
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti equi-join of ``rows`` with hot keys to a ``lookup`` without."""
     on = list(on)
     if is_small(rows):
         return rows.join(lookup, on, how)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-    hot_keys = F.broadcast(_hot_keys(rows, on))
+    rows, lookup = _deal_and_copy(rows, lookup, on, _hot_keys(rows, on), "_salt")
+    return rows.join(lookup, [*on, "_salt"], how).drop("_salt")
 
-    def with_salt_count(side: DataFrame) -> DataFrame:
-        counted = side.withColumn("_key", F.xxhash64(*on)).join(hot_keys, "_key", "left")
-        return counted.fillna(1, "_salts").drop("_key")
 
-    dealt = with_salt_count(rows).withColumn("_salt", F.pmod(F.spark_partition_id(), "_salts"))
-    copied = with_salt_count(_with_key_types(lookup, rows, on)).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    )
-    return dealt.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner equi-join in which a key may be hot on either side or on both.
+
+    Such a key's pairs are cut into a grid of tiles, so no task has to produce them all.
+    """
+    if is_small(left) or is_small(right):
+        return left.join(right, list(on))
+    hot_on_left, hot_on_right, salts = _hot_keys(left, on), _hot_keys(right, on), ["_row", "_column"]
+    left, right = _deal_and_copy(left, right, on, hot_on_left, salts[0])
+    right, left = _deal_and_copy(right, left, on, hot_on_right, salts[1])
+    return left.join(right, [*on, *salts]).drop(*salts)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -63,20 +69,30 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Hashes of the keys that need several salts, with the number that they need."""
     rows_per_salt = _setting(rows, ROWS_PER_SALT_SETTING)
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(n_tasks))
-    return (
+    return F.broadcast(
         rows.groupBy(F.xxhash64(*on).alias("_key"))
         .count()
         .where(F.col("count") > rows_per_salt)
         .orderBy(F.desc("count"), "_key")
         .limit(_MAX_HOT_KEYS)
-        .select("_key", n_salts.cast("int").alias("_salts"))
+        .selectExpr("_key", f"int(least(ceil(count / {rows_per_salt}), {n_tasks})) _n_salts")
     )
 
 
-def _with_key_types(lookup: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Equal keys hash alike only if they have the same type."""
-    return lookup.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType) for name in on})
+def _deal_and_copy(
+    dealt: DataFrame, copied: DataFrame, on: Sequence[str], hot_keys: DataFrame, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    # Equal keys hash alike only if they have the same type.
+    key = F.xxhash64(*(F.col(name).try_cast(dealt.schema[name].dataType) for name in on))
+
+    def salted(side: DataFrame, expression: str) -> DataFrame:
+        counted = side.withColumn("_key", key).join(hot_keys, "_key", "left").fillna(1, "_n_salts")
+        return counted.selectExpr(*side.columns, f"{expression} {salt}")
+
+    return (
+        salted(dealt, "pmod(spark_partition_id(), _n_salts)"),
+        salted(copied, "explode(sequence(0, _n_salts - 1))"),
+    )
 
 
 def _setting(rows: DataFrame, name: str) -> int:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stayweave.functions.formats import offer_as_map, offer_as_struct
 from stayweave.operators.joins import salted_join
-from stayweave.plans.catalog.offers import CATALOG_COLUMNS, catalog_masters, consolidate
+from stayweave.plans.catalog.offers import CATALOG_COLUMNS, catalog_from, catalog_masters, consolidate
 from stayweave.plans.matching.names import NAME_GROUP, keyed
 from stayweave.plans.prepare.job import (
     CLEAN_LISTINGS,
@@ -68,6 +68,13 @@ def refreshed_store(sources: Sources, legacy: bool = False) -> Store:
     return store
 
 
+def published_store(sources: Sources) -> Store:
+    """A temporary store with the catalogue alone, built in one plan for readers that need no more."""
+    store = Store.temporary(sources.spark)
+    store[CATALOG].overwrite(_stored_form(catalog_from(sources)))
+    return store
+
+
 def _stored_form(hotels: DataFrame, run: int | None = None) -> DataFrame:
     rows = hotels.select(CATALOG_COLUMNS).withColumn("suggest", F.transform("suggest", offer_as_map))
     return stamped(rows, run)

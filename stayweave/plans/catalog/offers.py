@@ -71,7 +71,7 @@ def consolidate(
     return zero_for_missing_numbers(hotels.select(*CATALOG_COLUMNS, *LISTING_KEY, "final_amount_min"))
 
 
-def catalog_from(sources: Sources) -> DataFrame:
+def catalog_from(sources: Sources, legacy: bool = False) -> DataFrame:
     """The consolidated hotels straight from the sources, for reports that need no store."""
-    masters = catalog_masters(sources.require(*SOURCE_TABLES).masters)
-    return consolidate(masters, keyed(clean_listings(sources)), service_scores(sources))
+    masters = catalog_masters(sources.require(*SOURCE_TABLES).masters, legacy)
+    return consolidate(masters, keyed(clean_listings(sources)), service_scores(sources), legacy)

@@ -81,6 +81,12 @@ def catalog_changes(
     return changed_hotels(catalog_from(sources.crawled(before=old_build_at)), catalog_from(sources))
 
 
+def migration_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hotels whose rows change when the legacy rules give way to the current ones."""
+    sources = Sources.from_files(spark, source_dir)
+    return changed_hotels(catalog_from(sources, legacy=True), catalog_from(sources))
+
+
 def strip_description_html(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each master's description as display text that keeps only its links."""
     masters = Sources.from_files(spark, source_dir).masters

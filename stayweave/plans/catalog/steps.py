@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stayweave.functions import formats, text
 from stayweave.plans.catalog.feed import masters_as_text
-from stayweave.plans.catalog.job import CATALOG, refreshed_store
+from stayweave.plans.catalog.job import CATALOG, published_store
 from stayweave.plans.catalog.offers import CATALOG_COLUMNS, catalog_from
 from stayweave.plans.prepare.enrich import clean_listings
 from stayweave.sources.raw import Sources
@@ -45,7 +45,7 @@ def consolidate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def partitioned_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the catalogue and count the hotels and offers in each province's partition."""
-    stored = refreshed_store(Sources.from_files(spark, source_dir))[CATALOG].read()
+    stored = published_store(Sources.from_files(spark, source_dir))[CATALOG].read()
     return stored.groupBy("province").agg(
         F.count("*").alias("n_hotels"), F.sum(F.size("suggest")).alias("n_offers")
     )

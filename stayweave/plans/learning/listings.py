@@ -7,7 +7,7 @@ from math import log
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -137,7 +137,7 @@ def _with_estimates(listings: DataFrame, scores: list[str], defaults: dict[str,
         indicators = CountVectorizer(inputCol="traits", outputCol="indicators").fit(old)
         assembler = VectorAssembler(inputCols=["indicators", "numbers"], outputCol="features")
         rows = assembler.transform(indicators.transform(rows))
-        fits = (partial(_regression(name).fit, rows.where(f"NOT is_new AND {name} IS NOT NULL")) for name in learnable)
+        fits = [partial(_fit, rows.where("NOT is_new"), name) for name in learnable]
         for name, model in zip(learnable, run_together(rows.sparkSession, *fits)):
             rows = model.transform(rows)
             lowest, highest = map(F.lit, ranges[name])
@@ -145,5 +145,6 @@ def _with_estimates(listings: DataFrame, scores: list[str], defaults: dict[str,
     return rows.withColumns(estimates)
 
 
-def _regression(target: str) -> LinearRegression:
-    return LinearRegression(labelCol=target, predictionCol=f"{target}_estimate", regParam=_PENALTY)
+def _fit(examples: DataFrame, target: str) -> LinearRegressionModel:
+    regression = LinearRegression(labelCol=target, predictionCol=f"{target}_estimate", regParam=_PENALTY)
+    return regression.fit(examples.dropna(subset=target))

@@ -26,7 +26,10 @@ def rewrite_rules(sources: Sources, min_hotels: int = 3, min_confidence: float =
     cases = union_all(
         [
             pairs.selectExpr("*", "explode(listed) phrase").selectExpr(
-                "'noise' kind", "phrase", "if(array_contains(known, phrase), NULL, '') replacement", "master_id"
+                "'noise' kind",
+                "phrase",
+                "if(array_contains(known, phrase), NULL, '') replacement",
+                "master_id",
             ),
             pairs.selectExpr(
                 "'synonym' kind",

@@ -31,7 +31,7 @@ def hotel_clusters(sources: Sources) -> DataFrame:
     """
     records = materialize(_records(sources))
     components = connected_components(records.select("source", "target").dropna())
-    anchored = records.select("record_id", "is_master", F.coalesce("source", "target", "record_id").alias("node"))
+    anchored = records.selectExpr("record_id", "is_master", "coalesce(source, target, record_id) node")
     members = materialize(
         salted_join(anchored, components, ["node"], "left").selectExpr(
             "record_id", "is_master", "coalesce(component, node) component"

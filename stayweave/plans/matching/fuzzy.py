@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stayweave.functions.keys import street_key, word_key
 from stayweave.functions.text import trigrams
 from stayweave.operators.edit_join import edit_distance_join
-from stayweave.operators.joins import salted_join
+from stayweave.operators.joins import many_to_many_join, salted_join
 from stayweave.operators.set_join import jaccard_join
 from stayweave.plans.matching.names import (
     LINK_KEY,
@@ -37,7 +37,7 @@ def links_by(sources: Sources, key: str) -> DataFrame:
     """The pairs in a province that share a loose key, and whether their names link them too."""
     masters = with_loose_keys(keyed_masters(sources))
     listings = with_loose_keys(keyed_listings(sources))
-    pairs = salted_join(
+    pairs = many_to_many_join(
         listings.select(*LISTING_KEY, "province_id", key, "name_key"),
         masters.selectExpr("master_id", "province_id", key, "name_key master_key"),
         ["province_id", key],
@@ -86,4 +86,4 @@ def _attach_hotels(names: DataFrame, masters: DataFrame, listings: DataFrame, sc
     left = masters.withColumnRenamed("name_key", "left_text")
     right = listings.withColumnRenamed("name_key", "right_text")
     with_masters = salted_join(left, materialize(names), ["province_id", "left_text"])
-    return salted_join(right, with_masters, ["province_id", "right_text"]).select(*LINK_KEY, score)
+    return many_to_many_join(right, with_masters, ["province_id", "right_text"]).select(*LINK_KEY, score)

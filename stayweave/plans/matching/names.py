@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stayweave import rules
 from stayweave.functions.keys import name_key
-from stayweave.operators.joins import salted_join
+from stayweave.operators.joins import many_to_many_join, salted_join
 from stayweave.plans.prepare.locate import located_listings
 from stayweave.sources.raw import Sources
 from stayweave.sources.schemas import LISTING_KEY
@@ -53,7 +53,7 @@ def keyed_listings(sources: Sources) -> DataFrame:
 def name_links(masters: DataFrame, listings: DataFrame) -> DataFrame:
     """One row per link between keyed masters and keyed listings."""
     ids = named(masters).select("master_id", *NAME_GROUP)
-    links = salted_join(listings.select(*LISTING_KEY, *NAME_GROUP), ids, NAME_GROUP)
+    links = many_to_many_join(listings.select(*LISTING_KEY, *NAME_GROUP), ids, NAME_GROUP)
     return links.select(*LINK_KEY, *NAME_GROUP)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stayweave.functions.formats import names_where
 from stayweave.functions.keys import name_key
 from stayweave.functions.scores import known_score, known_stars
-from stayweave.operators.joins import salted_join
+from stayweave.operators.joins import many_to_many_join, salted_join
 from stayweave.plans.matching.names import (
     LINK_KEY,
     NAME_GROUP,
@@ -32,7 +32,7 @@ def conflicts(sources: Sources) -> DataFrame:
     known = F.struct(known_stars().cast("double").alias("stars"), known_score().alias("score"))
     masters = named(keyed_masters(sources)).select("master_id", *NAME_GROUP, known.alias("master"))
     listings = keyed_listings(sources).select(*LISTING_KEY, *NAME_GROUP, known.alias("listing"))
-    compared = salted_join(listings, masters, NAME_GROUP).selectExpr(
+    compared = many_to_many_join(listings, masters, NAME_GROUP).selectExpr(
         *LINK_KEY,
         f"""stack(2,
             'star_number', master.stars, listing.stars, 0,
@@ -47,7 +47,8 @@ def completed_masters(sources: Sources) -> DataFrame:
     """Every master with its gaps filled: the score by its listings' mean, the rest by their vote."""
     known = _known_values()
     masters = sources.masters.withColumns({**known, "name_key": name_key("name")})
-    merged = salted_join(masters.select("id", *NAME_GROUP, *known), _listing_consensus(sources), NAME_GROUP, "left")
+    masters = masters.select("id", *NAME_GROUP, *known)
+    merged = salted_join(masters, _listing_consensus(sources), NAME_GROUP, "left")
     n_filled = " + ".join(f"int({name} IS NULL AND listed.{name} IS NOT NULL)" for name in known)
     values = (f"coalesce({name}, listed.{name}) {name}" for name in known)
     return merged.selectExpr("id", *values, f"{n_filled} n_filled")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stayweave import rules
 from stayweave.functions.keys import name_key
-from stayweave.operators.joins import salted_join
+from stayweave.operators.joins import many_to_many_join, salted_join
 from stayweave.plans.matching.names import (
     LINK_KEY,
     NAME_GROUP,
@@ -57,7 +57,7 @@ def stale_links(sources: Sources, max_age: timedelta = rules.REFRESH_INTERVAL) -
     groups = listings.groupBy(NAME_GROUP).agg(F.bool_or(is_fresh).alias("hotel_has_fresh_offer"))
     masters = named(keyed_masters(sources)).select("master_id", *NAME_GROUP)
     hotels = salted_join(masters, groups, NAME_GROUP)
-    return salted_join(listings.where(~is_fresh), hotels, NAME_GROUP).selectExpr(
+    return many_to_many_join(listings.where(~is_fresh), hotels, NAME_GROUP).selectExpr(
         *LINK_KEY,
         "last_priced_at",
         f"age div {timedelta(hours=1) // _MICROSECOND} age_hours",

@@ -48,7 +48,8 @@ def _vote(claims: DataFrame, weights: DataFrame) -> DataFrame:
     )
     compared = F.transform("totals", lambda total: F.round(total, _WEIGHT_DECIMALS))
     winner = F.array_position(compared, F.array_max(compared)).cast("int")
-    return tallies.withColumn("star_number", winner).selectExpr("*", "totals[star_number - 1] / total support")
+    support = F.element_at("totals", winner) / F.col("total")
+    return tallies.withColumns({"star_number": winner, "support": support})
 
 
 def _provider_weights(verdicts: DataFrame) -> DataFrame:

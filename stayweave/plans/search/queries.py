@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayweave.plans.catalog.job import refreshed_store
+from stayweave.plans.catalog.job import published_store
 from stayweave.plans.catalog.offers import catalog_from
 from stayweave.plans.cutoffs import LAST_FORTNIGHT
 from stayweave.plans.search import audits, discovery
@@ -17,18 +17,18 @@ CAPITAL = "Hà Nội"
 
 def search_page(spark: SparkSession, source_dir: str, key: str = CAPITAL, page: int = 1) -> DataFrame:
     """Publish the catalogue and return one page of a province's hotels, best value first."""
-    return search(refreshed_store(Sources.from_files(spark, source_dir)), key, page)
+    return search(published_store(Sources.from_files(spark, source_dir)), key, page)
 
 
 def answer_search_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the catalogue and answer every logged request with its page of hotels as JSON."""
     sources = Sources.from_files(spark, source_dir)
-    return answer_requests(sources.requests, refreshed_store(sources))
+    return answer_requests(sources.requests, published_store(sources))
 
 
 def export_search_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export all result pages as JSON lines, for serving without a query, and read them back."""
-    store = refreshed_store(Sources.from_files(spark, source_dir))
+    store = published_store(Sources.from_files(spark, source_dir))
     export_pages(store)
     return store[PAGE_EXPORT].read()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stayweave import rules
 from stayweave.operators.top import top_rows
-from stayweave.plans.catalog.job import refreshed_store
+from stayweave.plans.catalog.job import published_store
 from stayweave.plans.catalog.offers import CATALOG_COLUMNS, catalog_from
 from stayweave.plans.search import pages, requests
 from stayweave.plans.search.queries import CAPITAL
@@ -95,7 +95,7 @@ def search_batch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cached_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each province's number of hotels and its best one, both from one cached read of the store."""
-    with pages.cached_hotels(refreshed_store(Sources.from_files(spark, source_dir))) as hotels:
+    with pages.cached_hotels(published_store(Sources.from_files(spark, source_dir))) as hotels:
         counts = hotels.groupBy("province").agg(F.count("*").alias("n_hotels"))
         return materialize(counts.join(_best(hotels, 1), "province"))
 

@@ -63,7 +63,7 @@ def keep_review_counts(reviews: DataFrame, store: Store) -> DataStreamWriter:
     reviews is spread over the cluster like any other rows.
     """
     rows = reviews.where("domain_hotel_id IS NOT NULL").select(*_CRAWL, "review_id")
-    first_sightings = rows.selectExpr(*LISTING_KEY, "review_id new_id").dropDuplicates()
+    first_sightings = rows.selectExpr(*LISTING_KEY, "review_id new_id").dropna().dropDuplicates()
     counts = union_all([rows, first_sightings]).groupBy(LISTING_KEY).agg(
         F.count("review_id").alias("review"),
         F.count("new_id").alias("n_distinct"),

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stayweave.session import run_together
+from stayweave.operators.joins import size_in_bytes
+from stayweave.session import configured, run_together
 from stayweave.sources.raw import Sources
 from stayweave.sources.schemas import SCHEMAS, ddl
 from stayweave.sources.scratch import materialize, scratch_location, scratch_scope
@@ -20,6 +21,8 @@ from stayweave.sources.store import Layout, Store
 
 BatchHandler = Callable[[DataFrame, int], object]
 
+_BYTES_PER_STATE_PARTITION = 16 * 2**20
+
 
 def read_stream(spark: SparkSession, folder: str, table: str, **options: str) -> DataFrame:
     """The Parquet files that arrive under ``folder``, as a stream with a raw table's schema."""
@@ -85,7 +88,16 @@ class Replay:
         for delivery in range(self._n_deliveries):
             for table in self._tables:
                 self._deliver(table, delivery)
-            job.trigger(availableNow=True).start().awaitTermination()
+            with configured(self._sources.spark, self._sized_state()):
+                running = job.trigger(availableNow=True).start()
+            running.awaitTermination()
+
+    def _sized_state(self) -> dict[str, str]:
+        """Spark never merges state partitions, so a small replay asks for fewer than the session has."""
+        spark, setting = self._sources.spark, "spark.sql.shuffle.partitions"
+        n_bytes = sum(size_in_bytes(self._sources.table(table)) for table in self._tables)
+        enough = max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_STATE_PARTITION)
+        return {setting: str(enough)} if enough < int(spark.conf.get(setting)) else {}
 
     def _deal(self, table: str) -> None:
         delivery = F.floor(F.rand(self._seed) * self._n_deliveries)

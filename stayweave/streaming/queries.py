@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayweave.plans.catalog.job import refresh
+from stayweave.plans.catalog.job import published_store
 from stayweave.sources.raw import Sources
 from stayweave.sources.store import Store
 from stayweave.streaming import crawls, searches
@@ -46,8 +46,8 @@ def stream_first_price_after_crawl(spark: SparkSession, source_dir: str) -> Data
 
 def stream_search_answers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Answer search requests continuously from the published catalogue, each exactly once."""
-    sources, replay, store = _stage(spark, source_dir)
-    refresh(sources, store)
+    sources, replay, _ = _stage(spark, source_dir)
+    store = published_store(sources)
     replay.run(searches.keep_answering(replay.stream("requests"), store))
     return store[searches.LIVE_ANSWERS].read().drop("body")
 

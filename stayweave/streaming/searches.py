@@ -37,7 +37,8 @@ def keep_search_demand(requests: DataFrame, provinces: DataFrame, store: Store)
     """Keep the number of searches per province and UTC hour; other keys count under ""."""
     names = broadcast_if_small(provinces.select("name_no_accent").distinct())
     placed = _new_requests(requests).join(names, F.expr("normalized_key = name_no_accent"), "left")
-    hours = placed.groupBy(F.expr("coalesce(name_no_accent, '') province"), F.window("requested_at", "1 hour"))
+    province = F.expr("coalesce(name_no_accent, '') province")
+    hours = placed.groupBy(province, F.window("requested_at", "1 hour"))
     counts = hours.agg(F.count("*").alias("n_requests"), F.expr("count_if(page = 0) n_first_page"))
     demand = counts.selectExpr("province", "window.start hour_start", "n_requests", "n_first_page")
     return upsert_changes(demand, store, SEARCH_DEMAND)

@@ -1,11 +1,10 @@
 import os
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from stayweave.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_SALT_SETTING
-from stayweave.session import build_session
+from stayweave.session import build_session, configured
 from stayweave.sources.raw import Sources, built_in_aliases
 from stayweave.sources.store import Store
 from tests import tables
@@ -30,24 +29,15 @@ def spark():
     return session
 
 
-@contextmanager
-def _configured(spark, settings):
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
-
-
 @pytest.fixture
 def as_if_huge(spark):
-    with _configured(spark, AS_IF_HUGE):
+    with configured(spark, AS_IF_HUGE):
         yield
 
 
 @pytest.fixture
 def many_slices(spark):
-    with _configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

@@ -53,7 +53,7 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    return sorted((_plain(row) for row in table.to_pylist()), key=lambda row: (_order(row, 7), _order(row, 17)))
+    return sorted(map(_plain, table.to_pylist()), key=lambda row: (_order(row, 7), _order(row, 17)))
 
 
 def _plain(value):

@@ -37,7 +37,7 @@ def test_crawl_coverage_is_within_five_percent(spark, tmp_path):
     ignored = [tables.price((1, None), 5.0, night=4), tables.price((1, 1), 0.0, night=6)]
     folder = tables.write(tmp_path, {"prices": 2 * valid + ignored})
     estimates = rows_of(queries.approx_priced_listings(spark, folder))
-    assert [(night.day, n_rows) for _, night, n_rows, *_ in estimates] == [(day, 18000) for day in keys_by_day]
+    assert [(row[1].day, row[2]) for row in estimates] == [(day, 18000) for day in keys_by_day]
     for _, night, _, that_night, that_week in estimates:
         days = ((night - timedelta(back)).day for back in range(7))
         in_week = {key for day in days for key in keys_by_day.get(day, ())}

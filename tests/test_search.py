@@ -7,6 +7,7 @@ import pytest
 
 from stayweave.plans.catalog.job import CATALOG, refreshed_store
 from stayweave.plans.search import pages, queries, steps
+from stayweave.session import configured
 from stayweave.sources.raw import Sources
 from stayweave.sources.schemas import SchemaError
 from stayweave.specs import specification
@@ -46,8 +47,8 @@ def test_pages_neither_overlap_nor_skip(twelve_hotels, monkeypatch, deepest_top_
 
 
 def test_a_search_reads_one_partition_and_sorts_no_more_than_it_needs(spark, twelve_hotels):
-    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    plan = plan_of(pages.search(twelve_hotels, "Hà Nội", 1))
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(pages.search(twelve_hotels, "Hà Nội", 1))
     assert "ha noi" in plan.partition("PartitionFilters")[2].partition("]")[0]
     assert "TakeOrderedAndProject(limit=10, offset=5" in plan
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stayweave.operators import ordering
 from stayweave.operators.asof import asof_join
 from stayweave.operators.dedupe import keep_one
-from stayweave.operators.joins import broadcast_if_small, salted_join
+from stayweave.operators.joins import broadcast_if_small, many_to_many_join, salted_join
 from stayweave.operators.percentiles import exact_percentiles
 from stayweave.operators.top import count_and_top, top_rows
 from tests.support import assert_same_rows, plan_of, rows_of
@@ -39,6 +39,14 @@ def test_salted_join_spreads_a_hot_key_even_if_its_rows_are_identical(spark, ske
     assert max(count for _, count in rows_of(placed.groupBy("task").count())) <= 300
 
 
+def test_a_key_that_is_hot_on_both_sides_is_paired_in_many_tasks(skewed, as_if_huge):
+    left, right = skewed.where("id < 300").select("key", "id"), skewed.selectExpr("key", "id partner")
+    joined = many_to_many_join(left, right, ["key"])
+    assert_same_rows(joined.groupBy("id").sum(), left.join(right, "key").groupBy("id").sum())
+    placed = joined.withColumn("task", F.spark_partition_id()).where("key = 0")
+    assert max(count for _, count in rows_of(placed.groupBy("task").count())) < 150 * 600 / 2
+
+
 def test_nothing_is_broadcast_beyond_the_size_limit(skewed, as_if_huge):
     assert "Broadcast" not in plan_of(skewed.join(broadcast_if_small(skewed.select("id")), "id"))
 

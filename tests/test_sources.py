@@ -72,7 +72,8 @@ def test_a_database_gives_the_same_snapshot_as_files(spark, odd_dir, store, tmp_
     ingest(sources, store)
     for name in SOURCE_TABLES:
         assert rows_of(snapshot_sources(store).table(name)) == rows_of(loaded[name])
-    assert [sources.table(name).rdd.getNumPartitions() for name in ("prices", "urls", "masters")] == [4, 5, 11]
+    for name, n_connections in {"prices": 4, "urls": 5, "masters": 11}.items():
+        assert sources.table(name).rdd.getNumPartitions() == n_connections
     with pytest.raises(SchemaError, match="table requests"):
         sources.table("requests")
 

@@ -68,10 +68,10 @@ def test_review_counts_survive_a_crash_without_doubling(feed, store):
 
 def test_links_follow_the_newest_crawl_with_an_address(feed, example, store):
     job = crawls.keep_listing_links(feed.stream("listings"), example, store)
-    late_and_blank = [listing("1", (1, 1), "Other", crawled_at=at(5)), listing("1", (1, 1), "X", None, at(30))]
+    late, blank = listing("1", (1, 1), "X", crawled_at=at(5)), listing("1", (1, 1), "Y", None, at(30))
     for crawled, masters in [
         ([listing("1", (1, 1), "Hotel Hoa Sen", crawled_at=at(10))], [("100",)]),
-        (late_and_blank, [("100",)]),
+        ([late, blank], [("100",)]),
         ([listing("1", (1, 1), "Ho Guom Inn", crawled_at=at(11))], [("103",)]),
         ([listing("1", (1, 1), "Ho Guom Inn", "Nowhere", at(12))], []),
     ]:
@@ -89,11 +89,12 @@ def test_another_offer_takes_over_when_the_cheapest_gets_dearer(feed, example, s
 
 def test_first_prices_do_not_depend_on_which_stream_runs_ahead(feed, store):
     job = crawls.keep_first_prices(feed.stream("listings"), feed.stream("prices"), store)
+    table = store[crawls.FIRST_PRICES]
     feed.run(job, prices=[price((1, 1), 300.0, at(12)), price((1, 1), 100.0, at(22, seconds=1))])
     feed.run(job, listings=[listing("1", (1, 1), "Sen", crawled_at=at(day)) for day in (10, 20)])
-    assert rows_of(store[crawls.FIRST_PRICES].read(), "crawled_at", "price") == [(at(10), 300.0), (at(20), None)]
+    assert rows_of(table.read(), "crawled_at", "price") == [(at(10), 300.0), (at(20), None)]
     feed.crash_and_restart(job, prices=[price((1, 1), 800.0, at(10)), price((1, 1), 50.0, at(19))])
-    assert rows_of(store[crawls.FIRST_PRICES].read(), "crawled_at", "price") == [(at(10), 800.0), (at(20), None)]
+    assert rows_of(table.read(), "crawled_at", "price") == [(at(10), 800.0), (at(20), None)]
 
 
 def test_each_request_is_answered_exactly_once(feed, example, store):
