@@ -13,6 +13,7 @@ MASTER_FEED = Layout(
     file_format="csv",
     options={
         "header": "true",
+        "mode": "FAILFAST",
         "encoding": "UTF-8",
         "quoteAll": "true",
         "escape": '"',

@@ -30,6 +30,9 @@ _LODGING_WORDS = ["hotel", "mini", "stay", "homestay", "hostel", "resort", "vill
 
 _PENALTY = 1e-3
 
+# The most frequent traits get a coefficient; with no more than these the fit takes a single pass.
+_N_TRAITS = 512
+
 # What is predicted before there is anything to learn from.
 _DEFAULT_PRICE = 1_000_000
 _DEFAULT_SCORE = 5.0
@@ -134,7 +137,7 @@ def _with_estimates(listings: DataFrame, scores: list[str], defaults: dict[str,
     learnable = [name for name in defaults if ranges[name][0] is not None]
     estimates = {f"{name}_estimate": F.lit(default) for name, default in defaults.items()}
     if learnable:
-        indicators = CountVectorizer(inputCol="traits", outputCol="indicators").fit(old)
+        indicators = CountVectorizer(inputCol="traits", outputCol="indicators", vocabSize=_N_TRAITS).fit(old)
         assembler = VectorAssembler(inputCols=["indicators", "numbers"], outputCol="features")
         rows = assembler.transform(indicators.transform(rows))
         fits = [partial(_fit, rows.where("NOT is_new"), name) for name in learnable]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stayweave import rules
 from stayweave.functions.keys import name_key
+from stayweave.functions.times import microseconds
 from stayweave.operators.joins import many_to_many_join, salted_join
 from stayweave.plans.matching.names import (
     LINK_KEY,
@@ -22,8 +23,6 @@ from stayweave.sources.raw import Sources
 from stayweave.sources.schemas import LISTING_KEY
 from stayweave.sources.scratch import materialize
 
-_MICROSECOND = timedelta(microseconds=1)
-
 
 def funnel(sources: Sources) -> DataFrame:
     """Per provider, how many rows and listings reach each stage from crawl to priced offer."""
@@ -53,14 +52,14 @@ def stale_links(sources: Sources, max_age: timedelta = rules.REFRESH_INTERVAL) -
         .join(last_priced, LISTING_KEY, "left")
         .select(*LISTING_KEY, *NAME_GROUP, "last_priced_at", age.alias("age"))
     )
-    is_fresh = (F.col("age") <= max_age // _MICROSECOND).eqNullSafe(True)
+    is_fresh = (F.col("age") <= microseconds(max_age)).eqNullSafe(True)
     groups = listings.groupBy(NAME_GROUP).agg(F.bool_or(is_fresh).alias("hotel_has_fresh_offer"))
     masters = named(keyed_masters(sources)).select("master_id", *NAME_GROUP)
     hotels = salted_join(masters, groups, NAME_GROUP)
     return many_to_many_join(listings.where(~is_fresh), hotels, NAME_GROUP).selectExpr(
         *LINK_KEY,
         "last_priced_at",
-        f"age div {timedelta(hours=1) // _MICROSECOND} age_hours",
+        f"age div {microseconds(timedelta(hours=1))} age_hours",
         "hotel_has_fresh_offer",
     )
 

@@ -31,7 +31,9 @@ RESULT_FIELDS = [
 PAGE_KEY = ["province", "page"]
 EMPTY_BODY = "[]"
 
-PAGE_EXPORT = Layout("search_pages", partition_by="province", file_format="json")
+PAGE_EXPORT = Layout(
+    "search_pages", partition_by="province", file_format="json", options={"mode": "FAILFAST"}
+)
 
 # Down to this position a page is a top-k query, in which every task keeps its k best rows.
 _DEEPEST_TOP_K = 1000

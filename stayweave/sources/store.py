@@ -20,8 +20,9 @@ from stayweave.sources.files import Location
 from stayweave.sources.schemas import SchemaError
 from stayweave.sources.scratch import scratch_location
 
-# A table is rewritten whole once it has this many patches, which bounds the work of reading it.
+# A table is rewritten whole once it has this many of either, which bounds the work of reading it.
 MAX_PATCHES = 16
+MAX_FOLDERS = 1000
 
 
 @dataclass(frozen=True)
@@ -96,11 +97,10 @@ class Table:
     def append(self, rows: DataFrame, run: int | None = None) -> "Table":
         """Add rows whose keys are known to be new."""
         base = self._latest()
-        if not base.number:
+        if not base.number or self.holds(run):
             return self.overwrite(rows, run)
-        if not self.holds(run):
-            self._commit(replace(base, folders=[*base.folders, self.write_folder(rows)]), run)
-        return self
+        self._commit(replace(base, folders=[*base.folders, self.write_folder(rows)]), run)
+        return self.compact() if len(base.folders) + 1 >= MAX_FOLDERS else self
 
     def upsert(self, rows: DataFrame, run: int | None = None) -> "Table":
         """Replace the stored rows that share a key with ``rows``, and keep the others.
@@ -134,8 +134,8 @@ class Table:
         return self.patch(self.read().limit(0), retract=keys)
 
     def compact(self) -> "Table":
-        """Fold the patches into the rows, so that readers need no join."""
-        return self.overwrite(self.read()) if self._latest().patches else self
+        """Rewrite the table into one folder, so that readers need no join."""
+        return self.overwrite(self.read())
 
     def write_folder(self, rows: DataFrame) -> str:
         """Write rows to a new folder that no reader sees yet, and return its name."""
@@ -145,7 +145,7 @@ class Table:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             balanced = rows.hint("rebalance", layout.partition_by)
             writer = balanced.write.partitionBy(layout.partition_by)
-        writer.save((self._data / name).uri, layout.file_format, **layout.options)
+        writer.options(**layout.options).save((self._data / name).uri, layout.file_format)
         return name
 
     def _latest(self) -> Commit:

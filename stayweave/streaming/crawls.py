@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stayweave import rules
+from stayweave.functions.times import shifted
 from stayweave.operators.asof import asof_join
 from stayweave.operators.joins import salted_join, union_all
 from stayweave.plans.matching.fuzzy import named_hotels
@@ -24,7 +25,7 @@ from stayweave.sources.raw import Sources
 from stayweave.sources.schemas import LISTING_KEY
 from stayweave.sources.scratch import materialize
 from stayweave.sources.store import Layout, Store
-from stayweave.streaming.plumbing import handle_batches, upsert_changes
+from stayweave.streaming.plumbing import handle_batches, overlapping, upsert_changes
 
 _CRAWL = [*LISTING_KEY, "crawled_at"]
 
@@ -113,31 +114,38 @@ def keep_first_prices(
     reach. Here the prices are logged, and a batch answers the crawls that are new or that one of its
     prices could improve, by an as-of join.
     """
-    deadline = F.col("crawled_at") + F.expr(f"INTERVAL {within.total_seconds()} SECONDS")
+    table = store[FIRST_PRICES]
 
     def answer(batch: DataFrame, number: int) -> None:
         new_quotes = price_quotes(batch)
         quotes = store[PRICE_QUOTES].append(new_quotes, number).read()
         crawls = batch.where("final_amount_min IS NULL").select(_CRAWL)
-        if store[FIRST_PRICES].exists():
-            waiting = store[FIRST_PRICES].read().withColumn("until", F.coalesce("priced_at", deadline))
-            crawls = crawls.union(_reached_by(waiting, new_quotes))
-        crawls = materialize(crawls.distinct())
-        recent = quotes.where(F.col("priced_at") >= crawls.select(F.min("crawled_at")).scalar())
-        relevant = salted_join(recent, crawls.select(LISTING_KEY).distinct(), LISTING_KEY, "semi")
-        following = asof_join(crawls, relevant, LISTING_KEY, "crawled_at", "priced_at", forward=True)
-        in_time = F.col("priced_at") <= deadline
-        answers = {name: F.when(in_time, F.col(name)) for name in ("priced_at", "price")}
-        store[FIRST_PRICES].patch(following.withColumns(answers))
+        if table.exists():
+            crawls = crawls.union(_improvable(table.read(), valid_prices(batch), within))
+        table.patch(first_prices(materialize(crawls.distinct()), quotes, within))
 
     both = union_all([listings.select(_CRAWL), valid_prices(prices).select(*_CRAWL, "final_amount_min")])
     return handle_batches(both, store, FIRST_PRICES, answer)
 
 
-def _reached_by(waiting: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The crawls whose wait overlaps the time span of their listing's quotes."""
-    spans = quotes.groupBy(LISTING_KEY).agg(
-        F.min("priced_at").alias("earliest"), F.max("priced_at").alias("latest")
+def first_prices(crawls: DataFrame, quotes: DataFrame, within: timedelta) -> DataFrame:
+    """Each crawl with the ``priced_at`` and ``price`` of the first quote ``within`` reach of it."""
+    deadline = shifted("crawled_at", within)
+    spans = crawls.groupBy(LISTING_KEY).agg(
+        F.min("crawled_at").alias("earliest"), F.max(deadline).alias("latest")
     )
-    overlaps = "crawled_at <= latest AND earliest <= until"
-    return salted_join(waiting, spans, LISTING_KEY).where(overlaps).select(_CRAWL)
+    relevant = overlapping(quotes, LISTING_KEY, "priced_at", "priced_at", spans).select(quotes.columns)
+    following = asof_join(crawls, relevant, LISTING_KEY, "crawled_at", "priced_at", forward=True)
+    in_time = F.col("priced_at") <= deadline
+    return following.withColumns({name: F.when(in_time, F.col(name)) for name in ("priced_at", "price")})
+
+
+def _improvable(answered: DataFrame, prices: DataFrame, within: timedelta) -> DataFrame:
+    """The answered crawls for which one of the new prices might come first."""
+    spans = prices.groupBy(LISTING_KEY).agg(
+        F.min("crawled_at").alias("first_new"),
+        shifted(F.min("crawled_at"), -within).alias("earliest"),
+        F.max("crawled_at").alias("latest"),
+    )
+    in_reach = overlapping(answered, LISTING_KEY, "crawled_at", "crawled_at", spans)
+    return in_reach.where("priced_at IS NULL OR first_new <= priced_at").select(_CRAWL)

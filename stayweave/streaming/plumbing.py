@@ -1,28 +1,23 @@
-"""What the streaming jobs share: their file source, their sink and a replay of logged tables.
+"""What the streaming jobs share: their file source and their ways of keeping a table.
 
 Every job returns a configured writer, and the caller chooses the trigger and starts it. No job sets
 a watermark, because crawls arrive days late and must still count. Their state therefore grows like
 their result does; on a cluster, give them the RocksDB state store.
 """
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stayweave.operators.joins import size_in_bytes
-from stayweave.session import configured, run_together
-from stayweave.sources.raw import Sources
+from stayweave.operators.joins import salted_join
 from stayweave.sources.schemas import SCHEMAS, ddl
-from stayweave.sources.scratch import materialize, scratch_location, scratch_scope
+from stayweave.sources.scratch import materialize, scratch_scope
 from stayweave.sources.store import Layout, Store
 
 BatchHandler = Callable[[DataFrame, int], object]
 
-_BYTES_PER_STATE_PARTITION = 16 * 2**20
-
 
 def read_stream(spark: SparkSession, folder: str, table: str, **options: str) -> DataFrame:
     """The Parquet files that arrive under ``folder``, as a stream with a raw table's schema."""
@@ -54,60 +49,17 @@ def handle_batches(
     return _writer(stream, store, layout, handle_stored)
 
 
+def overlapping(rows: DataFrame, key: Sequence[str], start: str, end: str, spans: DataFrame) -> DataFrame:
+    """Join stored rows to the time from ``earliest`` to ``latest`` that a batch spans for their key.
+
+    The earliest time of all is pushed into the scan, which so skips the files of older history.
+    """
+    recent = rows.where(F.col(end) >= spans.select(F.min("earliest")).scalar())
+    return salted_join(recent, spans, key).where(f"{start} <= latest AND earliest <= {end}")
+
+
 def _writer(stream: DataFrame, store: Store, layout: Layout, handle: BatchHandler) -> DataStreamWriter:
     """Progress is saved beside the table, so the two are kept, copied and discarded together."""
     progress = (store.location / layout.name / "progress").uri
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress)
     return writer.foreachBatch(handle)
-
-
-class Replay:
-    """Logged tables as streams, to backfill a streaming job or to rehearse it.
-
-    The rows are dealt at random into several deliveries, so most arrive late, and the job stops
-    after each delivery and restarts from its saved progress.
-    """
-
-    def __init__(self, sources: Sources, n_deliveries: int = 3, seed: int = 0):
-        self._sources = sources
-        self._n_deliveries = n_deliveries
-        self._seed = seed
-        self._folder = scratch_location(sources.spark, "replay")
-        self._tables: list[str] = []
-
-    def stream(self, table: str) -> DataFrame:
-        """The stream on which ``run`` will deliver a table."""
-        inbox = self._folder / "inbox" / table
-        inbox.make_folder()
-        self._tables.append(table)
-        return read_stream(self._sources.spark, inbox.uri, table)
-
-    def run(self, job: DataStreamWriter) -> None:
-        """Feed all rows of the streamed tables to a job, and return when it has handled them."""
-        run_together(self._sources.spark, *(partial(self._deal, table) for table in self._tables))
-        for delivery in range(self._n_deliveries):
-            for table in self._tables:
-                self._deliver(table, delivery)
-            with configured(self._sources.spark, self._sized_state()):
-                running = job.trigger(availableNow=True).start()
-            running.awaitTermination()
-
-    def _sized_state(self) -> dict[str, str]:
-        """Spark never merges state partitions, so a small replay asks for fewer than the session has."""
-        spark, setting = self._sources.spark, "spark.sql.shuffle.partitions"
-        n_bytes = sum(size_in_bytes(self._sources.table(table)) for table in self._tables)
-        enough = max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_STATE_PARTITION)
-        return {setting: str(enough)} if enough < int(spark.conf.get(setting)) else {}
-
-    def _deal(self, table: str) -> None:
-        delivery = F.floor(F.rand(self._seed) * self._n_deliveries)
-        rows = self._sources.table(table).withColumn("delivery", delivery)
-        rows.write.partitionBy("delivery").parquet((self._folder / "dealt" / table).uri)
-
-    def _deliver(self, table: str, delivery: int) -> None:
-        dealt = self._folder / "dealt" / table / f"delivery={delivery}"
-        target = self._folder / "inbox" / table / str(delivery)
-        if dealt.exists():
-            dealt.move_to(target)
-        else:
-            self._sources.table(table).limit(0).write.parquet(target.uri)

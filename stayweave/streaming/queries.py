@@ -6,7 +6,7 @@ from stayweave.plans.catalog.job import published_store
 from stayweave.sources.raw import Sources
 from stayweave.sources.store import Store
 from stayweave.streaming import crawls, searches
-from stayweave.streaming.plumbing import Replay
+from stayweave.streaming.replay import Replay
 
 
 def stream_latest_prices(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stayweave.operators.joins import broadcast_if_small, salted_join
+from stayweave.functions.times import microseconds, shifted
+from stayweave.operators.joins import broadcast_if_small, salted_join, union_all
 from stayweave.plans.catalog.job import read_catalog
 from stayweave.plans.search.pages import result_pages
 from stayweave.plans.search.requests import answers, with_normalized_key
 from stayweave.sources.scratch import materialize
 from stayweave.sources.store import Layout, Store
-from stayweave.streaming.plumbing import handle_batches, upsert_changes
+from stayweave.streaming.plumbing import handle_batches, overlapping, upsert_changes
 
 LIVE_ANSWERS = Layout("live_answers", ["request_id"])
 SEARCH_DEMAND = Layout("search_demand", ["province", "hour_start"])
 VISITOR_ACTIVITY = Layout("visitor_activity")
-SEARCH_SESSIONS = Layout("search_sessions", ["visitor_id"])
+SEARCH_SESSIONS = Layout("search_sessions", ["visitor_id", "session_start"])
 
 # The longest pause within one visit.
 SESSION_GAP = timedelta(minutes=30)
@@ -48,14 +49,20 @@ def keep_sessions(requests: DataFrame, store: Store, gap: timedelta = SESSION_GA
     """Keep each visitor's sessions, open ones included.
 
     A late request can join two sessions, which Spark's session windows cannot take back. So a batch
-    adds to a log of activity, and the sessions of its visitors are replaced from that log.
+    adds to a log of activity, and the sessions within its reach are replaced from that log. Both
+    tables are read only from the batch's oldest request on, so old history is left alone.
     """
+    table = store[SEARCH_SESSIONS]
 
     def regroup(batch: DataFrame, number: int) -> None:
         activity = store[VISITOR_ACTIVITY].append(slot_activity(batch, gap), number).read()
-        visitors = batch.select("visitor_id").distinct()
-        theirs = materialize(salted_join(activity, visitors, ["visitor_id"], "semi"))
-        store[SEARCH_SESSIONS].patch(sessions(theirs, gap), retract=visitors)
+        if not table.exists():
+            table.overwrite(sessions(activity, gap))
+            return
+        new = batch.selectExpr("visitor_id", "requested_at session_start", "requested_at session_end")
+        outdated = materialize(_near(table.read(), "session_start", "session_end", new, gap))
+        reopened = _near(activity, "first_at", "last_at", union_all([new, outdated]), timedelta())
+        table.patch(sessions(materialize(reopened), gap), retract=outdated)
 
     known_visitors = _new_requests(requests.where("visitor_id IS NOT NULL"))
     return handle_batches(known_visitors, store, SEARCH_SESSIONS, regroup)
@@ -63,7 +70,7 @@ def keep_sessions(requests: DataFrame, store: Store, gap: timedelta = SESSION_GA
 
 def slot_activity(requests: DataFrame, gap: timedelta) -> DataFrame:
     """Requests summed up per visitor, key and time slot as long as the gap."""
-    slot = F.window("requested_at", f"{_microseconds(gap)} microseconds")["start"].alias("slot")
+    slot = F.window("requested_at", f"{microseconds(gap)} microseconds")["start"].alias("slot")
     return requests.groupBy("visitor_id", slot, "normalized_key").agg(
         F.min("requested_at").alias("first_at"),
         F.max("requested_at").alias("last_at"),
@@ -83,7 +90,7 @@ def sessions(activity: DataFrame, gap: timedelta) -> DataFrame:
     )
     in_time = Window.partitionBy("visitor_id").orderBy("slot")
     pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_time))
-    numbered = slots.withColumn("is_break", pause > _microseconds(gap)).select(
+    numbered = slots.withColumn("is_break", pause > microseconds(gap)).select(
         "visitor_id", "slot", F.count_if("is_break").over(in_time).alias("session")
     )
     return (
@@ -100,9 +107,14 @@ def sessions(activity: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def _new_requests(requests: DataFrame) -> DataFrame:
-    return with_normalized_key(requests.dropDuplicates(["request_id"]))
+def _near(rows: DataFrame, start: str, end: str, periods: DataFrame, reach: timedelta) -> DataFrame:
+    """The rows that come within ``reach`` of the time that their visitor's ``periods`` span."""
+    spans = periods.groupBy("visitor_id").agg(
+        shifted(F.min("session_start"), -reach).alias("earliest"),
+        shifted(F.max("session_end"), reach).alias("latest"),
+    )
+    return overlapping(rows, ["visitor_id"], start, end, spans).select(rows.columns)
 
 
-def _microseconds(duration: timedelta) -> int:
-    return duration // timedelta(microseconds=1)
+def _new_requests(requests: DataFrame) -> DataFrame:
+    return with_normalized_key(requests.dropDuplicates(["request_id"]))

@@ -22,8 +22,8 @@ AS_IF_HUGE = {
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with an odd offset shows up any result that depends on the session's.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Asia/Kathmandu"}
+    # A zone with a half-hour offset and a clock change in March shows up results that depend on it.
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/St_Johns"}
     session = build_session("local[*]", {**settings, "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -48,8 +48,9 @@ def data_dir() -> Path:
 
 @pytest.fixture(scope="session")
 def odd_dir(data_dir, tmp_path_factory) -> str:
-    """The smallest sample tables, with the odd rows of ``tests.tables`` added."""
-    return tables.write(tmp_path_factory.mktemp("odd"), tables.odd_rows(), data_dir / "sf0.001")
+    """The smallest sample tables, with hand-made odd rows and random tangled ones added."""
+    added = tables.odd_rows(), tables.tangled_rows(seed=0)
+    return tables.write(tmp_path_factory.mktemp("odd"), *added, on_top_of=data_dir / "sf0.001")
 
 
 @pytest.fixture

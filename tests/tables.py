@@ -1,5 +1,6 @@
 """Small raw tables. Every hotel, address, link and visitor here is made up for the tests."""
 
+import random
 from datetime import date, datetime, timedelta, timezone
 from math import inf, nan
 from pathlib import Path
@@ -86,12 +87,13 @@ def as_arrow(table: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, schema)
 
 
-def write(folder: Path, rows: dict[str, list[dict]], on_top_of: Path | None = None) -> str:
-    """Write all raw tables, each with its given rows and those of another folder."""
+def write(folder: Path, *row_sets: dict[str, list[dict]], on_top_of: Path | None = None) -> str:
+    """Write all raw tables, each with its rows from every set and those of another folder."""
     for table in SCHEMAS:
         file_name = f"{table}.parquet"
-        base = pq.read_table(on_top_of / file_name).to_pylist() if on_top_of else []
-        pq.write_table(as_arrow(table, base + rows.get(table, [])), folder / file_name)
+        rows = pq.read_table(on_top_of / file_name).to_pylist() if on_top_of else []
+        rows += [row for row_set in row_sets for row in row_set.get(table, [])]
+        pq.write_table(as_arrow(table, rows), folder / file_name)
     return str(folder)
 
 
@@ -222,3 +224,59 @@ def odd_rows() -> dict[str, list[dict]]:
             *(label(-10 - n, f"g{n}", (2, 11), True) for n in range(3)),
         ],
     }
+
+
+def tangled_rows(seed: int) -> dict[str, list[dict]]:
+    """Random rows from so few values that ties, repeats and contradictions are the rule."""
+    chance = random.Random(seed)
+
+    def pick(*values):
+        return chance.choice(values)
+
+    def key(may_lack=False):
+        return pick(1, 2, 3, 9), None if may_lack and chance.random() < 0.05 else chance.randrange(900, 925)
+
+    def hotel_id():
+        return f"t{chance.randrange(40)}"
+
+    def instant():
+        return at(pick(9, 10, 11, 16, 18, 19, 20, 25, 29, 31), minutes=pick(0, 0, 30, 61))
+
+    def score():
+        return pick(7.0, 8.0, 8.1, 9.1, 10.0, 7.0, 8.0, 10.5, 0.0, -1.0, nan, None)
+
+    def name():
+        words = [pick("Sen", "Sén", "Sem", "Mai", "Lan Đỏ"), pick("Hotel", "Khách sạn", "Inn", "Villa 2")]
+        return pick(*[" ".join(words)] * 5, " ".join(reversed(words)), "Sen, Hà Nội", "(", None)
+
+    def address():
+        place = pick(*["Hà Nội"] * 4, "TP. Hồ Chí Minh", "Xa Xôi", "Trung Quốc", "Đào Thiên")
+        return pick(*[f"{chance.randrange(60)} Phố Rối, {place}"] * 6, place, "", None)
+
+    def values():
+        times = {column: pick("14:00", "14:00", "9h", "", None) for column in ("checkin_time", "checkout_time")}
+        return {"star_number": pick(0, 3, 4, 5, 6, None), "overall_score": score(), **times}
+
+    def amount():
+        return pick(9e5, 9e5, 1e6, 1.2e6, 999_999.5, 9e4, 1.3e7, 0.0, nan, None)
+
+    def flags():
+        return (pick(*[0, 1] * 5, -1, 2, None) for _ in range(4))
+
+    def search(number):
+        typed = pick("Hà Nội", "ha noi", "Hồ Chí Minh", "ha nol", "Hanoi", "sen", "inn mai", "", None)
+        return request(number, typed, pick(0, 0, 1, 9, -1, None), pick(7, 8, None), instant())
+
+    return {
+        "masters": [master(f"t{n}", name(), pick(2, 2, 2, 21, 64, None), address(), **values()) for n in range(70)],
+        "listings": [listing(hotel_id(), key(), name(), address(), instant(), **values()) for _ in range(400)],
+        "prices": [price(key(True), amount(), instant(), pick(9, 10, 11, 14, 20, 21, 30)) for _ in range(900)],
+        "urls": [url(key(True), pick("a", "B", "é", "", None)) for _ in range(150)],
+        "amenities": [amenities(hotel_id(), *flags()) for _ in range(80)],
+        "quality": [quality(hotel_id(), score(), score()) for _ in range(80)],
+        "reviews": [review(key(True), pick(1, 2, 3, None), score(), instant()) for _ in range(500)],
+        "requests": chance.choices([search(number) for number in range(100, 200)], k=150),
+        "match_labels": [
+            label(-n, f"t{chance.randrange(3)}", key(), pick(True, False, None), instant()) for n in range(100, 400)
+        ],
+    }
