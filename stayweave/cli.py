@@ -21,7 +21,7 @@ from stayweave.plans.search.requests import answer_requests
 from stayweave.registry import all_queries
 from stayweave.session import build_session
 from stayweave.sources.database import Database
-from stayweave.sources.raw import Sources
+from stayweave.sources.raw import Sources, built_in_aliases
 from stayweave.sources.store import Store
 from stayweave.streaming import crawls, searches
 from stayweave.streaming.plumbing import read_stream
@@ -61,6 +61,16 @@ class _Run:
 
     @cached_property
     def sources(self) -> Sources:
+        aliases = self.options.aliases
+        if aliases is None:
+            return self._origin()
+        if aliases in ("built-in", "legacy"):
+            rows = built_in_aliases(self.spark, legacy=aliases == "legacy")
+        else:
+            rows = self.spark.read.parquet(aliases)
+        return self._origin().replacing(locality_aliases=rows)
+
+    def _origin(self) -> Sources:
         if self.options.database:
             description = json.loads(self.options.database.read_text(encoding="utf-8"))
             return Sources.from_database(self.spark, Database(**description))
@@ -157,6 +167,7 @@ def _parser() -> ArgumentParser:
     origin = sources.add_mutually_exclusive_group()
     origin.add_argument("--sources", help="folder of <table>.parquet; default: the stored snapshot")
     origin.add_argument("--database", type=Path, help="JSON file with a JDBC url and options")
+    sources.add_argument("--aliases", help='other locality aliases: "built-in", "legacy" or a Parquet path')
     run.add_argument("--run", type=int, help="rising number that lets a restart skip finished work")
     legacy.add_argument("--legacy", action="store_true", help="use the legacy match and price rules")
 

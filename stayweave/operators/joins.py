@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayweave.sources.scratch import materialize, materialize_all
+
 BROADCAST_BYTES_SETTING = "spark.stayweave.broadcastBytes"
 ROWS_PER_SALT_SETTING = "spark.stayweave.rowsPerSalt"
 
@@ -36,13 +38,19 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti equi-join of ``rows`` with hot keys to a ``lookup`` without."""
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", costly: bool = False
+) -> DataFrame:
+    """An inner, left, semi or anti equi-join of ``rows`` with hot keys to a ``lookup`` without.
+
+    Counting the keys reads ``rows`` a second time, so rows that are ``costly`` to compute are stored.
+    """
     on = list(on)
     if is_small(rows):
         return rows.join(lookup, on, how)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), on, how)
+    rows = materialize(rows) if costly else rows
     rows, lookup = _deal_and_copy(rows, lookup, on, _hot_keys(rows, on), "_salt")
     return rows.join(lookup, [*on, "_salt"], how).drop("_salt")
 
@@ -54,6 +62,7 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
     """
     if is_small(left) or is_small(right):
         return left.join(right, list(on))
+    left, right = materialize_all(left, right)
     hot_on_left, hot_on_right, salts = _hot_keys(left, on), _hot_keys(right, on), ["_row", "_column"]
     left, right = _deal_and_copy(left, right, on, hot_on_left, salts[0])
     right, left = _deal_and_copy(right, left, on, hot_on_right, salts[1])

@@ -36,7 +36,7 @@ def apply_batch(batch: Sources, store: Store, number: int) -> None:
     with scratch_scope(store.spark):
         stored = totals.read() if totals.exists() else None
         updated = materialize(_updated_totals(batch, stored))
-        untouched = [stored.join(updated, LISTING_KEY, "anti")] if stored else []
+        untouched = [] if stored is None else [stored.join(updated, LISTING_KEY, "anti")]
         republish_groups(
             store,
             groups=updated.select(F.inline(F.array(F.struct(*NAME_GROUP), "former_group"))),
@@ -55,7 +55,7 @@ def _updated_totals(batch: Sources, stored: DataFrame | None) -> DataFrame:
     rows = union_all(
         [batch.listings, enrich.lowest_prices(batch.prices), enrich.count_reviews(batch.reviews)]
     ).withColumn("former_group", F.lit(None).cast("struct<province_id bigint, name_key string>"))
-    if stored:
+    if stored is not None:
         earlier = stored.join(rows.select(LISTING_KEY).distinct(), LISTING_KEY, "semi")
         as_crawled = {"id": F.col("hotel_id"), "former_group": F.struct(*NAME_GROUP)}
         rows = rows.union(earlier.withColumns(as_crawled).select(rows.columns))

@@ -24,6 +24,17 @@ CATALOG_COLUMNS = [
     "suggest",
 ]
 
+_OFFER_INPUTS = [
+    *LISTING_KEY,
+    *NAME_GROUP,
+    "hotel_id",
+    "province",
+    "domain",
+    "final_amount_min",
+    "url",
+    "review",
+]
+
 
 def catalog_masters(masters: DataFrame, legacy: bool = False) -> DataFrame:
     """The masters that can be matched, with the columns that the catalogue takes from them."""
@@ -63,7 +74,8 @@ def consolidate(
     With ``legacy`` the price is the least price text instead of the least amount, as under the
     rules that this catalogue replaces: "1,200,000" then beats "950,000", and "0" beats both.
     """
-    linked = salted_join(listings, masters.select(NAME_GROUP).distinct(), NAME_GROUP, "semi")
+    groups = masters.select(NAME_GROUP).distinct()
+    linked = salted_join(listings.select(_OFFER_INPUTS), groups, NAME_GROUP, "semi", costly=True)
     lists = offer_lists(with_value_for_money(linked, service))
     if legacy:
         lists = lists.withColumn("price", F.array_min("suggest.price"))

@@ -63,8 +63,8 @@ def quality_estimates(sources: Sources, new_since: datetime) -> DataFrame:
 def service_weights(sources: Sources, penalty: float = 1) -> DataFrame:
     """The ridge regression of guests' overall scores on the six inputs of the service score."""
     inputs = [*rules.SERVICE_INPUTS, "scoreservice"]
-    listings = with_service(located_listings(sources), service_scores(sources), inputs)
-    rated = listings.where(known_score().isNotNull() & F.isnotnull("scoreservice"))
+    listings = located_listings(sources).where(known_score().isNotNull()).select("hotel_id", "overall_score")
+    rated = with_service(listings, service_scores(sources), inputs).where("scoreservice IS NOT NULL")
     observations = rated.select(*map(unknown_as_zero, rules.SERVICE_INPUTS), "overall_score")
     n_listings, weights = ridge_fit(observations.toDF(*rules.SERVICE_INPUTS, "score"), penalty)
     terms = zip(("intercept", *rules.SERVICE_INPUTS), weights)
@@ -83,7 +83,8 @@ def market_segments(sources: Sources, n_segments: int = 6, seed: int = 0) -> Dat
         "score": known_score(),
         "service": F.col("scoreservice"),
     }
-    priced = located_listings(sources).join(typical_prices(sources.prices), LISTING_KEY)
+    located = located_listings(sources).select(*LISTING_KEY, "hotel_id", "star_number", "overall_score")
+    priced = located.join(typical_prices(sources.prices), LISTING_KEY)
     measured = with_service(priced, service_scores(sources)).withColumns(measures)
     points = materialize(measured.select(*LISTING_KEY, *measures).dropna())
     axes = _standard_scores(points, list(measures))
@@ -111,7 +112,7 @@ def _described(sources: Sources, new_since: datetime) -> DataFrame:
     is_new = (F.min("crawled_at") >= F.lit(new_since)).alias("is_new")
     ages = sources.listings.groupBy(LISTING_KEY).agg(is_new)
     listings = with_service(
-        located_listings(sources).join(ages, LISTING_KEY),
+        located_listings(sources).drop("address").join(ages, LISTING_KEY),
         service_scores(sources),
         [*AMENITY_FLAGS, *QUALITY_SCORES],
     ).withColumn("star_number", known_stars())

@@ -5,7 +5,6 @@ attached afterwards, so a name costs the same however many hotels bear it.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stayweave.functions.keys import street_key, word_key
 from stayweave.functions.text import trigrams

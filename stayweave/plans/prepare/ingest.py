@@ -23,10 +23,10 @@ def ingest(sources: Sources, store: Store) -> DataFrame:
     return union_all(run_together(store.spark, *(partial(land, name) for name in SOURCE_TABLES)))
 
 
-def snapshot_sources(store: Store, aliases: DataFrame | None = None) -> Sources:
-    """The snapshot as sources for the other jobs, with the given or the built-in aliases."""
+def snapshot_sources(store: Store) -> Sources:
+    """The snapshot as sources for the other jobs, with the built-in locality aliases."""
     tables = Sources(store.spark, lambda name: _snapshot(store, name).read())
-    return tables.replacing(locality_aliases=aliases or built_in_aliases(store.spark))
+    return tables.replacing(locality_aliases=built_in_aliases(store.spark))
 
 
 def _snapshot(store: Store, name: str) -> Table:

@@ -68,7 +68,7 @@ def score_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every located listing's value for money, and its price as it is shown."""
     sources = Sources.from_files(spark, source_dir)
     priced = enrich.with_lowest_price(locate.located_listings(sources), sources.prices)
-    filled = enrich.zero_for_missing_numbers(priced)
+    filled = enrich.zero_for_missing_numbers(priced.select(*LISTING_KEY, "hotel_id", "final_amount_min"))
     return service.with_value_for_money(filled, service.service_scores(sources)).select(
         *LISTING_KEY, "final_amount_min", "scoreservice", "price_score", "rank", "price"
     )

@@ -82,7 +82,8 @@ def best_buys(sources: Sources) -> DataFrame:
     In order of rising price, a listing is beaten exactly if an earlier one has better service, or
     the same service for less. So one running maximum replaces the comparison of all pairs.
     """
-    priced = located_listings(sources).join(lowest_prices(sources.prices), LISTING_KEY)
+    located = located_listings(sources).select(*LISTING_KEY, "hotel_id", "province_id")
+    priced = located.join(lowest_prices(sources.prices), LISTING_KEY)
     scored = with_service(priced, service_scores(sources)).where("scoreservice IS NOT NULL")
     listings = scored.select(*LISTING_KEY, "province_id", "final_amount_min", "scoreservice")
     amount, service = F.col("final_amount_min"), F.round("scoreservice", _SCORE_DECIMALS)

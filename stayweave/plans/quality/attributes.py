@@ -79,7 +79,8 @@ def review_summaries(sources: Sources) -> DataFrame:
 
 def amenity_profiles(sources: Sources) -> DataFrame:
     """Each linked master's amenities: those most listings affirm, dispute, or never mention."""
-    listings = with_service(keyed_listings(sources), one_per_hotel(sources.amenities), AMENITY_FLAGS)
+    listings = keyed_listings(sources).select(*NAME_GROUP, "hotel_id")
+    listings = with_service(listings, one_per_hotel(sources.amenities), AMENITY_FLAGS)
 
     def amenities_where(votes: str) -> Column:
         return names_where(

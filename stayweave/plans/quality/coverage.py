@@ -29,7 +29,8 @@ def funnel(sources: Sources) -> DataFrame:
     listings = with_lowest_price(resolved_listings(sources), sources.prices).select(
         "domain_id", "status", "final_amount_min", "province_id", name_key("name").alias("name_key")
     )
-    stages = salted_join(listings, master_counts(sources), NAME_GROUP, "left").groupBy("domain_id").agg(
+    matched = salted_join(listings, master_counts(sources), NAME_GROUP, "left", costly=True)
+    stages = matched.groupBy("domain_id").agg(
         F.count("*").alias("n_listings"),
         *(F.count_if(F.col("status") == status).alias(f"n_{status}") for status in STATUSES),
         F.count("n_masters").alias("n_linked"),
@@ -71,7 +72,7 @@ def province_votes(sources: Sources) -> DataFrame:
     )
     unresolved = resolved_listings(sources).where("status = 'unresolved'")
     listings = unresolved.select(*LISTING_KEY, "place", name_key("name").alias("name_key"))
-    return salted_join(listings, homes, ["name_key"], "left")
+    return salted_join(listings, homes, ["name_key"], "left", costly=True)
 
 
 def alias_suggestions(sources: Sources) -> DataFrame:

@@ -58,7 +58,7 @@ def empty_searches(catalog: DataFrame, sources: Sources) -> DataFrame:
         .alias("reason"),
     )
     return (
-        salted_join(_accepted(sources.requests), places, ["normalized_key"], "left")
+        salted_join(_accepted(sources.requests), places, ["normalized_key"], "left", costly=True)
         .where(f"bigint(page) * {rules.PAGE_SIZE} >= zeroifnull(n_hotels)")
         .fillna("unknown", "reason")
         .groupBy("normalized_key", "reason")
@@ -96,7 +96,7 @@ def advertised_prices(catalog: DataFrame, sources: Sources) -> DataFrame:
     offers = searchable(catalog).select("id", "province", "rank", *LISTING_KEY, "final_amount_min")
     hotels = with_page(offers).drop("rank", "position")
     asked = _page_requests(sources.requests).select("request_id", "requested_at", *PAGE_KEY)
-    shown = salted_join(asked, hotels, PAGE_KEY).drop(*PAGE_KEY)
+    shown = salted_join(asked, hotels, PAGE_KEY, costly=True).drop(*PAGE_KEY)
     advertised = hotels.select(LISTING_KEY).distinct()
     quotes = price_quotes(salted_join(sources.prices, advertised, LISTING_KEY, "semi"))
     return asof_join(shown, quotes, LISTING_KEY, "requested_at", "priced_at").selectExpr(

@@ -37,7 +37,7 @@ def answers(requests: DataFrame, pages: DataFrame) -> DataFrame:
     """
     by_key = pages.selectExpr("province normalized_key", "page", "hotel_ids", "body")
     accepted = is_well_formed()
-    return salted_join(requests, by_key, REQUESTED_PAGE, "left").select(
+    return salted_join(requests, by_key, REQUESTED_PAGE, "left", costly=True).select(
         "request_id",
         F.when(accepted, "ok").otherwise("rejected").alias("status"),
         F.when(accepted, F.coalesce("hotel_ids", F.array())).alias("hotel_ids"),

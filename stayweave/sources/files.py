@@ -40,6 +40,11 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob pattern, if any does."""
+        matches = self._files.globStatus((self / pattern)._path)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def make_folder(self) -> None:
         """Create this folder and its parents."""
         self._files.mkdirs(self._path)

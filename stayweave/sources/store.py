@@ -62,7 +62,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
-        return bool(self._commits.names())
+        return self._latest().number > 0
 
     def holds(self, run: int | None) -> bool:
         """Whether this run, or a later one, has been written."""
@@ -149,8 +149,8 @@ class Table:
         return name
 
     def _latest(self) -> Commit:
-        names = self._commits.names()
-        return Commit(**json.loads((self._commits / names[-1]).read_text())) if names else Commit()
+        name = self._commits.last_name("*.json")
+        return Commit(**json.loads((self._commits / name).read_text())) if name else Commit()
 
     def _commit(self, state: Commit, run: int | None) -> None:
         commit = replace(state, number=state.number + 1, run=state.run if run is None else run)

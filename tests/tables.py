@@ -254,8 +254,14 @@ def tangled_rows(seed: int) -> dict[str, list[dict]]:
         return pick(*[f"{chance.randrange(60)} Phố Rối, {place}"] * 6, place, "", None)
 
     def values():
-        times = {column: pick("14:00", "14:00", "9h", "", None) for column in ("checkin_time", "checkout_time")}
-        return {"star_number": pick(0, 3, 4, 5, 6, None), "overall_score": score(), **times}
+        return {
+            "name": name(),
+            "address": address(),
+            "star_number": pick(0, 3, 4, 5, 6, None),
+            "overall_score": score(),
+            "checkin_time": pick("14:00", "14:00", "9h", "", None),
+            "checkout_time": pick("12:00", "12:00", "9h", "", None),
+        }
 
     def amount():
         return pick(9e5, 9e5, 1e6, 1.2e6, 999_999.5, 9e4, 1.3e7, 0.0, nan, None)
@@ -267,16 +273,17 @@ def tangled_rows(seed: int) -> dict[str, list[dict]]:
         typed = pick("Hà Nội", "ha noi", "Hồ Chí Minh", "ha nol", "Hanoi", "sen", "inn mai", "", None)
         return request(number, typed, pick(0, 0, 1, 9, -1, None), pick(7, 8, None), instant())
 
+    def verdict(number):
+        return label(-number, pick("t0", "t1", "t2"), key(), pick(True, False, None), instant())
+
     return {
-        "masters": [master(f"t{n}", name(), pick(2, 2, 2, 21, 64, None), address(), **values()) for n in range(70)],
-        "listings": [listing(hotel_id(), key(), name(), address(), instant(), **values()) for _ in range(400)],
-        "prices": [price(key(True), amount(), instant(), pick(9, 10, 11, 14, 20, 21, 30)) for _ in range(900)],
+        "masters": [master(f"t{n}", province_id=pick(2, 2, 2, 21, 64, None), **values()) for n in range(70)],
+        "listings": [listing(hotel_id(), key(), crawled_at=instant(), **values()) for _ in range(400)],
+        "prices": [price(key(True), amount(), instant(), instant().day) for _ in range(900)],
         "urls": [url(key(True), pick("a", "B", "é", "", None)) for _ in range(150)],
         "amenities": [amenities(hotel_id(), *flags()) for _ in range(80)],
         "quality": [quality(hotel_id(), score(), score()) for _ in range(80)],
         "reviews": [review(key(True), pick(1, 2, 3, None), score(), instant()) for _ in range(500)],
         "requests": chance.choices([search(number) for number in range(100, 200)], k=150),
-        "match_labels": [
-            label(-n, f"t{chance.randrange(3)}", key(), pick(True, False, None), instant()) for n in range(100, 400)
-        ],
+        "match_labels": [verdict(number) for number in range(100, 400)],
     }
