@@ -51,22 +51,29 @@ def salted_join(
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), on, how)
     rows = materialize(rows) if costly else rows
-    rows, lookup = _deal_and_copy(rows, lookup, on, _hot_keys(rows, on), "_salt")
+    rows, lookup = _deal_and_copy(rows, lookup, on, rows.groupBy(on).count(), "_salt")
     return rows.join(lookup, [*on, "_salt"], how).drop("_salt")
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner equi-join in which a key may be hot on either side or on both.
-
-    Such a key's pairs are cut into a grid of tiles, so no task has to produce them all.
-    """
+    """An inner equi-join in which a key may be hot on either side or on both."""
     if is_small(left) or is_small(right):
         return left.join(right, list(on))
     left, right = materialize_all(left, right)
-    hot_on_left, hot_on_right, salts = _hot_keys(left, on), _hot_keys(right, on), ["_row", "_column"]
-    left, right = _deal_and_copy(left, right, on, hot_on_left, salts[0])
-    right, left = _deal_and_copy(right, left, on, hot_on_right, salts[1])
-    return left.join(right, [*on, *salts]).drop(*salts)
+    return tiled_join(left, right, on, left.groupBy(*on).count(), right.groupBy(*on).count())
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], left_counts: DataFrame, right_counts: DataFrame
+) -> DataFrame:
+    """A shuffled inner join that cuts a hot key's pairs into a grid, so that no task makes them all.
+
+    The counts give the ``count`` of rows per key on each side, and may leave out the rare keys.
+    """
+    salts = ["_row", "_column"]
+    left, right = _deal_and_copy(left, right, on, left_counts, salts[0])
+    right, left = _deal_and_copy(right, left, on, right_counts, salts[1])
+    return left.hint("merge").join(right, [*on, *salts]).drop(*salts)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -74,33 +81,33 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Hashes of the keys that need several salts, with the number that they need."""
-    rows_per_salt = _setting(rows, ROWS_PER_SALT_SETTING)
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.broadcast(
-        rows.groupBy(F.xxhash64(*on).alias("_key"))
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), "_key")
-        .limit(_MAX_HOT_KEYS)
-        .selectExpr("_key", f"int(least(ceil(count / {rows_per_salt}), {n_tasks})) _n_salts")
-    )
-
-
 def _deal_and_copy(
-    dealt: DataFrame, copied: DataFrame, on: Sequence[str], hot_keys: DataFrame, salt: str
+    dealt: DataFrame, copied: DataFrame, on: Sequence[str], counts: DataFrame, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     # Equal keys hash alike only if they have the same type.
     key = F.xxhash64(*(F.col(name).try_cast(dealt.schema[name].dataType) for name in on))
+    hot_keys = F.broadcast(_hottest(counts.withColumn("_key", key)))
 
     def salted(side: DataFrame, expression: str) -> DataFrame:
-        counted = side.withColumn("_key", key).join(hot_keys, "_key", "left").fillna(1, "_n_salts")
+        counted = side.withColumn("_key", key).join(hot_keys, "_key", "left")
         return counted.selectExpr(*side.columns, f"{expression} {salt}")
 
     return (
-        salted(dealt, "pmod(spark_partition_id(), _n_salts)"),
-        salted(copied, "explode(sequence(0, _n_salts - 1))"),
+        salted(dealt, "pmod(spark_partition_id(), nvl(_n_salts, 1))"),
+        salted(copied, "explode(sequence(0, nvl(_n_salts, 1) - 1))"),
+    )
+
+
+def _hottest(counts: DataFrame) -> DataFrame:
+    """The hashes of a bounded number of keys, each once, with the number of salts that they need."""
+    rows_per_salt = _setting(counts, ROWS_PER_SALT_SETTING)
+    n_tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        counts.where(F.col("count") > rows_per_salt)
+        .orderBy(F.desc("count"), "_key")
+        .limit(_MAX_HOT_KEYS)
+        .groupBy("_key")
+        .agg(F.expr(f"int(least(ceil(sum(count) / {rows_per_salt}), {n_tasks})) _n_salts"))
     )
 
 

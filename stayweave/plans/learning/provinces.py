@@ -15,13 +15,16 @@ from stayweave.sources.schemas import LISTING_KEY
 # Sightings elsewhere that every phrase is charged with, so that a rare one proves little.
 _DOUBT = 2
 
+# A first segment with a number in it. Street names recur all over the country and only mislead.
+_STREET_LINE = r"\A[^,.0-9]*+[0-9][^,.]*+[,.]"
+
 
 def phrase_model(located: DataFrame) -> DataFrame:
-    """Per phrase its likeliest ``province_id``, and as ``weight`` the odds of that being right."""
+    """Per phrase its likeliest ``province_id`` and ``weight``, minus the log of the chance of error."""
     sightings = _phrases(located, "province_id").groupBy("phrase", "province_id").count()
     return sightings.groupBy("phrase").agg(
         F.expr("min_by(province_id, struct(-count, province_id)) province_id"),
-        F.expr(f"max(count) / (sum(count) - max(count) + {_DOUBT}) weight"),
+        F.expr(f"-ln(1 - max(count) / (sum(count) + {_DOUBT})) weight"),
     )
 
 
@@ -33,13 +36,14 @@ def predict_provinces(listings: DataFrame, model: DataFrame) -> DataFrame:
     )
     return by_province.groupBy(LISTING_KEY).agg(
         F.expr("min_by(province_id, struct(-weight, province_id)) province_id"),
-        F.expr("max(weight) / (sum(weight) + 1) confidence"),
+        F.expr("(1 - exp(-max(weight))) * (max(weight) / sum(weight)) confidence"),
     )
 
 
 def _phrases(listings: DataFrame, *keep: str) -> DataFrame:
     """Hashes of an address's runs of two and three words, and one that all addresses share."""
-    words = F.regexp_extract_all(plain_text("address"), F.lit("[a-z]+"), 0).alias("words")
+    beyond_street = F.regexp_replace(plain_text("address"), _STREET_LINE, "")
+    words = F.regexp_extract_all(beyond_street, F.lit("[a-z]+"), 0).alias("words")
     runs = (
         f"transform(slice(words, {length}, size(words)), (_, i) -> xxhash64(slice(words, i + 1, {length})))"
         for length in (2, 3)

@@ -25,7 +25,8 @@ def learn_match_classifier(
     ``model_dir`` must be a new folder; without one the model lasts as long as the application.
     """
     sources = Sources.from_files(spark, source_dir)
-    pairs = matcher.labelled_pairs(sources.match_labels, *matcher.hotel_profiles(sources))
+    profiles = matcher.hotel_profiles(sources, labelled_only=True)
+    pairs = matcher.labelled_pairs(sources.match_labels, *profiles)
     model_dir = model_dir or scratch_location(spark, "model").uri
     matcher.train(pairs, before=test_from).save(model_dir)
     later = pairs.where(F.col("labeled_at") >= F.lit(test_from))

@@ -59,7 +59,7 @@ def test_jaccard_join_finds_exactly_the_similar_pairs(spark, threshold, crowd):
 
 
 @pytest.mark.parametrize("crowd", [1000, 1])
-def test_containment_join_finds_each_superset_once(spark, crowd):
+def test_containment_join_finds_each_superset_once(spark, as_if_huge, crowd):
     wanted, held = [*random_sets(3), (0, "az", ["a", "z"])], random_sets(4)
     frames = (
         spark.createDataFrame(rows, f"area int, {name} string, tokens array<string>").drop("area")
