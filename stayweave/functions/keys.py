@@ -38,7 +38,7 @@ def standard_address(address: Text) -> Column:
     """A whole address, folded, without titles and digits, and separated by commas only."""
     spelled = text.rewrite(text.fold(address), rules.CITY_SPELLINGS)
     bare = text.delete_all(spelled, rules.ADDRESS_NOISE)
-    return text.rewrite(bare, ((" -", ""), *rules.BARRED_LETTERS, (".", ", ")))
+    return text.rewrite(bare, (*rules.ADDRESS_PUNCTUATION, *rules.BARRED_LETTERS))
 
 
 def without_trailing_regions(address: Text) -> Column:

@@ -56,7 +56,7 @@ def _open_edges(edges: DataFrame, members: dict[str, DataFrame]) -> DataFrame:
     for side, free in members.items():
         sizes = free.groupBy(_class(side)).agg(F.count("*").cast("double").alias(f"n_{side}"))
         sized = sized.join(sizes, _class(side))
-    units = sized.groupBy("unit").agg(F.expr("sum(n_left * n_right) n_pairs"))
+    units = sized.groupBy("unit").agg(F.expr("sum(n_left * n_right) AS n_pairs"))
     return salted_join(sized.select(edges.columns), units, ["unit"])
 
 

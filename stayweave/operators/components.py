@@ -38,7 +38,8 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     moved = _relabel(_relabel(edges, "source", merged), "target", merged).where("source <> target")
-    return moved.selectExpr("least(source, target) source", "greatest(source, target) target").distinct()
+    ordered = moved.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
+    return ordered.distinct()
 
 
 def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:

@@ -93,8 +93,8 @@ def _possible_segments(rows: DataFrame, max_distance: int) -> DataFrame:
 def _with_segment_bounds(rows: DataFrame, length: str, n_segments: int) -> DataFrame:
     start = f"int({length} * segment div {n_segments})"
     end = f"int({length} * (segment + 1) div {n_segments})"
-    segments = rows.selectExpr("*", f"explode(sequence(0, {n_segments - 1})) segment")
-    return segments.selectExpr("*", f"{start} start", f"{end} - {start} width")
+    segments = rows.selectExpr("*", f"explode(sequence(0, {n_segments - 1})) AS segment")
+    return segments.selectExpr("*", f"{start} AS start", f"{end} - {start} AS width")
 
 
 def _take_segment(cuts: DataFrame, rest: str) -> DataFrame:

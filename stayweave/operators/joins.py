@@ -90,7 +90,7 @@ def _deal_and_copy(
 
     def salted(side: DataFrame, expression: str) -> DataFrame:
         counted = side.withColumn("_key", key).join(hot_keys, "_key", "left")
-        return counted.selectExpr(*side.columns, f"{expression} {salt}")
+        return counted.selectExpr(*side.columns, f"{expression} AS {salt}")
 
     return (
         salted(dealt, "pmod(spark_partition_id(), nvl(_n_salts, 1))"),
@@ -107,7 +107,7 @@ def _hottest(counts: DataFrame) -> DataFrame:
         .orderBy(F.desc("count"), "_key")
         .limit(_MAX_HOT_KEYS)
         .groupBy("_key")
-        .agg(F.expr(f"int(least(ceil(sum(count) / {rows_per_salt}), {n_tasks})) _n_salts"))
+        .agg(F.expr(f"int(least(ceil(sum(count) / {rows_per_salt}), {n_tasks})) AS _n_salts"))
     )
 
 

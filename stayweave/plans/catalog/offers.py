@@ -58,7 +58,7 @@ def offer_lists(offers: DataFrame) -> DataFrame:
         offer("domain", "price", "url").alias("offer"),
     )
     lists = offers.groupBy(NAME_GROUP).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    first = lists.selectExpr(*NAME_GROUP, "entries[0] best", "entries.offer suggest")
+    first = lists.selectExpr(*NAME_GROUP, "entries[0] AS best", "entries.offer AS suggest")
     return first.select(*NAME_GROUP, "best.*", "best.offer.price", "suggest").drop("unpriced", "offer")
 
 

@@ -22,21 +22,32 @@ from stayweave.sources.store import Store
 
 
 def build_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Prepare and publish into an empty store; one row per hotel with its best price and offers."""
+    """Prepare and publish into an empty store; one row per hotel with its best price and offers.
+
+    ``suggest`` lists the offers cheapest first and unpriced last. The first one supplies the
+    hotel's provider, price, rank and review count, and the master the rest.
+    """
     store = refreshed_store(Sources.from_files(spark, source_dir))
     return read_catalog(store).select(CATALOG_COLUMNS)
 
 
 def build_catalog_literal(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The catalogue under the legacy matching and price rules, to check a migration against."""
+    """The catalogue under the legacy matching and price rules, to check a migration against.
+
+    Empty name keys match each other, and a hotel's price is the least of its price texts, so one
+    unpriced offer hides the hotel.
+    """
     store = refreshed_store(Sources.from_files(spark, source_dir), legacy=True)
-    return read_catalog(store).selectExpr(*CATALOG_COLUMNS, "bigint(size(suggest)) n_offers")
+    return read_catalog(store).selectExpr(*CATALOG_COLUMNS, "bigint(size(suggest)) AS n_offers")
 
 
 def refresh_catalog(
     spark: SparkSession, source_dir: str, first_run_at: datetime = LAST_FORTNIGHT
 ) -> DataFrame:
-    """Refresh from the early crawls, then from all; each hotel names the last run that built it."""
+    """Refresh from the early crawls, then from all; each hotel names the last run that built it.
+
+    A refresh only upserts, so a hotel that has lost its links stays, with a ``last_run`` of 1.
+    """
     sources, store = Sources.from_files(spark, source_dir), Store.temporary(spark)
     refresh(sources.crawled(before=first_run_at), store, run=1)
     refresh(sources, store, run=2)
@@ -44,7 +55,10 @@ def refresh_catalog(
 
 
 def resume_interrupted_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stop a refresh while it prepares and again while it publishes, then let it finish."""
+    """Stop a refresh while it prepares and again while it publishes, then let it finish.
+
+    One row per published hotel, the same as after a refresh that was never stopped.
+    """
     sources, store = Sources.from_files(spark, source_dir), Store.temporary(spark)
     refresh_until(sources, store, run=1, stop_in=[SERVICE_SCORES, PROVIDER_DIM])
     refresh_until(sources, store, run=1, stop_in=[CATALOG])
@@ -68,7 +82,11 @@ def update_catalog_incrementally(
 def retire_vanished_listings(
     spark: SparkSession, source_dir: str, unseen_since: datetime = LAST_FORTNIGHT
 ) -> DataFrame:
-    """Delete the listings that were not crawled lately, and report what that did to their hotels."""
+    """Delete the listings that were not crawled lately, and report what that did to their hotels.
+
+    One row per hotel that had such a listing, with its offers and price before and after.
+    ``action`` is updated, or deleted if no offer is left.
+    """
     sources = Sources.from_files(spark, source_dir)
     return retire_listings(refreshed_store(sources), sources.listings, unseen_since)
 
@@ -76,7 +94,11 @@ def retire_vanished_listings(
 def catalog_changes(
     spark: SparkSession, source_dir: str, old_build_at: datetime = LAST_FORTNIGHT
 ) -> DataFrame:
-    """The hotels that differ between an earlier build and today's, for cache invalidation."""
+    """The hotels that differ between an earlier build and today's, for cache invalidation.
+
+    ``change`` is added, removed or changed, and for the last ``changed_columns`` names the
+    differences. Ranks are compared as search compares them.
+    """
     sources = Sources.from_files(spark, source_dir)
     return changed_hotels(catalog_from(sources.crawled(before=old_build_at)), catalog_from(sources))
 

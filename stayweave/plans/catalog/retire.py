@@ -38,9 +38,9 @@ def retire_listings(store: Store, crawls: DataFrame, unseen_since: datetime) ->
         .join(_offers_and_price(store, "after"), "id", "left")
         .selectExpr(
             "id",
-            "if(offers_after IS NULL, 'deleted', 'updated') action",
+            "if(offers_after IS NULL, 'deleted', 'updated') AS action",
             "offers_before",
-            "zeroifnull(offers_after) offers_after",
+            "zeroifnull(offers_after) AS offers_after",
             "price_before",
             "price_after",
         )
@@ -49,4 +49,4 @@ def retire_listings(store: Store, crawls: DataFrame, unseen_since: datetime) ->
 
 def _offers_and_price(store: Store, when: str) -> DataFrame:
     catalog = store[CATALOG].read()
-    return catalog.selectExpr("id", f"bigint(size(suggest)) offers_{when}", f"price price_{when}")
+    return catalog.selectExpr("id", f"bigint(size(suggest)) AS offers_{when}", f"price AS price_{when}")

@@ -23,7 +23,7 @@ def collect_offers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each hotel's offers, one to a row, numbered from 1 in the order in which they are listed."""
     catalog = catalog_from(Sources.from_files(spark, source_dir))
     offers = catalog.select("id", F.posexplode("suggest").alias("index", "offer"))
-    return offers.selectExpr("id", "index + 1 position", "offer.*")
+    return offers.selectExpr("id", "index + 1 AS position", "offer.*")
 
 
 def group_representative(spark: SparkSession, source_dir: str) -> DataFrame:

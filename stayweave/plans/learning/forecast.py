@@ -60,7 +60,7 @@ def forecast_prices(prices: DataFrame, first_night: date, n_nights: int) -> Data
         recent(day).alias("level_day"),
     )
     log_forecast = F.expr("level + drift * (day - level_day)") + swing * seasonal(day)
-    return fitted.selectExpr("*", f"explode(sequence(0, {n_nights - 1})) day").select(
+    return fitted.selectExpr("*", f"explode(sequence(0, {n_nights - 1})) AS day").select(
         *LISTING_KEY,
         F.date_add(F.lit(first_night), day).alias("price_date"),
         "last_price",

@@ -45,7 +45,7 @@ def fair_prices(sources: Sources, new_since: datetime) -> DataFrame:
     scores = ["overall_score", *QUALITY_SCORES]
     fitted = _with_estimates(examples, scores, {"log_price": log(_DEFAULT_PRICE)})
     return fitted.where("is_new").selectExpr(
-        *LISTING_KEY, "typical_price", "exp(log_price_estimate) fair_price"
+        *LISTING_KEY, "typical_price", "exp(log_price_estimate) AS fair_price"
     )
 
 
@@ -55,8 +55,8 @@ def quality_estimates(sources: Sources, new_since: datetime) -> DataFrame:
     return _with_estimates(_described(sources, new_since), ["overall_score"], defaults).selectExpr(
         *LISTING_KEY,
         *QUALITY_SCORES,
-        "cleanliness_score_estimate cleanliness_estimate",
-        "meal_score_estimate meal_estimate",
+        "cleanliness_score_estimate AS cleanliness_estimate",
+        "meal_score_estimate AS meal_estimate",
     )
 
 
@@ -89,14 +89,14 @@ def market_segments(sources: Sources, n_segments: int = 6, seed: int = 0) -> Dat
     points = materialize(measured.select(*LISTING_KEY, *measures).dropna())
     axes = _standard_scores(points, list(measures))
     if not axes:
-        return points.selectExpr(*LISTING_KEY, "0 segment", "0D distance")
+        return points.selectExpr(*LISTING_KEY, "0 AS segment", "0D AS distance")
     vectors = points.withColumns(axes).withColumn("features", array_to_vector(F.array(*axes)))
     clustering = KMeans(k=n_segments, seed=seed, predictionCol="segment", maxIter=50, tol=0.02)
     assigned = clustering.fit(vectors).transform(vectors)
     centres = assigned.groupBy("segment").agg(*(F.avg(name).alias(f"mean_{name}") for name in axes))
     squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in axes)
     return salted_join(assigned, centres, ["segment"]).selectExpr(
-        *LISTING_KEY, "segment", f"sqrt({squares}) distance"
+        *LISTING_KEY, "segment", f"sqrt({squares}) AS distance"
     )
 
 
@@ -134,7 +134,7 @@ def _with_estimates(listings: DataFrame, scores: list[str], defaults: dict[str,
     numbers = ", ".join(f"zeroifnull({name}), double({name} IS NULL)" for name in scores)
     rows = materialize(listings).withColumn("numbers", array_to_vector(F.expr(f"array({numbers})")))
     old = rows.where("NOT is_new")
-    ranges = old.selectExpr(*(f"array(min({name}), max({name})) {name}" for name in defaults)).first()
+    ranges = old.selectExpr(*(f"array(min({name}), max({name})) AS {name}" for name in defaults)).first()
     learnable = [name for name in defaults if ranges[name][0] is not None]
     estimates = {f"{name}_estimate": F.lit(default) for name, default in defaults.items()}
     if learnable:

@@ -23,8 +23,8 @@ def phrase_model(located: DataFrame) -> DataFrame:
     """Per phrase its likeliest ``province_id`` and ``weight``, minus the log of the chance of error."""
     sightings = _phrases(located, "province_id").groupBy("phrase", "province_id").count()
     return sightings.groupBy("phrase").agg(
-        F.expr("min_by(province_id, struct(-count, province_id)) province_id"),
-        F.expr(f"-ln(1 - max(count) / (sum(count) + {_DOUBT})) weight"),
+        F.expr("min_by(province_id, struct(-count, province_id)) AS province_id"),
+        F.expr(f"-ln(1 - max(count) / (sum(count) + {_DOUBT})) AS weight"),
     )
 
 
@@ -35,8 +35,8 @@ def predict_provinces(listings: DataFrame, model: DataFrame) -> DataFrame:
         F.round(F.sum("weight"), 9).alias("weight")
     )
     return by_province.groupBy(LISTING_KEY).agg(
-        F.expr("min_by(province_id, struct(-weight, province_id)) province_id"),
-        F.expr("(1 - exp(-max(weight))) * (max(weight) / sum(weight)) confidence"),
+        F.expr("min_by(province_id, struct(-weight, province_id)) AS province_id"),
+        F.expr("(1 - exp(-max(weight))) * (max(weight) / sum(weight)) AS confidence"),
     )
 
 
@@ -48,5 +48,5 @@ def _phrases(listings: DataFrame, *keep: str) -> DataFrame:
         f"transform(slice(words, {length}, size(words)), (_, i) -> xxhash64(slice(words, i + 1, {length})))"
         for length in (2, 3)
     )
-    phrases = f"explode(array_distinct(concat(array(0L), {', '.join(runs)}))) phrase"
+    phrases = f"explode(array_distinct(concat(array(0L), {', '.join(runs)}))) AS phrase"
     return listings.select(*keep, words).selectExpr(*keep, phrases)

@@ -31,14 +31,17 @@ def learn_match_classifier(
     matcher.train(pairs, before=test_from).save(model_dir)
     later = pairs.where(F.col("labeled_at") >= F.lit(test_from))
     return matcher.with_probability(later, LogisticRegressionModel.load(model_dir)).selectExpr(
-        "label_id", "is_match", "probability", f"probability >= {matcher.THRESHOLD} predicted"
+        "label_id", "is_match", "probability", f"probability >= {matcher.THRESHOLD} AS predicted"
     )
 
 
 def link_listings_by_model(
     spark: SparkSession, source_dir: str, train_before: datetime = LAST_WEEK, per_listing: int = 3
 ) -> DataFrame:
-    """Link listings to masters by the match model, which finds renamed hotels and drops namesakes."""
+    """Link listings to masters by the match model, which finds renamed hotels and drops namesakes.
+
+    At most ``per_listing`` rows per listing, each with a ``probability`` of one half or more.
+    """
     sources = Sources.from_files(spark, source_dir)
     profiles = matcher.hotel_profiles(sources)
     model = matcher.train(matcher.labelled_pairs(sources.match_labels, *profiles), train_before)
@@ -46,7 +49,11 @@ def link_listings_by_model(
 
 
 def learn_province_from_address(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Predict the province of listings whose address defeats the rules, from those they placed."""
+    """Predict the province of listings whose address defeats the rules, from those they placed.
+
+    One row per unresolved listing. An address that gives nothing away gets the most common province
+    and a low ``confidence``.
+    """
     resolved = resolved_listings(Sources.from_files(spark, source_dir))
     rows = materialize(resolved.select(*LISTING_KEY, "address", "province_id", "status"))
     model = phrase_model(rows.where("status = 'located'"))
@@ -56,31 +63,50 @@ def learn_province_from_address(spark: SparkSession, source_dir: str) -> DataFra
 def learn_fair_price(
     spark: SparkSession, source_dir: str, new_since: datetime = LAST_FORTNIGHT
 ) -> DataFrame:
-    """Predict what each new listing should cost, to spot bargains and overpricing."""
+    """Predict what each new listing should cost, to spot bargains and overpricing.
+
+    One row per listing first crawled since ``new_since``. Its ``fair_price`` comes from the older
+    listings alone, to set against its own median ``typical_price``.
+    """
     return listings.fair_prices(Sources.from_files(spark, source_dir), new_since)
 
 
 def impute_quality_scores(
     spark: SparkSession, source_dir: str, new_since: datetime = LAST_FORTNIGHT
 ) -> DataFrame:
-    """Estimate cleanliness and meal scores, so that listings without them need not rank last."""
+    """Estimate cleanliness and meal scores, so that listings without them need not rank last.
+
+    One row per located listing. Estimates are given beside known scores too, so that their error
+    can be watched.
+    """
     return listings.quality_estimates(Sources.from_files(spark, source_dir), new_since)
 
 
 def learn_service_weights(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fit weights for the service score's inputs to guests' overall scores."""
+    """Fit weights for the service score's inputs to guests' overall scores.
+
+    One row for the intercept and one per input, or none if no listing has all of them.
+    """
     return listings.service_weights(Sources.from_files(spark, source_dir))
 
 
 def segment_listings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Divide listings into six market segments of similar price, stars, guest score and service."""
+    """Divide listings into six market segments of similar price, stars, guest score and service.
+
+    One row per listing that has all four values, with its ``distance`` from the middle of its
+    segment in standard deviations.
+    """
     return listings.market_segments(Sources.from_files(spark, source_dir))
 
 
 def forecast_listing_prices(
     spark: SparkSession, source_dir: str, first_night: date = LAST_WEEK.date(), n_nights: int = 7
 ) -> DataFrame:
-    """Forecast each listing's nightly price for the coming week."""
+    """Forecast each listing's nightly price for the coming week.
+
+    One row per listing with any history and night, beside its ``last_price`` as the forecast to
+    beat.
+    """
     return forecast_prices(Sources.from_files(spark, source_dir).prices, first_night, n_nights)
 
 

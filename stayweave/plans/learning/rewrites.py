@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stayweave.functions.keys import standard_name
 from stayweave.operators.joins import salted_join, union_all
 from stayweave.plans.matching.labels import verdicts
-from stayweave.plans.prepare.locate import latest_crawls, with_address
+from stayweave.plans.prepare.locate import kept_crawls
 from stayweave.sources.raw import Sources
 from stayweave.sources.schemas import LISTING_KEY
 from stayweave.sources.scratch import materialize
@@ -25,16 +25,16 @@ def rewrite_rules(sources: Sources, min_hotels: int = 3, min_confidence: float =
     pairs = materialize(_confirmed_names(sources))
     cases = union_all(
         [
-            pairs.selectExpr("*", "explode(listed) phrase").selectExpr(
-                "'noise' kind",
+            pairs.selectExpr("*", "explode(listed) AS phrase").selectExpr(
+                "'noise' AS kind",
                 "phrase",
-                "if(array_contains(known, phrase), NULL, '') replacement",
+                "if(array_contains(known, phrase), NULL, '') AS replacement",
                 "master_id",
             ),
             pairs.selectExpr(
-                "'synonym' kind",
-                "array_join(array_except(listed, known), ' ') phrase",
-                "nullif(array_join(array_except(known, listed), ' '), '') replacement",
+                "'synonym' AS kind",
+                "array_join(array_except(listed, known), ' ') AS phrase",
+                "nullif(array_join(array_except(known, listed), ' '), '') AS replacement",
                 "master_id",
             ).where("phrase <> ''"),
         ]
@@ -44,7 +44,7 @@ def rewrite_rules(sources: Sources, min_hotels: int = 3, min_confidence: float =
     return (
         support.where(F.col("n_hotels") >= min_hotels)
         .join(occasions, ["kind", "phrase"])
-        .selectExpr("kind", "phrase", "replacement", "n_hotels", "n_hotels / n_occasions confidence")
+        .selectExpr("kind", "phrase", "replacement", "n_hotels", "n_hotels / n_occasions AS confidence")
         .where(F.col("confidence") >= min_confidence)
     )
 
@@ -52,8 +52,7 @@ def rewrite_rules(sources: Sources, min_hotels: int = 3, min_confidence: float =
 def _confirmed_names(sources: Sources) -> DataFrame:
     """The words of each confirmed pair's names: the master's are ``known``, the listing's ``listed``."""
     masters = sources.masters.select(F.col("id").alias("master_id"), _name_words().alias("known"))
-    crawls = latest_crawls(with_address(sources.listings))
-    listings = crawls.select(*LISTING_KEY, _name_words().alias("listed"))
+    listings = kept_crawls(sources.listings).select(*LISTING_KEY, _name_words().alias("listed"))
     confirmed = verdicts(sources.match_labels).where("is_match")
     pairs = salted_join(salted_join(confirmed, masters, ["master_id"]), listings, LISTING_KEY)
     alike = pairs.where(F.array_size(F.array_intersect("known", "listed")) >= _MIN_SHARED_WORDS)

@@ -68,19 +68,19 @@ def one_to_one_links(sources: Sources) -> DataFrame:
     """
     masters, listings = named_hotels(sources)
     right = listings.selectExpr(
-        "struct(province_id, domain_id) unit", "name_key right_class", "domain_hotel_id right_member"
+        "struct(province_id, domain_id) AS unit", "name_key AS right_class", "domain_hotel_id AS right_member"
     )
     classes = right.select("unit", "unit.province_id", "right_class").distinct()
     near = near_names(masters, listings).toDF("province_id", "left_class", "right_class", "cost")
     edges = materialize(near.join(classes, ["province_id", "right_class"]))
     left = salted_join(
-        masters.selectExpr("province_id", "name_key left_class", "master_id left_member"),
+        masters.selectExpr("province_id", "name_key AS left_class", "master_id AS left_member"),
         edges.select("province_id", "left_class", "unit").distinct(),
         ["province_id", "left_class"],
     )
     pairs = greedy_assignment(materialize(left.drop("province_id")), right, edges.drop("province_id"))
     return pairs.selectExpr(
-        "unit.domain_id", "right_member domain_hotel_id", "left_member master_id", "cost distance"
+        "unit.domain_id", "right_member AS domain_hotel_id", "left_member AS master_id", "cost AS distance"
     )
 
 

@@ -31,10 +31,10 @@ def hotel_clusters(sources: Sources) -> DataFrame:
     """
     records = materialize(_records(sources))
     components = connected_components(records.select("source", "target").dropna())
-    anchored = records.selectExpr("record_id", "is_master", "coalesce(source, target, record_id) node")
+    anchored = records.selectExpr("record_id", "is_master", "coalesce(source, target, record_id) AS node")
     members = materialize(
         salted_join(anchored, components, ["node"], "left").selectExpr(
-            "record_id", "is_master", "coalesce(component, node) component"
+            "record_id", "is_master", "coalesce(component, node) AS component"
         )
     )
     clusters = members.groupBy("component").agg(
@@ -52,9 +52,9 @@ def _records(sources: Sources) -> DataFrame:
     masters = keyed_masters(sources).join(provinces, "province_id", "left")
     records = union_all(
         [
-            masters.selectExpr("'m:' || master_id record_id", "true is_master", *shared),
+            masters.selectExpr("'m:' || master_id AS record_id", "true AS is_master", *shared),
             keyed_listings(sources).selectExpr(
-                "concat_ws(':', 'l', domain_id, domain_hotel_id) record_id", "false is_master", *shared
+                "concat_ws(':', 'l', domain_id, domain_hotel_id) AS record_id", "false AS is_master", *shared
             ),
         ]
     )

@@ -38,10 +38,11 @@ def links_by(sources: Sources, key: str) -> DataFrame:
     listings = with_loose_keys(keyed_listings(sources))
     pairs = many_to_many_join(
         listings.select(*LISTING_KEY, "province_id", key, "name_key"),
-        masters.selectExpr("master_id", "province_id", key, "name_key master_key"),
+        masters.selectExpr("master_id", "province_id", key, "name_key AS master_key"),
         ["province_id", key],
     )
-    return pairs.selectExpr(*LINK_KEY, key, "(name_key = master_key AND name_key <> '') IS TRUE same_key")
+    same_key = F.expr("(name_key = master_key AND name_key <> '') IS TRUE")
+    return pairs.select(*LINK_KEY, key, same_key.alias("same_key"))
 
 
 def named_hotels(sources: Sources) -> list[DataFrame]:
@@ -61,7 +62,7 @@ def links_by_edit_distance(sources: Sources, max_distance: int = MAX_DISTANCE) -
     """All pairs in a province whose name keys are at most ``max_distance`` edits apart."""
     if max_distance == 0:
         links = name_links(keyed_masters(sources), keyed_listings(sources))
-        return links.selectExpr(*LINK_KEY, "0 distance")
+        return links.selectExpr(*LINK_KEY, "0 AS distance")
     masters, listings = named_hotels(sources)
     return _attach_hotels(near_names(masters, listings, max_distance), masters, listings, "distance")
 
@@ -78,7 +79,7 @@ def links_by_trigrams(sources: Sources, min_similarity: float = MIN_SIMILARITY)
 
 
 def _names(hotels: DataFrame) -> DataFrame:
-    return named(hotels).selectExpr("province_id", "name_key text")
+    return named(hotels).selectExpr("province_id", "name_key AS text")
 
 
 def _attach_hotels(names: DataFrame, masters: DataFrame, listings: DataFrame, score: str) -> DataFrame:

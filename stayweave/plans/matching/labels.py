@@ -44,8 +44,8 @@ def rule_accuracy(sources: Sources) -> DataFrame:
     tallies = judged_pairs(sources).select(F.array(*map(_confusion, _ACCEPTS)).alias("rules"))
     return tallies.select(F.inline("rules")).selectExpr(
         "*",
-        "try_divide(true_positives, true_positives + false_positives) match_precision",
-        "try_divide(true_positives, true_positives + false_negatives) match_recall",
+        "try_divide(true_positives, true_positives + false_positives) AS match_precision",
+        "try_divide(true_positives, true_positives + false_negatives) AS match_recall",
     )
 
 
@@ -59,7 +59,7 @@ def sample_unjudged_links(sources: Sources, per_stratum: int, seed: int) -> Data
     unjudged = materialize(linked.join(verdicts(sources.match_labels), LINK_KEY, "anti"))
     lot = [F.xxhash64(F.lit(seed), *LISTING_KEY), "domain_hotel_id", "master_id"]
     strata = count_and_top(unjudged, ["domain_id", "method"], lot, per_stratum)
-    drawn = strata.selectExpr("domain_id", "method", "count stratum_size", "inline(top)")
+    drawn = strata.selectExpr("domain_id", "method", "count AS stratum_size", "inline(top)")
     return drawn.select(*LISTING_KEY, "master_id", "method", "stratum_size")
 
 
@@ -67,8 +67,8 @@ def _confusion(method: str) -> Column:
     accepted = f"((master.province_id = listing.province_id AND {_ACCEPTS[method]}) IS TRUE)"
     return F.struct(
         F.lit(method).alias("method"),
-        F.expr(f"count_if({accepted} AND is_match) true_positives"),
-        F.expr(f"count_if({accepted} AND NOT is_match) false_positives"),
-        F.expr(f"count_if(NOT {accepted} AND is_match) false_negatives"),
-        F.expr(f"count_if(NOT {accepted} AND NOT is_match) true_negatives"),
+        F.expr(f"count_if({accepted} AND is_match) AS true_positives"),
+        F.expr(f"count_if({accepted} AND NOT is_match) AS false_positives"),
+        F.expr(f"count_if(NOT {accepted} AND is_match) AS false_negatives"),
+        F.expr(f"count_if(NOT {accepted} AND NOT is_match) AS true_negatives"),
     )

@@ -16,7 +16,11 @@ def normalize_hotel_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def match_listings_to_masters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Link every listing to the masters with the same name key in its province."""
+    """Link every listing to the masters with the same name key in its province.
+
+    One row per link. A listing may have several masters and a master several listings; names that
+    come to nothing link nothing.
+    """
     sources = Sources.from_files(spark, source_dir)
     return name_links(keyed_masters(sources), keyed_listings(sources))
 
@@ -24,17 +28,29 @@ def match_listings_to_masters(spark: SparkSession, source_dir: str) -> DataFrame
 def match_names_by_edit_distance(
     spark: SparkSession, source_dir: str, max_distance: int = fuzzy.MAX_DISTANCE
 ) -> DataFrame:
-    """Link listings to masters despite typos in their names."""
+    """Link listings to masters despite typos in their names.
+
+    One row per pair in a province whose name keys are at most ``max_distance`` single-character
+    edits apart, with that ``distance``.
+    """
     return fuzzy.links_by_edit_distance(Sources.from_files(spark, source_dir), max_distance)
 
 
 def match_names_any_word_order(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Link names that have the same words in another order, spacing or punctuation."""
+    """Link names that have the same words in another order, spacing or punctuation.
+
+    One row per pair in a province, with the shared ``words``; ``same_key`` tells whether the strict
+    rule links the pair as well.
+    """
     return fuzzy.links_by(Sources.from_files(spark, source_dir), "words")
 
 
 def match_by_street_address(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Link listings to masters at the same street address, which finds renamed hotels."""
+    """Link listings to masters at the same street address, which finds renamed hotels.
+
+    One row per pair in a province, with the shared ``street_key``; ``linked_by_name`` tells whether
+    the strict rule links the pair as well.
+    """
     links = fuzzy.links_by(Sources.from_files(spark, source_dir), "street_key")
     return links.withColumnRenamed("same_key", "linked_by_name")
 
@@ -42,43 +58,74 @@ def match_by_street_address(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_similar_names(
     spark: SparkSession, source_dir: str, min_similarity: float = fuzzy.MIN_SIMILARITY
 ) -> DataFrame:
-    """Link names that overlap strongly, such as those with added words. No such pair is missed."""
+    """Link names that overlap strongly, such as those with added words. No such pair is missed.
+
+    One row per pair in a province whose ``similarity``, the share of their trigrams that both name
+    keys have, reaches ``min_similarity``.
+    """
     return fuzzy.links_by_trigrams(Sources.from_files(spark, source_dir), min_similarity)
 
 
 def best_master_per_listing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give every listing at most one master, trying the rules from strictest to loosest."""
+    """Give every listing at most one master, trying the rules from strictest to loosest.
+
+    ``method`` is exact, words, edit, street or none. Where that rule finds several masters,
+    ``n_candidates`` says how many and the least id is taken.
+    """
     best = choice.best_masters(Sources.from_files(spark, source_dir))
     return best.select(*LISTING_KEY, "method", "master_id", "n_candidates")
 
 
 def assign_one_to_one(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Resolve near matches so that a listing has one master, and a master one per provider."""
+    """Resolve near matches so that a listing has one master, and a master one per provider.
+
+    Closer names are served first, and equally close ones in the order of their ids. One row per
+    accepted pair.
+    """
     return choice.one_to_one_links(Sources.from_files(spark, source_dir))
 
 
 def new_hotel_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Propose hotels for the master catalogue: several providers list them, no master matches."""
+    """Propose hotels for the master catalogue: several providers list them, no master matches.
+
+    One row per province and name key, with its numbers of listings and providers, one of its
+    addresses and its lowest price.
+    """
     return choice.unlisted_hotels(Sources.from_files(spark, source_dir))
 
 
 def duplicate_masters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find masters that matching cannot tell apart, and that so show the same offers twice."""
+    """Find masters that matching cannot tell apart, and that so show the same offers twice.
+
+    One row per shared name in a province. ``n_streets`` of 1 points to one hotel entered twice, and
+    more to true namesakes.
+    """
     return duplicates.namesake_masters(Sources.from_files(spark, source_dir))
 
 
 def cluster_hotel_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Group masters and listings into real hotels through chains of shared names and streets."""
+    """Group masters and listings into real hotels through chains of shared names and streets.
+
+    One row per record, named ``m:<id>`` or ``l:<provider>:<id>``, with the least record of its
+    cluster and the cluster's size. A name that is only the province's connects nothing.
+    """
     return duplicates.hotel_clusters(Sources.from_files(spark, source_dir))
 
 
 def match_rule_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Measure the precision and recall of each match rule on the pairs judged by hand."""
+    """Measure the precision and recall of each match rule on the pairs judged by hand.
+
+    One row per rule. A pair that was judged several times counts once, with its latest verdict.
+    """
     return labels.rule_accuracy(Sources.from_files(spark, source_dir))
 
 
 def sample_links_for_review(
     spark: SparkSession, source_dir: str, per_stratum: int = 20, seed: int = 42
 ) -> DataFrame:
-    """Draw a repeatable sample of unjudged links from every provider and rule, to be labelled."""
+    """Draw a repeatable sample of unjudged links from every provider and rule, to be labelled.
+
+    ``stratum_size`` is the number of links that each part of the sample stands for, by which the
+    verdicts can be weighted later.
+    """
     return labels.sample_unjudged_links(Sources.from_files(spark, source_dir), per_stratum, seed)

@@ -57,9 +57,9 @@ def with_address_parts(hotels: DataFrame, sources: Sources) -> DataFrame:
         *hotels.columns,
         *street_line,
         "ward",
-        "coalesce(_inner.place, nullif(_outer.place, _outer.province)) town",
-        "coalesce(_outer.province, _inner.province) province",
-        "coalesce(_outer.province_id, _inner.province_id) province_id",
+        "coalesce(_inner.place, nullif(_outer.place, _outer.province)) AS town",
+        "coalesce(_outer.province, _inner.province) AS province",
+        "coalesce(_outer.province_id, _inner.province_id) AS province_id",
     )
 
 

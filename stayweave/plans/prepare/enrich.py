@@ -45,12 +45,12 @@ def count_reviews(reviews: DataFrame) -> DataFrame:
 
 def provider_names(providers: DataFrame) -> DataFrame:
     """The providers as ``(domain_id, domain)``."""
-    return providers.selectExpr("id domain_id", "name domain")
+    return providers.selectExpr("id AS domain_id", "name AS domain")
 
 
 def province_names(provinces: DataFrame) -> DataFrame:
     """The provinces as ``(province_id, province)``."""
-    return provinces.selectExpr("id province_id", "name_no_accent province")
+    return provinces.selectExpr("id AS province_id", "name_no_accent AS province")
 
 
 def with_lowest_price(listings: DataFrame, prices: DataFrame) -> DataFrame:

@@ -37,9 +37,9 @@ def listing_versions(listings: DataFrame) -> DataFrame:
         successor=min_after(F.struct("crawled_at", "n_later")),
     ).selectExpr(
         *LISTING_KEY,
-        "int(n_earlier + 1) version",
+        "int(n_earlier + 1) AS version",
         "state.*",
-        "crawled_at valid_from",
-        "successor.crawled_at valid_to",
-        "n_later - coalesce(successor.n_later, -1) n_crawls",
+        "crawled_at AS valid_from",
+        "successor.crawled_at AS valid_to",
+        "n_later - coalesce(successor.n_later, -1) AS n_crawls",
     )

@@ -34,7 +34,7 @@ def _snapshot(store: Store, name: str) -> Table:
 
 
 def _column_counts(rows: DataFrame, table: str) -> DataFrame:
-    nulls = (f"count_if({column} IS NULL) {column}" for column in rows.columns)
-    counts = rows.selectExpr(f"'{table}' table_name", "count(*) n_rows", *nulls)
+    nulls = (f"count_if({column} IS NULL) AS {column}" for column in rows.columns)
+    counts = rows.selectExpr(f"'{table}' AS table_name", "count(*) AS n_rows", *nulls)
     by_column = counts.unpivot(["table_name", "n_rows"], rows.columns, "column_name", "n_null")
     return by_column.select("table_name", "column_name", "n_rows", "n_null")

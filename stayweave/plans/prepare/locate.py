@@ -28,6 +28,11 @@ def with_address(listings: DataFrame) -> DataFrame:
     return listings.where("address IS NOT NULL")
 
 
+def kept_crawls(listings: DataFrame) -> DataFrame:
+    """The one crawl that stands for each listing with an address."""
+    return latest_crawls(with_address(listings))
+
+
 def is_foreign() -> Column:
     """Whether ``place`` lies abroad."""
     return F.col("place").isin(*rules.FOREIGN_PLACES)
@@ -37,7 +42,7 @@ def with_province(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add ``province``: the one that ``place`` is an alias of, else ``place`` itself."""
     targets = aliases.groupBy(F.col("locality").alias("place")).agg(F.min("province").alias("alias"))
     followed = rows.join(broadcast_if_small(targets), "place", "left")
-    return followed.selectExpr(*rows.columns, "coalesce(alias, place) province")
+    return followed.selectExpr(*rows.columns, "coalesce(alias, place) AS province")
 
 
 def with_province_id(rows: DataFrame, provinces: DataFrame) -> DataFrame:
@@ -58,11 +63,6 @@ def place_in_provinces(crawls: DataFrame, sources: Sources) -> DataFrame:
     )
 
 
-def only_located(placed: DataFrame) -> DataFrame:
-    """The placed listings that have a province id."""
-    return placed.where("province_id IS NOT NULL")
-
-
 def resolved_listings(sources: Sources) -> DataFrame:
     """Every listing once, with its province and a ``status`` that says why it may have none."""
     status = (
@@ -78,4 +78,4 @@ def resolved_listings(sources: Sources) -> DataFrame:
 
 def located_listings(sources: Sources) -> DataFrame:
     """The listings that lie in a known province, with the values of their latest crawl."""
-    return only_located(place_in_provinces(latest_crawls(with_address(sources.listings)), sources))
+    return place_in_provinces(kept_crawls(sources.listings), sources).where("province_id IS NOT NULL")

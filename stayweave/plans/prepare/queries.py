@@ -17,19 +17,31 @@ from stayweave.sources.store import Store
 
 
 def ingest_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land the nine source tables as a typed snapshot and count each column's rows and nulls."""
+    """Land the nine source tables as a typed snapshot and count each column's rows and nulls.
+
+    One row per table and column. The counts come from the stored copy, so they show what later jobs
+    will read; NaN and empty strings are not nulls.
+    """
     return ingest(Sources.from_files(spark, source_dir), Store.temporary(spark))
 
 
 def prepare_listings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the prepare job on an empty store and return its clean listings."""
+    """Run the prepare job on an empty store and return its clean listings.
+
+    One row per listing in a known province: its latest crawl with its lowest price, booking link,
+    provider name and review count. A missing number reads 0.
+    """
     store = Store.temporary(spark)
     prepare(Sources.from_files(spark, source_dir), store)
     return store[CLEAN_LISTINGS].read().select(enrich.CLEAN_LISTING_COLUMNS)
 
 
 def prepare_service_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store and return the amenities, quality scores and service score of every hotel id."""
+    """Store and return the amenities, quality scores and service score of every hotel id.
+
+    Conflicting rows of an id are settled by keeping the least. ``scoreservice`` is null where one
+    of its six inputs is.
+    """
     scores = service.service_table(Sources.from_files(spark, source_dir))
     return Store.temporary(spark)[SERVICE_SCORES].upsert(scores).read()
 
@@ -37,7 +49,11 @@ def prepare_service_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_prepared_listings(
     spark: SparkSession, source_dir: str, first_run_at: datetime = LAST_FORTNIGHT
 ) -> DataFrame:
-    """Prepare the early crawls, then all of them, and show what the rerun did to each listing."""
+    """Prepare the early crawls, then all of them, and show what the rerun did to each listing.
+
+    ``outcome`` is inserted, updated, unchanged, or retained for a listing that the rerun no longer
+    places and that so keeps its earlier row.
+    """
     sources, store = Sources.from_files(spark, source_dir), Store.temporary(spark)
     prepare(sources.crawled(before=first_run_at), store, run=1)
     before = store[CLEAN_LISTINGS].read()
@@ -52,20 +68,32 @@ def extract_address_place(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def parse_address_parts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Split each listing's address into its parts, for matching and search below province level."""
+    """Split each listing's address into its parts, for matching and search below province level.
+
+    One row per listing with an address: house number, lane, street, ward, town and province, folded
+    and null where absent.
+    """
     sources = Sources.from_files(spark, source_dir)
-    crawls = locate.latest_crawls(locate.with_address(sources.listings))
+    crawls = locate.kept_crawls(sources.listings)
     return with_address_parts(crawls.select(*LISTING_KEY, "address"), sources)
 
 
 def resolve_listing_provinces(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every listing with its province, or with the reason why it has none."""
+    """Every listing with its province, or with the reason why it has none.
+
+    ``status`` is no_address, foreign, unresolved or located. ``place`` is what the address ends in,
+    and ``province`` that place after one step through the aliases.
+    """
     resolved = locate.resolved_listings(Sources.from_files(spark, source_dir))
     return resolved.select(*LISTING_KEY, "hotel_id", "place", "province", "province_id", "status")
 
 
 def score_listings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every located listing's value for money, and its price as it is shown."""
+    """Every located listing's value for money, and its price as it is shown.
+
+    ``rank`` is the service score over the price score: a ratio in which higher is better, and 0
+    without a service score.
+    """
     sources = Sources.from_files(spark, source_dir)
     priced = enrich.with_lowest_price(locate.located_listings(sources), sources.prices)
     filled = enrich.zero_for_missing_numbers(priced.select(*LISTING_KEY, "hotel_id", "final_amount_min"))
@@ -75,6 +103,10 @@ def score_listings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def listing_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store and return the periods in which each listing kept its name, address and stars."""
+    """Store and return the periods in which each listing kept its name, address and stars.
+
+    One row per listing and ``version``, valid from its first crawl until the next version begins.
+    Going back to old values starts a new version too.
+    """
     versions = listing_versions(Sources.from_files(spark, source_dir).listings)
     return Store.temporary(spark)[LISTING_HISTORY].overwrite(versions).read()

@@ -26,7 +26,7 @@ def require_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dedupe_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """The crawl that is kept for each listing with an address."""
-    return locate.latest_crawls(require_not_null(spark, source_dir))
+    return locate.kept_crawls(cast_projection(spark, source_dir))
 
 
 def rename_projection(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -166,7 +166,7 @@ def keyed_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = Sources.from_files(spark, source_dir)
     table = Store.temporary(spark)[Layout("latest_crawls", LISTING_KEY)]
     for period in (sources.crawled(before=LAST_FORTNIGHT), sources.crawled(since=LAST_FORTNIGHT)):
-        table.upsert(locate.latest_crawls(locate.with_address(period.listings)))
+        table.upsert(locate.kept_crawls(period.listings))
     return table.read()
 
 

@@ -64,7 +64,7 @@ def constant_periods(daily: DataFrame) -> DataFrame:
             F.max("price_date").alias("last_date"),
             F.count("*").alias("n_nights"),
             F.min("price").alias("price"),
-            F.expr("max(price / nullif(previous, price)) change_ratio"),
+            F.expr("max(price / nullif(previous, price)) AS change_ratio"),
         )
         .drop("period")
     )
@@ -79,8 +79,8 @@ def calendar(prices: DataFrame) -> DataFrame:
     return (
         daily_prices(prices)
         .withColumn("oldest", oldest)
-        .selectExpr("*", "explode(sequence(0, oldest)) age_days")
-        .selectExpr(*LISTING_KEY, "date_add(price_date, age_days) price_date", "price", "age_days")
+        .selectExpr("*", "explode(sequence(0, oldest)) AS age_days")
+        .selectExpr(*LISTING_KEY, "date_add(price_date, age_days) AS price_date", "price", "age_days")
         .withColumn("mean_7d", F.avg("price").over(by_night.rangeBetween(1 - _WEEK_DAYS, 0)))
     )
 

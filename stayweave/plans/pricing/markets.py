@@ -19,7 +19,8 @@ _PROVINCE_NIGHT = ["province_id", "price_date"]
 # The levels of the summary, by the grouping id of a cube over province and stars.
 _LEVELS = ["province_stars", "province", "stars", "all"]
 
-# Quantile estimates are off by at most one part in this many of a group's rows.
+# The estimated quantiles, which are off by at most one in a thousand of a group's rows.
+_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 _QUANTILE_ACCURACY = 1000
 
 _SCORE_DECIMALS = 9
@@ -40,7 +41,7 @@ def price_summary(sources: Sources) -> DataFrame:
     totals = [
         F.sum("n").alias("n_hotels"),
         F.min("price").alias("min_price"),
-        F.expr("sum(price * n) / sum(n) mean_price"),
+        F.expr("sum(price * n) / sum(n) AS mean_price"),
     ]
     shares = {"median_price": 0.5, "p90_price": 0.9}
     return exact_percentiles(counts, ["level", *dimensions], "price", "n", *totals, **shares)
@@ -67,12 +68,13 @@ def chained_index(sources: Sources) -> DataFrame:
 def nightly_quantiles(sources: Sources) -> DataFrame:
     """Estimates of the low, middle and high raw price per province and night, from sketches."""
     provinces = located_listings(sources).select(*LISTING_KEY, "province_id")
-    quantiles = F.percentile_approx("final_amount_min", [0.1, 0.5, 0.9], _QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx("final_amount_min", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    columns = (f"amounts[{index}] AS {name}" for index, name in enumerate(_QUANTILES))
     return (
         salted_join(valid_prices(sources.prices), provinces, LISTING_KEY)
         .groupBy(_PROVINCE_NIGHT)
         .agg(F.count("*").alias("n_prices"), quantiles.alias("amounts"))
-        .selectExpr(*_PROVINCE_NIGHT, "n_prices", "amounts[0] p10", "amounts[1] p50", "amounts[2] p90")
+        .selectExpr(*_PROVINCE_NIGHT, "n_prices", *columns)
     )
 
 

@@ -68,7 +68,7 @@ def head_to_head(sources: Sources) -> DataFrame:
     duels = (
         _contested_nights(sources)
         .selectExpr("*", "posexplode(quotes) AS (index, a)")
-        .selectExpr(*NAME_GROUP, "n_masters", "a", "explode(slice(quotes, index + 2, size(quotes))) b")
+        .selectExpr(*NAME_GROUP, "n_masters", "a", "explode(slice(quotes, index + 2, size(quotes))) AS b")
     )
     tallies = {
         "n_nights": "count(*)",
@@ -83,7 +83,7 @@ def head_to_head(sources: Sources) -> DataFrame:
     )
     totals = per_hotel.groupBy("domain_a", "domain_b").agg(
         F.sum("n_masters").alias("n_hotels"),
-        *(F.expr(f"sum({name} * n_masters) {name}") for name in tallies),
+        *(F.expr(f"sum({name} * n_masters) AS {name}") for name in tallies),
     )
     return totals.withColumn("price_ratio", F.expr("exp(log_ratio / n_nights)")).drop("log_ratio")
 
@@ -97,18 +97,18 @@ def price_effects(sources: Sources) -> DataFrame:
     """
     centred = _contested_nights(sources).selectExpr(
         "n_masters",
-        "quotes.domain_id rivals",
-        "aggregate(quotes, 0D, (total, quote) -> total + ln(quote.price)) / size(quotes) mean",
+        "quotes.domain_id AS rivals",
+        "aggregate(quotes, 0D, (total, quote) -> total + ln(quote.price)) / size(quotes) AS mean",
         "inline(quotes)",
     )
     by_lineup = centred.groupBy("domain_id", "rivals").agg(
-        F.sum("n_masters").alias("n_prices"), F.expr("sum(n_masters * (ln(price) - mean)) excess")
+        F.sum("n_masters").alias("n_prices"), F.expr("sum(n_masters * (ln(price) - mean)) AS excess")
     )
     equations = (
-        by_lineup.selectExpr("*", "explode(rivals) rival")
+        by_lineup.selectExpr("*", "explode(rivals) AS rival")
         .groupBy("domain_id", "rival")
         .agg(
-            F.expr("sum(n_prices * (int(rival = domain_id) - 1 / size(rivals))) coefficient"),
+            F.expr("sum(n_prices * (int(rival = domain_id) - 1 / size(rivals))) AS coefficient"),
             F.sum("n_prices").alias("n_prices"),
             F.sum("excess").alias("excess"),
         )

@@ -8,23 +8,39 @@ from stayweave.sources.store import Store
 
 
 def daily_listing_prices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store and return one price per listing and night, from however many crawls."""
+    """Store and return one price per listing and night, from however many crawls.
+
+    A night's price is the valid amount that was crawled last. ``price_key`` joins listing, provider
+    and date.
+    """
     prices = daily.with_price_key(daily.daily_prices(Sources.from_files(spark, source_dir).prices))
     return Store.temporary(spark)[daily.DAILY_PRICES].upsert(prices).read()
 
 
 def price_periods(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compress each listing's daily prices into periods of constant price."""
+    """Compress each listing's daily prices into periods of constant price.
+
+    A night without a price does not end a period. ``change_ratio`` compares a period's price with
+    that of the one before.
+    """
     return daily.constant_periods(daily.daily_prices(Sources.from_files(spark, source_dir).prices))
 
 
 def price_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each listing's price per night, with short gaps bridged and a seven-night average."""
+    """Each listing's price per night, with short gaps bridged and a seven-night average.
+
+    A price is carried for up to two nights, which ``age_days`` counts, but never past the last
+    night that any listing has a price for.
+    """
     return daily.calendar(Sources.from_files(spark, source_dir).prices)
 
 
 def price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Catch prices that are off by an order of magnitude before they become a hotel's lowest."""
+    """Catch prices that are off by an order of magnitude before they become a hotel's lowest.
+
+    One row per listing and amount over ten times, or under a tenth of, its median. Listings with
+    fewer than five prices are not judged.
+    """
     return daily.outliers(Sources.from_files(spark, source_dir).prices)
 
 
@@ -34,32 +50,55 @@ def approx_priced_listings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hotel_price_spread(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show how much a guest saves at each hotel by comparing providers."""
+    """Show how much a guest saves at each hotel by comparing providers.
+
+    One row per master with prices from several providers. ``saving_share`` is how much of the
+    dearest provider's price the cheapest one saves.
+    """
     return providers.price_spreads(Sources.from_files(spark, source_dir))
 
 
 def daily_best_offer(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find each hotel's cheapest offer per night, and the nights on which its provider changes."""
+    """Find each hotel's cheapest offer per night, and the nights on which its provider changes.
+
+    One row per master and night. ``runner_up_price`` is the best price of any other provider.
+    """
     return providers.best_offers_by_night(Sources.from_files(spark, source_dir))
 
 
 def provider_head_to_head(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compare every two providers on the hotels and nights that both sell."""
+    """Compare every two providers on the hotels and nights that both sell.
+
+    The counts are of shared hotel nights, and ``price_ratio`` is the geometric mean of the first
+    provider's price over the second's.
+    """
     return providers.head_to_head(Sources.from_files(spark, source_dir))
 
 
 def provider_price_effects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate how much dearer each provider is, allowing for the hotels and nights it sells."""
+    """Estimate how much dearer each provider is, allowing for the hotels and nights it sells.
+
+    A ``price_factor`` of 1.05 means 5% above the geometric mean of the providers that it can be
+    compared with.
+    """
     return providers.price_effects(Sources.from_files(spark, source_dir))
 
 
 def market_price_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Summarise hotels' best prices by province and stars, with subtotals and a grand total."""
+    """Summarise hotels' best prices by province and stars, with subtotals and a grand total.
+
+    ``level`` is province_stars, province, stars or all. The median and the 90th percentile are
+    exact.
+    """
     return markets.price_summary(Sources.from_files(spark, source_dir))
 
 
 def province_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Track each province's price level, unaffected by which listings happened to be crawled."""
+    """Track each province's price level, unaffected by which listings happened to be crawled.
+
+    ``daily_ratio`` is the geometric mean change of the listings priced on both nights, and
+    ``price_index`` chains those changes from 100.
+    """
     return markets.chained_index(Sources.from_files(spark, source_dir))
 
 

@@ -50,8 +50,8 @@ def completed_masters(sources: Sources) -> DataFrame:
     masters = masters.select("id", *NAME_GROUP, *known)
     merged = salted_join(masters, _listing_consensus(sources), NAME_GROUP, "left")
     n_filled = " + ".join(f"int({name} IS NULL AND listed.{name} IS NOT NULL)" for name in known)
-    values = (f"coalesce({name}, listed.{name}) {name}" for name in known)
-    return merged.selectExpr("id", *values, f"{n_filled} n_filled")
+    values = (f"coalesce({name}, listed.{name}) AS {name}" for name in known)
+    return merged.selectExpr("id", *values, f"{n_filled} AS n_filled")
 
 
 def review_summaries(sources: Sources) -> DataFrame:
@@ -70,10 +70,10 @@ def review_summaries(sources: Sources) -> DataFrame:
         keyed_listings(sources)
         .join(by_listing, LISTING_KEY, "left")
         .groupBy(NAME_GROUP)
-        .agg(*totals, F.expr("count(DISTINCT if(n_reviews > 0, domain_id, NULL)) n_providers"))
+        .agg(*totals, F.expr("count(DISTINCT if(n_reviews > 0, domain_id, NULL)) AS n_providers"))
     )
     return for_each_master(by_hotel, keyed_masters(sources)).selectExpr(
-        "master_id", "n_reviews", "n_providers", "n_scored", "try_divide(points, n_scored) mean_score"
+        "master_id", "n_reviews", "n_providers", "n_scored", "try_divide(points, n_scored) AS mean_score"
     )
 
 
@@ -116,8 +116,8 @@ def _listing_consensus(sources: Sources) -> DataFrame:
         F.count("overall_score").alias("n_scored"),
     )
     winners = (
-        F.expr(f"min_by({name}, struct(-n_votes, {name})) FILTER (WHERE {name} IS NOT NULL) {name}")
+        F.expr(f"min_by({name}, struct(-n_votes, {name})) FILTER (WHERE {name} IS NOT NULL) AS {name}")
         for name in _VOTED
     )
-    mean = F.expr("try_divide(sum(points), sum(n_scored)) overall_score")
+    mean = F.expr("try_divide(sum(points), sum(n_scored)) AS overall_score")
     return tallies.groupBy(NAME_GROUP).agg(F.struct(mean, *winners).alias("listed"))

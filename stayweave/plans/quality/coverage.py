@@ -34,7 +34,7 @@ def funnel(sources: Sources) -> DataFrame:
         F.count("*").alias("n_listings"),
         *(F.count_if(F.col("status") == status).alias(f"n_{status}") for status in STATUSES),
         F.count("n_masters").alias("n_linked"),
-        F.expr("count(n_masters, final_amount_min) n_priced"),
+        F.expr("count(n_masters, final_amount_min) AS n_priced"),
     )
     crawls = sources.listings.groupBy("domain_id").agg(F.count("*").alias("n_rows"))
     named_crawls = with_provider(crawls, sources.providers).select("domain_id", "domain", "n_rows")
@@ -60,7 +60,7 @@ def stale_links(sources: Sources, max_age: timedelta = rules.REFRESH_INTERVAL) -
     return many_to_many_join(listings.where(~is_fresh), hotels, NAME_GROUP).selectExpr(
         *LINK_KEY,
         "last_priced_at",
-        f"age div {microseconds(timedelta(hours=1))} age_hours",
+        f"age div {microseconds(timedelta(hours=1))} AS age_hours",
         "hotel_has_fresh_offer",
     )
 
@@ -68,7 +68,7 @@ def stale_links(sources: Sources, max_age: timedelta = rules.REFRESH_INTERVAL) -
 def province_votes(sources: Sources) -> DataFrame:
     """The unresolved listings, with the ``vote`` for the one province whose masters bear the name."""
     homes = named(keyed_masters(sources)).groupBy("name_key").agg(
-        F.expr("if(min(province_id) = max(province_id), min(province_id), NULL) vote")
+        F.expr("if(min(province_id) = max(province_id), min(province_id), NULL) AS vote")
     )
     unresolved = resolved_listings(sources).where("status = 'unresolved'")
     listings = unresolved.select(*LISTING_KEY, "place", name_key("name").alias("name_key"))
@@ -82,6 +82,6 @@ def alias_suggestions(sources: Sources) -> DataFrame:
     return places.agg(
         F.sum("count").alias("n_listings"),
         F.sum("n_votes").alias("n_voters"),
-        F.expr("min_by(vote, struct(-n_votes, vote)) province_id"),
+        F.expr("min_by(vote, struct(-n_votes, vote)) AS province_id"),
         F.max("n_votes").alias("n_votes"),
     )

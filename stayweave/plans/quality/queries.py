@@ -10,45 +10,79 @@ from stayweave.sources.store import Store
 
 
 def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count null keys, orphans, repeats and unusable values, and quarantine the faulty rows."""
+    """Count null keys, orphans, repeats and unusable values, and quarantine the faulty rows.
+
+    One row for each table that attaches to listings. A row may count under several headings.
+    """
     return validate(Sources.from_files(spark, source_dir), Store.temporary(spark))
 
 
 def listing_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show per provider how many listings are lost at each stage from crawl to priced offer."""
+    """Show per provider how many listings are lost at each stage from crawl to priced offer.
+
+    The four status counts add up to ``n_listings``. Of the located listings ``n_linked`` have a
+    master, and ``n_priced`` a price as well.
+    """
     return coverage.funnel(Sources.from_files(spark, source_dir))
 
 
 def stale_offers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find offers with no price from the last refresh interval, so they can be crawled again."""
+    """Find offers with no price from the last refresh interval, so they can be crawled again.
+
+    One row per stale link. Age is measured from the latest crawl of any price, and is null for a
+    listing that was never priced.
+    """
     return coverage.stale_links(Sources.from_files(spark, source_dir))
 
 
 def suggest_locality_aliases(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the places that resolve to no province, and propose one from the hotels found there."""
+    """List the places that resolve to no province, and propose one from the hotels found there.
+
+    A listing votes for a province if all masters with its name lie there. ``n_votes`` out of
+    ``n_voters`` shows how safe the proposal is.
+    """
     return coverage.alias_suggestions(Sources.from_files(spark, source_dir))
 
 
 def attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Flag links whose stars or guest score disagree, a sign of a wrong match or of old data."""
+    """Flag links whose stars or guest score disagree, a sign of a wrong match or of old data.
+
+    One row per link and attribute. Stars conflict if they differ at all and scores if by more than
+    a point; unknown values never do.
+    """
     return attributes.conflicts(Sources.from_files(spark, source_dir))
 
 
 def complete_master_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fill the gaps in master records, which hide hotels from search, from their listings."""
+    """Fill the gaps in master records, which hide hotels from search, from their listings.
+
+    One row per master, whose own known values always stay. ``n_filled`` counts the columns that its
+    listings supplied.
+    """
     return attributes.completed_masters(Sources.from_files(spark, source_dir))
 
 
 def hotel_review_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Combine each hotel's reviews from all providers, counting each review once."""
+    """Combine each hotel's reviews from all providers, counting each review once.
+
+    One row per linked master. A review that was crawled again counts with its latest real score.
+    """
     return attributes.review_summaries(Sources.from_files(spark, source_dir))
 
 
 def hotel_amenity_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the providers' amenity flags into one list per hotel, and show where they disagree."""
+    """Merge the providers' amenity flags into one list per hotel, and show where they disagree.
+
+    One row per linked master: ``offered`` has more ayes than noes, ``disputed`` has some of each,
+    and ``unreported`` has neither.
+    """
     return attributes.amenity_profiles(Sources.from_files(spark, source_dir))
 
 
 def consensus_star_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Settle each hotel's stars from conflicting providers, weighing each by its reliability."""
+    """Settle each hotel's stars from conflicting providers, weighing each by its reliability.
+
+    One row per master with a rated listing. ``support`` is the share of the weight behind the
+    winning rating; the master's own stars have no say.
+    """
     return star_consensus(Sources.from_files(spark, source_dir))

@@ -41,7 +41,7 @@ def _vote(claims: DataFrame, weights: DataFrame) -> DataFrame:
     """Per name group the heaviest rating, and its claims, of which a provider has five at most."""
     totals = ", ".join(f"sum(if(star_number = {stars}, weight, 0D))" for stars in range(1, 6))
     tallies = salted_join(claims, weights, ["domain_id"]).groupBy(*NAME_GROUP, "n_masters").agg(
-        F.expr(f"array({totals}) totals"),
+        F.expr(f"array({totals}) AS totals"),
         F.sum("weight").alias("total"),
         F.count("*").alias("n_claims"),
         F.collect_list(F.struct("domain_id", "star_number", "weight")).alias("claims"),
@@ -53,8 +53,8 @@ def _vote(claims: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def _provider_weights(verdicts: DataFrame) -> DataFrame:
-    claims = verdicts.selectExpr("n_masters", "star_number consensus", "inline(claims)")
+    claims = verdicts.selectExpr("n_masters", "star_number AS consensus", "inline(claims)")
     return claims.groupBy("domain_id").agg(
-        F.expr("(sum(if(star_number = consensus, n_masters, 0)) + 1) / (sum(n_masters) + 2) weight"),
+        F.expr("(sum(if(star_number = consensus, n_masters, 0)) + 1) / (sum(n_masters) + 2) AS weight"),
         F.max("weight").alias("previous"),
     )

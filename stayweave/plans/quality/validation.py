@@ -71,4 +71,6 @@ def _faulty_rows(check: _Check, sources: Sources) -> DataFrame:
 def _rows_and_repeats(table: str, sources: Sources) -> DataFrame:
     rows = sources.table(table)
     copies = rows.groupBy(rows.columns).count()
-    return copies.selectExpr(f"'{table}' table_name", "sum(count) n_rows", "sum(count - 1) n_repeated")
+    return copies.selectExpr(
+        f"'{table}' AS table_name", "sum(count) AS n_rows", "sum(count - 1) AS n_repeated"
+    )

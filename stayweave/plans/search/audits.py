@@ -34,7 +34,7 @@ def visibility(masters: DataFrame, catalog: DataFrame) -> DataFrame:
         "id",
         status.alias("status"),
         F.zeroifnull("n_offers").alias("n_offers"),
-        F.expr("if(standing = 'searchable', page, NULL) page"),
+        F.expr("if(standing = 'searchable', page, NULL) AS page"),
     )
 
 
@@ -45,9 +45,9 @@ def empty_searches(catalog: DataFrame, sources: Sources) -> DataFrame:
     """
     known = union_all(
         [
-            searchable(catalog).selectExpr("province normalized_key", "1 n_hotels"),
-            sources.provinces.selectExpr("name_no_accent normalized_key", "true is_province"),
-            sources.locality_aliases.selectExpr("locality normalized_key", "true is_locality"),
+            searchable(catalog).selectExpr("province AS normalized_key", "1 AS n_hotels"),
+            sources.provinces.selectExpr("name_no_accent AS normalized_key", "true AS is_province"),
+            sources.locality_aliases.selectExpr("locality AS normalized_key", "true AS is_locality"),
         ]
     )
     places = known.groupBy("normalized_key").agg(
@@ -87,7 +87,7 @@ def impressions(catalog: DataFrame, requests: DataFrame) -> DataFrame:
         "position",
         "n_impressions",
         "n_visitors",
-        "try_divide(n_impressions, in_province) impression_share",
+        "try_divide(n_impressions, in_province) AS impression_share",
     )
 
 
@@ -100,7 +100,11 @@ def advertised_prices(catalog: DataFrame, sources: Sources) -> DataFrame:
     advertised = hotels.select(LISTING_KEY).distinct()
     quotes = price_quotes(salted_join(sources.prices, advertised, LISTING_KEY, "semi"))
     return asof_join(shown, quotes, LISTING_KEY, "requested_at", "priced_at").selectExpr(
-        "request_id", "id", "final_amount_min shown_price", "price live_price", "priced_at crawled_at"
+        "request_id",
+        "id",
+        "final_amount_min AS shown_price",
+        "price AS live_price",
+        "priced_at AS crawled_at",
     )
 
 
@@ -111,8 +115,8 @@ def position_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         for build, catalog in (("old", old), ("new", new))
     )
     positions = with_page(builds, within=("build", "province")).groupBy("id", "province").agg(
-        F.expr("max(if(build = 'old', position, NULL)) old_position"),
-        F.expr("max(if(build = 'new', position, NULL)) new_position"),
+        F.expr("max(if(build = 'old', position, NULL)) AS old_position"),
+        F.expr("max(if(build = 'new', position, NULL)) AS new_position"),
     )
     was_first, is_first = (F.col(name) <= rules.PAGE_SIZE for name in ("old_position", "new_position"))
     first_page = F.when(was_first & is_first, "stayed").when(was_first, "left").when(is_first, "entered")

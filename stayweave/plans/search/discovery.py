@@ -42,7 +42,7 @@ def facets(catalog: DataFrame) -> DataFrame:
     )
     group = ["province", "facet", "facet_value"]
     counted = count_and_top(entries, group, best_value_first(), rules.PAGE_SIZE)
-    return counted.selectExpr(*group, "count n_hotels", "top.id top_ids")
+    return counted.selectExpr(*group, "count AS n_hotels", "top.id AS top_ids")
 
 
 def hotels_by_name(catalog: DataFrame, sources: Sources) -> DataFrame:
@@ -53,12 +53,12 @@ def hotels_by_name(catalog: DataFrame, sources: Sources) -> DataFrame:
     hotels = materialize(
         searchable(catalog).select("id", "province", "rank", word_set("name").alias("tokens"))
     )
-    hits = containment_join(keys.selectExpr("words", "words tokens").distinct(), hotels)
+    hits = containment_join(keys.selectExpr("words", "words AS tokens").distinct(), hotels)
     best = count_and_top(hits, ["words"], [*best_value_first(), "province"], rules.PAGE_SIZE)
     return (
         salted_join(keys, best, ["words"])
-        .select("normalized_key", "count", F.posexplode("top").alias("index", "hotel"))
-        .selectExpr("normalized_key", "index + 1 position", "hotel.id", "hotel.province", "count n_hits")
+        .selectExpr("normalized_key", "count AS n_hits", "posexplode(top) AS (index, hotel)")
+        .selectExpr("normalized_key", "index + 1 AS position", "hotel.id", "hotel.province", "n_hits")
     )
 
 
@@ -70,9 +70,9 @@ def key_corrections(sources: Sources) -> DataFrame:
     as_address = (
         keys.withColumn("place", address_place("normalized_key"))
         .transform(with_province, sources.locality_aliases)
-        .join(broadcast_if_small(targets.selectExpr("*", "province named")), "province", "left")
+        .join(broadcast_if_small(targets.selectExpr("*", "province AS named")), "province", "left")
     )
-    near = edit_distance_join(targets.toDF("text"), keys.selectExpr("normalized_key text"), [], _MAX_TYPOS)
+    near = edit_distance_join(targets.toDF("text"), keys.selectExpr("normalized_key AS text"), [], _MAX_TYPOS)
     as_typo = near.groupBy(F.col("right_text").alias("normalized_key")).agg(
         F.min(F.struct("distance", "left_text"))["left_text"].alias("nearest")
     )
@@ -86,5 +86,5 @@ def key_corrections(sources: Sources) -> DataFrame:
 
 
 def _other_than_provinces(keys: DataFrame, provinces: DataFrame) -> DataFrame:
-    names = broadcast_if_small(provinces.selectExpr("name_no_accent normalized_key"))
+    names = broadcast_if_small(provinces.selectExpr("name_no_accent AS normalized_key"))
     return keys.where("normalized_key IS NOT NULL").join(names, "normalized_key", "anti")

@@ -79,8 +79,8 @@ def result_pages(catalog: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("position", "id", "json"))).alias("hotels"),
         F.sum("n_offers").alias("n_offers"),
     )
-    body = "concat('[', array_join(hotels.json, ','), ']') body"
-    return pages.selectExpr(*PAGE_KEY, "hotels.id hotel_ids", "n_offers", body)
+    body = "concat('[', array_join(hotels.json, ','), ']') AS body"
+    return pages.selectExpr(*PAGE_KEY, "hotels.id AS hotel_ids", "n_offers", body)
 
 
 def find_page(catalog: DataFrame, key: str, page: int) -> DataFrame:

@@ -16,59 +16,99 @@ CAPITAL = "Hà Nội"
 
 
 def search_page(spark: SparkSession, source_dir: str, key: str = CAPITAL, page: int = 1) -> DataFrame:
-    """Publish the catalogue and return one page of a province's hotels, best value first."""
+    """Publish the catalogue and return one page of a province's hotels, best value first.
+
+    Pages count from 0 and hold five hotels, and ``position`` counts from 1 across them. An unknown
+    key or a page past the end gives no rows.
+    """
     return search(published_store(Sources.from_files(spark, source_dir)), key, page)
 
 
 def answer_search_requests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the catalogue and answer every logged request with its page of hotels as JSON."""
+    """Publish the catalogue and answer every logged request with its page of hotels as JSON.
+
+    One row per request id. A request without a key or a proper page is rejected; one that finds
+    nothing is ok and gets an empty list.
+    """
     sources = Sources.from_files(spark, source_dir)
     return answer_requests(sources.requests, published_store(sources))
 
 
 def export_search_pages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Export all result pages as JSON lines, for serving without a query, and read them back."""
+    """Export all result pages as JSON lines, for serving without a query, and read them back.
+
+    One row per province and page, with the ids of its hotels, their number of offers and the
+    response ``body``.
+    """
     store = published_store(Sources.from_files(spark, source_dir))
     export_pages(store)
     return store[PAGE_EXPORT].read()
 
 
 def search_facets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count each province's hotels by stars, provider and price band, for search filters."""
+    """Count each province's hotels by stars, provider and price band, for search filters.
+
+    One row per province, ``facet`` and value, with the ids of the best five hotels. Price bands are
+    whole millions, and band 5 is open-ended.
+    """
     return discovery.facets(catalog_from(Sources.from_files(spark, source_dir)))
 
 
 def search_by_hotel_name(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Answer the searches that name a hotel instead of a province."""
+    """Answer the searches that name a hotel instead of a province.
+
+    A hotel is a hit if its name has every word of the key. Up to five rows per key, best value
+    first; ``n_hits`` counts all its hits.
+    """
     sources = Sources.from_files(spark, source_dir)
     return discovery.hotels_by_name(catalog_from(sources), sources)
 
 
 def search_key_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Suggest the province meant by keys that are misspelt, carry a title or name a town."""
+    """Suggest the province meant by keys that are misspelt, carry a title or name a town.
+
+    One row per key that is no province. ``method`` is address if the address rules find one,
+    spelling if one is within two edits, and otherwise none.
+    """
     return discovery.key_corrections(Sources.from_files(spark, source_dir))
 
 
 def master_visibility(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Say for every master on which page search shows it, or why it does not."""
+    """Say for every master on which page search shows it, or why it does not.
+
+    ``status`` is the first obstacle among no_province, no_name, no_offer, unpriced and incomplete,
+    or else searchable.
+    """
     sources = Sources.from_files(spark, source_dir)
     return audits.visibility(sources.masters, catalog_from(sources))
 
 
 def empty_search_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Report which keys bring no hotels, how often, and why."""
+    """Report which keys bring no hotels, how often, and why.
+
+    ``reason`` is past_last_page, no_hotels for a province without any, locality for a town, or
+    unknown.
+    """
     sources = Sources.from_files(spark, source_dir)
     return audits.empty_searches(catalog_from(sources), sources)
 
 
 def hotel_impressions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count how often each hotel is shown when the search log is replayed."""
+    """Count how often each hotel is shown when the search log is replayed.
+
+    One row per searchable hotel, with the requests and visitors that saw it and its share of the
+    impressions in its province.
+    """
     sources = Sources.from_files(spark, source_dir)
     return audits.impressions(catalog_from(sources), sources.requests)
 
 
 def price_at_search_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compare the price that each search showed with the latest one crawled by then."""
+    """Compare the price that each search showed with the latest one crawled by then.
+
+    One row per request and hotel shown. The shown price is the listing's lowest ever, so the gap to
+    ``live_price`` is what a guest finds on clicking through.
+    """
     sources = Sources.from_files(spark, source_dir)
     return audits.advertised_prices(catalog_from(sources), sources)
 
@@ -76,7 +116,11 @@ def price_at_search_time(spark: SparkSession, source_dir: str) -> DataFrame:
 def rank_movement(
     spark: SparkSession, source_dir: str, old_build_at: datetime = LAST_FORTNIGHT
 ) -> DataFrame:
-    """Show how far each hotel has moved in its province since an earlier build."""
+    """Show how far each hotel has moved in its province since an earlier build.
+
+    One row per hotel that is searchable in either build. ``first_page`` says whether it entered,
+    left, stayed on or stayed outside the first page.
+    """
     sources = Sources.from_files(spark, source_dir)
     old = catalog_from(sources.crawled(before=old_build_at))
     return audits.position_changes(old, catalog_from(sources))

@@ -35,7 +35,7 @@ def answers(requests: DataFrame, pages: DataFrame) -> DataFrame:
     Each page is rendered once however often it is asked for, and the join is salted because the
     capital's first page draws a large share of all requests.
     """
-    by_key = pages.selectExpr("province normalized_key", "page", "hotel_ids", "body")
+    by_key = pages.selectExpr("province AS normalized_key", "page", "hotel_ids", "body")
     accepted = is_well_formed()
     return salted_join(requests, by_key, REQUESTED_PAGE, "left", costly=True).select(
         "request_id",

@@ -25,6 +25,9 @@ ADDRESS_NOISE = (
     "[0-9]",
 )
 
+# A dash inside a place name is dropped, and a full stop separates like a comma.
+ADDRESS_PUNCTUATION = ((" -", ""), (".", ", "))
+
 # What may follow the province in an address: the country, two communes and a border village.
 COUNTRY_MARKER = ", viet"
 COMMUNE_MARKER = ", xa"

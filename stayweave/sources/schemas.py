@@ -98,4 +98,4 @@ def conform(rows: DataFrame, schema: Schema, table: str) -> DataFrame:
     missing = [column for column in schema if column not in present]
     if missing:
         raise SchemaError(f"table {table} lacks column {', '.join(missing)}")
-    return rows.selectExpr(*(f"try_cast({name} AS {kind}) {name}" for name, kind in schema.items()))
+    return rows.selectExpr(*(f"try_cast({name} AS {kind}) AS {name}" for name, kind in schema.items()))

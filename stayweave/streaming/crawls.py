@@ -19,7 +19,7 @@ from stayweave.plans.matching.names import (
     name_links,
 )
 from stayweave.plans.prepare.enrich import valid_prices
-from stayweave.plans.prepare.locate import latest_crawls, place_in_provinces, with_address
+from stayweave.plans.prepare.locate import kept_crawls, place_in_provinces
 from stayweave.plans.pricing.daily import price_quotes
 from stayweave.sources.raw import Sources
 from stayweave.sources.schemas import LISTING_KEY
@@ -45,7 +45,7 @@ def current_prices(prices: DataFrame) -> DataFrame:
     listings = valid_prices(prices).groupBy(LISTING_KEY)
     return listings.agg(F.max(recency).alias("latest"), F.min(amount).alias("lowest_price")).selectExpr(
         *LISTING_KEY,
-        "latest.final_amount_min current_price",
+        "latest.final_amount_min AS current_price",
         "latest.price_date",
         "latest.crawled_at",
         "lowest_price",
@@ -64,7 +64,7 @@ def keep_review_counts(reviews: DataFrame, store: Store) -> DataStreamWriter:
     reviews is spread over the cluster like any other rows.
     """
     rows = reviews.where("domain_hotel_id IS NOT NULL").select(*_CRAWL, "review_id")
-    first_sightings = rows.selectExpr(*LISTING_KEY, "review_id new_id").dropna().dropDuplicates()
+    first_sightings = rows.selectExpr(*LISTING_KEY, "review_id AS new_id").dropna().dropDuplicates()
     counts = union_all([rows, first_sightings]).groupBy(LISTING_KEY).agg(
         F.count("review_id").alias("review"),
         F.count("new_id").alias("n_distinct"),
@@ -81,7 +81,7 @@ def keep_listing_links(listings: DataFrame, sources: Sources, store: Store) -> D
         links = name_links(masters, keyed(place_in_provinces(crawls, sources)))
         store[LISTING_LINKS].patch(links, retract=crawls)
 
-    latest = latest_crawls(with_address(listings).select(*_CRAWL, "id", "name", "address"))
+    latest = kept_crawls(listings.select(*_CRAWL, "id", "name", "address"))
     return handle_batches(latest, store, LISTING_LINKS, relink)
 
 
@@ -94,7 +94,7 @@ def keep_best_offers(prices: DataFrame, sources: Sources, store: Store) -> DataS
     masters, listings = named_hotels(sources)
 
     def reprice(changed: DataFrame, _: int) -> None:
-        new_prices = changed.selectExpr(*LISTING_KEY, "current_price price", "price_date")
+        new_prices = changed.selectExpr(*LISTING_KEY, "current_price AS price", "price_date")
         repriced = new_prices.join(listings, LISTING_KEY)
         offers = store[CURRENT_OFFERS].patch(repriced).read()
         rivals = salted_join(offers, repriced.select(NAME_GROUP).distinct(), NAME_GROUP, "semi")

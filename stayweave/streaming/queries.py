@@ -10,14 +10,21 @@ from stayweave.streaming.replay import Replay
 
 
 def stream_latest_prices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keep each listing's current and lowest price up to date as crawls arrive."""
+    """Keep each listing's current and lowest price up to date as crawls arrive.
+
+    One row per listing. The current price is that of its last night, whatever the order in which
+    the crawls came.
+    """
     _, replay, store = _stage(spark, source_dir)
     replay.run(crawls.keep_latest_prices(replay.stream("prices"), store))
     return store[crawls.LATEST_PRICES].read()
 
 
 def stream_listing_links(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean and match listings as they are crawled, adding and withdrawing their links."""
+    """Clean and match listings as they are crawled, adding and withdrawing their links.
+
+    After every batch the table holds what the batch job would link from the crawls so far.
+    """
     sources, replay, store = _stage(spark, source_dir)
     replay.run(crawls.keep_listing_links(replay.stream("listings"), sources, store))
     return store[crawls.LISTING_LINKS].read()
@@ -31,21 +38,32 @@ def stream_review_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_best_offers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keep every hotel's cheapest current offer up to date, also when that offer gets dearer."""
+    """Keep every hotel's cheapest current offer up to date, also when that offer gets dearer.
+
+    One row per master with a priced listing: the listing that is cheapest now, and how many of
+    its listings have a price.
+    """
     sources, replay, store = _stage(spark, source_dir)
     replay.run(crawls.keep_best_offers(replay.stream("prices"), sources, store))
     return store[crawls.BEST_OFFERS].read()
 
 
 def stream_first_price_after_crawl(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Join both crawl streams to see whether each listing is priced within a refresh interval."""
+    """Join both crawl streams to see whether each listing is priced within a refresh interval.
+
+    One row per crawl of a listing, with the first price crawled in the 48 hours from then, or
+    nulls.
+    """
     _, replay, store = _stage(spark, source_dir)
     replay.run(crawls.keep_first_prices(replay.stream("listings"), replay.stream("prices"), store))
     return store[crawls.FIRST_PRICES].read()
 
 
 def stream_search_answers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Answer search requests continuously from the published catalogue, each exactly once."""
+    """Answer search requests continuously from the published catalogue, each exactly once.
+
+    One row per request id. The stored table also has each answer's JSON body.
+    """
     sources, replay, _ = _stage(spark, source_dir)
     store = published_store(sources)
     replay.run(searches.keep_answering(replay.stream("requests"), store))
@@ -53,14 +71,21 @@ def stream_search_answers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_search_demand(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count searches per province and hour as the log arrives."""
+    """Count searches per province and hour as the log arrives.
+
+    Hours are in UTC. Keys that name no province are counted together under the empty string.
+    """
     sources, replay, store = _stage(spark, source_dir)
     replay.run(searches.keep_search_demand(replay.stream("requests"), sources.provinces, store))
     return store[searches.SEARCH_DEMAND].read()
 
 
 def stream_search_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Group the request stream into visits, to see how many places and pages a visitor looks at."""
+    """Group the request stream into visits, to see how many places and pages a visitor looks at.
+
+    One row per visit; a pause of more than 30 minutes starts a new one. Anonymous requests are left
+    out.
+    """
     _, replay, store = _stage(spark, source_dir)
     replay.run(searches.keep_sessions(replay.stream("requests"), store))
     return store[searches.SEARCH_SESSIONS].read()

@@ -38,10 +38,10 @@ def keep_search_demand(requests: DataFrame, provinces: DataFrame, store: Store)
     """Keep the number of searches per province and UTC hour; other keys count under ""."""
     names = broadcast_if_small(provinces.select("name_no_accent").distinct())
     placed = _new_requests(requests).join(names, F.expr("normalized_key = name_no_accent"), "left")
-    province = F.expr("coalesce(name_no_accent, '') province")
+    province = F.expr("coalesce(name_no_accent, '') AS province")
     hours = placed.groupBy(province, F.window("requested_at", "1 hour"))
-    counts = hours.agg(F.count("*").alias("n_requests"), F.expr("count_if(page = 0) n_first_page"))
-    demand = counts.selectExpr("province", "window.start hour_start", "n_requests", "n_first_page")
+    counts = hours.agg(F.count("*").alias("n_requests"), F.expr("count_if(page = 0) AS n_first_page"))
+    demand = counts.selectExpr("province", "window.start AS hour_start", "n_requests", "n_first_page")
     return upsert_changes(demand, store, SEARCH_DEMAND)
 
 
@@ -59,7 +59,7 @@ def keep_sessions(requests: DataFrame, store: Store, gap: timedelta = SESSION_GA
         if not table.exists():
             table.overwrite(sessions(activity, gap))
             return
-        new = batch.selectExpr("visitor_id", "requested_at session_start", "requested_at session_end")
+        new = batch.selectExpr("visitor_id", "requested_at AS session_start", "requested_at AS session_end")
         outdated = materialize(_near(table.read(), "session_start", "session_end", new, gap))
         reopened = _near(activity, "first_at", "last_at", union_all([new, outdated]), timedelta())
         table.patch(sessions(materialize(reopened), gap), retract=outdated)
@@ -75,7 +75,7 @@ def slot_activity(requests: DataFrame, gap: timedelta) -> DataFrame:
         F.min("requested_at").alias("first_at"),
         F.max("requested_at").alias("last_at"),
         F.count("*").alias("n_requests"),
-        F.expr("max(if(page >= 0, page, NULL)) max_page"),
+        F.expr("max(if(page >= 0, page, NULL)) AS max_page"),
     )
 
 
