@@ -42,45 +42,41 @@ def catalog_masters(masters: DataFrame, legacy: bool = False) -> DataFrame:
     return hotels if legacy else named(hotels)
 
 
-def offer_lists(offers: DataFrame) -> DataFrame:
-    """One row per name group: its offers in ``suggest``, and the values of the first of them.
+def offer_summaries(offers: DataFrame, legacy: bool = False) -> DataFrame:
+    """One row per name group: its offers in ``suggest``, their number and providers, and the first.
 
     Priced offers come first, cheapest first, so the provider shown is the one whose price is shown.
+    Each figure is an aggregate of its own, so a report that does not use the list never gathers it.
+
+    With ``legacy`` the price is the least price text instead of the least amount, as under the
+    rules that this catalogue replaces: "1,200,000" then beats "950,000", and "0" beats both.
     """
-    entry = F.struct(
-        (F.col("final_amount_min") <= 0).alias("unpriced"),
-        "final_amount_min",
-        *LISTING_KEY,
-        F.col("domain").alias("provider"),
-        "province",
-        "rank",
-        "review",
-        offer("domain", "price", "url").alias("offer"),
+    order = [(F.col("final_amount_min") <= 0).alias("unpriced"), "final_amount_min", *LISTING_KEY]
+    first = F.min(F.struct(*order, F.col("domain").alias("provider"), "province", "rank", "review", "price"))
+    entries = F.collect_list(F.struct(*order, offer("domain", "price", "url").alias("offer")))
+    summaries = offers.groupBy(NAME_GROUP).agg(
+        (first.withField("price", F.min("price")) if legacy else first).alias("first_offer"),
+        F.sort_array(entries)["offer"].alias("suggest"),
+        F.count("*").alias("n_offers"),
+        F.collect_set("domain").alias("providers"),
     )
-    lists = offers.groupBy(NAME_GROUP).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    first = lists.selectExpr(*NAME_GROUP, "entries[0] AS best", "entries.offer AS suggest")
-    return first.select(*NAME_GROUP, "best.*", "best.offer.price", "suggest").drop("unpriced", "offer")
+    return summaries.select("*", "first_offer.*").drop("first_offer", "unpriced")
 
 
 def consolidate(
     masters: DataFrame, listings: DataFrame, service: DataFrame, legacy: bool = False
 ) -> DataFrame:
-    """The catalogue columns of every linked master, and the key and amount of its first offer.
+    """Every linked master with the summary of its offers, which gives it all ``CATALOG_COLUMNS``.
 
     ``masters`` come from ``catalog_masters`` and ``listings`` are clean and keyed. Those without a
     master are dropped before any list is built, and a list is built once per name group, so nothing
     is gathered that is not one cell of the result.
-
-    With ``legacy`` the price is the least price text instead of the least amount, as under the
-    rules that this catalogue replaces: "1,200,000" then beats "950,000", and "0" beats both.
     """
     groups = masters.select(NAME_GROUP).distinct()
     linked = salted_join(listings.select(_OFFER_INPUTS), groups, NAME_GROUP, "semi", costly=True)
-    lists = offer_lists(with_value_for_money(linked, service))
-    if legacy:
-        lists = lists.withColumn("price", F.array_min("suggest.price"))
-    hotels = salted_join(masters, lists, NAME_GROUP).withColumnRenamed("name_key", "name")
-    return zero_for_missing_numbers(hotels.select(*CATALOG_COLUMNS, *LISTING_KEY, "final_amount_min"))
+    summaries = offer_summaries(with_value_for_money(linked, service), legacy)
+    hotels = salted_join(zero_for_missing_numbers(masters), summaries, NAME_GROUP)
+    return hotels.withColumnRenamed("name_key", "name")
 
 
 def catalog_from(sources: Sources, legacy: bool = False) -> DataFrame:

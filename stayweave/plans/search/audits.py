@@ -1,4 +1,4 @@
-"""Reports on what search shows and what it fails to show."""
+"""Reports on what search shows and what it fails to show, for the hotels of ``catalog_from``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ def visibility(masters: DataFrame, catalog: DataFrame) -> DataFrame:
         "province",
         "rank",
         standing.otherwise("searchable").alias("standing"),
-        F.size("suggest").cast("bigint").alias("n_offers"),
+        "n_offers",
     )
     status = (
         F.when(~F.coalesce(is_served(), F.lit(False)), "no_province")

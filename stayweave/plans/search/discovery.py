@@ -31,7 +31,7 @@ def facets(catalog: DataFrame) -> DataFrame:
     band = F.floor(F.least(shown_price / _PRICE_BAND, F.lit(_TOP_PRICE_BAND)))
     values = {
         "stars": F.array(F.col("star_number").cast("string")),
-        "provider": F.array_remove(F.array_distinct("suggest.provider"), ""),
+        "provider": F.array_remove("providers", ""),
         "price": F.array(band.cast("string")),
     }
     by_facet = F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))

@@ -45,8 +45,8 @@ def is_priced() -> Column:
 
 
 def is_complete() -> Column:
-    """Whether a catalogue row has a value in every column."""
-    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in CATALOG_COLUMNS))
+    """Whether a catalogue row has a value in every column. Its list of offers always has."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in CATALOG_COLUMNS if name != "suggest"))
 
 
 def searchable(catalog: DataFrame) -> DataFrame:

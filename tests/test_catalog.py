@@ -11,14 +11,14 @@ from stayweave.plans.catalog.drill import refresh_until
 from stayweave.plans.catalog.feed import export_masters, read_master_feed
 from stayweave.plans.catalog.incremental import LISTING_TOTALS, apply_batch
 from stayweave.plans.catalog.job import CATALOG, read_catalog, refresh
-from stayweave.plans.catalog.offers import catalog_from
+from stayweave.plans.catalog.offers import CATALOG_COLUMNS, catalog_from
 from stayweave.plans.catalog.retire import retire_listings
 from stayweave.plans.prepare import job as prepared
-from stayweave.plans.search.pages import search
+from stayweave.plans.search.pages import search, searchable
 from stayweave.sources.raw import Sources, built_in_aliases
 from stayweave.sources.store import Table
 from tests import tables
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 from tests.tables import at, listing, master, price, review
 
 EXPECTED = [
@@ -70,7 +70,12 @@ def test_legacy_rules_compare_prices_as_text_and_keep_the_misspelt_alias(spark,
 def test_the_catalogue_does_not_depend_on_row_order_or_partitioning(spark, odd_dir):
     sources = Sources.from_files(spark, odd_dir)
     shuffled = Sources(spark, lambda name: sources.table(name).repartition(3))
-    assert_same_rows(catalog_from(shuffled), catalog_from(sources))
+    assert_same_rows(*(catalog_from(rows).select(CATALOG_COLUMNS) for rows in (shuffled, sources)))
+
+
+def test_reports_that_show_no_offers_neither_gather_them_nor_read_their_links(example):
+    plan = plan_of(searchable(catalog_from(example)).select("id", "rank", "n_offers"))
+    assert "collect_list" not in plan and "url#" not in plan
 
 
 def test_an_interrupted_refresh_shows_nothing_half_written_and_resumes(example, store):
