@@ -33,6 +33,11 @@ def test_a_missing_table_is_named(spark, tmp_path, store):
         ingest(Sources.from_files(spark, str(tmp_path)), store)
 
 
+def test_other_self_describing_formats_are_read_too(spark, tmp_path):
+    spark.sql("SELECT 'alpha' AS name, 1 AS id").write.orc(str(tmp_path / "providers.orc"))
+    assert rows_of(Sources.from_files(spark, str(tmp_path), "orc").providers) == [(1, "alpha")]
+
+
 def test_a_changed_schema_is_noticed(spark, tmp_path):
     path = str(tmp_path / "providers.parquet")
     spark.sql("SELECT 1 id, 'alpha' name").write.parquet(path)

@@ -58,6 +58,13 @@ def test_a_run_is_applied_once(store, frame, method):
     assert [contents(write(frame("c=3"), run=run).read()) for run in (0, 1)] == [stored, stored]
 
 
+def test_appended_folders_are_merged_once_there_are_many(store, frame, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+    rows, table = ["a=1", "b=2", "c=3"], store[PLAIN]
+    assert [len(table.append(frame(row)).folders()) for row in rows] == [1, 2, 1]
+    assert contents(table.read()) == rows
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store, frame):
     table = store[PLAIN].upsert(frame("a=1"))
     broken = spark.range(4).select(

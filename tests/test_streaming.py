@@ -8,9 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stayweave.plans.catalog.job import refresh
+from stayweave.session import configured
+from stayweave.sources.raw import Sources
 from stayweave.sources.store import Table
 from stayweave.streaming import crawls, searches
-from stayweave.streaming.plumbing import read_stream
+from stayweave.streaming.plumbing import handle_batches, read_stream
+from stayweave.streaming.replay import Replay
 from tests import tables
 from tests.support import rows_of
 from tests.tables import at, listing, price, request, review
@@ -121,3 +124,18 @@ def test_a_late_request_joins_two_sessions(feed, store):
     assert store[searches.SEARCH_SESSIONS].read().count() == 2
     feed.crash_and_restart(job, requests=[request(3, None, -1, requested_at=at(20, minutes=30))])
     assert rows_of(store[searches.SEARCH_SESSIONS].read()) == [(1, at(20), at(20, minutes=60), 3, 1, 3)]
+
+
+def test_a_replay_delivers_every_row_once_and_some_of_them_late(spark, odd_dir, store):
+    sources, batches = Sources.from_files(spark, odd_dir), []
+    replay = Replay(sources)
+
+    def record(batch, _):
+        batches.append(rows_of(batch, "crawled_at"))
+
+    with configured(spark, {"spark.sql.shuffle.partitions": "500"}):
+        replay.run(handle_batches(replay.stream("reviews"), store, crawls.REVIEW_COUNTS, record))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    first, second, last = batches
+    assert sorted(first + second + last) == rows_of(sources.reviews, "crawled_at")
+    assert min(last) < max(first) < min(second)
