@@ -2,8 +2,8 @@
 
 Where a side is too large to broadcast, its keys are counted, the rows of each hot key are dealt over
 several salts, and only the other side's rows of those keys are copied to every salt. A row's salt
-depends on its input partition alone, so it spreads identical rows too and comes out the same when a
-lost task runs again.
+is a hash of its values and its input partition, so it spreads identical rows too and comes out the
+same when a lost task runs again.
 """
 
 from collections.abc import Iterable, Sequence
@@ -22,6 +22,12 @@ _DEFAULTS = {BROADCAST_BYTES_SETTING: 10 * 2**20, ROWS_PER_SALT_SETTING: 10_000}
 # At most this many keys are salted. Any other key holds under a ten-thousandth of the rows.
 _MAX_HOT_KEYS = 10_000
 
+# Salts reach tasks by hash, so it takes several per task for the load to even out.
+_SALTS_PER_TASK = 4
+
+# The types that go into a salt. A computed float may differ in its last digit on a second attempt.
+_EXACT_TYPES = ("string", "int", "bigint", "date", "timestamp")
+
 
 def size_in_bytes(rows: DataFrame) -> int:
     """The planner's size of ``rows``, which it derives from their files without running a job."""
@@ -92,8 +98,9 @@ def _deal_and_copy(
         counted = side.withColumn("_key", key).join(hot_keys, "_key", "left")
         return counted.selectExpr(*side.columns, f"{expression} AS {salt}")
 
+    values = ["spark_partition_id()", *(name for name, kind in dealt.dtypes if kind in _EXACT_TYPES)]
     return (
-        salted(dealt, "pmod(spark_partition_id(), nvl(_n_salts, 1))"),
+        salted(dealt, f"int(pmod(xxhash64({', '.join(values)}), nvl(_n_salts, 1)))"),
         salted(copied, "explode(sequence(0, nvl(_n_salts, 1) - 1))"),
     )
 
@@ -101,13 +108,13 @@ def _deal_and_copy(
 def _hottest(counts: DataFrame) -> DataFrame:
     """The hashes of a bounded number of keys, each once, with the number of salts that they need."""
     rows_per_salt = _setting(counts, ROWS_PER_SALT_SETTING)
-    n_tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    max_salts = _SALTS_PER_TASK * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         counts.where(F.col("count") > rows_per_salt)
         .orderBy(F.desc("count"), "_key")
         .limit(_MAX_HOT_KEYS)
         .groupBy("_key")
-        .agg(F.expr(f"int(least(ceil(sum(count) / {rows_per_salt}), {n_tasks})) AS _n_salts"))
+        .agg(F.expr(f"int(least(ceil(sum(count) / {rows_per_salt}), {max_salts})) AS _n_salts"))
     )
 
 

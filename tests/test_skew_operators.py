@@ -39,6 +39,12 @@ def test_salted_join_spreads_a_hot_key_even_if_its_rows_are_identical(spark, ske
     assert max(count for _, count in rows_of(placed.groupBy("task").count())) <= 300
 
 
+def test_salted_join_spreads_a_hot_key_that_comes_from_one_partition(spark, skewed, as_if_huge):
+    joined = salted_join(skewed.coalesce(1), spark.range(97).toDF("key"), ["key"])
+    placed = joined.withColumn("task", F.spark_partition_id()).where("key = 0")
+    assert max(count for _, count in rows_of(placed.groupBy("task").count())) <= 200
+
+
 def test_a_key_that_is_hot_on_both_sides_is_paired_in_many_tasks(skewed, as_if_huge):
     left, right = skewed.where("id < 300").select("key", "id"), skewed.selectExpr("key", "id partner")
     joined = many_to_many_join(left, right, ["key"])
