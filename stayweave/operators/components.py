@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(materialize(_merge_into_neighbours(edges, len(merges) // _PASSES_PER_HASH)))
     components = merges.pop()
     while merges:
-        components = _relabel(merges.pop(), "component", components)
+        components = relabel(merges.pop(), "component", components)
     return components.select("node", "component")
 
 
@@ -37,12 +37,12 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    moved = _relabel(_relabel(edges, "source", merged), "target", merged).where("source <> target")
+    moved = relabel(relabel(edges, "source", merged), "target", merged).where("source <> target")
     ordered = moved.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
     return ordered.distinct()
 
 
-def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
+def relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by those that they were merged into."""
     moves = merged.select(F.col("node").alias(column), F.col("component").alias("_moved"))
     joined = salted_join(rows, moves, [column], "left")

@@ -45,11 +45,17 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", costly: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    costly: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join of ``rows`` with hot keys to a ``lookup`` without.
 
     Counting the keys reads ``rows`` a second time, so rows that are ``costly`` to compute are stored.
+    A caller that already has the ``count`` of rows per key passes ``counts`` and saves that pass.
     """
     on = list(on)
     if is_small(rows):
@@ -57,7 +63,8 @@ def salted_join(
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), on, how)
     rows = materialize(rows) if costly else rows
-    rows, lookup = _deal_and_copy(rows, lookup, on, rows.groupBy(on).count(), "_salt")
+    counts = rows.groupBy(on).count() if counts is None else counts
+    rows, lookup = _deal_and_copy(rows, lookup, on, counts, "_salt")
     return rows.join(lookup, [*on, "_salt"], how).drop("_salt")
 
 

@@ -1,13 +1,14 @@
-"""All ready-made queries by name."""
+"""All ready-made hotel queries by name."""
 
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from itertools import chain
 from pkgutil import walk_packages
 
 from pyspark.sql import DataFrame, SparkSession
 
-import stayweave
+from stayweave import plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -15,7 +16,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 def all_queries(modules: tuple[str, ...] = ("queries", "steps")) -> dict[str, Query]:
     """The public functions of every module with one of these names."""
     found = {}
-    for module in walk_packages(stayweave.__path__, "stayweave."):
+    packages = (walk_packages(root.__path__, f"{root.__name__}.") for root in (plans, streaming))
+    for module in chain.from_iterable(packages):
         if module.name.rpartition(".")[2] in modules:
             for name, query in inspect.getmembers(import_module(module.name), inspect.isfunction):
                 if query.__module__ == module.name and not name.startswith("_"):
