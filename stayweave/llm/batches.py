@@ -25,18 +25,27 @@ _equipped_contexts: WeakSet = WeakSet()
 
 
 def over_texts(
-    function: Callable[..., pa.Array], result_type: str, text: Column | str, *others: Column | str
+    function: Callable[..., pa.Array],
+    result_type: str,
+    text: Column | str,
+    *others: Column | str,
+    piece_bytes: int = _PIECE_BYTES,
 ) -> Column:
     """The column that ``function`` computes from Arrow arrays of whole texts and other values."""
 
     def over_batch(*columns: pa.Array) -> pa.Array:
         ends = np.cumsum(pc.binary_length(columns[0]).fill_null(0).to_numpy())
-        cuts = [0, *np.flatnonzero(np.diff(ends // _PIECE_BYTES)) + 1, len(ends)]
+        cuts = [0, *np.flatnonzero(np.diff(ends // piece_bytes)) + 1, len(ends)]
         pieces = (function(*(column[a:b] for column in columns)) for a, b in pairwise(cuts))
         return pa.concat_arrays(list(pieces))
 
+    return over_arrays(over_batch, result_type, text, *others)
+
+
+def over_arrays(function: Callable[..., pa.Array], result_type: str, *columns: Column | str) -> Column:
+    """The column that ``function`` computes from one Arrow array per column."""
     _ship_library(SparkSession.active())
-    return F.arrow_udf(over_batch, result_type)(text, *others)
+    return F.arrow_udf(lambda *arrays: function(*arrays), result_type)(*columns)
 
 
 def over_batches(
@@ -74,6 +83,11 @@ def lists(values: np.ndarray | pa.Array, owners: np.ndarray, n_lists: int) -> pa
     return pa.ListArray.from_arrays(offsets, values)
 
 
+def as_matrix(rows: pa.ListArray, width: int) -> np.ndarray:
+    """Equally long Arrow lists as the rows of a matrix."""
+    return rows.flatten().to_numpy().reshape(-1, width)
+
+
 def ragged_range(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every ``(i, j)`` with ``0 <= j < lengths[i]``, in order, as two arrays."""
     owners = np.repeat(np.arange(len(lengths)), lengths)

@@ -32,6 +32,11 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
+def training_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The labels that are not held out."""
+    return read_table(spark, source_dir, "labels").where(~held_out())
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """``rows`` as a table in the shared folder; the shuffles that made them give their disk back."""
     with configured(rows.sparkSession, _RELEASE_SHUFFLES):
