@@ -1,13 +1,20 @@
 """Each corpus operator applied to the whole tables of a folder, with its default parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayweave.llm.corpus import read_table
+from stayweave.llm.corpus import held_out, read_table, training_labels
+from stayweave.llm.decontamination import find_leaks
+from stayweave.llm.main_text import extract_main_text
 from stayweave.llm.near_duplicates import near_duplicate_classes
+from stayweave.llm.pseudonyms import KINDS, configured_key, pseudonymise
+from stayweave.llm.quality import QualityClassifier, apply_quality_rules
+from stayweave.llm.secret_scan import BASE_RULES, SecretLedger
 from stayweave.llm.sparse_suffixes import remove_repeated_passages
 from stayweave.llm.super_kmers import remove_repeated_windows
+from stayweave.llm.tokens import encode
 from stayweave.llm.words import single_spaced
+from stayweave.sources.scratch import scratch_location
 
 
 def substring_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -17,11 +24,79 @@ def substring_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's chance of being good, learnt from the good labels that are not held out."""
+    documents = read_table(spark, source_dir, "documents")
+    classifier = QualityClassifier.fit(documents, training_labels(spark, source_dir).where("quality = 1"))
+    scored = documents.select("doc_id", held_out().alias("held_out"), classifier.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def sentence_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    documents = read_table(spark, source_dir, "documents")
+    return encode(documents, verify=True).select("doc_id", "token_ids", "n_tokens", "round_trip")
+
+
+def pseudonymised_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document with pseudonyms for its personal data, and their number in all and by kind."""
+    documents = pseudonymise(read_table(spark, source_dir, "documents"), configured_key(), counts="replaced")
+    counts = {f"n_{kind}": F.coalesce(F.col("replaced")[kind], F.lit(0)) for kind in KINDS}
+    counted = documents.withColumns({"n_replaced": sum(counts.values()), **counts})
+    return counted.select("doc_id", "text", "n_replaced", *counts)
+
+
 def near_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, the size of its shingle set, its class of near copies, and whether it stays."""
     return near_duplicate_classes(read_table(spark, source_dir, "documents"))
 
 
+def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, its base counts, whether it fails on them, whether it stays, and how unusual it is."""
+    judged = apply_quality_rules(read_table(spark, source_dir, "documents"), training_labels(spark, source_dir))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly")
+
+
+def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, the counts and a digest of what the base rules find, and all spans, from a new ledger."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
+
+    def listed(secrets: Column | str) -> Column:
+        spans = F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        return F.array_join(spans, ",")
+
+    ledger = SecretLedger(spark, scratch_location(spark, "ledger").uri)
+    base = [rule.kind for rule in BASE_RULES]
+    return ledger.scan(read_table(spark, source_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, whether it copies benchmark items, how many, and its best alignment with one."""
+    found = find_leaks(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+    best = F.get("leaks", 0)
+    return found.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").alias("n_items"),
+        *(F.coalesce(best[name], F.lit(0)).alias(name) for name in ("score", "similarity")),
+        *(best[name].alias(name) for name in ("item_id", "start", "stop")),
+    )
+
+
 def suffix_array_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document without the passages of fifty words or more that an earlier one has."""
     return remove_repeated_passages(read_table(spark, source_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of each page, and its length in code points."""
+    pages = extract_main_text(read_table(spark, source_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
