@@ -1,7 +1,8 @@
 """Finding copies of benchmark items in training documents, even edited ones.
 
 Texts are compared as lower-case words without punctuation. An item's rare runs of three words are its
-seeds. They are joined with the documents, and the passage around each hit is aligned with the item.
+seeds. The corpus is scanned twice and never shuffled: once to count the items' grams in it, and once to
+cut out the passages around seeds. Those are joined to the items by their seeds, and aligned with them.
 """
 
 from dataclasses import dataclass
@@ -13,21 +14,24 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayweave.llm.alignment import MATCH, Alignment, align
-from stayweave.llm.batches import lists, over_texts, structs
+from stayweave.llm.batches import lists, over_arrays, over_texts, ragged_range, structs
 from stayweave.llm.corpus import identified, identity, stored
 from stayweave.llm.words import WHITE_SPACE, Words
-from stayweave.operators.joins import salted_join, tiled_join
+from stayweave.operators.joins import broadcast_if_small, salted_join, tiled_join
 
 _SEPARATORS = WHITE_SPACE + punctuation.encode()
 # Spaces and punctuation outside ASCII: Latin-1, the general block, and that of East Asian scripts.
 _WIDE_SEPARATORS = "[\u00a0¡«·»¿\u2000-\u206f\u3000-\u3003\uff01\uff0c\uff1a\uff1b\uff1f]"
 
-_GRAMS = "n_words bigint, grams array<struct<gram: bigint, position: int, alone: boolean>>"
-_LEAKS = "array<struct<item_id: bigint, score: int, similarity: double, start: int, stop: int>>"
+_GRAMS = "array<struct<gram: bigint, position: int>>"
+_SIGHTINGS = "n_words bigint, hits array<struct<gram: bigint, alone: boolean>>"
+_PASSAGES = f"array<struct<first: int, words: array<bigint>, hits: {_GRAMS}>>"
+_ALIGNMENTS = "array<struct<score: int, start: int, stop: int>>"
 
 # The filter has about this many bits per gram, and 32 MiB at most however large the benchmark is.
 _BITS_PER_GRAM, _MAX_FILTER_BITS = 4096, 2**28
@@ -69,8 +73,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
     words are one item, under their smallest id. Null ids are matched like any other. Repeated rows get
     equal results, other columns are ignored, and an empty benchmark leaves all lists empty.
     """
-    rows, leaks = _rows_and_leaks(documents, benchmark, matching)
-    marked = rows.join(leaks, "document", "left")
+    leaks = broadcast_if_small(_leaks(documents, benchmark, matching))
+    marked = identified(documents).join(leaks, "document", "left")
     return marked.select("document.doc_id", F.coalesce("leaks", F.array()).alias("leaks"))
 
 
@@ -78,111 +82,151 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with all their columns and repeats."""
-    _, leaks = _rows_and_leaks(documents, benchmark, matching)
     name = f"leaked_{uuid4().hex}"
-    leaked = leaks.select(F.col("document").alias(name))
-    return documents.join(leaked, identity(documents) == leaked[name], "left_anti")
-
-
-def _rows_and_leaks(
-    documents: DataFrame, benchmark: DataFrame, matching: Matching
-) -> tuple[DataFrame, DataFrame]:
-    """The identity of every row, and the leaks of each distinct document that has any."""
-    all_grams = over_texts(partial(_grams, length=matching.seed_words), _GRAMS, "text")["grams"]
-    words = over_texts(_word_hashes, "array<bigint>", "text")
-    items = benchmark.select("item_id", words.alias("words"), all_grams.alias("grams"))
-    items = items.groupBy("words").agg(F.min("item_id").alias("item_id"), F.first("grams").alias("grams"))
-    items = stored(items.withColumn("item", F.monotonically_increasing_id()))
-    item_grams = items.select("item", F.inline("grams")).selectExpr("item", "gram", "position AS offset")
-    item_grams = stored(item_grams)
-
-    texts, known = identified(documents), documents.sparkSession.sparkContext.broadcast(_filter(item_grams))
-    found = over_texts(lambda some: _grams(some, matching.seed_words, known.value), _GRAMS, "text")
-    scanned = stored(texts.select("document", found.alias("found")).select("document", "found.*"))
-    hits = scanned.select("document", F.inline("grams"))
-    counts = stored(hits.groupBy("gram").agg(F.count("*").alias("count"), F.count_if("alone").alias("n_alone")))
-    n_words = scanned.agg(F.sum("n_words")).first()[0] or 0
-    seeds = stored(_seeds(item_grams, counts, n_words, matching))
-
+    leaked = _leaks(documents, benchmark, matching).select(F.col("document").alias(name))
+    return documents.join(broadcast_if_small(leaked), identity(documents) == leaked[name], "left_anti")
+
+
+def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The ``leaks`` of each distinct ``document`` that has any."""
+    texts, items = identified(documents), _items(benchmark, matching)
+    grams = stored(items.select("item", F.inline("grams")).withColumnRenamed("position", "offset"))
+    counts = _corpus_counts(texts, grams, matching)
+    seeds = stored(_seeds(grams, counts, matching))
+
+    reach = 2 * (items.agg(F.max(F.size("words"))).first()[0] or 0)
+    cut = partial(_passages, length=matching.seed_words, seeds=_filter(seeds), reach=reach)
+    passages = stored(texts.select("document", F.inline(over_texts(cut, _PASSAGES, "text"))))
+    passage = ["document", "first"]
+    hits = passages.select(*passage, F.inline("hits"))
     seeded = tiled_join(hits, seeds, ["gram"], counts, seeds.groupBy("gram").count())
     origins = F.sort_array(F.collect_set(F.col("position") - F.col("offset"))).alias("origins")
-    pairs = stored(seeded.groupBy("document", "item").agg(origins))
-    pairs = salted_join(pairs, items.drop("grams"), ["item"])
-    candidates = F.collect_list(F.struct("item_id", "words", "origins")).alias("candidates")
-    suspects = texts.join(stored(pairs.groupBy("document").agg(candidates)), "document")
-    aligned = over_texts(partial(_align_candidates, matching=matching), _LEAKS, "text", "candidates")
-    leaks = stored(suspects.select("document", aligned.alias("leaks")))
-    return scanned.select("document"), stored(leaks.where(F.size("leaks") > 0).distinct())
-
-
-def _seeds(grams: DataFrame, counts: DataFrame, n_words: int, matching: Matching) -> DataFrame:
-    """The rare ones of the items' ``grams``, given their ``counts`` in a corpus of ``n_words``."""
+    pairs = salted_join(stored(seeded.groupBy(*passage, "item").agg(origins)), items.drop("grams"), ["item"])
+    candidates = F.collect_list(F.struct("item", "item_id", "words", "origins")).alias("candidates")
+    suspects = passages.drop("hits").join(pairs.groupBy(passage).agg(candidates), passage)
+
+    alignments = over_arrays(partial(_align_candidates, matching=matching), _ALIGNMENTS, "words", "candidates")
+    aligned = suspects.select(*passage, F.inline(F.arrays_zip("candidates", alignments)).alias("one", "found"))
+    leak = F.expr(
+        f"""struct(one.item_id, found.score, found.score / ({MATCH} * size(one.words)) AS similarity,
+                   first + found.start AS start, first + found.stop AS stop) AS leak"""
+    )
+    ranked = aligned.where("found.score > 0").groupBy("document", "one.item")
+    best = ranked.agg(F.min(F.struct(-F.col("found.score"), leak)).alias("best"))
+    return stored(best.groupBy("document").agg(F.sort_array(F.collect_list("best"))["leak"].alias("leaks")))
+
+
+def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The distinct ``words`` of the items, numbered as ``item``, with their least id and ``grams``."""
+    parse = partial(_words_and_grams, length=matching.seed_words)
+    parsed = over_texts(parse, f"words array<bigint>, grams {_GRAMS}", "text").alias("parsed")
+    items = benchmark.select("item_id", parsed).groupBy("parsed.words", "parsed.grams")
+    items = items.agg(F.min("item_id").alias("item_id"))
+    return stored(items.withColumn("item", F.monotonically_increasing_id()))
+
+
+def _corpus_counts(texts: DataFrame, grams: DataFrame, matching: Matching) -> DataFrame:
+    """Each gram's ``count`` of hits and ``n_alone``; ``n_words`` adds up to the size of the corpus."""
+    sight = partial(_sightings, length=matching.seed_words, grams=_filter(grams))
+    seen = texts.select(over_texts(sight, _SIGHTINGS, "text").alias("seen"))
+    hits = seen.select("seen.n_words", F.posexplode_outer("seen.hits").alias("number", "hit"))
+    counts = hits.groupBy("hit.gram").agg(
+        F.count("hit").alias("count"),
+        F.count_if("hit.alone").alias("n_alone"),
+        F.expr("sum(if(number > 0, 0, n_words)) AS n_words"),
+    )
+    return stored(counts)
+
+
+def _seeds(grams: DataFrame, counts: DataFrame, matching: Matching) -> DataFrame:
+    """The rare ones of the items' ``grams``."""
+    n_words = counts.agg(F.sum("n_words")).first()[0] or 1
     holders = grams.groupBy("gram").agg(F.count_distinct("item").alias("n_items"))
     # One lone hit may be the very leak that is sought, so it is no sign that a gram is common.
-    by_chance = (F.col("n_alone") - 1) / (matching.common_rate * max(n_words, 1))
+    by_chance = (F.col("n_alone") - 1) / (matching.common_rate * n_words)
     commonness = F.greatest(by_chance, F.col("n_items") / matching.common_items).alias("commonness")
     rated = salted_join(grams, stored(holders.join(counts, "gram", "left").select("gram", commonness)), ["gram"])
     quartiles = rated.groupBy("item").agg(F.percentile("commonness", 0.25).alias("quartile"))
     return rated.join(quartiles, "item").where("commonness <= greatest(quartile, 1)").select(grams.columns)
 
 
-def _filter(grams: DataFrame) -> np.ndarray:
+def _filter(grams: DataFrame) -> Broadcast:
     """A bit set of bounded size that holds every ``gram`` and few others."""
     n_bits = min(2 ** (_BITS_PER_GRAM * max(grams.count(), 1)).bit_length(), _MAX_FILTER_BITS)
     cells = grams.groupBy(F.expr(f"shiftright(gram & {n_bits - 1}, 6) AS cell"))
     cells = cells.agg(F.expr("bit_or(shiftleft(1L, int(gram & 63))) AS bits")).toArrow()
     bits = np.zeros(n_bits // 64, np.int64)
     bits[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    return bits
+    return grams.sparkSession.sparkContext.broadcast(bits)
 
 
 def _plain_words(texts: pa.Array) -> Words:
     return Words(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATORS, " "), _SEPARATORS)
 
 
-def _word_hashes(texts: pa.Array) -> pa.ListArray:
+def _grams(words: Words, length: int, wanted: Broadcast | None = None) -> list[np.ndarray]:
+    """The text, first word and hash of every gram, or only of those that pass a filter."""
+    owners, firsts = words.windows(length)
+    grams, kept = words.run_hashes(firsts, length).view(np.int64), slice(None)
+    if wanted is not None:
+        kept = np.flatnonzero(wanted.value[(grams >> 6) & (len(wanted.value) - 1)] >> (grams & 63) & 1)
+    return [owners[kept], firsts[kept], grams[kept]]
+
+
+def _words_and_grams(texts: pa.Array, length: int) -> pa.StructArray:
     words = _plain_words(texts)
-    return lists(words.hashes.view(np.int64), words.windows(1)[0], len(texts))
+    owners, firsts, grams = _grams(words, length)
+    placed = structs(gram=grams, position=(firsts - words.firsts[owners]).astype(np.int32))
+    return structs(
+        words=lists(words.hashes.view(np.int64), words.windows(1)[0], len(texts)),
+        grams=lists(placed, owners, len(texts)),
+    )
 
 
-def _grams(texts: pa.Array, length: int, known: np.ndarray | None = None) -> pa.StructArray:
-    """Each text's number of words and its grams, or only those that are in the ``known`` bit set."""
+def _sightings(texts: pa.Array, length: int, grams: Broadcast) -> pa.StructArray:
     words = _plain_words(texts)
-    owners, firsts = words.windows(length)
-    grams = words.run_hashes(firsts, length).view(np.int64)
-    if known is not None:
-        kept = np.flatnonzero(known[(grams >> 6) & (len(known) - 1)] >> (grams & 63) & 1)
-        owners, firsts, grams = owners[kept], firsts[kept], grams[kept]
+    owners, firsts, found = _grams(words, length, grams)
     alone = (np.diff(firsts, prepend=-2) != 1) & (np.diff(firsts, append=-2) != 1)
-    found = structs(gram=grams, position=(firsts - words.firsts[owners]).astype(np.int32), alone=alone)
-    return structs(n_words=words.counts, grams=lists(found, owners, len(texts)))
+    return structs(n_words=words.counts, hits=lists(structs(gram=found, alone=alone), owners, len(texts)))
 
 
-def _align_candidates(texts: pa.Array, candidates: pa.ListArray, matching: Matching) -> pa.ListArray:
-    documents, listed = _word_hashes(texts), candidates.flatten()
-    owners = np.repeat(np.arange(len(texts)), candidates.value_lengths().to_numpy())
-    best = np.zeros((len(listed), 3), np.int32)
+def _passages(texts: pa.Array, length: int, seeds: Broadcast, reach: int) -> pa.ListArray:
+    """The stretches of words within ``reach`` of a seed, merged so that no word is in two of them."""
+    words = _plain_words(texts)
+    owners, firsts, grams = _grams(words, length, seeds)
+    opens = (np.diff(owners, prepend=-1) > 0) | (np.diff(firsts, prepend=0) > 2 * reach)
+    of_hit, owners = np.cumsum(opens) - 1, owners[opens]
+    starts = np.maximum(firsts[opens] - reach, words.firsts[owners])
+    stops = np.minimum(firsts[np.roll(opens, -1)] + reach, (words.firsts + words.counts)[owners])
+    of_word, offsets = ragged_range(stops - starts)
+    hits = structs(gram=grams, position=(firsts - starts[of_hit]).astype(np.int32))
+    passages = structs(
+        first=(starts - words.firsts[owners]).astype(np.int32),
+        words=lists(words.hashes[starts[of_word] + offsets].view(np.int64), of_word, len(starts)),
+        hits=lists(hits, of_hit, len(starts)),
+    )
+    return lists(passages, owners, len(texts))
+
+
+def _align_candidates(passages: pa.ListArray, candidates: pa.ListArray, matching: Matching) -> pa.ListArray:
+    listed, (owners, _) = candidates.flatten(), ragged_range(candidates.value_lengths().to_numpy())
+    best = np.zeros((3, len(listed)), np.int32)
     for number, (item, origins) in enumerate(zip(listed.field("words"), listed.field("origins"))):
-        document = documents[owners[number]].values.to_numpy()
-        best[number] = _best_alignment(item.values.to_numpy(), document, origins.as_py(), matching)
-    score, start, stop = best.T.copy()
-    similarity = score / (MATCH * listed.field("words").value_lengths().to_numpy())
-    leaks = structs(item_id=listed.field("item_id"), score=score, similarity=similarity, start=start, stop=stop)
-    order = np.lexsort((listed.field("item_id").fill_null(0).to_numpy(), -score, owners))
-    order = order[score[order] > 0]
-    return lists(leaks.take(order), owners[order], len(texts))
-
-
-def _best_alignment(item: np.ndarray, document: np.ndarray, origins: list[int], matching: Matching) -> Alignment:
-    """Align with the passages in which seeds place the item, widened by its length for insertions."""
-    passages = []
+        passage = passages[owners[number]].values.to_numpy()
+        best[:, number] = _best_alignment(item.values.to_numpy(), passage, origins.as_py(), matching)
+    return lists(structs(**dict(zip(Alignment._fields, best))), owners, len(passages))
+
+
+def _best_alignment(item: np.ndarray, passage: np.ndarray, origins: list[int], matching: Matching) -> Alignment:
+    """Align where the seeds place the item, widened by its length on each side for insertions."""
+    places = []
     for origin in origins:
         start, stop = max(origin - len(item), 0), origin + 2 * len(item)
-        if passages and start <= passages[-1][1]:
-            start, _ = passages.pop()
-        passages.append((start, stop))
+        if places and start <= places[-1][1]:
+            start, _ = places.pop()
+        places.append((start, stop))
     best = Alignment(0, 0, 0)
-    for start, stop in passages:
-        if found := align(item, document[start:stop], max(matching.min_score(len(item)), best.score + 1)):
+    for start, stop in places:
+        if found := align(item, passage[start:stop], max(matching.min_score(len(item)), best.score + 1)):
             best = Alignment(found.score, start + found.start, start + found.stop)
     return best
