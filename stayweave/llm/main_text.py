@@ -9,7 +9,7 @@ Density cannot tell an article from a long notice or comment, so what the markup
 such is removed first, and a declared article bounds the search.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from math import e, log
 
@@ -29,6 +29,7 @@ _SURROUNDING_NAMES = frozenset(
 )
 # These mark the head of the site, unless they lie within the article and head that.
 _HEADER_NAMES = frozenset("banner header masthead topbar".split())
+_ARTICLE_NAMES = frozenset("article entry post story".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that are parts of a text, and never hold a whole one.
 _FRAGMENTS = _HEADINGS | frozenset("blockquote dd dl dt figure li ol p pre ul".split())
@@ -66,21 +67,21 @@ def main_text(html: str) -> str:
         if not node.text or len(node.parent.children) > 1:
             sums[node.parent] += densities[node]
 
-    def densest(candidates: list[Node]) -> Node:
-        return max(candidates, key=sums.__getitem__)
-
-    peak = densest(_within(nodes, "article") or _within(nodes, "main") or nodes)
+    declared = _within(nodes, "article") or _within(nodes, "main")
+    peak = max(declared or _without_replies(nodes), key=sums.__getitem__)
     threshold = min(densities[node] for node in _path_to_body(peak))
     parts = {_whole_text_around(peak)}
-    if not any(node.tag in ("article", "main") for node in _path_to_body(peak)):
-        dense = _walk(body, lambda node: densities[node] >= threshold and node not in parts)
-        outside = set(dense) - set(_path_to_body(peak))
-        parts |= {node for node in outside if _alike(node, peak) and sums[node] >= _MIN_PART * sums[peak]}
+    for node in _walk(body, lambda node: densities[node] >= threshold):
+        if node.names and _markup(node) == _markup(peak) and sums[node] >= _MIN_PART * sums[peak]:
+            parts.add(node)
     content = set()
     for node in nodes:
-        if (node in parts or node.parent in content) and not _is_link_list(node):
+        is_menu = densities[node] < threshold and node.n_links > 1 and 2 * node.n_link_chars > node.n_chars
+        if (node in parts or node.parent in content) and not is_menu:
             content.add(node)
-    return "\n\n".join(node.text for node in nodes if node.text and node in content)
+    blocks = [node for node in nodes if node.text and node in content]
+    only_links = all(block.n_link_chars >= block.n_chars for block in blocks)
+    return "" if only_links else "\n\n".join(block.text for block in blocks)
 
 
 def composite_density(node: Node, body: Node) -> float:
@@ -107,13 +108,19 @@ def _without_surroundings(nodes: list[Node]) -> list[Node]:
         if node.tag in _SURROUNDING_TAGS:
             return False
         if node.tag == "header" or node.names & _HEADER_NAMES:
-            return "main" in holds[node] or node in in_article and "h1" in holds[node]
+            heads_article = node in in_article or bool(node.names & _ARTICLE_NAMES)
+            return "main" in holds[node] or heads_article and "h1" in holds[node]
         # A form or a misleading class may wrap the whole page.
         if node.tag == "form" or node.names & _SURROUNDING_NAMES:
             return node.tag == "main" or "main" in holds[node] or holds[node] >= {"h1", "p"}
         return True
 
-    return list(_walk(nodes[0], belongs))
+    remaining = list(_walk(nodes[0], belongs))
+    for node in remaining:
+        node.children = []
+    for node in remaining[1:]:
+        node.parent.children.append(node)
+    return remaining
 
 
 def _whole_text_around(node: Node) -> Node:
@@ -130,13 +137,23 @@ def _whole_text_around(node: Node) -> Node:
     return node
 
 
-def _alike(node: Node, other: Node) -> bool:
-    """Whether two elements are marked up in the same way, as the columns of one article are."""
-    return bool(node.names) and (node.tag, node.names) == (other.tag, other.names)
+def _without_replies(nodes: list[Node]) -> list[Node]:
+    """Leave out lists of like records, as unmarked comments are, if a headline has its own text."""
+    headline = next((node for node in nodes if node.tag == "h1" and not node.n_link_chars), None)
+    if not headline or sum(other.tag == "p" for other in headline.parent.children) < 2:
+        return nodes
+
+    def is_no_list(node: Node) -> bool:
+        records = Counter(_markup(child) for child in node.children if len(child.children) > 1)
+        return node in above or max(records.values(), default=0) < 2
+
+    above = set(_path_to_body(headline))
+    return list(_walk(nodes[0], is_no_list))
 
 
-def _is_link_list(node: Node) -> bool:
-    return node.n_links > 1 and node.n_link_chars > 0.8 * node.n_chars
+def _markup(node: Node) -> tuple:
+    """What the columns of one article have in common, and so have the entries of one list."""
+    return node.tag, node.names
 
 
 def _within(nodes: list[Node], tag: str, filled: bool = True) -> list[Node]:

@@ -30,7 +30,7 @@ _DESCRIPTIVE = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
-@dataclass(eq=False, slots=True)
+@dataclass(eq=False, repr=False, slots=True)
 class Node:
     """An element, or with ``text`` one block. The counts are its own until they are summed up."""
 
@@ -110,7 +110,7 @@ class _Reader(HTMLParser):
             self._n_links += 1
         _, node, unseen = self._open[-1]
         if tag in _BLOCKS:
-            node = self._add(tag)
+            node = self._add(role if (role := attributes.get("role")) in ("main", "article") else tag)
             if attributes:
                 names = " ".join(attributes.get(name) or "" for name in ("id", "class", "role"))
                 node.names = frozenset(map(str.lower, _NAME_PARTS.findall(_DESCRIPTIVE.sub("", names))))
