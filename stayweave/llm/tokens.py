@@ -20,7 +20,7 @@ from stayweave.llm.transducer import Transducer
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # The more text is encoded at once, the more of its words are repeats that cost nothing.
-_PIECE_BYTES = 3 * 2**20
+_PIECE_BYTES = 2**21
 
 
 def encode(documents: DataFrame, model_path: str | None = None, verify: bool = False) -> DataFrame:
