@@ -25,6 +25,9 @@ _MAX_HOT_KEYS = 10_000
 # Salts reach tasks by hash, so it takes several per task for the load to even out.
 _SALTS_PER_TASK = 4
 
+# What the planner assumes of a source that reports no size.
+_UNKNOWN_SIZE = 2**63 - 1
+
 # The types that go into a salt. A computed float may differ in its last digit on a second attempt.
 _EXACT_TYPES = ("string", "int", "bigint", "date", "timestamp")
 
@@ -39,9 +42,21 @@ def is_small(rows: DataFrame) -> bool:
     return size_in_bytes(rows) <= _setting(rows, BROADCAST_BYTES_SETTING)
 
 
+def may_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are small by a size that can be trusted, which ignores no ``explode``."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    patterns = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    return is_small(rows) and not (plan.containsPattern(patterns.GENERATE()) and _source_sizes(rows))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Ask for a broadcast if the size allows it, and leave the join to a shuffle otherwise."""
-    return F.broadcast(rows) if is_small(rows) else rows
+    """Ask for a broadcast if the size allows it, and leave the join to a shuffle otherwise.
+
+    Rows from a source that does not tell its size, such as a database, are stored to find it out.
+    """
+    if not is_small(rows) and _UNKNOWN_SIZE in _source_sizes(rows):
+        rows = materialize(rows)
+    return F.broadcast(rows) if may_broadcast(rows) else rows
 
 
 def salted_join(
@@ -60,12 +75,18 @@ def salted_join(
     on = list(on)
     if is_small(rows):
         return rows.join(lookup, on, how)
-    if is_small(lookup):
+    if may_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
     rows = materialize(rows) if costly else rows
-    counts = rows.groupBy(on).count() if counts is None else counts
+    return shuffled_join(rows, lookup, on, rows.groupBy(on).count() if counts is None else counts, how)
+
+
+def shuffled_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], counts: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """A salted join that never broadcasts, for a ``lookup`` that grows with the ``rows``."""
     rows, lookup = _deal_and_copy(rows, lookup, on, counts, "_salt")
-    return rows.join(lookup, [*on, "_salt"], how).drop("_salt")
+    return rows.join(lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -125,5 +146,12 @@ def _hottest(counts: DataFrame) -> DataFrame:
     )
 
 
+def _source_sizes(rows: DataFrame) -> list[int]:
+    """The sizes of the tables that ``rows`` are read from; none if they are literals."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    tables = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() != "OneRowRelation")
+    return [int(str(table.stats().sizeInBytes())) for table in tables]
+
+
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))

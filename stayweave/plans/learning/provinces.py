@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stayweave.functions.keys import plain_text
 from stayweave.operators.joins import salted_join
 from stayweave.sources.schemas import LISTING_KEY
+from stayweave.sources.scratch import materialize
 
 # Sightings elsewhere that every phrase is charged with, so that a rare one proves little.
 _DOUBT = 2
@@ -30,7 +31,7 @@ def phrase_model(located: DataFrame) -> DataFrame:
 
 def predict_provinces(listings: DataFrame, model: DataFrame) -> DataFrame:
     """Each listing's ``province_id``, with a ``confidence`` that weak or divided evidence lowers."""
-    votes = salted_join(_phrases(listings, *LISTING_KEY), model, ["phrase"])
+    votes = salted_join(_phrases(listings, *LISTING_KEY), materialize(model), ["phrase"])
     by_province = votes.groupBy(*LISTING_KEY, "province_id").agg(
         F.round(F.sum("weight"), 9).alias("weight")
     )

@@ -13,6 +13,7 @@ from stayweave.plans.search.pages import PAGE_KEY, is_complete, is_priced, searc
 from stayweave.plans.search.requests import distinct_requests, is_well_formed
 from stayweave.sources.raw import Sources
 from stayweave.sources.schemas import LISTING_KEY
+from stayweave.sources.scratch import materialize
 
 
 def visibility(masters: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -79,8 +80,8 @@ def impressions(catalog: DataFrame, requests: DataFrame) -> DataFrame:
         F.count("*").alias("n_impressions"), F.count_distinct("visitor_id").alias("n_visitors")
     )
     hotels = with_page(searchable(catalog).select("id", "province", "rank"))
-    shown = hotels.join(demand, PAGE_KEY, "left").fillna(0, ["n_impressions", "n_visitors"])
-    totals = shown.groupBy("province").agg(F.sum("n_impressions").alias("in_province"))
+    shown = materialize(hotels.join(demand, PAGE_KEY, "left").fillna(0, ["n_impressions", "n_visitors"]))
+    totals = materialize(shown.groupBy("province").agg(F.sum("n_impressions").alias("in_province")))
     return salted_join(shown, totals, ["province"]).selectExpr(
         "id",
         "province",
