@@ -14,12 +14,12 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayweave.llm.alignment import MATCH, Alignment, align
 from stayweave.llm.batches import lists, over_arrays, over_texts, ragged_range, structs
+from stayweave.llm.bit_filter import BitFilter
 from stayweave.llm.corpus import identified, identity, stored
 from stayweave.llm.words import WHITE_SPACE, Words
 from stayweave.operators.joins import broadcast_if_small, salted_join, tiled_join
@@ -33,8 +33,8 @@ _SIGHTINGS = "n_words bigint, hits array<struct<gram: bigint, alone: boolean>>"
 _PASSAGES = f"array<struct<first: int, words: array<bigint>, hits: {_GRAMS}>>"
 _ALIGNMENTS = "array<struct<score: int, start: int, stop: int>>"
 
-# The filter has about this many bits per gram, and 32 MiB at most however large the benchmark is.
-_BITS_PER_GRAM, _MAX_FILTER_BITS = 4096, 2**28
+# Every word of the corpus is tested against the filters, so they must let very few others through.
+_BITS_PER_GRAM = 2**14
 
 
 @dataclass(frozen=True)
@@ -95,7 +95,8 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
     seeds = stored(_seeds(grams, counts, matching))
 
     reach = 2 * (items.agg(F.max(F.size("words"))).first()[0] or 0)
-    cut = partial(_passages, length=matching.seed_words, seeds=_filter(seeds), reach=reach)
+    wanted = BitFilter.of(seeds.select("gram"), _BITS_PER_GRAM)
+    cut = partial(_passages, length=matching.seed_words, seeds=wanted, reach=reach)
     passages = stored(texts.select("document", F.inline(over_texts(cut, _PASSAGES, "text"))))
     passage = ["document", "first"]
     hits = passages.select(*passage, F.inline("hits"))
@@ -127,7 +128,8 @@ def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 def _corpus_counts(texts: DataFrame, grams: DataFrame, matching: Matching) -> DataFrame:
     """Each gram's ``count`` of hits and ``n_alone``; ``n_words`` adds up to the size of the corpus."""
-    sight = partial(_sightings, length=matching.seed_words, grams=_filter(grams))
+    wanted = BitFilter.of(grams.select("gram"), _BITS_PER_GRAM)
+    sight = partial(_sightings, length=matching.seed_words, grams=wanted)
     seen = texts.select(over_texts(sight, _SIGHTINGS, "text").alias("seen"))
     hits = seen.select("seen.n_words", F.posexplode_outer("seen.hits").alias("number", "hit"))
     counts = hits.groupBy("hit.gram").agg(
@@ -150,26 +152,16 @@ def _seeds(grams: DataFrame, counts: DataFrame, matching: Matching) -> DataFrame
     return rated.join(quartiles, "item").where("commonness <= greatest(quartile, 1)").select(grams.columns)
 
 
-def _filter(grams: DataFrame) -> Broadcast:
-    """A bit set of bounded size that holds every ``gram`` and few others."""
-    n_bits = min(2 ** (_BITS_PER_GRAM * max(grams.count(), 1)).bit_length(), _MAX_FILTER_BITS)
-    cells = grams.groupBy(F.expr(f"shiftright(gram & {n_bits - 1}, 6) AS cell"))
-    cells = cells.agg(F.expr("bit_or(shiftleft(1L, int(gram & 63))) AS bits")).toArrow()
-    bits = np.zeros(n_bits // 64, np.int64)
-    bits[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    return grams.sparkSession.sparkContext.broadcast(bits)
-
-
 def _plain_words(texts: pa.Array) -> Words:
     return Words(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATORS, " "), _SEPARATORS)
 
 
-def _grams(words: Words, length: int, wanted: Broadcast | None = None) -> list[np.ndarray]:
+def _grams(words: Words, length: int, wanted: BitFilter | None = None) -> list[np.ndarray]:
     """The text, first word and hash of every gram, or only of those that pass a filter."""
     owners, firsts = words.windows(length)
     grams, kept = words.run_hashes(firsts, length).view(np.int64), slice(None)
     if wanted is not None:
-        kept = np.flatnonzero(wanted.value[(grams >> 6) & (len(wanted.value) - 1)] >> (grams & 63) & 1)
+        kept = np.flatnonzero(wanted.passes(grams))
     return [owners[kept], firsts[kept], grams[kept]]
 
 
@@ -183,14 +175,14 @@ def _words_and_grams(texts: pa.Array, length: int) -> pa.StructArray:
     )
 
 
-def _sightings(texts: pa.Array, length: int, grams: Broadcast) -> pa.StructArray:
+def _sightings(texts: pa.Array, length: int, grams: BitFilter) -> pa.StructArray:
     words = _plain_words(texts)
     owners, firsts, found = _grams(words, length, grams)
     alone = (np.diff(firsts, prepend=-2) != 1) & (np.diff(firsts, append=-2) != 1)
     return structs(n_words=words.counts, hits=lists(structs(gram=found, alone=alone), owners, len(texts)))
 
 
-def _passages(texts: pa.Array, length: int, seeds: Broadcast, reach: int) -> pa.ListArray:
+def _passages(texts: pa.Array, length: int, seeds: BitFilter, reach: int) -> pa.ListArray:
     """The stretches of words within ``reach`` of a seed, merged so that no word is in two of them."""
     words = _plain_words(texts)
     owners, firsts, grams = _grams(words, length, seeds)
