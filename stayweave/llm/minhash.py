@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stayweave.llm.batches import lists, over_texts, ragged_range, structs
 from stayweave.llm.corpus import stored
 from stayweave.llm.words import Words, scramble
-from stayweave.operators.joins import salted_join
+from stayweave.operators.joins import shuffled_join
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,23 @@ class Banding:
         return structs(n_shingles=sizes, digest=pa.array(digests, pa.binary()), halves=halves)
 
 
-def shared_halves(sets: DataFrame) -> DataFrame:
+def colliding_nodes(sets: DataFrame) -> DataFrame:
+    """Each ``node`` of ``sets`` that shares a table key, with its shared ``halves`` and its ``centre``.
+
+    The centre is the node, possibly itself, with the most popular half keys in any of its buckets.
+    """
+    nodes = stored(_shared_halves(sets))
+    seats = nodes.select("node", "popularity", F.explode(_table_keys("halves")).alias("bucket"))
+    buckets = seats.groupBy("bucket").agg(
+        F.count("*").alias("count"), F.max(F.struct("popularity", "node")).alias("centre")
+    )
+    buckets = stored(buckets.where("count > 1"))
+    seated = shuffled_join(seats.drop("popularity"), buckets, ["bucket"], counts=buckets)
+    centres = seated.groupBy("node").agg(F.max("centre")["node"].alias("centre"))
+    return nodes.drop("popularity").join(centres, "node")
+
+
+def _shared_halves(sets: DataFrame) -> DataFrame:
     """Each ``node`` that can collide at all, with its shared ``halves`` and their ``popularity``.
 
     A half key that one set alone has leads to no collision, so most sets form no table key. Half keys
@@ -91,14 +107,14 @@ def shared_halves(sets: DataFrame) -> DataFrame:
     )
     shared = stored(shared.where("count > 1"))
     return (
-        salted_join(held, shared, ["half"], counts=shared)
+        shuffled_join(held, shared, ["half"], counts=shared)
         .groupBy("node")
         .agg(F.sort_array(F.collect_list("holders")).alias("halves"), F.sum("count").alias("popularity"))
         .where(F.size("halves") > 1)
     )
 
 
-def table_keys(halves: Column | str) -> Column:
+def _table_keys(halves: Column | str) -> Column:
     """The distinct keys that the pairs of a sorted array of half keys form."""
 
     def with_later(half: Column, index: Column) -> Column:

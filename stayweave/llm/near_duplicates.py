@@ -4,12 +4,14 @@ Equal shingle sets become one node first. Nodes that share a table key are candi
 is confirmed on the full sets. Only links between different classes matter, which saves most work:
 
 1. Each node is compared with the most central node of its buckets. That joins nearly all copies.
-2. A node leaves if too few of its shingles occur in any other class for a link to be possible. That
-   empties the buckets that a common passage has filled with otherwise unrelated documents.
-3. In buckets that still hold several classes, a growing number of nodes from outside the largest
-   class is compared with the other classes and leaves, until one class is left.
-
-The classes are therefore those that confirming every candidate pair would give.
+2. Nodes that still collide with another class are undecided. Most are heavily edited copies or merely
+   share a passage, and would fill their buckets with pairs that fail. So they meet only at their rarest
+   shingles, which loses no link (Xiao et al., "Efficient similarity joins for near duplicate
+   detection", WWW 2008).
+3. At each such shingle, a growing number of nodes from outside the largest class is compared with the
+   other classes and leaves, until one class is left.
+
+The classes therefore have every link that confirming all candidate pairs would give.
 """
 
 from dataclasses import dataclass
@@ -18,12 +20,13 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayweave.llm.bit_filter import BitFilter
 from stayweave.llm.corpus import identified, identity, stored
-from stayweave.llm.minhash import Banding, shared_halves, table_keys
+from stayweave.llm.minhash import Banding, colliding_nodes
 from stayweave.operators.components import connected_components, relabel
-from stayweave.operators.joins import many_to_many_join, salted_join
+from stayweave.operators.joins import salted_join, shuffled_join, tiled_join
 
-# The number of a bucket's nodes that are compared in the first pass, and its growth per pass.
+# The number of nodes per shingle that are compared in the first pass, and its growth per pass.
 _PROBES = 32
 
 
@@ -73,8 +76,10 @@ def _with_leaders(documents: DataFrame, min_percent: int, banding: Banding) -> D
     sets = sets.agg(F.min("document").alias("document"), F.first("halves").alias("halves"))
     sets = stored(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    nodes = stored(shared_halves(sets).join(sets.select("node", "document", "n_shingles"), "node"))
-    needed = texts.join(nodes.select("document", "node"), "document").dropDuplicates(["document"])
+    nodes = stored(colliding_nodes(sets).join(sets.select("node", "document", "n_shingles"), "node"))
+    colliding = BitFilter.of(nodes.select("document.text_hash"), bits_per_hash=64)
+    needed = texts.where(colliding.may_hold("document.text_hash")).dropDuplicates(["document"])
+    needed = needed.join(nodes.select("document", "node"), "document")
     shingles = stored(needed.select("node", banding.shingles("text").alias("shingles")))
     classes = _Linker(shingles, min_percent).classes(nodes)
 
@@ -88,103 +93,91 @@ def _with_leaders(documents: DataFrame, min_percent: int, banding: Banding) -> D
 
 @dataclass(frozen=True)
 class _Linker:
-    """Joins nodes into classes. A seat is one node's place in one bucket."""
+    """Joins nodes into classes. A seat is one node's place among the holders of one shingle."""
 
     shingles: DataFrame
     min_percent: int
 
     def classes(self, nodes: DataFrame) -> DataFrame:
         """``nodes`` with the ``component`` that each belongs to."""
-        merged = self._merges(self._central_pairs(nodes))
+        pairs = nodes.selectExpr("centre AS probe", "node", "centre AS source", "node AS target")
+        merged = self._merges(pairs.where("probe <> node"))
         nodes = stored(relabel(nodes.withColumn("component", F.col("node")), "component", merged))
-        seats = self._contested(self._seats(nodes.withColumn("n_shared", F.col("n_shingles"))))
-        undecided = stored(nodes.join(seats.select("node").distinct(), "node"))
-        seats, n_probes = self._seats(self._with_shared_counts(undecided)), _PROBES
-        while not (seats := stored(self._contested(seats))).where("component <> largest").isEmpty():
+        seats, n_probes = stored(self._seats(_undecided(nodes))), _PROBES
+        while not (seats := stored(_contested(seats))).isEmpty():
             draw = F.pmod(F.xxhash64("node"), F.lit(2**40)) / 2**40
             probing = (F.col("component") != F.col("largest")) & (draw * F.col("n_others") < n_probes)
-            merged = self._merges(self._pairs_across_classes(seats.where(probing), seats))
+            merged = self._merges(stored(self._pairs_across_classes(seats.where(probing), seats)))
             nodes = stored(relabel(nodes, "component", merged))
             seats = relabel(seats.where(~probing).drop("largest", "n_others"), "component", merged)
             n_probes *= _PROBES
         return nodes
 
-    def _similar(self, overlap: Column | str, size: Column | str, other_size: Column | str) -> Column:
-        """Whether two sets with these sizes are linked if they have ``overlap`` in common."""
-        overlap, size, other_size = (
-            (F.col(value) if isinstance(value, str) else value).cast("bigint")
-            for value in (overlap, size, other_size)
-        )
-        return 100 * overlap >= self.min_percent * (size + other_size - overlap)
-
-    @staticmethod
-    def _seats(nodes: DataFrame) -> DataFrame:
-        bucket = F.explode(table_keys("halves")).alias("bucket")
-        return nodes.select("node", "component", "n_shingles", "n_shared", bucket)
-
-    @staticmethod
-    def _central_pairs(nodes: DataFrame) -> DataFrame:
-        """Each node with the one node that has the most popular half keys in any of its buckets."""
-        seats = nodes.select("node", "popularity", F.explode(table_keys("halves")).alias("bucket"))
-        centres = seats.groupBy("bucket").agg(
-            F.count("*").alias("count"), F.max(F.struct("popularity", "node")).alias("centre")
-        )
-        centres = stored(centres.where("count > 1"))
-        return (
-            salted_join(seats.drop("popularity"), centres, ["bucket"], counts=centres)
-            .groupBy("node")
-            .agg(F.max("centre")["node"].alias("probe"))
-            .where("node <> probe")
-            .selectExpr("probe", "node", "probe AS source", "node AS target")
-        )
+    def _linked_by(self, overlap: str, size: str, other_size: str) -> str:
+        """The SQL condition that sets of two sizes are linked if they have ``overlap`` in common."""
+        sizes = f"(bigint({size}) + {other_size})"
+        return f"{100 + self.min_percent} * bigint({overlap}) >= {self.min_percent} * {sizes}"
 
-    def _contested(self, seats: DataFrame) -> DataFrame:
-        """The seats that may yet gain a link, with their bucket's ``largest`` class and ``n_others``."""
-        classes = seats.groupBy("bucket", "component").agg(
-            F.count("*").alias("n_seats"), F.min("n_shingles").alias("smallest")
-        )
-        buckets = classes.groupBy("bucket").agg(
-            F.sum("n_seats").alias("count"),
-            F.max_by("component", "n_seats").alias("largest"),
-            (F.sum("n_seats") - F.max("n_seats")).alias("n_others"),
-            F.min("smallest").alias("smallest"),
-        )
-        buckets = stored(buckets.where("n_others > 0"))
-        seats = salted_join(seats, buckets, ["bucket"], counts=buckets)
-        return seats.where(self._similar("n_shared", "n_shingles", "smallest")).drop("count", "smallest")
-
-    def _with_shared_counts(self, nodes: DataFrame) -> DataFrame:
-        """The nodes whose ``n_shared`` shingles, those that another class has too, allow a link."""
-        held = self.shingles.join(nodes.select("node", "component"), "node")
-        held = held.select("node", "component", F.explode("shingles").alias("shingle"))
+    def _with_shingles(self, rows: DataFrame) -> DataFrame:
+        return self.shingles.hint("merge").join(rows, "node")
+
+    def _seats(self, nodes: DataFrame) -> DataFrame:
+        """Each node's shingles that can be the rarest one that it shares with a partner of another class.
+
+        The two then have at most ``n_left`` in common: that shingle and the node's more frequent ones.
+        """
+        held = stored(self._with_shingles(nodes.select("node", "component", "n_shingles")))
+        held = held.withColumn("shingle", F.explode("shingles")).drop("shingles")
         shared = held.groupBy("shingle").agg(
-            F.count("*").alias("count"), (F.min("component") < F.max("component")).alias("shared")
+            F.count("*").alias("count"), F.min("n_shingles").alias("smallest"), _in_two_classes()
         )
-        shared = stored(shared.where("shared").drop("shared"))
-        counts = salted_join(held.drop("component"), shared, ["shingle"], counts=shared)
-        counted = nodes.join(counts.groupBy("node").agg(F.count("*").alias("n_shared")), "node")
-        return stored(counted.where(self._similar("n_shared", "n_shingles", "n_shared")))
+        shared = stored(shared.where("in_two_classes").drop("in_two_classes"))
+        n_left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
+        seats = shuffled_join(held, shared, ["shingle"], counts=shared).withColumn("n_left", n_left)
+        possible = self._linked_by("n_left", "n_shingles", "greatest(smallest, n_left)")
+        return seats.where(possible).drop("count", "smallest")
 
     def _pairs_across_classes(self, probes: DataFrame, seats: DataFrame) -> DataFrame:
-        """Each probe with the nodes of other classes in its buckets that its counts do not rule out."""
-        probes = probes.selectExpr(
-            "bucket",
-            "node AS probe",
-            "component AS source",
-            "n_shingles AS probe_shingles",
-            "n_shared AS probe_shared",
+        """Each probe with the nodes of other classes beside it that their counts do not rule out."""
+        probes = probes.selectExpr("shingle", "struct(node, component, n_shingles, n_left) AS probe")
+        counts = (side.groupBy("shingle").count() for side in (probes, seats))
+        return (
+            tiled_join(probes, seats, ["shingle"], *counts)
+            .where("probe.component <> component")
+            .where(self._linked_by("least(n_left, probe.n_left)", "n_shingles", "probe.n_shingles"))
+            .selectExpr("probe.node AS probe", "node", "probe.component AS source", "component AS target")
+            .distinct()
         )
-        possible = self._similar(F.least("n_shared", "probe_shared"), "n_shingles", "probe_shingles")
-        pairs = many_to_many_join(probes, seats.withColumnRenamed("component", "target"), ["bucket"])
-        pairs = pairs.where("source <> target").where(possible)
-        return pairs.select("probe", "node", "source", "target").distinct()
 
     def _merges(self, pairs: DataFrame) -> DataFrame:
         """Confirm pairs of ``probe`` and ``node``, and merge their classes ``source`` and ``target``."""
-        pairs = stored(pairs)
-        probes = self.shingles.selectExpr("node AS probe", "shingles AS probed")
-        probes = stored(probes.join(pairs.groupBy("probe").count(), "probe"))
-        compared = salted_join(pairs.join(self.shingles, "node"), probes, ["probe"], counts=probes)
-        overlap = F.size(F.array_intersect("shingles", "probed"))
-        links = compared.where(self._similar(overlap, F.size("shingles"), F.size("probed")))
+        counts = pairs.groupBy("probe").count()
+        probes = self._with_shingles(counts.selectExpr("probe AS node")).toDF("probe", "probed")
+        compared = shuffled_join(self._with_shingles(pairs), probes, ["probe"], counts)
+        overlap = "size(array_intersect(shingles, probed))"
+        links = compared.where(self._linked_by(overlap, "size(shingles)", "size(probed)"))
         return connected_components(stored(links.select("source", "target").distinct()))
+
+
+def _in_two_classes() -> Column:
+    return (F.min("component") < F.max("component")).alias("in_two_classes")
+
+
+def _undecided(nodes: DataFrame) -> DataFrame:
+    """The nodes with two half keys that another class has too, as any shared table key needs."""
+    held = nodes.select("node", "component", F.explode("halves").alias("half"))
+    halves = held.groupBy("half").agg(F.count("*").alias("count"), _in_two_classes())
+    halves = stored(halves.where("in_two_classes"))
+    disputed = salted_join(held, halves, ["half"], "semi", counts=halves).groupBy("node").count()
+    return nodes.join(disputed.where("count > 1"), "node", "semi")
+
+
+def _contested(seats: DataFrame) -> DataFrame:
+    """The seats at shingles that several classes hold, with the ``largest`` and the ``n_others``."""
+    shingles = seats.groupBy("shingle", "component").count().groupBy("shingle").agg(
+        F.sum("count").alias("count"),
+        F.max_by("component", "count").alias("largest"),
+        (F.sum("count") - F.max("count")).alias("n_others"),
+    )
+    shingles = stored(shingles.where("n_others > 0"))
+    return salted_join(seats, shingles, ["shingle"], counts=shingles).drop("count")
