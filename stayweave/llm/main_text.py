@@ -54,7 +54,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The main text of one page."""
-    nodes = _without_surroundings(parse_page(html))
+    nodes = _without_replies(_without_surroundings(parse_page(html)))
     body = nodes[0]
     for node in reversed(nodes[1:]):
         node.parent.n_chars += node.n_chars
@@ -67,8 +67,7 @@ def main_text(html: str) -> str:
         if not node.text or len(node.parent.children) > 1:
             sums[node.parent] += densities[node]
 
-    declared = _within(nodes, "article") or _within(nodes, "main")
-    peak = max(declared or _without_replies(nodes), key=sums.__getitem__)
+    peak = max(_within(nodes, "article") or _within(nodes, "main") or nodes, key=sums.__getitem__)
     threshold = min(densities[node] for node in _path_to_body(peak))
     parts = {_whole_text_around(peak)}
     for node in _walk(body, lambda node: densities[node] >= threshold):
@@ -115,12 +114,7 @@ def _without_surroundings(nodes: list[Node]) -> list[Node]:
             return node.tag == "main" or "main" in holds[node] or holds[node] >= {"h1", "p"}
         return True
 
-    remaining = list(_walk(nodes[0], belongs))
-    for node in remaining:
-        node.children = []
-    for node in remaining[1:]:
-        node.parent.children.append(node)
-    return remaining
+    return _pruned(nodes[0], belongs)
 
 
 def _whole_text_around(node: Node) -> Node:
@@ -138,17 +132,27 @@ def _whole_text_around(node: Node) -> Node:
 
 
 def _without_replies(nodes: list[Node]) -> list[Node]:
-    """Leave out lists of like records, as unmarked comments are, if a headline has its own text."""
+    """Remove lists of like records, as unmarked comments are, beside a headline with its own text."""
     headline = next((node for node in nodes if node.tag == "h1" and not node.n_link_chars), None)
     if not headline or sum(other.tag == "p" for other in headline.parent.children) < 2:
         return nodes
 
     def is_no_list(node: Node) -> bool:
         records = Counter(_markup(child) for child in node.children if len(child.children) > 1)
-        return node in above or max(records.values(), default=0) < 2
+        return node in article or max(records.values(), default=0) < 2
+
+    article = {*_path_to_body(headline), *_walk(headline.parent, lambda _: True), *_within(nodes, "article", False)}
+    return _pruned(nodes[0], is_no_list)
 
-    above = set(_path_to_body(headline))
-    return list(_walk(nodes[0], is_no_list))
+
+def _pruned(body: Node, stays: Callable[[Node], bool]) -> list[Node]:
+    """The nodes that remain when the subtrees that do not stay are taken out of the tree."""
+    remaining = list(_walk(body, stays))
+    for node in remaining:
+        node.children = []
+    for node in remaining[1:]:
+        node.parent.children.append(node)
+    return remaining
 
 
 def _markup(node: Node) -> tuple:
