@@ -21,6 +21,9 @@ _WEEK_DAYS = 7
 # A price further than this factor from its listing's median is taken for a crawling error.
 _PLAUSIBLE_FACTOR = 3
 
+# The logarithms of prices that a double can hold, finite and above 0.
+_FINITE_LOGS = (-744.0, 709.78)
+
 # How much evidence the market's pattern and drift count for: in squared log steps, and in days.
 _PATTERN_PRIOR = 0.005
 _DRIFT_PRIOR = 20
@@ -103,4 +106,5 @@ def _market_rhythm(history: DataFrame) -> tuple[list[float], float]:
 
 def _within_reach(log_price: Column, level: Column) -> Column:
     reach = log(_PLAUSIBLE_FACTOR)
-    return F.least(F.greatest(log_price, level - reach), level + reach)
+    lowest, highest = map(F.lit, _FINITE_LOGS)
+    return F.greatest(F.least(F.greatest(log_price, level - reach), level + reach, highest), lowest)

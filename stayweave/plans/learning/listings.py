@@ -30,8 +30,8 @@ _LODGING_WORDS = ["hotel", "mini", "stay", "homestay", "hostel", "resort", "vill
 
 _PENALTY = 1e-3
 
-# The most frequent traits get a coefficient; with no more than these the fit takes a single pass.
-_N_TRAITS = 512
+# No limit on the vocabulary of traits. Beyond a few thousand, Spark fits iteratively, not in one pass.
+_ALL_TRAITS = 2**31 - 1
 
 # What is predicted before there is anything to learn from.
 _DEFAULT_PRICE = 1_000_000
@@ -95,7 +95,7 @@ def market_segments(sources: Sources, n_segments: int = 6, seed: int = 0) -> Dat
     assigned = clustering.fit(vectors).transform(vectors)
     centres = assigned.groupBy("segment").agg(*(F.avg(name).alias(f"mean_{name}") for name in axes))
     squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in axes)
-    return salted_join(assigned, centres, ["segment"]).selectExpr(
+    return salted_join(assigned, materialize(centres), ["segment"]).selectExpr(
         *LISTING_KEY, "segment", f"sqrt({squares}) AS distance"
     )
 
@@ -138,7 +138,7 @@ def _with_estimates(listings: DataFrame, scores: list[str], defaults: dict[str,
     learnable = [name for name in defaults if ranges[name][0] is not None]
     estimates = {f"{name}_estimate": F.lit(default) for name, default in defaults.items()}
     if learnable:
-        indicators = CountVectorizer(inputCol="traits", outputCol="indicators", vocabSize=_N_TRAITS).fit(old)
+        indicators = CountVectorizer(inputCol="traits", outputCol="indicators", vocabSize=_ALL_TRAITS).fit(old)
         assembler = VectorAssembler(inputCols=["indicators", "numbers"], outputCol="features")
         rows = assembler.transform(indicators.transform(rows))
         fits = [partial(_fit, rows.where("NOT is_new"), name) for name in learnable]
