@@ -1,6 +1,6 @@
 """The keys by which names, addresses and searches are compared."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,9 +23,16 @@ def standard_name(name: Text, synonyms: Iterable[tuple[str, str]] = rules.NAME_S
     return text.rewrite(text.fold(name), (*synonyms, *rules.BARRED_LETTERS))
 
 
-def name_key(name: Text, synonyms: Iterable[tuple[str, str]] = rules.NAME_SYNONYMS) -> Column:
-    """The part of a hotel name that matching compares: its last segment, or the bracket in it."""
-    segment = text.last_segment(standard_name(name, synonyms))
+def name_key(
+    name: Text,
+    synonyms: Iterable[tuple[str, str]] = rules.NAME_SYNONYMS,
+    word_rules: Mapping[str, str] | None = None,
+) -> Column:
+    """The part of a hotel name that matching compares: its last segment, or the bracket in it.
+
+    ``word_rules`` replace whole words after the synonyms, as mined rules are meant to.
+    """
+    segment = text.last_segment(text.rewrite_words(standard_name(name, synonyms), word_rules))
     return text.trim(text.cut(segment, text.inside_last_brackets()))
 
 

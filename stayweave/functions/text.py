@@ -1,11 +1,11 @@
 """Text primitives.
 
 Every function is a built-in expression that takes time linear in the length of its input, and all
-but ``unaccent`` mention that input once, so they nest to any depth without repeating work.
+but ``unaccent`` and ``rewrite_words`` mention it once, so they nest without repeating work.
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from os.path import commonprefix
 
 from pyspark.sql import Column
@@ -42,6 +42,25 @@ def rewrite(text: Text, rules: Iterable[tuple[str, str]]) -> Column:
     return text
 
 
+def rewrite_words(text: Text, rules: Mapping[str, str]) -> Column:
+    """Replace phrases where they stand as whole words, in one pass and the longest first.
+
+    A phrase that is deleted takes the space before it along.
+    """
+    if not rules:
+        return text
+    phrases = sorted(rules, key=lambda phrase: (-len(phrase), phrase))
+    choices = "|".join(rf"{'' if rules[one] else ' ?'}(?<!\p{{L}})\Q{one}\E" for one in phrases)
+    pattern = rf"(?:{choices})(?!\p{{L}})"
+    replacements = F.create_map(*(F.lit(part) for rule in rules.items() for part in rule))
+    parts = F.zip_with(
+        F.split(text, pattern),
+        F.regexp_extract_all(text, F.lit(pattern), 0),
+        lambda before, phrase: F.concat_ws("", before, replacements[F.ltrim(phrase)]),
+    )
+    return F.array_join(parts, "")
+
+
 def delete_all(text: Text, patterns: Sequence[str]) -> Column:
     """Delete the matches of all patterns in one pass, so no deletion gives rise to another.
 

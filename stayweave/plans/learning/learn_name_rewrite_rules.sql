@@ -24,3 +24,6 @@ FROM counted
 WHERE phrase <> '' AND replacement IS NOT NULL
 GROUP BY kind, phrase, replacement
 HAVING n_hotels >= 3 AND confidence >= 0.5
+QUALIFY row_number() OVER (PARTITION BY phrase ORDER BY kind DESC, n_hotels DESC, replacement) = 1
+    AND NOT list_has_any(string_split(phrase, ' '), ['hotel', 'mini', 'home', 'stay'])
+    AND NOT regexp_matches(replacement, 'khach san|nha nghi|nha dan')

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayweave import rules
 from stayweave.functions.keys import standard_name
 from stayweave.operators.joins import salted_join, union_all
+from stayweave.operators.top import top_rows
 from stayweave.plans.matching.labels import verdicts
 from stayweave.plans.prepare.locate import kept_crawls
 from stayweave.sources.raw import Sources
@@ -21,6 +23,9 @@ def rewrite_rules(sources: Sources, min_hotels: int = 3, min_confidence: float =
     A "noise" rule deletes a word that listings have and their masters mostly lack. A "synonym" rule
     replaces all that a listing says differently by what its master says instead. ``n_hotels`` counts
     the masters that bear a rule out, and ``confidence`` is their share of those it would apply to.
+
+    A phrase gets one rule, a synonym if it has any. No rule touches a word that the built-in synonyms
+    produce, and none brings back a phrase that they replace.
     """
     pairs = materialize(_confirmed_names(sources))
     cases = union_all(
@@ -41,12 +46,26 @@ def rewrite_rules(sources: Sources, min_hotels: int = 3, min_confidence: float =
     ).distinct()
     occasions = cases.groupBy("kind", "phrase").agg(F.count_distinct("master_id").alias("n_occasions"))
     support = cases.dropna().groupBy("kind", "phrase", "replacement").agg(F.count("*").alias("n_hotels"))
-    return (
+    built_in_words = [word for _, new in rules.NAME_SYNONYMS for word in new.split()]
+    proposed = (
         support.where(F.col("n_hotels") >= min_hotels)
         .join(occasions, ["kind", "phrase"])
         .selectExpr("kind", "phrase", "replacement", "n_hotels", "n_hotels / n_occasions AS confidence")
         .where(F.col("confidence") >= min_confidence)
     )
+    return (
+        top_rows(proposed, ["phrase"], [F.desc("kind"), F.desc("n_hotels"), "replacement"], 1)
+        .where(~F.arrays_overlap(F.split("phrase", " "), F.lit(built_in_words)))
+        .where(~F.col("replacement").rlike("|".join(old for old, _ in rules.NAME_SYNONYMS)))
+    )
+
+
+def as_word_rules(mined: DataFrame, max_rules: int = 1000) -> dict[str, str]:
+    """Mined rules in the form that matching takes. Fails if they are too many for one expression."""
+    rows = mined.select("phrase", "replacement").take(max_rules + 1)
+    if len(rows) > max_rules:
+        raise ValueError(f"there are over {max_rules} rules; ask for more hotels or confidence per rule")
+    return dict(rows)
 
 
 def _confirmed_names(sources: Sources) -> DataFrame:

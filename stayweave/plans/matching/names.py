@@ -5,6 +5,8 @@ links. Jobs therefore summarise the listings per name group and hand the summary
 masters, and only the jobs whose result is the links themselves ever spell them out.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from stayweave.sources.schemas import LISTING_KEY
 NAME_GROUP = ["province_id", "name_key"]
 LINK_KEY = ["master_id", *LISTING_KEY]
 
+# Phrases of a name with their replacements, beyond the built-in synonyms.
+WordRules = Mapping[str, str] | None
+
 
 def is_served() -> Column:
     """Whether ``province_id`` is one of the provinces that the service covers."""
@@ -30,9 +35,9 @@ def distinct_names(sources: Sources) -> DataFrame:
     return names.where("name IS NOT NULL").distinct()
 
 
-def keyed(hotels: DataFrame) -> DataFrame:
+def keyed(hotels: DataFrame, word_rules: WordRules = None) -> DataFrame:
     """The masters or listings in served provinces, with their ``name_key``."""
-    return hotels.where(is_served()).withColumn("name_key", name_key("name"))
+    return hotels.where(is_served()).withColumn("name_key", name_key("name", word_rules=word_rules))
 
 
 def named(hotels: DataFrame) -> DataFrame:
@@ -40,14 +45,14 @@ def named(hotels: DataFrame) -> DataFrame:
     return hotels.where("name_key <> ''")
 
 
-def keyed_masters(sources: Sources) -> DataFrame:
+def keyed_masters(sources: Sources, word_rules: WordRules = None) -> DataFrame:
     """The masters in served provinces, with ``master_id`` and ``name_key``."""
-    return keyed(sources.masters.withColumnRenamed("id", "master_id"))
+    return keyed(sources.masters.withColumnRenamed("id", "master_id"), word_rules)
 
 
-def keyed_listings(sources: Sources) -> DataFrame:
+def keyed_listings(sources: Sources, word_rules: WordRules = None) -> DataFrame:
     """The located listings in served provinces, with ``name_key``."""
-    return keyed(located_listings(sources))
+    return keyed(located_listings(sources), word_rules)
 
 
 def name_links(masters: DataFrame, listings: DataFrame) -> DataFrame:

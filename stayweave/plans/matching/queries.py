@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayweave.functions.keys import name_key
 from stayweave.plans.matching import choice, duplicates, fuzzy, labels
-from stayweave.plans.matching.names import distinct_names, keyed_listings, keyed_masters, name_links
+from stayweave.plans.matching.names import (
+    WordRules,
+    distinct_names,
+    keyed_listings,
+    keyed_masters,
+    name_links,
+)
 from stayweave.sources.raw import Sources
 from stayweave.sources.schemas import LISTING_KEY
 
@@ -15,14 +21,16 @@ def normalize_hotel_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return names.withColumn("name_key", name_key("name"))
 
 
-def match_listings_to_masters(spark: SparkSession, source_dir: str) -> DataFrame:
+def match_listings_to_masters(
+    spark: SparkSession, source_dir: str, word_rules: WordRules = None
+) -> DataFrame:
     """Link every listing to the masters with the same name key in its province.
 
     One row per link. A listing may have several masters and a master several listings; names that
-    come to nothing link nothing.
+    come to nothing link nothing. ``word_rules``, such as mined ones, rewrite whole words of both names.
     """
     sources = Sources.from_files(spark, source_dir)
-    return name_links(keyed_masters(sources), keyed_listings(sources))
+    return name_links(keyed_masters(sources, word_rules), keyed_listings(sources, word_rules))
 
 
 def match_names_by_edit_distance(

@@ -1,11 +1,14 @@
 """Comparing results with each other and with their SQL specifications."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from stayweave.sources.schemas import SCHEMAS
 from stayweave.specs import expand
@@ -38,13 +41,31 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_writes() -> Iterator[list[DataFrame]]:
+    """A list that gains every frame written to scratch or to a store, by any thread."""
+    frames = []
+
+    def recording(write):
+        return lambda writer, *args, **options: frames.append(writer._df) or write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("parquet", "save", "saveAsTable"):
+            patch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+        yield frames
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns and the same rows in any order, with floats equal to nine digits."""
     assert actual.column_names == expected.column_names
-    actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
-    for got, wanted in zip(actual_rows, expected_rows):
+    assert_rows(_sorted_rows(actual), _sorted_rows(expected))
+
+
+def assert_rows(actual: list[tuple], expected: list[tuple]) -> None:
+    """The same rows in the same order, with floats equal to nine digits."""
+    for got, wanted in zip(actual, expected):
         assert _close(got, wanted), f"{got} != {wanted}"
-    assert len(actual_rows) == len(expected_rows)
+    assert len(actual) == len(expected)
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:

@@ -1,5 +1,6 @@
 """The models, judged on rows that they were not trained on."""
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
@@ -7,9 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stayweave.functions.keys import name_key
+from stayweave.operators.top import top_rows
 from stayweave.plans.cutoffs import LAST_FORTNIGHT, LAST_WEEK
 from stayweave.plans.learning import listings, matcher, queries
 from stayweave.plans.learning.forecast import forecast_prices
+from stayweave.plans.learning.rewrites import as_word_rules, rewrite_rules
+from stayweave.plans.matching.names import LINK_KEY
+from stayweave.plans.matching.queries import match_listings_to_masters
 from stayweave.sources.raw import Sources
 from stayweave.sources.schemas import LISTING_KEY
 from tests import tables
@@ -186,3 +192,75 @@ def test_models_return_nothing_for_empty_tables(spark, tmp_path):
     folder = tables.write(tmp_path, {})
     assert {output.num_rows for output in run_all(spark, folder).values()} == {0}
     assert queries.learn_service_weights(spark, folder).isEmpty()
+
+
+def links_by_scoring_all_pairs(masters, listings, model):
+    served = "master.province_id = listing.province_id AND master.province_id BETWEEN 1 AND 63"
+    pairs = masters.join(listings.repartition(8), F.expr(served)).select(*LINK_KEY, matcher._evidence())
+    accepted = matcher.with_probability(pairs, model).drop("evidence").where("probability >= 0.5")
+    return top_rows(accepted, LISTING_KEY, [F.desc("probability"), "master_id"], 3)
+
+
+def test_model_links_equal_scoring_all_pairs_at_any_crowd(spark, data_dir, tmp_path):
+    ((capital,),) = query(data_dir / "sf0.01", "SELECT id FROM provinces WHERE name_no_accent = 'ha noi'")
+    flats = {
+        "masters": [tables.master(f"flat{n}", f"Apartment {n}", capital) for n in range(33)],
+        "listings": [tables.listing(f"flat{n}", (99, n), f"Apartments {n}") for n in range(33)],
+    }
+    sources = Sources.from_files(spark, tables.write(tmp_path, flats, on_top_of=data_dir / "sf0.01"))
+    profiles = matcher.hotel_profiles(sources)
+    model = matcher.train(matcher.labelled_pairs(sources.match_labels, *profiles), LAST_WEEK)
+    expected = rows_of(links_by_scoring_all_pairs(*profiles, model))
+    assert len({row[2] for row in expected if row[1] == 99}) == 33
+    for crowd in (20, 10_000):
+        assert rows_of(matcher.accepted_links(*profiles, model, 3, crowd)) == expected
+
+
+def test_each_of_six_hundred_providers_gets_its_own_price_level(make_sources):
+    keys = [(provider, number) for provider in range(600) for number in range(4)]
+    sources = make_sources(
+        provinces=tables.PROVINCES,
+        listings=[tables.listing("1", key, "Sen", crawled_at=tables.at(5 if key[1] else 20)) for key in keys],
+        prices=[tables.price(key, 1e5 * (1 + key[0] % 7)) for key in keys],
+    )
+    typical, fair = np.array(rows_of(listings.fair_prices(sources, LAST_FORTNIGHT), "typical_price", "fair_price")).T
+    assert len(fair) == 600
+    np.testing.assert_allclose(fair, typical, rtol=0.01)
+
+
+def test_forecasts_stay_finite_and_positive_at_the_ends_of_a_double(make_sources):
+    market = [tables.price((1, 1), 100.0 * (1 + day % 7), tables.at(day)) for day in range(4, 24)]
+    extremes = [tables.price((2, n), amount, tables.at(23)) for n, amount in enumerate([5e-324, 1.79e308])]
+    forecasts = forecast_prices(make_sources(prices=market + extremes).prices, LAST_WEEK.date(), 7)
+    assert all(0 < forecast < np.inf for (forecast,) in rows_of(forecasts, "forecast"))
+
+
+def test_mined_rules_change_whole_words_only(spark):
+    rules = {"so": "", "ks": "hotel", "ks mini": "mini hotel"}
+    names = spark.sql("VALUES ('KS Resort so 5'), ('So Sen ks mini'), (NULL) AS names(name)")
+    assert rows_of(names, name_key("name", word_rules=rules)) == [(None,), ("hotel resort 5",), ("sen mini hotel",)]
+
+
+def test_rules_mined_from_earlier_verdicts_add_true_links_among_later_ones(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    sources, is_early = Sources.from_files(spark, folder), F.col("labeled_at") < F.lit(LAST_WEEK)
+    mined = as_word_rules(rewrite_rules(sources.replacing(match_labels=sources.match_labels.where(is_early))))
+    assert not {"hotel", "home stay"} & mined.keys() and "nha dan" not in mined.values()
+
+    def judged_links(rules):
+        links = match_listings_to_masters(spark, folder, rules)
+        return Counter(rows_of(sources.match_labels.where(~is_early).join(links, LINK_KEY), "is_match"))
+
+    gained = judged_links(mined) - judged_links(None)
+    assert gained[True,] > gained[False,]
+
+
+def test_each_mined_phrase_has_one_rule_and_none_undoes_a_built_in_one(make_sources):
+    wordings = [("Hotel", "KS"), ("", "Moi"), ("Villa", "Hotel"), ("Nhà Đan", "Lodge")]
+    pairs = list(enumerate(wordings * 3))
+    sources = make_sources(
+        masters=[tables.master(str(n), f"{known} Hoa Sen") for n, (known, _) in pairs],
+        listings=[tables.listing("1", (1, n), f"{listed} Hoa Sen") for n, (_, listed) in pairs],
+        match_labels=[tables.label(n, str(n), (1, n), True) for n, _ in pairs],
+    )
+    assert rows_of(rewrite_rules(sources)) == [("noise", "moi", "", 3, 1.0), ("synonym", "ks", "hotel", 3, 1.0)]
