@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame
 
 from stayweave.operators.joins import union_all
 from stayweave.session import run_together
-from stayweave.sources.raw import SOURCE_TABLES, Sources, built_in_aliases
+from stayweave.sources.raw import SOURCE_TABLES, Sources
 from stayweave.sources.store import Layout, Store, Table
 
 
 def ingest(sources: Sources, store: Store) -> DataFrame:
     """Replace the snapshot of the nine source tables and count the rows and nulls that arrived.
 
-    All tables are checked first, so a missing table or column stops the job before any write.
+    All tables are checked first, so a missing table or column stops the job before any write. The
+    locality aliases are kept with the snapshot, but are rules and so not counted.
     """
-    sources.require(*SOURCE_TABLES)
+    aliases = sources.require(*SOURCE_TABLES).with_some_aliases().locality_aliases
+    _snapshot(store, "locality_aliases").overwrite(aliases)
 
     def land(name: str) -> DataFrame:
         return _column_counts(_snapshot(store, name).overwrite(sources.table(name)).read(), name)
@@ -24,9 +26,8 @@ def ingest(sources: Sources, store: Store) -> DataFrame:
 
 
 def snapshot_sources(store: Store) -> Sources:
-    """The snapshot as sources for the other jobs, with the built-in locality aliases."""
-    tables = Sources(store.spark, lambda name: _snapshot(store, name).read())
-    return tables.replacing(locality_aliases=built_in_aliases(store.spark))
+    """The snapshot as sources for the other jobs."""
+    return Sources(store.spark, lambda name: _snapshot(store, name).read())
 
 
 def _snapshot(store: Store, name: str) -> Table:

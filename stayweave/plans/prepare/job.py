@@ -18,6 +18,7 @@ CLEAN_MASTERS = Layout("clean_masters", ["id"])
 SERVICE_SCORES = Layout("service_scores", ["hotel_id"])
 PROVINCE_DIM = Layout("province_dim", ["province_id"])
 PROVIDER_DIM = Layout("provider_dim", ["domain_id"])
+PREPARED_TABLES = (CLEAN_LISTINGS, CLEAN_MASTERS, SERVICE_SCORES, PROVINCE_DIM, PROVIDER_DIM)
 
 
 def prepare(sources: Sources, store: Store, run: int | None = None) -> None:

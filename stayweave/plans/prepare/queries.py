@@ -36,6 +36,16 @@ def prepare_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     return store[CLEAN_LISTINGS].read().select(enrich.CLEAN_LISTING_COLUMNS)
 
 
+def prepare_undated_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the prepare job without crawl times, price dates or review scores, as older sources come.
+
+    One row per located listing. All its crawls count as equally recent, so the least of them is kept.
+    """
+    store = Store.temporary(spark)
+    prepare(Sources.from_files(spark, source_dir, undated=True), store)
+    return store[CLEAN_LISTINGS].read().select(enrich.CLEAN_LISTING_COLUMNS)
+
+
 def prepare_service_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store and return the amenities, quality scores and service score of every hotel id.
 

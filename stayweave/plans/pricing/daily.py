@@ -15,7 +15,7 @@ from stayweave.plans.prepare.enrich import valid_prices
 from stayweave.plans.prepare.locate import newest_first
 from stayweave.sources.schemas import LISTING_KEY
 from stayweave.sources.scratch import materialize
-from stayweave.sources.store import Layout
+from stayweave.sources.store import Layout, Store
 
 DAILY_PRICES = Layout("daily_prices", ["price_key"])
 
@@ -40,6 +40,11 @@ def with_price_key(daily: DataFrame) -> DataFrame:
     return daily.select(key.alias("price_key"), "*")
 
 
+def store_daily_prices(prices: DataFrame, store: Store) -> DataFrame:
+    """Upsert the nights in ``prices``, without rewriting the other nights, and return the table."""
+    return store[DAILY_PRICES].patch(with_price_key(daily_prices(prices))).read()
+
+
 def price_quotes(prices: DataFrame) -> DataFrame:
     """Per listing and instant ``priced_at`` the lowest ``price`` crawled, whatever its night."""
     instants = valid_prices(prices).groupBy(*LISTING_KEY, F.col("crawled_at").alias("priced_at"))

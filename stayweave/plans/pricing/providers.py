@@ -25,6 +25,9 @@ from stayweave.session import literal_rows
 from stayweave.sources.raw import Sources
 from stayweave.sources.schemas import LISTING_KEY
 
+# Room for a thousand providers that all compete with each other, in one system of equations.
+_MAX_EQUATION_TERMS = 1_000_000
+
 _HOTEL_NIGHT = [*NAME_GROUP, "price_date"]
 
 
@@ -112,8 +115,10 @@ def price_effects(sources: Sources) -> DataFrame:
             F.sum("n_prices").alias("n_prices"),
             F.sum("excess").alias("excess"),
         )
-        .collect()
+        .take(_MAX_EQUATION_TERMS + 1)
     )
+    if len(equations) > _MAX_EQUATION_TERMS:
+        raise ValueError(f"over {_MAX_EQUATION_TERMS} pairs of providers compete; is domain_id right?")
     providers = sorted(row for row in equations if row.domain_id == row.rival)
     index = {row.domain_id: position for position, row in enumerate(providers)}
     matrix = np.zeros((len(index), len(index)))

@@ -13,8 +13,7 @@ def daily_listing_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     A night's price is the valid amount that was crawled last. ``price_key`` joins listing, provider
     and date.
     """
-    prices = daily.with_price_key(daily.daily_prices(Sources.from_files(spark, source_dir).prices))
-    return Store.temporary(spark)[daily.DAILY_PRICES].upsert(prices).read()
+    return daily.store_daily_prices(Sources.from_files(spark, source_dir).prices, Store.temporary(spark))
 
 
 def price_periods(spark: SparkSession, source_dir: str) -> DataFrame:

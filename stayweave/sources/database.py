@@ -1,10 +1,17 @@
 """Reading the raw tables from a SQL database over JDBC, several connections at a time."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
+from os.path import commonprefix
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, StringType, TimestampType
+from pyspark.sql.types import StringType
+
+from stayweave.sources.schemas import MissingTable
 
 # The column by which each large table is divided among the connections.
 SPLIT_COLUMNS = {
@@ -17,6 +24,9 @@ SPLIT_COLUMNS = {
     "quality": "hotel_id",
 }
 
+# The SQL states by which ODBC-style databases, PostgreSQL, Derby, Db2 and SQL Server report no such table.
+_NO_SUCH_TABLE = ("42S02", "42P01", "42X05", "42704", "S0002")
+
 
 @dataclass(frozen=True)
 class Database:
@@ -24,8 +34,7 @@ class Database:
 
     ``options`` go to Spark's JDBC reader as they are, so any credentials come from the caller.
     ``table_names`` maps our table names to the database's where they differ. A table with an entry
-    in ``split_columns`` is read in about ``parts`` pieces: by ranges of a time, by remainders of a
-    number, or by the last digits of a text id.
+    in ``split_columns`` is read in up to ``parts`` ranges of that column, which an index can serve.
     """
 
     url: str = field(repr=False)
@@ -37,37 +46,49 @@ class Database:
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """Every row of a table. Filters and column selections are pushed to the database."""
         source, column = self.table_names.get(table, table), self.split_columns.get(table)
-        whole = self._load(spark, source)
+        try:
+            whole = self._load(spark, source)
+        except Py4JJavaError as error:
+            if _sql_state(spark, error) in _NO_SUCH_TABLE:
+                raise MissingTable(f"table {table} is not in the database") from error
+            raise
         if column is None or column.lower() not in map(str.lower, whole.columns):
             return whole
-        kind = whole.select(column).schema[0].dataType
-        if isinstance(kind, (TimestampType, DateType)):
-            return self._load(spark, source, **self._time_ranges(spark, source, column))
-        return self._load(spark, source, self._id_classes(column, isinstance(kind, StringType)))
+        bounds = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {source}) bounds"
+        lowest, highest = self._load(spark, bounds).selectExpr("string(lowest)", "string(highest)").first()
+        if lowest is None:
+            return whole
+        if isinstance(whole.select(column).schema[0].dataType, StringType):
+            return self._load(spark, source, self._text_ranges(column, lowest, highest))
+        ranges = {"lowerBound": lowest, "upperBound": highest, "numPartitions": str(self.parts)}
+        return self._load(spark, source, partitionColumn=column, **ranges)
 
-    def _time_ranges(self, spark: SparkSession, source: str, column: str) -> dict[str, str]:
-        bounds = f"(SELECT MIN({column}) AS earliest, MAX({column}) AS latest FROM {source}) bounds"
-        row = self._load(spark, bounds).selectExpr("string(earliest)", "string(latest)").first()
-        if row[0] is None:
-            return {}
-        return {
-            "partitionColumn": column,
-            "lowerBound": row[0],
-            "upperBound": row[1],
-            "numPartitions": str(self.parts),
-        }
+    def _text_ranges(self, column: str, lowest: str, highest: str) -> list[str]:
+        """Conditions of which every row meets exactly one, and which divide ids in digits evenly.
 
-    def _id_classes(self, column: str, is_text: bool) -> list[str]:
-        """Conditions of which every row meets exactly one."""
-        if is_text:
-            digits = len(str(self.parts - 1))
-            classes = [f"{column} LIKE '%{ending:0{digits}}'" for ending in range(10**digits)]
-        else:
-            classes = [f"MOD({column}, {self.parts}) = {rest}" for rest in range(self.parts)]
-        return [*classes, f"({column} IS NULL OR NOT ({' OR '.join(classes)}))"]
+        The cuts differ in digits only, so every collation puts them in the same order.
+        """
+        stem = re.match("[A-Za-z0-9]*", commonprefix([lowest, highest]))[0]
+        first, last = (
+            int(re.match("[0-9]{0,6}", bound.removeprefix(stem))[0].ljust(6, filler))
+            for bound, filler in ((lowest, "0"), (highest, "9"))
+        )
+        places = {first + (last - first) * part // self.parts for part in range(1, self.parts)}
+        cuts = [f"'{stem}{place:06}'" for place in sorted(places)]
+        if not cuts:
+            return ["1 = 1"]
+        between = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts))
+        return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
 
     def _load(
         self, spark: SparkSession, source: str, conditions: list[str] | None = None, **options: str
     ) -> DataFrame:
         properties = {**self.options, **options}
         return spark.read.jdbc(self.url, source, predicates=conditions, properties=properties)
+
+
+def _sql_state(spark: SparkSession, error: Py4JJavaError) -> str | None:
+    cause = error.java_exception
+    while cause is not None and not is_instance_of(spark._sc._gateway, cause, "java.sql.SQLException"):
+        cause = cause.getCause()
+    return None if cause is None else cause.getSQLState()

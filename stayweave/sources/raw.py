@@ -14,7 +14,7 @@ from stayweave import rules
 from stayweave.session import literal_rows, run_together
 from stayweave.sources.database import Database
 from stayweave.sources.files import Location
-from stayweave.sources.schemas import SCHEMAS, SchemaError, conform, ddl
+from stayweave.sources.schemas import DATED_COLUMNS, SCHEMAS, MissingTable, SchemaError, conform, ddl
 
 # The tables that the crawler and the master catalogue supply.
 SOURCE_TABLES = (
@@ -37,24 +37,29 @@ _file_schemas: dict[str, tuple[tuple[int, int], StructType]] = {}
 
 
 class Sources:
-    """The raw tables as attributes, such as ``sources.prices``. Each is opened on first use."""
+    """The raw tables as attributes, such as ``sources.prices``. Each is opened on first use.
 
-    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame]):
+    Of sources that are declared ``undated`` the ``DATED_COLUMNS`` are not read but left null, so that all
+    crawls of a listing count as equally recent.
+    """
+
+    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame], undated: bool = False):
         self.spark = spark
         self._read = read
+        self._undated = undated
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_files(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> "Sources":
+    def from_files(
+        cls, spark: SparkSession, folder: str, file_format: str = "parquet", undated: bool = False
+    ) -> "Sources":
         """Tables in self-describing files or folders named ``<table>.<file_format>``."""
-        root = Location(spark, str(folder))
-        return cls(spark, lambda name: _read_files(root / f"{name}.{file_format}", file_format))
+        return cls(spark, partial(_read_files, Location(spark, str(folder)), file_format), undated)
 
     @classmethod
-    def from_database(cls, spark: SparkSession, database: Database) -> "Sources":
-        """Tables in a SQL database, with the built-in locality aliases."""
-        tables = cls(spark, partial(database.read, spark))
-        return tables.replacing(locality_aliases=built_in_aliases(spark))
+    def from_database(cls, spark: SparkSession, database: Database, undated: bool = False) -> "Sources":
+        """Tables in a SQL database, with the built-in locality aliases if it has none."""
+        return cls(spark, partial(database.read, spark), undated).with_some_aliases()
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -68,6 +73,8 @@ class Sources:
                 rows = self._read(name)
             except (AnalysisException, Py4JJavaError) as error:
                 raise SchemaError(f"table {name} cannot be read") from error
+            if self._undated and name in DATED_COLUMNS:
+                rows = rows.withColumns(dict.fromkeys(DATED_COLUMNS[name], F.lit(None)))
             self._opened[name] = conform(rows, SCHEMAS[name], name)
         return self._opened[name]
 
@@ -78,10 +85,21 @@ class Sources:
 
     def replacing(self, **tables: DataFrame) -> "Sources":
         """The same sources with some tables exchanged."""
-        return Sources(self.spark, lambda name: tables[name] if name in tables else self.table(name))
+        return Sources(
+            self.spark, lambda name: tables[name] if name in tables else self.table(name), self._undated
+        )
+
+    def with_some_aliases(self) -> "Sources":
+        """The same sources, with the built-in locality aliases if they have no such table."""
+        try:
+            return self.require("locality_aliases")
+        except MissingTable:
+            return self.replacing(locality_aliases=built_in_aliases(self.spark))
 
     def crawled(self, since: datetime | None = None, before: datetime | None = None) -> "Sources":
         """The crawled tables limited to a period, and the other tables whole."""
+        if self._undated:
+            raise SchemaError("undated sources lack column crawled_at, so they have no periods")
         in_period = F.lit(True)
         if since is not None:
             in_period &= F.col("crawled_at") >= F.lit(since)
@@ -98,8 +116,11 @@ def built_in_aliases(spark: SparkSession, legacy: bool = False) -> DataFrame:
     return literal_rows(spark, provinces.items(), ddl(SCHEMAS["locality_aliases"]))
 
 
-def _read_files(location: Location, file_format: str) -> DataFrame:
+def _read_files(folder: Location, file_format: str, table: str) -> DataFrame:
     """Finding the schema of files takes a Spark job, so it is done again only if they change."""
+    location = folder / f"{table}.{file_format}"
+    if not location.exists():
+        raise MissingTable(f"table {table} is not in {folder.uri}")
     reader, stamp = location.spark.read.format(file_format), location.stamp()
     known_stamp, schema = _file_schemas.get(location.uri, (None, None))
     rows = reader.load(location.uri, schema=schema if stamp == known_stamp else None)

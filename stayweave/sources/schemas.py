@@ -79,9 +79,20 @@ SCHEMAS: dict[str, Schema] = {
     },
 }
 
+# The columns that undated sources lack. Preparing and publishing can do without them.
+DATED_COLUMNS = {
+    "listings": ["crawled_at"],
+    "prices": ["price_date", "crawled_at"],
+    "reviews": ["score", "crawled_at"],
+}
+
 
 class SchemaError(ValueError):
-    """A table, or a column that a job relies on, is missing."""
+    """A table, or a column that a job relies on, is missing or cannot be read."""
+
+
+class MissingTable(SchemaError):
+    """The source can be reached, and has no such table."""
 
 
 def ddl(schema: Schema) -> str:
@@ -93,9 +104,11 @@ def conform(rows: DataFrame, schema: Schema, table: str) -> DataFrame:
     """Exactly the declared columns in their types; a value that does not convert becomes null.
 
     Handing the schema to a reader would fill a missing column with nulls. This fails instead.
+    Stars may come as text with a fraction, which is cut off.
     """
     present = {column.lower() for column in rows.columns}
     missing = [column for column in schema if column not in present]
     if missing:
         raise SchemaError(f"table {table} lacks column {', '.join(missing)}")
-    return rows.selectExpr(*(f"try_cast({name} AS {kind}) AS {name}" for name, kind in schema.items()))
+    values = {name: name for name in schema} | {"star_number": "try_cast(star_number AS double)"}
+    return rows.selectExpr(*(f"try_cast({values[name]} AS {kind}) AS {name}" for name, kind in schema.items()))

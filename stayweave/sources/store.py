@@ -12,7 +12,7 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,13 +38,14 @@ class Layout:
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table: its folders, the patches on top of them and the last numbered run."""
+    """One state of a table: its folders, the patches on top, the last numbered run and any notes."""
 
     number: int = 0
     schema: dict | None = None
     folders: Sequence[str] = ()
     patches: Sequence[str] = ()
     run: int | None = None
+    notes: Mapping[str, object] = field(default_factory=dict)
 
 
 class Table:
@@ -59,18 +60,32 @@ class Table:
         self.layout = layout
         self._data = location / "data"
         self._commits = location / "commits"
+        self._new_notes: dict[str, object] = {}
 
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
         return self._latest().number > 0
 
+    def last_run(self) -> int | None:
+        """The number of the last numbered run that has been written, if any has."""
+        return self._latest().run
+
     def holds(self, run: int | None) -> bool:
         """Whether this run, or a later one, has been written."""
         if run is None:
             return False
-        last_run = self._latest().run
+        last_run = self.last_run()
         return last_run is not None and run <= last_run
 
+    def notes(self) -> Mapping[str, object]:
+        """What writers have recorded about how the rows were made."""
+        return self._latest().notes
+
+    def noting(self, **notes: object) -> "Table":
+        """Record these notes with the next write, in the same commit as its rows."""
+        self._new_notes = notes
+        return self
+
     def read(self) -> DataFrame:
         """The rows of the latest commit."""
         commit = self._latest()
@@ -91,7 +106,7 @@ class Table:
         """Make ``rows`` the whole table."""
         if not self.holds(run):
             base, folders = self._latest(), [self.write_folder(rows)]
-            self._commit(Commit(base.number, rows.schema.jsonValue(), folders, run=base.run), run)
+            self._commit(replace(base, schema=rows.schema.jsonValue(), folders=folders, patches=()), run)
         return self
 
     def append(self, rows: DataFrame, run: int | None = None) -> "Table":
@@ -105,11 +120,13 @@ class Table:
     def upsert(self, rows: DataFrame, run: int | None = None) -> "Table":
         """Replace the stored rows that share a key with ``rows``, and keep the others.
 
-        The table is rewritten, which suits a refresh that touches most keys.
+        Old and new rows are each read once and written together, which suits a refresh of most keys.
         """
         if not self.exists() or self.holds(run):
             return self.overwrite(rows, run)
-        return self.patch(rows, run=run).compact()
+        both = self.read().withColumn("_age", F.lit(1)).unionByName(rows.withColumn("_age", F.lit(0)))
+        newest_first = F.rank().over(Window.partitionBy(*self.layout.key).orderBy("_age"))
+        return self.overwrite(both.withColumn("_age", newest_first).where("_age = 1").drop("_age"), run)
 
     def patch(
         self, rows: DataFrame, retract: DataFrame | None = None, run: int | None = None
@@ -140,20 +157,23 @@ class Table:
     def write_folder(self, rows: DataFrame) -> str:
         """Write rows to a new folder that no reader sees yet, and return its name."""
         layout, name = self.layout, f"rows-{uuid4().hex}"
-        writer = rows.write
-        if layout.partition_by:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            balanced = rows.hint("rebalance", layout.partition_by)
-            writer = balanced.write.partitionBy(layout.partition_by)
-        writer.options(**layout.options).save((self._data / name).uri, layout.file_format)
+        self._writer(rows).options(**layout.options).save((self._data / name).uri, layout.file_format)
         return name
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        partition = self.layout.partition_by
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        return rows.hint("rebalance", partition).write.partitionBy(partition) if partition else rows.write
+
     def _latest(self) -> Commit:
         name = self._commits.last_name("*.json")
         return Commit(**json.loads((self._commits / name).read_text())) if name else Commit()
 
     def _commit(self, state: Commit, run: int | None) -> None:
-        commit = replace(state, number=state.number + 1, run=state.run if run is None else run)
+        run, notes = state.run if run is None else run, {**state.notes, **self._new_notes}
+        self._publish(replace(state, number=state.number + 1, run=run, notes=notes))
+
+    def _publish(self, commit: Commit) -> None:
         self._commits.add_file(f"{commit.number:010}.json", json.dumps(asdict(commit)))
 
     def _rows(self, commit: Commit) -> DataFrame:

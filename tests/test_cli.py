@@ -10,7 +10,8 @@ from tests import tables
 
 @pytest.fixture
 def source_dir(spark, tmp_path_factory):
-    return tables.write(tmp_path_factory.mktemp("cli"), tables.worked_example())
+    aliases = {"locality_aliases": [{"locality": "da lat", "province": "lam dong"}]}
+    return tables.write(tmp_path_factory.mktemp("cli"), tables.worked_example(), aliases)
 
 
 def test_from_sources_to_a_search_in_separate_commands(source_dir, store, capsys):

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayweave.functions.scores import is_finite
+from stayweave.operators.joins import may_broadcast
+from stayweave.plans.prepare.enrich import with_provider
 from stayweave.plans.prepare.ingest import ingest, snapshot_sources
 from stayweave.sources import scratch
 from stayweave.sources.database import Database
 from stayweave.sources.raw import SOURCE_TABLES, Sources, built_in_aliases
 from stayweave.sources.schemas import SchemaError
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def test_values_are_cast_and_unknown_columns_dropped(spark):
@@ -21,6 +23,18 @@ def test_values_are_cast_and_unknown_columns_dropped(spark):
     assert rows_of(providers) == [(None, "2"), (7, "1")]
 
 
+def test_stars_may_come_as_text_with_a_fraction(example):
+    stars = F.explode(F.lit(["4.0", "4.5", "3", "many", "NaN"]))
+    masters = example.replacing(masters=example.masters.limit(1).withColumn("star_number", stars)).masters
+    assert rows_of(masters, "star_number") == [(None,), (None,), (3,), (4,), (4,)]
+
+
+def test_exploded_rows_are_broadcast_only_once_their_true_size_is_known(spark, example):
+    exploded = example.masters.select(F.explode(F.split("name", " ")))
+    assert not may_broadcast(exploded)
+    assert may_broadcast(scratch.materialize(exploded)) and may_broadcast(built_in_aliases(spark))
+
+
 def test_a_missing_column_stops_ingest_before_any_write(make_sources, store):
     sources = make_sources()
     with pytest.raises(SchemaError, match="quality lacks column meal_score"):
@@ -51,7 +65,7 @@ def test_a_snapshot_keeps_every_value_and_a_rerun_replaces_it(spark, odd_dir, st
     sources = Sources.from_files(spark, odd_dir)
     for _ in range(2):
         ingest(sources, store)
-    for name in SOURCE_TABLES:
+    for name in (*SOURCE_TABLES, "locality_aliases"):
         assert_same_rows(snapshot_sources(store).table(name), sources.table(name))
 
 
@@ -77,10 +91,14 @@ def test_a_database_gives_the_same_snapshot_as_files(spark, odd_dir, store, tmp_
     ingest(sources, store)
     for name in SOURCE_TABLES:
         assert rows_of(snapshot_sources(store).table(name)) == rows_of(loaded[name])
-    for name, n_connections in {"prices": 4, "urls": 5, "masters": 11}.items():
+    for name, n_connections in {"prices": 4, "urls": 4, "masters": 4}.items():
         assert sources.table(name).rdd.getNumPartitions() == n_connections
     with pytest.raises(SchemaError, match="table requests"):
         sources.table("requests")
+    assert sources.locality_aliases.count() == 37
+    own_aliases = load_into_derby(files.locality_aliases, url, "locality_aliases")
+    assert rows_of(Sources.from_database(spark, database).locality_aliases) == rows_of(own_aliases)
+    assert "BroadcastHashJoin" in plan_of(with_provider(sources.listings, sources.providers))
 
 
 def test_connection_details_stay_out_of_logs():

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stayweave.sources import store as store_module
 from stayweave.sources.schemas import SchemaError
 from stayweave.sources.store import Layout
-from tests.support import rows_of
+from tests.support import recorded_writes, rows_of
 
 PLAIN = Layout("plain", ["key"])
 BY_AREA = Layout("by_area", ["key"], partition_by="value")
@@ -31,6 +31,13 @@ def test_upsert_replaces_by_key_and_can_be_repeated(store, frame):
         assert contents(table.upsert(frame("b=3", "c=4")).read()) == ["a=1", "b=3", "c=4"]
 
 
+def test_an_upsert_writes_once_and_notes_outlast_later_writes(store, frame):
+    store[PLAIN].noting(rules="old").upsert(frame("a=1", "b=2"))
+    with recorded_writes() as written:
+        table = store[PLAIN].upsert(frame("b=3"))
+    assert len(written) == 1 and table.notes() == {"rules": "old"}
+
+
 def test_a_row_that_changes_partition_leaves_the_old_one(store, frame):
     table = store[BY_AREA].upsert(frame("a=north", "b=", "c=007", "d=x/y=z")).upsert(frame("a=south"))
     assert contents(table.read()) == ["a=south", "b=", "c=007", "d=x/y=z"]
