@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayweave.plans.catalog.corrections import apply_verdicts, merge_duplicates
 from stayweave.plans.catalog.feed import export_masters
 from stayweave.plans.catalog.incremental import apply_batch
 from stayweave.plans.catalog.job import publish_catalog, refresh
@@ -71,11 +72,12 @@ class _Run:
         return self._origin().replacing(locality_aliases=rows)
 
     def _origin(self) -> Sources:
+        undated = getattr(self.options, "undated", False)
         if self.options.database:
             description = json.loads(self.options.database.read_text(encoding="utf-8"))
-            return Sources.from_database(self.spark, Database(**description))
+            return Sources.from_database(self.spark, Database(**description), undated)
         if self.options.sources:
-            return Sources.from_files(self.spark, self.options.sources)
+            return Sources.from_files(self.spark, self.options.sources, undated=undated)
         return snapshot_sources(self.store)
 
     def inbox(self, table: str) -> DataFrame:
@@ -112,6 +114,14 @@ class _Run:
         repaired = retire_listings(self.store, self.sources.listings, self.options.unseen_since)
         repaired.groupBy("action").count().show()
 
+    def apply_verdicts(self) -> None:
+        """Correct the catalogue's offers by the hand-made verdicts."""
+        apply_verdicts(self.store, self.sources.match_labels).groupBy("action").count().show()
+
+    def merge_duplicates(self) -> None:
+        """Merge the masters that share a name and a street, and redirect the ids given up."""
+        merge_duplicates(self.store).show(_ROWS_SHOWN)
+
     def search(self) -> None:
         """Print one page of a province's hotels as JSON."""
         print(search_json(self.store, self.options.key, self.options.page))
@@ -162,12 +172,13 @@ def _instant(text: str) -> datetime:
 
 
 def _parser() -> ArgumentParser:
-    store, sources, run, legacy = (ArgumentParser(add_help=False) for _ in range(4))
+    store, sources, undated, run, legacy = (ArgumentParser(add_help=False) for _ in range(5))
     store.add_argument("--store", required=True, help="folder of the stored tables")
     origin = sources.add_mutually_exclusive_group()
     origin.add_argument("--sources", help="folder of <table>.parquet; default: the stored snapshot")
     origin.add_argument("--database", type=Path, help="JSON file with a JDBC url and options")
     sources.add_argument("--aliases", help='other locality aliases: "built-in", "legacy" or a Parquet path')
+    undated.add_argument("--undated", action="store_true", help="the sources have no times or review scores")
     run.add_argument("--run", type=int, help="rising number that lets a restart skip finished work")
     legacy.add_argument("--legacy", action="store_true", help="use the legacy match and price rules")
 
@@ -180,11 +191,12 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(command=method)
         return subparser
 
-    for method in (_Run.ingest, _Run.validate, _Run.answer, _Run.export_masters):
+    for method in (_Run.ingest, _Run.validate, _Run.apply_verdicts, _Run.answer, _Run.export_masters):
         command(method, store, sources)
-    command(_Run.prepare, store, sources, run)
+    command(_Run.prepare, store, sources, undated, run)
     command(_Run.publish, store, run, legacy)
-    command(_Run.refresh, store, sources, run, legacy)
+    command(_Run.refresh, store, sources, undated, run, legacy)
+    command(_Run.merge_duplicates, store)
     command(_Run.export_pages, store)
     command(_Run.queries)
 

@@ -30,6 +30,12 @@ def known_score(column: str = "overall_score") -> Column:
     return F.when((F.col(column) > 0) & (F.col(column) <= 10), F.col(column))
 
 
+def known_attributes() -> dict[str, Column]:
+    """A hotel's stars, guest score and two times, each null unless it is known."""
+    times = {name: F.nullif(name, F.lit("")) for name in ("checkin_time", "checkout_time")}
+    return {"star_number": known_stars(), "overall_score": known_score(), **times}
+
+
 def unknown_as_zero(column: str) -> Column:
     """An amenity flag or quality score as the points it adds to the service score."""
     return F.when(F.col(column) == rules.UNKNOWN, 0.0).otherwise(F.col(column))

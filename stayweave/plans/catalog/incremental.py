@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stayweave.functions.keys import name_key
 from stayweave.operators.joins import union_all
-from stayweave.plans.catalog.job import republish_groups
+from stayweave.plans.catalog.job import CATALOG, republish_groups
 from stayweave.plans.matching.names import NAME_GROUP
 from stayweave.plans.prepare import enrich
 from stayweave.plans.prepare.locate import latest_crawls, place_in_provinces
@@ -29,8 +29,12 @@ def apply_batch(batch: Sources, store: Store, number: int) -> None:
     The batch's other tables are whole and the same as before. Batches are numbered in rising order,
     and one that has been applied is ignored. The catalogue is written before the totals that mark
     the batch as done, so an update that stopped between the two can simply be run again.
+
+    A catalogue that another job has built is refused, because the totals do not cover its offers.
     """
-    totals = store[LISTING_TOTALS]
+    totals, catalog = store[LISTING_TOTALS], store[CATALOG]
+    if catalog.exists() and catalog.notes().get("kept_by") != "update":
+        raise ValueError("this catalogue was not built by updates; refresh it, or update a new store")
     if totals.holds(number):
         return
     with scratch_scope(store.spark):
@@ -43,6 +47,7 @@ def apply_batch(batch: Sources, store: Store, number: int) -> None:
             masters=batch.masters,
             listings=enrich.finish_listings(union_all([updated, *untouched]), batch),
             service=service_scores(batch),
+            kept_by="update",
         )
         totals.patch(updated.drop("former_group"), run=number)
 

@@ -1,5 +1,7 @@
 """The match job, which publishes the catalogue, and the refresh that a scheduler calls."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,12 @@ from stayweave.plans.matching.names import NAME_GROUP, keyed
 from stayweave.plans.prepare.job import (
     CLEAN_LISTINGS,
     CLEAN_MASTERS,
+    PREPARED_TABLES,
     SERVICE_SCORES,
     prepare,
     stamped,
 )
+from stayweave.session import run_together
 from stayweave.sources.raw import Sources
 from stayweave.sources.schemas import SchemaError
 from stayweave.sources.scratch import materialize
@@ -30,7 +34,7 @@ def publish_catalog(store: Store, run: int | None = None, legacy: bool = False)
     masters = catalog_masters(store[CLEAN_MASTERS].read(), legacy)
     listings = keyed(store[CLEAN_LISTINGS].read())
     hotels = consolidate(masters, listings, store[SERVICE_SCORES].read(), legacy)
-    store[CATALOG].upsert(_stored_form(hotels, run), run)
+    store[CATALOG].noting(kept_by="refresh", legacy=legacy).upsert(stored_form(hotels, run), run)
 
 
 def refresh(sources: Sources, store: Store, run: int | None = None, legacy: bool = False) -> None:
@@ -40,18 +44,40 @@ def refresh(sources: Sources, store: Store, run: int | None = None, legacy: bool
 
 
 def republish_groups(
-    store: Store, groups: DataFrame, masters: DataFrame, listings: DataFrame, service: DataFrame
+    store: Store,
+    groups: DataFrame,
+    masters: DataFrame,
+    listings: DataFrame,
+    service: DataFrame,
+    **notes: object,
 ) -> DataFrame:
     """Rebuild only the hotels of some name groups, deleting those that have no offer left.
 
-    ``listings`` must hold all keyed clean listings of those groups. Returns the ids of the hotels.
+    ``listings`` must hold all keyed clean listings of those groups. The rules are those with which the
+    catalogue was published. Returns the ids of the hotels.
     """
-    wanted = groups.select(NAME_GROUP).distinct()
-    affected = materialize(salted_join(catalog_masters(masters), wanted, NAME_GROUP, "semi"))
-    store[CATALOG].patch(_stored_form(consolidate(affected, listings, service)), retract=affected)
+    wanted, legacy = groups.select(NAME_GROUP).distinct(), has_legacy_rules(store)
+    affected = materialize(salted_join(catalog_masters(masters, legacy), wanted, NAME_GROUP, "semi"))
+    hotels = stored_form(consolidate(affected, listings, service, legacy))
+    store[CATALOG].noting(**notes).patch(hotels, retract=affected)
     return affected.select("id")
 
 
+def has_legacy_rules(store: Store) -> bool:
+    """Whether the stored catalogue was last published with ``legacy``."""
+    return bool(store[CATALOG].notes().get("legacy"))
+
+
+def copy_store(source: Store, target: Store) -> None:
+    """Copy the prepared tables and the catalogue, so that later runs can go on in ``target``."""
+
+    def copy(layout: Layout) -> None:
+        table = source[layout]
+        target[layout].noting(**table.notes()).overwrite(table.read(), table.last_run())
+
+    run_together(source.spark, *(partial(copy, layout) for layout in (*PREPARED_TABLES, CATALOG)))
+
+
 def read_catalog(store: Store) -> DataFrame:
     """The stored catalogue with its offers as structs. Fails if it lacks a column."""
     stored = store[CATALOG].read()
@@ -71,10 +97,11 @@ def refreshed_store(sources: Sources, legacy: bool = False) -> Store:
 def published_store(sources: Sources) -> Store:
     """A temporary store with the catalogue alone, built in one plan for readers that need no more."""
     store = Store.temporary(sources.spark)
-    store[CATALOG].overwrite(_stored_form(catalog_from(sources)))
+    store[CATALOG].overwrite(stored_form(catalog_from(sources)))
     return store
 
 
-def _stored_form(hotels: DataFrame, run: int | None = None) -> DataFrame:
+def stored_form(hotels: DataFrame, run: int | None = None) -> DataFrame:
+    """Consolidated hotels as rows of the stored catalogue."""
     rows = hotels.select(CATALOG_COLUMNS).withColumn("suggest", F.transform("suggest", offer_as_map))
     return stamped(rows, run)

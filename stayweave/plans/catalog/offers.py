@@ -1,15 +1,17 @@
 """Consolidating scored listings and their masters into one catalogue row per hotel."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayweave.functions.formats import offer
-from stayweave.operators.joins import salted_join
+from stayweave.functions.formats import offer, price_text
+from stayweave.operators.joins import many_to_many_join, salted_join
+from stayweave.operators.ordering import with_position
 from stayweave.plans.matching.names import NAME_GROUP, keyed, named
 from stayweave.plans.prepare.enrich import clean_listings, zero_for_missing_numbers
 from stayweave.plans.prepare.service import service_scores, with_value_for_money
 from stayweave.sources.raw import SOURCE_TABLES, Sources
 from stayweave.sources.schemas import LISTING_KEY
+from stayweave.sources.scratch import materialize
 
 MASTER_COLUMNS = ["address", "star_number", "overall_score", "checkin_time", "checkout_time"]
 CATALOG_COLUMNS = [
@@ -24,7 +26,7 @@ CATALOG_COLUMNS = [
     "suggest",
 ]
 
-_OFFER_INPUTS = [
+OFFER_INPUTS = [
     *LISTING_KEY,
     *NAME_GROUP,
     "hotel_id",
@@ -42,7 +44,7 @@ def catalog_masters(masters: DataFrame, legacy: bool = False) -> DataFrame:
     return hotels if legacy else named(hotels)
 
 
-def offer_summaries(offers: DataFrame, legacy: bool = False) -> DataFrame:
+def offer_summaries(offers: DataFrame, legacy: bool = False, by: list[str] = NAME_GROUP) -> DataFrame:
     """One row per name group: its offers in ``suggest``, their number and providers, and the first.
 
     Priced offers come first, cheapest first, so the provider shown is the one whose price is shown.
@@ -51,10 +53,10 @@ def offer_summaries(offers: DataFrame, legacy: bool = False) -> DataFrame:
     With ``legacy`` the price is the least price text instead of the least amount, as under the
     rules that this catalogue replaces: "1,200,000" then beats "950,000", and "0" beats both.
     """
-    order = [(F.col("final_amount_min") <= 0).alias("unpriced"), "final_amount_min", *LISTING_KEY]
+    order = _offer_order()
     first = F.min(F.struct(*order, F.col("domain").alias("provider"), "province", "rank", "review", "price"))
     entries = F.collect_list(F.struct(*order, offer("domain", "price", "url").alias("offer")))
-    summaries = offers.groupBy(NAME_GROUP).agg(
+    summaries = offers.groupBy(by).agg(
         (first.withField("price", F.min("price")) if legacy else first).alias("first_offer"),
         F.sort_array(entries)["offer"].alias("suggest"),
         F.count("*").alias("n_offers"),
@@ -73,7 +75,7 @@ def consolidate(
     is gathered that is not one cell of the result.
     """
     groups = masters.select(NAME_GROUP).distinct()
-    linked = salted_join(listings.select(_OFFER_INPUTS), groups, NAME_GROUP, "semi", costly=True)
+    linked = salted_join(listings.select(OFFER_INPUTS), groups, NAME_GROUP, "semi", costly=True)
     summaries = offer_summaries(with_value_for_money(linked, service), legacy)
     hotels = salted_join(zero_for_missing_numbers(masters), summaries, NAME_GROUP)
     return hotels.withColumnRenamed("name_key", "name")
@@ -83,3 +85,24 @@ def catalog_from(sources: Sources, legacy: bool = False) -> DataFrame:
     """The consolidated hotels straight from the sources, for reports that need no store."""
     masters = catalog_masters(sources.require(*SOURCE_TABLES).masters, legacy)
     return consolidate(masters, keyed(clean_listings(sources)), service_scores(sources), legacy)
+
+
+def only_province(sources: Sources, province: str) -> Sources:
+    """Sources in which just one province exists, so that no other one's hotels are keyed or matched."""
+    provinces = sources.provinces.where(F.col("name_no_accent") == province)
+    province_id = provinces.select(F.min("id")).first()[0]
+    masters = sources.masters.where(F.col("province_id") == F.lit(province_id))
+    return sources.replacing(provinces=provinces, masters=masters)
+
+
+def offer_rows(sources: Sources) -> DataFrame:
+    """Every hotel's offers with their ``position`` from 1, one to a row, so that no list is gathered."""
+    masters = catalog_masters(sources.masters).select("id", *NAME_GROUP)
+    shown = offer("domain", price_text("final_amount_min"), "url").alias("offer")
+    offers = keyed(clean_listings(sources)).select(*NAME_GROUP, *LISTING_KEY, "final_amount_min", shown)
+    numbered = with_position(materialize(offers), NAME_GROUP, _offer_order())
+    return many_to_many_join(numbered, masters, NAME_GROUP).selectExpr("id", "int(position)", "offer.*")
+
+
+def _offer_order() -> list[Column | str]:
+    return [(F.col("final_amount_min") <= 0).alias("unpriced"), "final_amount_min", *LISTING_KEY]

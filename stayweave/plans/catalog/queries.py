@@ -1,23 +1,27 @@
 """Ready-made queries that build, refresh, compare and export the catalogue."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from itertools import pairwise
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayweave.functions.text import strip_html
 from stayweave.plans.catalog.changes import changed_hotels
+from stayweave.plans.catalog.corrections import apply_verdicts, merge_duplicates
 from stayweave.plans.catalog.drill import refresh_until
 from stayweave.plans.catalog.feed import export_masters, read_master_feed
 from stayweave.plans.catalog.incremental import apply_batch
-from stayweave.plans.catalog.job import CATALOG, read_catalog, refresh, refreshed_store
+from stayweave.plans.catalog.job import CATALOG, copy_store, read_catalog, refresh, refreshed_store
 from stayweave.plans.catalog.offers import CATALOG_COLUMNS, catalog_from
 from stayweave.plans.catalog.retire import retire_listings
 from stayweave.plans.cutoffs import LAST_FORTNIGHT, LAST_WEEK
 from stayweave.plans.prepare.job import PROVIDER_DIM, SERVICE_SCORES
+from stayweave.sources.connector import ConnectorStore
 from stayweave.sources.raw import Sources
+from stayweave.sources.scratch import scratch_location
 from stayweave.sources.store import Store
 
 
@@ -54,6 +58,49 @@ def refresh_catalog(
     return read_catalog(store)
 
 
+def move_store_to_connector(
+    spark: SparkSession,
+    source_dir: str,
+    connector: str = "orc",
+    options: Mapping[str, str] | None = None,
+    namespace: str | None = None,
+    first_run_at: datetime = LAST_FORTNIGHT,
+) -> DataFrame:
+    """Refresh from the early crawls, move the tables behind a connector, and refresh there from all.
+
+    Returns the catalogue as read through the connector. Without a ``namespace``, a new one is made that
+    lasts as long as the application.
+    """
+    if namespace is None:
+        namespace, folder = f"stayweave_{uuid4().hex}", scratch_location(spark, "namespace").uri
+        spark.sql(f"CREATE NAMESPACE {namespace} LOCATION {{folder}}", folder=folder)
+    sources, first = Sources.from_files(spark, source_dir), Store.temporary(spark)
+    refresh(sources.crawled(before=first_run_at), first, run=1)
+    destination = ConnectorStore(spark, connector, namespace, options)
+    copy_store(first, destination)
+    refresh(sources, destination, run=2)
+    return read_catalog(destination).select(*CATALOG_COLUMNS, "last_run")
+
+
+def apply_match_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correct the published catalogue by hand-made verdicts on pairs of a master and a listing.
+
+    One row per hotel that gains or loses a link. ``action`` is inserted, updated or deleted, and the other
+    values are those now stored.
+    """
+    sources = Sources.from_files(spark, source_dir)
+    return apply_verdicts(refreshed_store(sources), sources.match_labels)
+
+
+def merge_duplicate_masters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge hotels that were entered more than once, so that search shows each of them once.
+
+    One row per master that shares its province, name and street with another, with the id and the
+    attributes of the one that survives.
+    """
+    return merge_duplicates(refreshed_store(Sources.from_files(spark, source_dir)))
+
+
 def resume_interrupted_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stop a refresh while it prepares and again while it publishes, then let it finish.
 

@@ -20,7 +20,8 @@ def retire_listings(store: Store, crawls: DataFrame, unseen_since: datetime) ->
     stopped halfway finds the same work again, and a run after a complete one finds none.
     """
     listings = store[CLEAN_LISTINGS].read()
-    seen = crawls.where(F.col("crawled_at") >= F.lit(unseen_since)).select(LISTING_KEY).distinct()
+    maybe_recent = F.isnull("crawled_at") | (F.col("crawled_at") >= F.lit(unseen_since))
+    seen = crawls.where(maybe_recent).select(LISTING_KEY).distinct()
     vanished = materialize(
         listings.join(seen, LISTING_KEY, "anti").select(*LISTING_KEY, "province_id", "name")
     )

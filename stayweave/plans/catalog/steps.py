@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stayweave.functions import formats, text
 from stayweave.plans.catalog.feed import masters_as_text
 from stayweave.plans.catalog.job import CATALOG, published_store
-from stayweave.plans.catalog.offers import CATALOG_COLUMNS, catalog_from
+from stayweave.plans.catalog.offers import CATALOG_COLUMNS, catalog_from, offer_rows
 from stayweave.plans.prepare.enrich import clean_listings
 from stayweave.sources.raw import Sources
 from stayweave.sources.schemas import LISTING_KEY
@@ -21,9 +21,7 @@ def offer_map(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def collect_offers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each hotel's offers, one to a row, numbered from 1 in the order in which they are listed."""
-    catalog = catalog_from(Sources.from_files(spark, source_dir))
-    offers = catalog.select("id", F.posexplode("suggest").alias("index", "offer"))
-    return offers.selectExpr("id", "index + 1 AS position", "offer.*")
+    return offer_rows(Sources.from_files(spark, source_dir))
 
 
 def group_representative(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stayweave.functions.formats import names_where
 from stayweave.functions.keys import name_key
-from stayweave.functions.scores import known_score, known_stars
+from stayweave.functions.scores import known_attributes, known_score, known_stars
 from stayweave.operators.joins import many_to_many_join, salted_join
 from stayweave.plans.matching.names import (
     LINK_KEY,
@@ -45,7 +45,7 @@ def conflicts(sources: Sources) -> DataFrame:
 
 def completed_masters(sources: Sources) -> DataFrame:
     """Every master with its gaps filled: the score by its listings' mean, the rest by their vote."""
-    known = _known_values()
+    known = known_attributes()
     masters = sources.masters.withColumns({**known, "name_key": name_key("name")})
     masters = masters.select("id", *NAME_GROUP, *known)
     merged = salted_join(masters, _listing_consensus(sources), NAME_GROUP, "left")
@@ -98,18 +98,13 @@ def amenity_profiles(sources: Sources) -> DataFrame:
     return for_each_master(profiles, keyed_masters(sources))
 
 
-def _known_values() -> dict[str, Column]:
-    times = {name: F.nullif(name, F.lit("")) for name in ("checkin_time", "checkout_time")}
-    return {"star_number": known_stars(), "overall_score": known_score(), **times}
-
-
 def _listing_consensus(sources: Sources) -> DataFrame:
     """Per name group, in ``listed``, the mean score and the most frequent of each voted value.
 
     One set of counts per voted column replaces a mode, whose buffer would hold every distinct value.
     Each listing is in every set once, so the sets together still give the plain mean.
     """
-    listings = named(keyed_listings(sources)).withColumns(_known_values())
+    listings = named(keyed_listings(sources)).withColumns(known_attributes())
     tallies = listings.groupingSets([[*NAME_GROUP, name] for name in _VOTED], *NAME_GROUP, *_VOTED).agg(
         F.count("*").alias("n_votes"),
         F.sum("overall_score").alias("points"),

@@ -1,25 +1,31 @@
 """The catalogue jobs on an example worked out by hand. All hotels are made up."""
 
 import random
+import re
 from itertools import pairwise
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from stayweave.plans.catalog.corrections import REDIRECTS, apply_verdicts, merge_duplicates
 from stayweave.plans.catalog.drill import refresh_until
 from stayweave.plans.catalog.feed import export_masters, read_master_feed
 from stayweave.plans.catalog.incremental import LISTING_TOTALS, apply_batch
-from stayweave.plans.catalog.job import CATALOG, read_catalog, refresh
+from stayweave.plans.catalog.job import CATALOG, copy_store, publish_catalog, read_catalog, refresh
 from stayweave.plans.catalog.offers import CATALOG_COLUMNS, catalog_from
 from stayweave.plans.catalog.retire import retire_listings
 from stayweave.plans.prepare import job as prepared
+from stayweave.plans.pricing.daily import DAILY_PRICES, store_daily_prices
 from stayweave.plans.search.pages import search, searchable
+from stayweave.session import configured
+from stayweave.sources.connector import ConnectorStore
 from stayweave.sources.raw import Sources, built_in_aliases
+from stayweave.sources.schemas import DATED_COLUMNS, SchemaError
 from stayweave.sources.store import Table
 from tests import tables
-from tests.support import assert_same_rows, plan_of, rows_of
-from tests.tables import at, listing, master, price, review
+from tests.support import assert_same_rows, plan_of, recorded_writes, rows_of
+from tests.tables import at, label, listing, master, price, review
 
 EXPECTED = [
     ("100", "hotel hoa sen", "alpha", "950,000", 1.0717, 2, 2),
@@ -27,13 +33,7 @@ EXPECTED = [
     ("102", "bien xanh resort", "alpha", "2,000,000", 0.0, 0, 1),
     ("103", "ho guom inn", "alpha", "1,000,000", 0.0, 0, 1),
 ]
-PREPARED = [
-    prepared.CLEAN_LISTINGS,
-    prepared.CLEAN_MASTERS,
-    prepared.SERVICE_SCORES,
-    prepared.PROVINCE_DIM,
-    prepared.PROVIDER_DIM,
-]
+PREPARED = prepared.PREPARED_TABLES
 
 
 def summary(store):
@@ -55,7 +55,9 @@ def test_refresh_builds_the_worked_example_and_a_rerun_changes_nothing(example,
     ]
     first_run = [rows_of(store[layout].read()) for layout in PREPARED]
     assert list(map(len, first_run)) == [6, 5, 5, 3, 2]
-    refresh(example, store)
+    with recorded_writes() as written:
+        refresh(example, store)
+    assert len(written) == len([*PREPARED, CATALOG])
     assert [rows_of(store[layout].read()) for layout in PREPARED] == first_run
     assert summary(store) == EXPECTED
 
@@ -142,6 +144,95 @@ def test_retiring_deletes_vanished_listings_and_a_second_run_finds_none(changing
     assert rows_of(store[prepared.CLEAN_LISTINGS].read(), "hotel_id") == [("1",)]
 
 
+def test_a_refreshed_store_keeps_its_rules_and_refuses_updates(make_sources, store):
+    sources = make_sources(
+        provinces=tables.PROVINCES,
+        masters=[master("blank", "()")],
+        listings=[listing("1", (1, day), "()", crawled_at=at(day)) for day in (5, 20, 21)],
+        prices=[price((1, 5), 100.0), price((1, 20), 900.0), price((1, 21), 2000.0)],
+    )
+    refresh(sources, store, legacy=True)
+    retire_listings(store, sources.listings, unseen_since=at(20))
+    assert rows_of(read_catalog(store), "id", "price") == [("blank", "2,000")]
+    with pytest.raises(ValueError, match="not built by updates"), recorded_writes() as written:
+        apply_batch(sources.crawled(since=at(21)), store, 1)
+    assert written == []
+
+
+def test_undated_sources_build_the_example_only_when_declared(spark, example, store):
+    def undated(name):
+        return example.table(name).drop(*DATED_COLUMNS.get(name, []))
+
+    with pytest.raises(SchemaError, match="listings lacks column crawled_at"):
+        refresh(Sources(spark, undated), store)
+    refresh(Sources(spark, undated, undated=True), store)
+    assert summary(store) == EXPECTED
+    with pytest.raises(SchemaError, match="crawled_at"):
+        Sources(spark, undated, undated=True).crawled(since=at(5))
+
+
+def test_the_served_provinces_are_chosen_in_the_scan_before_names_are_folded(spark, example, store):
+    prepared.prepare(example, store)
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}), recorded_writes() as written:
+        publish_catalog(store)
+        scans = re.findall(r"FileScan.*clean_(?:masters|listings).*", plan_of(*written))
+    assert scans and all("LessThanOrEqual(province_id,63)" in scan for scan in scans)
+
+
+def test_adding_a_night_does_not_rewrite_the_price_history(changing, store):
+    store_daily_prices(changing.crawled(before=at(20)).prices, store)
+    history = store[DAILY_PRICES].folders()
+    with recorded_writes() as written:
+        assert store_daily_prices(changing.crawled(since=at(20)).prices, store).count() == 3
+    assert [rows.count() for rows in written] == [1] and store[DAILY_PRICES].folders()[:1] == history
+
+
+def test_jobs_go_on_behind_a_connector(spark, example, store, tmp_path):
+    spark.sql(f"CREATE NAMESPACE moved LOCATION '{tmp_path}/moved'")
+    moved = ConnectorStore(spark, "json", "moved", {"compression": "gzip"})
+    refresh(example, store, run=1)
+    copy_store(store, moved)
+    assert moved[CATALOG].holds(1) and list(tmp_path.glob("moved/catalog__*/*/*.json.gz"))
+    publish_catalog(moved, run=2)
+    assert summary(moved) == EXPECTED and found(moved, "Hà Nội") == [["100"]]
+    assert rows_of(spark.table("moved.catalog").select("last_run").distinct()) == [(2,)]
+    assert len(moved[CATALOG].obsolete_folders()) == 1
+    moved[CATALOG].delete(example.masters.where("id <> '101'"))
+    assert summary(moved) == EXPECTED[1:2]
+
+
+def test_verdicts_change_only_their_hotels_however_often_they_are_applied(example, make_sources, store):
+    verdicts = [("100", (1, 11), False), ("102", (1, 13), False), ("105", (1, 12), True), ("105", (1, 11), True)]
+    labels = make_sources(match_labels=[label(n, *verdict) for n, verdict in enumerate(verdicts)]).match_labels
+    refresh(example, store)
+    for _ in range(2):
+        report = apply_verdicts(store, labels)
+        assert rows_of(report, "id", "action") == [("100", "updated"), ("102", "deleted"), ("105", "inserted")]
+        assert rows_of(read_catalog(store), "id", "name", "suggest.price") == [
+            ("100", "hotel hoa sen", ["1,200,000"]),
+            ("101", "mini hotel thong xanh", ["800,000", "0"]),
+            ("103", "ho guom inn", ["1,000,000"]),
+            ("105", "hotel hoa sen", ["800,000"]),
+        ]
+
+
+def test_merged_masters_leave_one_hotel_and_redirects_that_follow_later_merges(make_sources, store):
+    sources = make_sources(
+        provinces=tables.PROVINCES,
+        masters=[
+            *(master(name, "Sen", star_number=stars) for name, stars in {"a": 0, "b": None, "c": 4}.items()),
+            master("d", "Sen", address="2 Hàng Gai, Hà Nội"),
+        ],
+        listings=[listing("1", (1, 1), "Sen")],
+    )
+    for masters, survivor, given_up in [("id <> 'a'", "b", "c"), ("id = 'a'", "a", "bc")]:
+        refresh(sources.replacing(masters=sources.masters.where(masters)), store)
+        merge_duplicates(store)
+        assert rows_of(read_catalog(store), "id", "star_number") == [(survivor, 4), ("d", 3)]
+        assert rows_of(store[REDIRECTS].read()) == [(name, survivor) for name in given_up]
+    assert merge_duplicates(store).isEmpty() and store[REDIRECTS].read().count() == 2
+
+
 def test_the_master_feed_returns_any_text_unchanged(make_sources, store):
     chance, pieces = random.Random(4), ['"', ",", "\n", "\r", "\r\n", " ", "\t", "\\", "#", "ệ", "\0"]
     names = ["".join(chance.choices(pieces, k=n % 6)) for n in range(3000)]
