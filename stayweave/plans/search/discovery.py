@@ -1,13 +1,17 @@
 """Other ways to find a hotel than by typing its province correctly: filters, names and hints."""
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayweave import rules
 from stayweave.functions.keys import address_place
+from stayweave.functions.scores import known_score, known_stars
 from stayweave.functions.text import word_set
 from stayweave.operators.edit_join import edit_distance_join
 from stayweave.operators.joins import broadcast_if_small, salted_join
+from stayweave.operators.neighbours import nearest_neighbours
 from stayweave.operators.set_join import containment_join
 from stayweave.operators.top import count_and_top
 from stayweave.plans.matching.names import is_served
@@ -62,6 +66,15 @@ def hotels_by_name(catalog: DataFrame, sources: Sources) -> DataFrame:
     )
 
 
+def similar_hotels(catalog: DataFrame, k: int) -> DataFrame:
+    """Each hotel's nearest ones of another name in its province, by stars, score and binary log price."""
+    point = F.array("star_number", "overall_score", F.log2(F.replace("price", F.lit(",")).cast("double")))
+    rated = searchable(catalog).where(F.isnotnull(known_stars()) & F.isnotnull(known_score()))
+    hotels = materialize(rated.select("id", "province", "name", point).toDF("id", "area", "kin", "point"))
+    nearest = nearest_neighbours(hotels, k, max_coordinate=sys.float_info.max_exp)
+    return nearest.withColumnRenamed("neighbour", "similar_id")
+
+
 def key_corrections(sources: Sources) -> DataFrame:
     """The province that each other key probably means: read as an address, or else as a typo."""
     counts = distinct_requests(sources.requests).groupBy("normalized_key").count()

@@ -28,6 +28,7 @@ RESULT_FIELDS = [
     "checkout_time",
     "suggest",
 ]
+RANKING = ["province", "id", "rank"]
 PAGE_KEY = ["province", "page"]
 EMPTY_BODY = "[]"
 
@@ -70,38 +71,61 @@ def result_json() -> Column:
     return F.to_json(F.struct(*RESULT_FIELDS))
 
 
-def result_pages(catalog: DataFrame) -> DataFrame:
-    """Every non-empty page of every province: ``hotel_ids``, ``n_offers`` and the JSON ``body``."""
-    hotels = searchable(catalog).select(
-        "province", "rank", "id", F.size("suggest").alias("n_offers"), result_json().alias("json")
-    )
-    pages = with_page(hotels).groupBy(PAGE_KEY).agg(
-        F.sort_array(F.collect_list(F.struct("position", "id", "json"))).alias("hotels"),
-        F.sum("n_offers").alias("n_offers"),
+def split_payload(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The searchable hotels as the few columns that rank them, and the result fields by ``id``.
+
+    Sorting moves only the first. The offers are read and rendered last, for the pages that are wanted.
+    """
+    return searchable(catalog).select(RANKING), catalog.select(RESULT_FIELDS)
+
+
+def page_places(catalog: DataFrame) -> DataFrame:
+    """The ``RANKING`` columns, ``position`` and ``page`` of every searchable hotel."""
+    ranking, _ = split_payload(catalog)
+    return with_page(ranking)
+
+
+def join_payload(places: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Give ranked hotels all their result fields back."""
+    _, payload = split_payload(catalog)
+    return places.join(payload.drop("rank"), "id")
+
+
+def rendered_pages(places: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The pages that ``places`` fill: their ``hotel_ids``, ``n_offers`` and JSON ``body``."""
+    hotel = F.struct("position", "id", result_json().alias("json"))
+    pages = join_payload(places, catalog).groupBy(PAGE_KEY).agg(
+        F.sort_array(F.collect_list(hotel)).alias("hotels"), F.sum(F.size("suggest")).alias("n_offers")
     )
     body = "concat('[', array_join(hotels.json, ','), ']') AS body"
     return pages.selectExpr(*PAGE_KEY, "hotels.id AS hotel_ids", "n_offers", body)
 
 
+def listed_pages(places: DataFrame) -> DataFrame:
+    """The pages that ``places`` fill, with their ``hotel_ids`` alone."""
+    in_order = F.sort_array(F.collect_list(F.struct("position", "id")))
+    return places.groupBy(PAGE_KEY).agg(in_order["id"].alias("hotel_ids"))
+
+
 def find_page(catalog: DataFrame, key: str, page: int) -> DataFrame:
     """One page of the province named by ``key``, in order. Pages count from 0."""
     if key is None or page is None or page < 0:
         raise ValueError("a search needs a key and a page of 0 or more")
-    hotels = searchable(in_province(catalog, key)).select("province", *RESULT_FIELDS)
+    province = in_province(catalog, key)
     skipped = page * rules.PAGE_SIZE
     if skipped + rules.PAGE_SIZE <= _DEEPEST_TOP_K:
         order = best_value_first()
         position = F.row_number().over(Window.partitionBy("province").orderBy(order)) + skipped
-        top = hotels.orderBy(order).offset(skipped).limit(rules.PAGE_SIZE)
+        top = searchable(province).orderBy(order).offset(skipped).limit(rules.PAGE_SIZE)
         shown = top.withColumn("position", position.cast("bigint"))
     else:
-        shown = with_page(hotels).where(F.col("page") == page)
+        shown = join_payload(page_places(province).where(F.col("page") == page), province)
     return shown.select("position", *RESULT_FIELDS).orderBy("position")
 
 
 def in_province(catalog: DataFrame, key: str) -> DataFrame:
     """The hotels of the province that a visitor typed; only its partition is read."""
-    return catalog.where(F.col("province") == _normalized(catalog.sparkSession, key))
+    return catalog.where(F.col("province") == province_named(catalog.sparkSession, key))
 
 
 def search(store: Store, key: str, page: int) -> DataFrame:
@@ -127,9 +151,10 @@ def cached_hotels(store: Store) -> Iterator[DataFrame]:
 
 def export_pages(store: Store) -> str:
     """Replace the JSON-lines export of all pages; returns the folder with one folder per province."""
-    return store[PAGE_EXPORT].overwrite(result_pages(read_catalog(store))).folders()[0]
+    catalog = read_catalog(store)
+    return store[PAGE_EXPORT].overwrite(rendered_pages(page_places(catalog), catalog)).folders()[0]
 
 
-def _normalized(spark: SparkSession, key: str) -> str:
-    """Evaluated ahead of the query, because only a constant can prune partitions."""
+def province_named(spark: SparkSession, key: str) -> str:
+    """What a key spells. It is evaluated ahead of a query, because only a constant can prune partitions."""
     return spark.sql("VALUES (0)").select(search_key(F.lit(key))).first()[0]

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayweave.plans.catalog.job import published_store
+from stayweave.plans.catalog.job import published_store, read_catalog
 from stayweave.plans.catalog.offers import catalog_from
 from stayweave.plans.cutoffs import LAST_FORTNIGHT
 from stayweave.plans.search import audits, discovery
@@ -64,6 +64,15 @@ def search_by_hotel_name(spark: SparkSession, source_dir: str) -> DataFrame:
     return discovery.hotels_by_name(catalog_from(sources), sources)
 
 
+def recommend_similar_hotels(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """Give each searchable, rated hotel its closest alternatives in the province, to show beside it.
+
+    Up to ``k`` rows per hotel, nearest first. Doubling the price weighs as much as one star or one point
+    of the guest score.
+    """
+    return discovery.similar_hotels(read_catalog(published_store(Sources.from_files(spark, source_dir))), k)
+
+
 def search_key_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     """Suggest the province meant by keys that are misspelt, carry a title or name a town.
 

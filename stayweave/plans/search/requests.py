@@ -1,12 +1,16 @@
 """Answering a log of search requests."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayweave.functions.keys import search_key
 from stayweave.operators.joins import salted_join
 from stayweave.plans.catalog.job import read_catalog
-from stayweave.plans.search.pages import EMPTY_BODY, result_pages
+from stayweave.plans.search.pages import EMPTY_BODY, PAGE_KEY, page_places, rendered_pages
+from stayweave.session import run_together
+from stayweave.sources.scratch import materialize
 from stayweave.sources.store import Layout, Store
 
 SEARCH_ANSWERS = Layout("search_answers", ["request_id"])
@@ -29,23 +33,34 @@ def is_well_formed() -> Column:
     return F.expr("search_key IS NOT NULL AND page IS NOT NULL AND page >= 0")
 
 
-def answers(requests: DataFrame, pages: DataFrame) -> DataFrame:
+def answers(requests: DataFrame, places: DataFrame, catalog: DataFrame) -> DataFrame:
     """The ``status``, ``hotel_ids`` and JSON ``body`` for each of the distinct requests.
 
-    Each page is rendered once however often it is asked for, and the join is salted because the
-    capital's first page draws a large share of all requests.
+    Only the pages that are asked for are rendered, each of them once. ``requests`` are read twice.
+    """
+    asked = requests.select(REQUESTED_PAGE).distinct().toDF(*PAGE_KEY)
+    return with_pages(requests, rendered_pages(places.join(asked, PAGE_KEY, "semi"), catalog))
+
+
+def with_pages(requests: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each request's ``status``, and the ``hotel_ids`` and any ``body`` of its page.
+
+    The join is salted because the capital's first page draws a large share of all requests.
     """
-    by_key = pages.selectExpr("province AS normalized_key", "page", "hotel_ids", "body")
-    accepted = is_well_formed()
-    return salted_join(requests, by_key, REQUESTED_PAGE, "left", costly=True).select(
+    accepted, if_empty = is_well_formed(), {"hotel_ids": F.array(), "body": F.lit(EMPTY_BODY)}
+    contents = [name for name in if_empty if name in pages.columns]
+    by_key = pages.selectExpr("province AS normalized_key", "page", *contents)
+    return salted_join(requests, by_key, REQUESTED_PAGE, "left").select(
         "request_id",
         F.when(accepted, "ok").otherwise("rejected").alias("status"),
-        F.when(accepted, F.coalesce("hotel_ids", F.array())).alias("hotel_ids"),
-        F.when(accepted, F.coalesce("body", F.lit(EMPTY_BODY))).alias("body"),
+        *(F.when(accepted, F.coalesce(name, if_empty[name])).alias(name) for name in contents),
     )
 
 
 def answer_requests(requests: DataFrame, store: Store) -> DataFrame:
     """Answer all requests from one state of the stored catalogue; returns the stored answers."""
-    answered = answers(distinct_requests(requests), result_pages(read_catalog(store)))
-    return store[SEARCH_ANSWERS].upsert(answered).read()
+    catalog = read_catalog(store)
+    asked, places = run_together(
+        store.spark, partial(materialize, distinct_requests(requests)), partial(page_places, catalog)
+    )
+    return store[SEARCH_ANSWERS].upsert(answers(asked, places, catalog)).read()

@@ -1 +1,3 @@
-SELECT id, suggest FROM ${ranked_hotels}
+SELECT 'ranking' AS half, province, id, rank FROM ${ranked_hotels}
+UNION ALL BY NAME
+SELECT 'payload' AS half, * FROM ${conform_record}

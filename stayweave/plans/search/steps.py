@@ -7,16 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayweave import rules
+from stayweave.operators.joins import union_all
 from stayweave.operators.top import top_rows
 from stayweave.plans.catalog.job import published_store
-from stayweave.plans.catalog.offers import CATALOG_COLUMNS, catalog_from
+from stayweave.plans.catalog.offers import CATALOG_COLUMNS, catalog_from, only_province
 from stayweave.plans.search import pages, requests
 from stayweave.plans.search.queries import CAPITAL
 from stayweave.sources.raw import Sources
 from stayweave.sources.scratch import materialize
 
-_RANKING = ["province", "id", "rank"]
-
 
 def normalize_search_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each distinct search key beside the form in which it is looked up."""
@@ -46,12 +45,13 @@ def json_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def filter_by_key(spark: SparkSession, source_dir: str, key: str = CAPITAL) -> DataFrame:
     """All hotels of the province that a key names."""
-    return pages.in_province(_catalog(spark, source_dir), key)
+    return pages.in_province(_province_catalog(spark, source_dir, key), key)
 
 
 def sort_by_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """The position and page of every searchable hotel within its province."""
-    return pages.with_page(pages.searchable(_catalog(spark, source_dir)).select(_RANKING))
+    ranking, _ = pages.split_payload(_catalog(spark, source_dir))
+    return pages.with_page(materialize(ranking))
 
 
 def top_k(spark: SparkSession, source_dir: str, k: int = rules.PAGE_SIZE) -> DataFrame:
@@ -61,36 +61,38 @@ def top_k(spark: SparkSession, source_dir: str, k: int = rules.PAGE_SIZE) -> Dat
 
 def except_distinct(spark: SparkSession, source_dir: str, k: int = rules.PAGE_SIZE) -> DataFrame:
     """The searchable hotels that a visitor who has seen the best ``k`` has yet to see."""
-    hotels = materialize(pages.searchable(_catalog(spark, source_dir)).select(_RANKING))
+    hotels = materialize(pages.searchable(_catalog(spark, source_dir)).select(pages.RANKING))
     return hotels.subtract(_best(hotels, k))
 
 
 def paginate(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ids on every page of every province."""
-    return pages.result_pages(_catalog(spark, source_dir)).select(*pages.PAGE_KEY, "hotel_ids")
+    return pages.listed_pages(sort_by_rank(spark, source_dir))
 
 
 def split_payload(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The offers of the searchable hotels, apart from the columns that rank them."""
-    return conform_record(spark, source_dir).select("id", "suggest")
+    """Both halves of each searchable hotel, one to a row: what ranks it, and what is shown of it."""
+    ranking, payload = pages.split_payload(materialize(pages.searchable(_catalog(spark, source_dir))))
+    halves = {"ranking": ranking, "payload": payload}
+    return union_all(rows.select(F.lit(name).alias("half"), "*") for name, rows in halves.items())
 
 
 def join_payload(spark: SparkSession, source_dir: str, k: int = rules.PAGE_SIZE) -> DataFrame:
     """Every province's best hotels, ranked without their offers and then joined to them."""
-    hotels = materialize(pages.searchable(_catalog(spark, source_dir)).select(*_RANKING, "suggest"))
-    return _best(hotels, k).join(hotels.select("id", "suggest"), "id")
+    catalog = materialize(_catalog(spark, source_dir))
+    best = pages.join_payload(_best(pages.searchable(catalog), k), catalog)
+    return best.select("id", "province", "rank", "suggest")
 
 
 def search(spark: SparkSession, source_dir: str, key: str = CAPITAL, page: int = 0) -> DataFrame:
     """One page of a province."""
-    return pages.find_page(_catalog(spark, source_dir), key, page)
+    return pages.find_page(_province_catalog(spark, source_dir, key), key, page)
 
 
 def search_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """The hotels that each logged request would get."""
-    sources = Sources.from_files(spark, source_dir)
-    asked = requests.distinct_requests(sources.requests)
-    return requests.answers(asked, pages.result_pages(catalog_from(sources))).drop("body")
+    asked = materialize(requests.distinct_requests(Sources.from_files(spark, source_dir).requests))
+    return requests.with_pages(asked, paginate(spark, source_dir))
 
 
 def cached_scan(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,5 +106,10 @@ def _catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     return catalog_from(Sources.from_files(spark, source_dir)).select(CATALOG_COLUMNS)
 
 
+def _province_catalog(spark: SparkSession, source_dir: str, key: str) -> DataFrame:
+    sources = only_province(Sources.from_files(spark, source_dir), pages.province_named(spark, key))
+    return catalog_from(sources).select(CATALOG_COLUMNS)
+
+
 def _best(hotels: DataFrame, k: int) -> DataFrame:
-    return top_rows(hotels.select(_RANKING), ["province"], pages.best_value_first(), k)
+    return top_rows(hotels.select(pages.RANKING), ["province"], pages.best_value_first(), k)

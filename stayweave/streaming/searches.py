@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from stayweave.functions.times import microseconds, shifted
 from stayweave.operators.joins import broadcast_if_small, salted_join, union_all
 from stayweave.plans.catalog.job import read_catalog
-from stayweave.plans.search.pages import result_pages
+from stayweave.plans.search.pages import page_places
 from stayweave.plans.search.requests import answers, with_normalized_key
 from stayweave.sources.scratch import materialize
 from stayweave.sources.store import Layout, Store
@@ -26,10 +26,11 @@ SESSION_GAP = timedelta(minutes=30)
 
 def keep_answering(requests: DataFrame, store: Store) -> DataStreamWriter:
     """Append an answer for every new request, from the catalogue as it is when the job starts."""
-    pages = materialize(result_pages(read_catalog(store)))
+    catalog = read_catalog(store)
+    places = materialize(page_places(catalog))
 
     def answer(batch: DataFrame, number: int) -> None:
-        store[LIVE_ANSWERS].append(answers(batch, pages), number)
+        store[LIVE_ANSWERS].append(answers(batch, places, catalog), number)
 
     return handle_batches(_new_requests(requests), store, LIVE_ANSWERS, answer)
 

@@ -6,13 +6,14 @@ from pathlib import Path
 import pytest
 
 from stayweave.plans.catalog.job import CATALOG, refreshed_store
-from stayweave.plans.search import pages, queries, steps
+from stayweave.plans.catalog.steps import collect_offers
+from stayweave.plans.search import pages, queries, requests, steps
 from stayweave.session import configured
 from stayweave.sources.raw import Sources
 from stayweave.sources.schemas import SchemaError
 from stayweave.specs import specification
 from tests import tables
-from tests.support import database_over, plan_of, rows_of
+from tests.support import database_over, plan_of, recorded_writes, rows_of
 
 IDS = [f"h{number:02}" for number in range(1, 13)]
 
@@ -83,6 +84,31 @@ def test_the_export_holds_the_json_that_a_search_returns(twelve_hotels):
     assert pages.search_json(twelve_hotels, "nowhere", 0) == "[]"
 
 
+def test_offers_are_neither_sorted_nor_rendered_for_pages_that_nobody_asks_for(
+    twelve_hotels, make_sources, monkeypatch
+):
+    rendered, render = [], pages.rendered_pages
+    monkeypatch.setattr(requests, "rendered_pages", lambda *args: rendered.append(args[0]) or render(*args))
+    log = make_sources(requests=[tables.request(1, "ha noi", 2)]).requests
+    with recorded_writes() as written:
+        assert rows_of(requests.answer_requests(log, twelve_hotels), "hotel_ids") == [(IDS[10:],)]
+    assert not any({"json", "suggest"} & set(rows.columns) for rows in written)
+    assert rows_of(*rendered, "id") == [("h11",), ("h12",)]
+
+
+@pytest.mark.parametrize("step", [steps.search_batch, collect_offers])
+def test_steps_that_return_no_offer_list_gather_none(spark, tmp_path, step):
+    with recorded_writes() as written:
+        result = step(spark, tables.write(tmp_path, tables.worked_example()))
+    assert not any("collect_list(struct(unpriced" in plan_of(rows) for rows in [*written, result])
+
+
+def test_a_preview_search_matches_the_masters_of_one_province(spark, tmp_path):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(steps.search(spark, tables.write(tmp_path, tables.worked_example()), "Lâm Đồng"))
+    assert "EqualTo(province_id,2)" in plan and "collect_list(struct(unpriced" in plan
+
+
 @pytest.fixture(scope="module")
 def stated(odd_dir):
     database = database_over(odd_dir)
