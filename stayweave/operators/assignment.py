@@ -3,22 +3,24 @@
 Taking candidate pairs in the order (cost, left member, right member), and accepting each whose two
 members are still free, is sequential by nature. Two facts let Spark share the work. Members come in
 classes that have the same candidates, so a class can be served in one step without spelling out its
-pairs. And the input falls into independent units, so a unit with few pairs left can be finished on
-its own.
+pairs. And classes compete only within a connected component. Most components are one class on each
+side, whose members simply pair off in order; a contested one with few pairs is finished on its own.
 """
 
+from collections.abc import Iterator
 from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayweave.operators.components import connected_components
 from stayweave.operators.joins import salted_join, union_all
 from stayweave.operators.ordering import with_position
 from stayweave.operators.top import top_rows
 from stayweave.sources.scratch import materialize, materialize_all
 
-# A unit with at most this many candidate pairs is finished pair by pair in one task.
+# A component with at most this many candidate pairs is finished pair by pair in one task.
 SMALL_UNIT = 200_000
 
 _RESULT = ["unit", "left_member", "right_member", "cost"]
@@ -34,6 +36,44 @@ def greedy_assignment(
     candidate. All three are read more than once.
     """
     members = {"left": left, "right": right}
+    ends = [F.xxhash64(F.lit(side), *_class(side)) for side in members]
+    degrees = edges.select(F.explode(F.array(*ends)).alias("node")).groupBy("node").count()
+    forks = materialize(degrees.where("count > 1"))
+    uncontested = edges
+    for end in ends:
+        uncontested = salted_join(uncontested.withColumn("node", end), forks, ["node"], "anti", counts=forks)
+    uncontested = materialize(uncontested.select(edges.columns))
+    contested = edges.join(uncontested, [*_class("left"), "right_class"], "anti")
+
+    components = connected_components(materialize(contested.select(*ends).toDF("source", "target")))
+    contested = materialize(salted_join(contested.withColumn("node", ends[0]), components, ["node"]))
+    unit = F.struct("unit", "component")
+
+    def within_components(side: str) -> DataFrame:
+        classes = contested.select(*_class(side), "component").distinct()
+        return salted_join(members[side], classes, _class(side)).withColumn("unit", unit).drop("component")
+
+    rivals = dict(zip(members, materialize_all(*map(within_components, members))))
+    settled = _settle(rivals, contested.withColumn("unit", unit).select(edges.columns), small_unit)
+    return _pair_off(uncontested, members).unionByName(settled.withColumn("unit", F.col("unit.unit")))
+
+
+def _pair_off(edges: DataFrame, members: dict[str, DataFrame]) -> DataFrame:
+    """Give the i-th member of each class the i-th member of the only class that it has an edge to."""
+    ends = ["left_member", "right_member"]
+    lines = union_all(salted_join(members[side], edges, _class(side)) for side in members)
+    lines = lines.select(*_class("left"), "cost", *ends, F.isnull("right_member").alias("is_left"))
+    return (
+        with_position(lines, [*_class("left"), "is_left"], ends)
+        .groupBy(*_class("left"), "cost", "position")
+        .agg(*(F.max(end).alias(end) for end in ends))
+        .dropna(subset=ends)
+        .select(_RESULT)
+    )
+
+
+def _settle(members: dict[str, DataFrame], edges: DataFrame, small_unit: int) -> DataFrame:
+    """Serve the classes of large units pass by pass, until every unit is small or done."""
     accepted, small_units = [], []
     for chooser, chosen in cycle([("left", "right"), ("right", "left")]):
         edges = materialize(_open_edges(edges, members))
@@ -103,16 +143,20 @@ def _member_pairs(edges: DataFrame, members: dict[str, DataFrame]) -> DataFrame:
 
 
 def _pair_by_pair(pairs: DataFrame) -> DataFrame:
-    """The sequential pass itself, over each of the small units."""
-
-    def accept(unit: pa.Table) -> pa.Table:
-        unit = unit.sort_by([(name, "ascending") for name in ("cost", "left_member", "right_member")])
-        taken_left, taken_right, accepted = set(), set(), []
-        for left, right in zip(unit["left_member"].to_pylist(), unit["right_member"].to_pylist()):
-            accepted.append(left not in taken_left and right not in taken_right)
-            if accepted[-1]:
-                taken_left.add(left)
-                taken_right.add(right)
-        return unit.filter(accepted)
-
-    return pairs.groupBy("unit").applyInArrow(accept, pairs.schema)
+    """The sequential pass itself, over the sorted pairs of one small unit after another."""
+
+    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, taken_left, taken_right = None, set(), set()
+        for batch in batches:
+            accepted = []
+            for unit, left, right in zip(*(batch[name].to_pylist() for name in _RESULT[:3])):
+                if unit != current:
+                    current, taken_left, taken_right = unit, set(), set()
+                accepted.append(left not in taken_left and right not in taken_right)
+                if accepted[-1]:
+                    taken_left.add(left)
+                    taken_right.add(right)
+            yield batch.filter(accepted)
+
+    in_order = pairs.repartition("unit").sortWithinPartitions("unit", "cost", "left_member", "right_member")
+    return in_order.mapInArrow(accept, pairs.schema)

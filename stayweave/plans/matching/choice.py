@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayweave.operators.assignment import greedy_assignment
+from stayweave.operators.assignment import SMALL_UNIT, greedy_assignment
 from stayweave.operators.dedupe import keep_one
 from stayweave.operators.joins import salted_join, union_all
 from stayweave.plans.matching.fuzzy import named_hotels, near_names, with_loose_keys
@@ -60,7 +60,7 @@ def unlisted_hotels(sources: Sources) -> DataFrame:
     return hotels.where("n_providers > 1")
 
 
-def one_to_one_links(sources: Sources) -> DataFrame:
+def one_to_one_links(sources: Sources, small_unit: int = SMALL_UNIT) -> DataFrame:
     """Near names, nearest first, with one master per listing and one listing per master and provider.
 
     Providers do not compete for a master, so each provider in each province is a unit of its own,
@@ -78,7 +78,8 @@ def one_to_one_links(sources: Sources) -> DataFrame:
         edges.select("province_id", "left_class", "unit").distinct(),
         ["province_id", "left_class"],
     )
-    pairs = greedy_assignment(materialize(left.drop("province_id")), right, edges.drop("province_id"))
+    left = materialize(left.drop("province_id"))
+    pairs = greedy_assignment(left, right, edges.drop("province_id"), small_unit)
     return pairs.selectExpr(
         "unit.domain_id", "right_member AS domain_hotel_id", "left_member AS master_id", "cost AS distance"
     )

@@ -2,15 +2,19 @@
 
 import random
 from itertools import product
+from math import dist
 
 import pytest
 
-from stayweave.operators import components
+from stayweave.operators import assignment, components
 from stayweave.operators.assignment import greedy_assignment
 from stayweave.operators.edit_join import edit_distance_join
+from stayweave.operators.neighbours import nearest_neighbours
 from stayweave.operators.set_join import containment_join, jaccard_join
+from stayweave.plans.matching.choice import one_to_one_links
+from stayweave.sources.raw import Sources
 from stayweave.sources.scratch import materialize_all
-from tests.support import rows_of
+from tests.support import query, rows_of
 
 
 def levenshtein(left, right):
@@ -117,3 +121,31 @@ def test_greedy_assignment_serves_a_huge_class_without_listing_its_pairs(spark):
     left, right = [(0, 0, n) for n in range(size)], [(0, n % 50, n) for n in range(size)]
     pairs = assign(spark, left, right, [(0, 0, n, 1) for n in range(50)], small_unit=0)
     assert pairs == [(0, n, n, 1) for n in range(size)]
+
+
+def test_uncontested_classes_pair_off_without_the_sequential_pass(spark, monkeypatch):
+    seen, sequential = [], assignment._pair_by_pair
+    monkeypatch.setattr(assignment, "_pair_by_pair", lambda pairs: seen.append(pairs) or sequential(pairs))
+    left, right = [(0, 0, 1), (0, 0, 2), (0, 1, 3), (0, 2, 4)], [(0, 0, 5), (0, 0, 6), (0, 0, 7), (0, 1, 8)]
+    pairs = assign(spark, left, right, [(0, 0, 0, 0), (0, 1, 1, 2), (0, 2, 1, 1)], small_unit=100)
+    assert pairs == [(0, 1, 5, 0), (0, 2, 6, 0), (0, 4, 8, 1)]
+    assert rows_of(*seen, "left_member", "right_member") == [(3, 8), (4, 8)]
+
+
+def test_one_to_one_links_are_the_same_when_no_component_counts_as_small(spark, odd_dir):
+    links = one_to_one_links(Sources.from_files(spark, odd_dir), small_unit=0)
+    assert rows_of(links) == sorted(query(odd_dir, "FROM ${assign_one_to_one}"))
+
+
+def test_nearest_neighbours_equal_a_full_search_with_ties_and_hot_points(spark, as_if_huge):
+    chance = random.Random(6)
+    points = [[float(chance.randrange(3)), chance.random() ** 8, chance.choice([0, 1e-7, 0.5, 900.0])] for _ in range(400)]
+    points = [[float(value) for value in point] for point in points + [[1, 1, 1]] * 200]
+    rows = [(n, int(n < 4), min(chance.randrange(30), 9), point) for n, point in enumerate(points)]
+    expected = []
+    for number, area, kin, point in rows:
+        others = ((dist(point, there), n) for n, place, family, there in rows if place == area and family != kin)
+        nearest = sorted(others, key=lambda other: (round(other[0], 6), other[1]))[:3]
+        expected += [(number, position, n) for position, (_, n) in enumerate(nearest, 1)]
+    (frame,) = materialize_all(spark.createDataFrame(rows, "id int, area int, kin int, point array<double>"))
+    assert rows_of(nearest_neighbours(frame, 3, 1000), "id", "position", "neighbour") == expected
