@@ -2,7 +2,7 @@
 
 Every job returns a configured writer, and the caller chooses the trigger and starts it. No job sets
 a watermark, because crawls arrive days late and must still count. Their state therefore grows like
-their result does; on a cluster, give them the RocksDB state store.
+their result does, so it is kept in RocksDB unless the session names another state store.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from stayweave.operators.joins import salted_join
 from stayweave.sources.schemas import SCHEMAS, ddl
@@ -18,11 +19,41 @@ from stayweave.sources.store import Layout, Store
 
 BatchHandler = Callable[[DataFrame, int], object]
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = {
+    _STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# For each type an arbitrary value that the reader is to give for a column that a file lacks.
+_ABSENT = {
+    "string": "'absent-7c1d0e52b9a4'",
+    "int": "-1873904651",
+    "bigint": "-8173904651927340517L",
+    "double": "-1.8739046519273E-301D",
+    "date": "DATE '1601-07-19'",
+    "timestamp": "TIMESTAMP '1901-07-19 03:17:41.739046Z'",
+}
+
 
 def read_stream(spark: SparkSession, folder: str, table: str, **options: str) -> DataFrame:
-    """The Parquet files that arrive under ``folder``, as a stream with a raw table's schema."""
-    reader = spark.readStream.schema(ddl(SCHEMAS[table])).option("recursiveFileLookup", "true")
-    return reader.options(**options).parquet(folder)
+    """The Parquet files that arrive under ``folder``, as a stream with a raw table's schema.
+
+    A job fails, and names the column and the file, if a file lacks a column that the job reads. The
+    reader would fill it with nulls, so it is told to fill in a telltale value instead.
+    """
+    if spark.conf.get(_STATE_STORE_SETTING, None) is None:
+        for name, value in _ROCKSDB.items():
+            spark.conf.set(name, value)
+    schema, checked = StructType.fromDDL(ddl(SCHEMAS[table])), {}
+    for column in schema:
+        if absent := _ABSENT.get(column.dataType.simpleString()):
+            column.metadata = {"CURRENT_DEFAULT": absent, "EXISTS_DEFAULT": absent}
+            complaint = F.concat(F.lit(f"table {table} lacks column {column.name} in "), "_metadata.file_path")
+            value = F.col(column.name)
+            checked[column.name] = F.when(value == F.expr(absent), F.raise_error(complaint)).otherwise(value)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    return reader.options(**options).parquet(folder).withColumns(checked)
 
 
 def upsert_changes(aggregate: DataFrame, store: Store, layout: Layout) -> DataStreamWriter:
