@@ -4,6 +4,7 @@ import io
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 from zipfile import ZIP_DEFLATED, ZipFile
 
@@ -103,6 +104,7 @@ def _ship_library(spark: SparkSession) -> None:
         for path in root.rglob("*.py"):
             files.writestr(path.relative_to(root.parent).as_posix(), path.read_bytes())
     folder = TemporaryFolder.within(Location(spark, shared_folder(spark)), "library")
-    folder.add_file("stayweave-tasks.zip", archive.getvalue())
-    spark.sparkContext.addPyFile((folder / "stayweave-tasks.zip").uri)
+    name = f"stayweave-{uuid4().hex}.zip"
+    folder.add_file(name, archive.getvalue())
+    spark.sparkContext.addPyFile((folder / name).uri)
     _equipped_contexts.add(spark.sparkContext)

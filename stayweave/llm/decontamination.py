@@ -106,8 +106,8 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
     candidates = F.collect_list(F.struct("item", "item_id", "words", "origins")).alias("candidates")
     suspects = passages.drop("hits").join(pairs.groupBy(passage).agg(candidates), passage)
 
-    alignments = over_arrays(partial(_align_candidates, matching=matching), _ALIGNMENTS, "words", "candidates")
-    aligned = suspects.select(*passage, F.inline(F.arrays_zip("candidates", alignments)).alias("one", "found"))
+    found = over_arrays(partial(_align_candidates, matching=matching), _ALIGNMENTS, "words", "candidates")
+    aligned = suspects.select(*passage, F.inline(F.arrays_zip("candidates", found)).alias("one", "found"))
     leak = F.expr(
         f"""struct(one.item_id, found.score, found.score / ({MATCH} * size(one.words)) AS similarity,
                    first + found.start AS start, first + found.stop AS stop) AS leak"""
@@ -147,7 +147,8 @@ def _seeds(grams: DataFrame, counts: DataFrame, matching: Matching) -> DataFrame
     # One lone hit may be the very leak that is sought, so it is no sign that a gram is common.
     by_chance = (F.col("n_alone") - 1) / (matching.common_rate * n_words)
     commonness = F.greatest(by_chance, F.col("n_items") / matching.common_items).alias("commonness")
-    rated = salted_join(grams, stored(holders.join(counts, "gram", "left").select("gram", commonness)), ["gram"])
+    ratings = stored(holders.join(counts, "gram", "left").select("gram", commonness))
+    rated = salted_join(grams, ratings, ["gram"])
     quartiles = rated.groupBy("item").agg(F.percentile("commonness", 0.25).alias("quartile"))
     return rated.join(quartiles, "item").where("commonness <= greatest(quartile, 1)").select(grams.columns)
 
@@ -209,7 +210,9 @@ def _align_candidates(passages: pa.ListArray, candidates: pa.ListArray, matching
     return lists(structs(**dict(zip(Alignment._fields, best))), owners, len(passages))
 
 
-def _best_alignment(item: np.ndarray, passage: np.ndarray, origins: list[int], matching: Matching) -> Alignment:
+def _best_alignment(
+    item: np.ndarray, passage: np.ndarray, origins: list[int], matching: Matching
+) -> Alignment:
     """Align where the seeds place the item, widened by its length on each side for insertions."""
     places = []
     for origin in origins:

@@ -141,7 +141,8 @@ def _without_replies(nodes: list[Node]) -> list[Node]:
         records = Counter(_markup(child) for child in node.children if len(child.children) > 1)
         return node in article or max(records.values(), default=0) < 2
 
-    article = {*_path_to_body(headline), *_walk(headline.parent, lambda _: True), *_within(nodes, "article", False)}
+    article = {*_path_to_body(headline), *_walk(headline.parent, lambda _: True)}
+    article.update(_within(nodes, "article", filled=False))
     return _pruned(nodes[0], is_no_list)
 
 

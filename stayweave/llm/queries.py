@@ -53,7 +53,8 @@ def near_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, its base counts, whether it fails on them, whether it stays, and how unusual it is."""
-    judged = apply_quality_rules(read_table(spark, source_dir, "documents"), training_labels(spark, source_dir))
+    documents = read_table(spark, source_dir, "documents")
+    judged = apply_quality_rules(documents, training_labels(spark, source_dir))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly")
 

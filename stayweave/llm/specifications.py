@@ -1,5 +1,7 @@
 """What some corpus queries return, said plainly in SQL for DuckDB over a ``documents`` view."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 _WORDED = r"""(
     SELECT doc_id, text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
@@ -26,21 +28,18 @@ LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
 
-NEAR_DUPLICATE_CLASSES_SQL = r"""
-WITH RECURSIVE worded AS (
-    SELECT doc_id, regexp_extract_all(
-        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-        '[^\x20\x09-\x0D]+'
-    ) AS words
-    FROM documents
-), sets AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(words[i:i + 4], ' ')
-        FOR i IN generate_series(1, greatest(len(words) - 4, least(len(words), 1)))
-    ]) AS shingles
-    FROM worded
+NEAR_DUPLICATE_CLASSES_SQL = f"""
+WITH RECURSIVE words AS (
+    SELECT doc_id, len(words) AS n_words, generate_subscripts(words, 1) AS place,
+           translate(unnest(words), '{ascii_uppercase}', '{ascii_lowercase}') AS word
+    FROM {_WORDED}
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle
+    FROM words
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place <= greatest(n_words - 4, 1)
 ), held AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
 ), links AS MATERIALIZED (
     SELECT a.doc_id AS source, b.doc_id AS target
     FROM held a
@@ -52,7 +51,8 @@ WITH RECURSIVE worded AS (
     UNION
     SELECT doc_id, target FROM reached JOIN links USING (source)
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
-FROM sets
-JOIN (SELECT doc_id, min(source) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(source) AS component_id, doc_id = component_id AS kept
+FROM reached
+LEFT JOIN (SELECT DISTINCT doc_id, size FROM held) USING (doc_id)
+GROUP BY doc_id, size
 """

@@ -26,6 +26,9 @@ _SPACE_MARK = "\u2581"
 _FALLBACK_WEIGHT = 1e4
 _CACHED_PAIRS = 2**18
 
+# So few segments have more bytes than this that their further arcs are best relaxed one by one.
+_DEEP = 64
+
 
 class Transducer:
     """Encodes and decodes Arrow arrays with a unigram or BPE model that has byte fallback."""
@@ -128,16 +131,23 @@ class Transducer:
         bounds = np.cumulative_sum(lengths + 1, include_initial=True)
         sources, targets, ids = self._compose(data)
         depths = np.arange(len(data)) - np.repeat(bounds[:-1], lengths + 1)
-        target_depths = depths.astype(np.min_scalar_type(lengths.max(initial=0)))[targets]
+        levels = np.minimum(depths, _DEEP).astype(np.uint8)[targets]
+        ends = np.bincount(levels, minlength=_DEEP).cumsum()[:_DEEP]
+        *shallow, deep = np.split(np.argsort(levels, stable=True), ends)
 
         distances = np.where(depths == 0, 0.0, np.inf)
         last_ids, previous = np.full(len(data), self._byte_ids[0], np.int32), np.zeros(len(data), np.int32)
-        for arcs in np.split(np.argsort(target_depths, stable=True), np.bincount(target_depths).cumsum()):
+        for arcs in filter(len, shallow):
             source, target, number = sources[arcs], targets[arcs], ids[arcs]
             through = distances[source] + self._arc_weights(last_ids[source], number)
             np.minimum.at(distances, target, through)
             best = np.flatnonzero(through == distances[target])
             last_ids[target[best]], previous[target[best]] = number[best], source[best]
+        deep = deep[np.argsort(targets[deep], stable=True)]
+        for source, target, number in zip(*(memoryview(part[deep]) for part in (sources, targets, ids))):
+            through = distances[source] + self._weights[number]
+            if through <= distances[target] and self._may_follow(int(last_ids[source]) << 32 | number):
+                distances[target], last_ids[target], previous[target] = through, number, source
 
         on_path, states = np.zeros(len(data), bool), bounds[1:] - 1
         while len(states := states[depths[states] > 0]):
@@ -155,7 +165,12 @@ class Transducer:
         return weights
 
     def _survives_merging(self, pair: int) -> bool:
-        """Whether merging the characters of two pieces, best rank and leftmost first, gives them back."""
+        """Whether merging the characters of two pieces, best rank and leftmost first, gives them back.
+
+        ``pair`` has the two ids in its halves. Bytes, and the pieces of a unigram model, never merge.
+        """
+        if not self._by_merges or not self._is_piece[list(divmod(pair, 2**32))].all():
+            return True
         left, right = (self._spellings[number] for number in divmod(pair, 2**32))
         parts = list(left + right)
         while len(parts) > 1:

@@ -51,8 +51,9 @@ def test_edited_and_mass_copied_items_are_found_and_stock_phrases_are_not(spark)
     benchmark = table(spark, enumerate(map(text, items)), ITEMS)
     leaks = dict(rows_of(find_leaks(table(spark, enumerate(map(text, texts))), benchmark)))
     for doc_id, words in enumerate(texts):
-        scores = ((n, full_table_score(item, words), Matching().min_score(len(item))) for n, item in enumerate(items))
-        assert sorted(leak[:2] for leak in leaks[doc_id]) == [(n, score) for n, score, bar in scores if score >= bar]
+        scores = ((n, full_table_score(item, words)) for n, item in enumerate(items))
+        copied = [(n, score) for n, score in scores if score >= Matching().min_score(len(items[n]))]
+        assert sorted(leak[:2] for leak in leaks[doc_id]) == copied
     assert leaks[0] == [(9, 68, 1.0, 40, 74)]
     assert [leak[0::3] for leak in leaks[6]] == [(4, 327), (3, 305), (12, 0)]
     assert [len(leaks[doc_id]) for doc_id in (1, 2, 3, 4, 5, 7, 8, 40)] == [1, 1, 1, 1, 0, 0, 0, 1]
@@ -61,8 +62,9 @@ def test_edited_and_mass_copied_items_are_found_and_stock_phrases_are_not(spark)
 def test_odd_rows_on_both_sides_and_any_case_or_punctuation(spark, as_if_huge):
     item, unnamed = prose(1, 20), prose(2, 20)
     items = [(1, text(item)), (1, text(item)), (2, None), (3, ""), (4, "too short"), (None, text(unnamed))]
-    clean = [(None, "too short"), (1, None), (2, ""), (3, "clean"), (3, "clean"), (4, text(prose(3, 100_000)))]
-    leaked = [(3, "“" + "”, ".join(item).upper()), (None, text(unnamed)), *[(5, text(prose(4, 100_000), item))] * 2]
+    long, quoted = prose(3, 100_000), "“" + "”, ".join(item).upper()
+    clean = [(None, "too short"), (1, None), (2, ""), (3, "clean"), (3, "clean"), (4, text(long))]
+    leaked = [(3, quoted), (None, text(unnamed)), *[(5, text(long, item))] * 2]
     documents = table(spark, clean + leaked)
     kept = drop_contaminated(documents, table(spark, items, ITEMS))
     assert kept.dtypes == documents.dtypes and rows_of(kept, "doc_id", "text") == clean

@@ -19,6 +19,8 @@ PARTS = {
     "notice": text(prose(5, 25)),
     "comments": "".join(f"<div><p>Reader {n}<p>{text(prose(n, 150))}</div>" for n in range(6, 12)),
 }
+TAG_FORMS = ["<{}>", "</{}>", "<{}/>", "<!{}", "{} &#"]
+TAG_NAMES = "a b p li td tr h1 svg form article [".split()
 LAYOUTS = [
     "<header><h1>Site</h1></header><nav>{menu}</nav><article>{article}</article><footer>{notice}</footer>",
     "<article><header>{title}</header>{opening}<aside>{notice}</aside><div class=top-ad>Buy</div>{ending}"
@@ -42,7 +44,8 @@ def test_the_whole_article_is_found_and_nothing_else(layout):
 @pytest.mark.parametrize(
     "html, expected",
     [
-        ("<p> a \n\t<b>b</b>c<br>d&nbsp;&amp;amp; &#233;&#x1F600; 1 < 2<p><b>open<p>end", "a bc d &amp; é😀 1 < 2\n\nopen\n\nend"),
+        ("<p> a \n\t<b>b</b>c<br>d<p><b>open<p>end", "a bc d\n\nopen\n\nend"),
+        ("a&nbsp;&amp;amp; &#233;&#x1F600; 1 < 2", "a &amp; é😀 1 < 2"),
         ("before<p>in</p>after", "before\n\nin\n\nafter"),
         ("<p>See <a href=x>this</a> and <a href=y>that</a> as well</p>", "See this and that as well"),
         ("<article></article><div class=ad>Buy</div>", ""),
@@ -57,7 +60,7 @@ def test_blocks_references_and_broken_markup(html, expected):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.sampled_from(["<{}>", "</{}>", "<{}/>", "<!{}", "{} &#"]), st.sampled_from("a b p li td tr h1 svg form article [".split()))))
+@given(st.lists(st.tuples(st.sampled_from(TAG_FORMS), st.sampled_from(TAG_NAMES))))
 def test_any_soup_of_tags_gives_trimmed_blocks(tags):
     blocks = main_text("".join(form.format(name) for form, name in tags)).split("\n\n")
     assert all(block == " ".join(block.split()) for block in blocks)
@@ -69,4 +72,5 @@ def test_odd_pages_each_give_a_row_without_a_shuffle(spark):
     pages = table(spark, rows, "page_id bigint, html string").withColumnRenamed("words", "text")
     extracted = extract_main_text(pages)
     assert "Exchange" not in plan_of(extracted) and extract_main_text(pages.limit(0)).isEmpty()
-    assert rows_of(extracted, "page_id", "text") == [*[(None, "same")] * 2, (1, ""), (2, ""), (3, "\n\n".join(long))]
+    expected = [*[(None, "same")] * 2, (1, ""), (2, ""), (3, "\n\n".join(long))]
+    assert rows_of(extracted, "page_id", "text") == expected

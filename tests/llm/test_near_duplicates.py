@@ -1,6 +1,7 @@
 """Classes of near copies, against comparing all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -43,7 +44,7 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, monkeypatch):
     ]
     chance.shuffle(texts)
     rows = [*enumerate(texts), (0, texts[0]), (1, text(prose(6, 30))), (None, text(original))]
-    assert sorted(rows_of(near_duplicate_classes(table(spark, rows))), key=repr) == sorted(all_pairs(rows), key=repr)
+    assert Counter(rows_of(near_duplicate_classes(table(spark, rows)))) == Counter(all_pairs(rows))
 
 
 def test_exactly_one_whole_row_of_each_class_stays(spark):

@@ -29,7 +29,7 @@ VALUES = {
     "202.555.0143": "phone",
     "+44 20 7946 0958": "phone",
 }
-CLEAN = "Version 2.0 of 1.2.3.4.5, 999.1.1.1, 1985-02-29, 666-45-6789, 1234567890123 and a4111111111111111 @ 5"
+CLEAN = "Version 2.0, 1.2.3.4.5, 999.1.1.1, 1985-02-29, 666-45-6789, 1234567890123, a4111111111111111 @ 5"
 
 
 def shape(value):
@@ -72,7 +72,8 @@ def test_equal_values_stay_linked_however_they_are_written(images):
 
 def test_odd_rows_pass_through_and_only_the_key_restores_the_rest(spark):
     private = text(prose(1, 100_000), [" and ".join(VALUES)])
-    rows = [(1, None), (2, ""), (3, CLEAN), (4, private), (4, private), (None, "x" * 10**5 + "@" + "1" * 10**5)]
+    endless = "x" * 10**5 + "@" + "1" * 10**5
+    rows = [(1, None), (2, ""), (3, CLEAN), (4, private), (4, private), (None, endless)]
     documents = table(spark, rows)
     replaced = pseudonymise(documents, KEY)
     assert replaced.columns == documents.columns and "Exchange" not in plan_of(replaced)
@@ -83,7 +84,8 @@ def test_odd_rows_pass_through_and_only_the_key_restores_the_rest(spark):
 
 def test_only_the_chosen_kinds_are_replaced(spark, images):
     documents = table(spark, [(1, "1984-02-29T10:00 from 192.0.2.17")])
-    assert rows_of(pseudonymise(documents, KEY, ["date"]), "text") == [(f"{images['1984-02-29']}T10:00 from 192.0.2.17",)]
+    replaced = pseudonymise(documents, KEY, ["date"])
+    assert rows_of(replaced, "text") == [(f"{images['1984-02-29']}T10:00 from 192.0.2.17",)]
     with pytest.raises(ValueError):
         pseudonymise(documents, KEY, ["name"])
 

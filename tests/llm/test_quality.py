@@ -1,7 +1,5 @@
 """Rule counts against a plain count, and both quality models on rows that they have not seen."""
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -17,6 +15,7 @@ from tests.llm.support import prose, table, text
 from tests.support import rows_of
 
 LABELS = "doc_id bigint, quality int"
+PIECES = ["a ", "b ", "a\n", "\n", "#", "é😀", "\r", "\xa0"]
 ODD_ROWS = [(1000, None), (1001, ""), *[(1002, text(prose(0, 50_000)))] * 2, (None, text(prose(1, 90)))]
 
 
@@ -33,13 +32,13 @@ def documents(spark):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.none() | st.lists(st.sampled_from(["a ", "b ", "a\n", "\n", "#", "é😀", "\r", "\xa0"])).map("".join)))
+@given(st.lists(st.none() | st.lists(st.sampled_from(PIECES)).map("".join)))
 def test_counts_equal_a_plain_count(texts):
     for value, counts in zip(texts, rule_statistics._count(pa.array(texts, pa.string())).to_pylist()):
         data = (value or "").encode()
         words, lines = data.split(), [line for line in data.split(b"\n") if line.split()]
         runs = list(zip(words, words[1:], words[2:]))
-        repeated = {start + step for start, run in enumerate(runs) if Counter(runs)[run] > 1 for step in range(3)}
+        repeated = {n + step for n, run in enumerate(runs) if runs.count(run) > 1 for step in range(3)}
         assert counts["n_words"] == len(words)
         assert counts["word_chars"] == sum(len(word.decode()) for word in words)
         assert counts["n_symbols"] == data.count(b"#")
@@ -50,7 +49,8 @@ def test_counts_equal_a_plain_count(texts):
 def test_prior_and_boundary_are_found_without_any_negative_label(spark):
     chance = np.random.default_rng(0)
     positive = chance.random(4000) < 0.3
-    features = np.column_stack([chance.normal(4.0 * positive - 2, 0.7), chance.normal(size=4000), np.ones(4000)])
+    signal, noise = chance.normal(4.0 * positive - 2, 0.7), chance.normal(size=4000)
+    features = np.column_stack([signal, noise, np.ones(4000)])
     trusted = positive & (chance.random(4000) < 0.4)
     rows = table(spark, zip(features.tolist(), trusted.tolist()), "features array<double>, trusted boolean")
     model = fit_positive_unlabelled(rows, 3)
@@ -76,7 +76,8 @@ def test_without_trusted_documents_everything_is_kept(spark, documents):
 
 def test_the_forest_rejects_junk_that_passes_the_base_rules(spark, documents):
     labels = [*((n, int(not is_junk(n))) for n in range(0, 400, 3)), (1, None), (None, 0), (2, 0), (2, 1)]
-    boundaries = [text(prose(2, 49)), text(prose(2, 50)), *(text(["la"] * n, prose(3, 60 - n)) for n in (30, 31))]
+    boundaries = [text(prose(2, 49)), text(prose(2, 50))]
+    boundaries += [text(["la"] * n, prose(3, 60 - n)) for n in (30, 31)]
     documents = documents.unionByName(table(spark, enumerate(boundaries, 2000)))
     judged = apply_quality_rules(documents, table(spark, labels, LABELS), n_trees=40)
     rows = rows_of(judged, "doc_id", "base_failed", "kept")

@@ -38,7 +38,8 @@ def database(spark, data_dir):
     for name in ("documents", "labels", "benchmark", "pages"):
         connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
     with ThreadPoolExecutor(4) as pool:
-        for name, rows in zip(NAMES, pool.map(lambda name: getattr(queries, name)(spark, folder).toArrow(), NAMES)):
+        results = pool.map(lambda name: getattr(queries, name)(spark, folder).toArrow(), NAMES)
+        for name, rows in zip(NAMES, results):
             connection.register(name, rows)
     return connection
 
@@ -62,7 +63,8 @@ def test_deduplication_meets_its_specification(database, actual, expected):
 
 
 def test_both_quality_models_agree_with_held_out_labels(ask):
-    assert all(held == (crc32(b"%d" % n) % 3 == 1) for n, held in ask("SELECT doc_id, held_out FROM quality_scores"))
+    folds = ask("SELECT doc_id, held_out FROM quality_scores")
+    assert all(held_out == (crc32(b"%d" % doc_id) % 3 == 1) for doc_id, held_out in folds)
     ((classifier, forest),) = ask(
         """SELECT avg((predicted = quality)::INT), avg((kept::INT = quality)::INT) FILTER (NOT base_failed)
            FROM labels JOIN quality_scores USING (doc_id) JOIN quality_rules USING (doc_id) WHERE held_out"""
@@ -79,11 +81,13 @@ def test_documents_with_a_benchmark_item_are_the_contaminated_ones(ask):
 
 def test_secret_counts_and_digests_follow_from_the_spans(ask):
     for value, n_assign, n_hex, digest, spans in ask(
-        "SELECT text, n_assign, n_hex, base_sha256, spans FROM documents LEFT JOIN secret_findings USING (doc_id)"
+        """SELECT text, n_assign, n_hex, base_sha256, spans
+           FROM documents LEFT JOIN secret_findings USING (doc_id)"""
     ):
         tokens = [f"hex:{match.start()}:{match.end()}" for match in re.finditer("[0-9a-f]{24,}", value)]
         assert re.findall(r"hex:\d+:\d+", spans) == tokens
-        assert (n_assign, n_hex, digest) == (spans.count("assign"), len(tokens), sha256(spans.encode()).hexdigest())
+        assert (n_assign, n_hex) == (spans.count("assign"), len(tokens))
+        assert digest == sha256(spans.encode()).hexdigest()
 
 
 def test_all_texts_survive_encoding_and_only_private_ones_get_pseudonyms(ask):
@@ -96,7 +100,8 @@ def test_all_texts_survive_encoding_and_only_private_ones_get_pseudonyms(ask):
 
 
 def test_page_texts_are_the_blocks_of_their_articles(ask):
-    for page, value, n_chars in ask("SELECT html, text, n_chars FROM pages LEFT JOIN page_texts USING (page_id)"):
+    pages = ask("SELECT html, text, n_chars FROM pages LEFT JOIN page_texts USING (page_id)")
+    for page, value, n_chars in pages:
         blocks = re.split("<p>|</h1>", page.partition("<article>")[2].partition("</article>")[0])
         plain = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
         assert (value, n_chars) == ("\n\n".join(filter(None, plain)), len(value))
@@ -106,7 +111,8 @@ def corpus_of(rows, sample, folder):
     """A folder with the sample's labels and benchmark, and these documents with clashing columns."""
     for name in ("labels", "benchmark"):
         pq.write_table(pq.read_table(sample / f"{name}.parquet"), folder / f"{name}.parquet")
-    schema = pa.schema([*pq.read_schema(sample / "documents.parquet"), *((name, pa.string()) for name in CLASHING)])
+    extra = ((name, pa.string()) for name in CLASHING)
+    schema = pa.schema([*pq.read_schema(sample / "documents.parquet"), *extra])
     pq.write_table(pa.Table.from_pylist(rows, schema), folder / "documents.parquet")
     return str(folder)
 
@@ -114,13 +120,16 @@ def corpus_of(rows, sample, folder):
 def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir, tmp_path, ask):
     sample = data_dir / "sf0.01"
     survivors = ask(
-        """SELECT doc_id, text FROM documents JOIN quality_scores USING (doc_id) JOIN near_dedup USING (doc_id)
-           JOIN benchmark_leaks USING (doc_id) WHERE predicted = 1 AND kept AND NOT contaminated ORDER BY doc_id"""
+        """SELECT doc_id, text FROM documents JOIN quality_scores USING (doc_id)
+           JOIN near_dedup USING (doc_id) JOIN benchmark_leaks USING (doc_id)
+           WHERE predicted = 1 AND kept AND NOT contaminated ORDER BY doc_id"""
     )
     good = [value for _, value in survivors if len(value) > 2000]
-    fresh, ((item,),) = [" ".join(value.split(" ")[::-1]) for value in good], ask("SELECT min(text) FROM benchmark")
+    fresh = [" ".join(value.split(" ")[::-1]) for value in good]
+    ((item,),) = ask("SELECT min(text) FROM benchmark")
     # The junk, the copy, the leak and the address are made up for this test.
-    planted = [fresh[0].replace(" ", "$$$ "), good[1] + " more", f"{fresh[2]} {item}", fresh[3] + " 192.0.2.17"]
+    junk, leak = fresh[0].replace(" ", "$$$ "), f"{fresh[2]} {item}"
+    planted = [junk, f"{good[1]} more", leak, f"{fresh[3]} 192.0.2.17"]
     added = [{"doc_id": -1 - n if n != 1 else 10**6, "text": value} for n, value in enumerate(planted)]
     rows = [*pq.read_table(sample / "documents.parquet").to_pylist(), *added, added[3], {}, {"doc_id": -9}]
 

@@ -32,7 +32,8 @@ def plain_pass(rows, window):
             first[passage] = min(first.get(passage, doc_id), doc_id)
     for doc_id, value in rows:
         words = split(value)
-        starts = [start for start, passage in windows(words) if doc_id is not None and first[passage] < doc_id]
+        judged = windows(words) if doc_id is not None else []
+        starts = [start for start, passage in judged if first[passage] < doc_id]
         removed = {place for start in starts for place in range(start, start + window)}
         kept = tuple(word for place, word in enumerate(words) if place not in removed)
         yield doc_id, value is None, kept, len(words), len(removed), sorted(removed)

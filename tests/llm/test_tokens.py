@@ -15,7 +15,8 @@ from stayweave.llm.transducer import Transducer
 from tests.llm.support import prose, table, text
 from tests.support import plan_of, rows_of
 
-TEXTS = st.lists(st.text(max_size=40) | st.text("aeinst  \n.é▁日本😀1", max_size=60), max_size=5)
+UNBROKEN = st.text("aest ", min_size=70, max_size=200).map(lambda value: value.replace(" ", "in"))
+TEXTS = st.lists(st.text(max_size=40) | st.text("aeinst  \n.é▁日本😀1", max_size=60) | UNBROKEN, max_size=5)
 
 
 @pytest.fixture(scope="module")
@@ -43,9 +44,11 @@ def test_a_unigram_model_takes_the_likeliest_path_and_squeezes_spaces(model):
     unigram.trainer_spec.model_type = TrainerSpec.UNIGRAM
     unigram.normalizer_spec.remove_extra_whitespaces = True
     del unigram.pieces[259:]
-    for piece, score in {"▁": -2, "a": -3.1, "b": -3.3, "c": -7, "ab": -4, "bc": -4.5, "abc": -12, "▁a": -9}.items():
+    scores = {"▁": -2, "a": -3.1, "b": -3.3, "c": -7, "ab": -4, "bc": -4.5, "abc": -12, "▁a": -9}
+    for piece, score in scores.items():
         unigram.pieces.add(piece=piece, score=score)
-    texts, serialised = ["abc", "  ab   abcab c ", "aébc", " ", ""], unigram.SerializeToString()
+    texts = ["abc", "  ab   abcab c ", "aébc", "abc" * 50, " ", ""]
+    serialised = unigram.SerializeToString()
     library = SentencePieceProcessor(model_proto=serialised)
     assert library.encode("abc", out_type=str) == ["▁", "a", "bc"]
     assert Transducer(serialised).encode(pa.array(texts)).to_pylist() == library.encode(texts)
