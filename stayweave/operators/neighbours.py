@@ -47,7 +47,7 @@ def nearest_neighbours(rows: DataFrame, k: int, max_coordinate: float) -> DataFr
     searches = materialize(sized.groupBy(_PLACE).agg(F.least(F.min(enough), F.lit(coarsest)).alias("level")))
 
     steps = F.lit([list(step) for step in product((-1, 0, 1), repeat=_DIMENSIONS)])
-    probes = searches.withColumn("step", F.explode(steps)).select(*searches.columns, _cell("step").alias("cell"))
+    probes = searches.withColumn("step", F.explode(steps)).withColumn("cell", _cell("step")).drop("step")
     held = targets.select("*", levels).select(_cell().alias("cell"), F.struct(*_PLACE, "id").alias("other"))
     distance = F.sqrt(sum((F.col("point")[i] - F.col("other.point")[i]) ** 2 for i in range(_DIMENSIONS)))
     pairs = (

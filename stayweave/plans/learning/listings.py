@@ -138,7 +138,8 @@ def _with_estimates(listings: DataFrame, scores: list[str], defaults: dict[str,
     learnable = [name for name in defaults if ranges[name][0] is not None]
     estimates = {f"{name}_estimate": F.lit(default) for name, default in defaults.items()}
     if learnable:
-        indicators = CountVectorizer(inputCol="traits", outputCol="indicators", vocabSize=_ALL_TRAITS).fit(old)
+        vocabulary = CountVectorizer(inputCol="traits", outputCol="indicators", vocabSize=_ALL_TRAITS)
+        indicators = vocabulary.fit(old)
         assembler = VectorAssembler(inputCols=["indicators", "numbers"], outputCol="features")
         rows = assembler.transform(indicators.transform(rows))
         fits = [partial(_fit, rows.where("NOT is_new"), name) for name in learnable]

@@ -111,4 +111,5 @@ def conform(rows: DataFrame, schema: Schema, table: str) -> DataFrame:
     if missing:
         raise SchemaError(f"table {table} lacks column {', '.join(missing)}")
     values = {name: name for name in schema} | {"star_number": "try_cast(star_number AS double)"}
-    return rows.selectExpr(*(f"try_cast({values[name]} AS {kind}) AS {name}" for name, kind in schema.items()))
+    casts = (f"try_cast({values[name]} AS {kind}) AS {name}" for name, kind in schema.items())
+    return rows.selectExpr(*casts)

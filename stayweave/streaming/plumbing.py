@@ -49,9 +49,9 @@ def read_stream(spark: SparkSession, folder: str, table: str, **options: str) ->
     for column in schema:
         if absent := _ABSENT.get(column.dataType.simpleString()):
             column.metadata = {"CURRENT_DEFAULT": absent, "EXISTS_DEFAULT": absent}
-            complaint = F.concat(F.lit(f"table {table} lacks column {column.name} in "), "_metadata.file_path")
-            value = F.col(column.name)
-            checked[column.name] = F.when(value == F.expr(absent), F.raise_error(complaint)).otherwise(value)
+            complaint = F.lit(f"table {table} lacks column {column.name} in ")
+            value, failure = F.col(column.name), F.raise_error(F.concat(complaint, "_metadata.file_path"))
+            checked[column.name] = F.when(value == F.expr(absent), failure).otherwise(value)
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     return reader.options(**options).parquet(folder).withColumns(checked)
 
