@@ -202,12 +202,14 @@ def test_jobs_go_on_behind_a_connector(spark, example, store, tmp_path):
 
 
 def test_verdicts_change_only_their_hotels_however_often_they_are_applied(example, make_sources, store):
-    verdicts = [("100", (1, 11), False), ("102", (1, 13), False), ("105", (1, 12), True), ("105", (1, 11), True)]
-    labels = make_sources(match_labels=[label(n, *verdict) for n, verdict in enumerate(verdicts)]).match_labels
+    wrong = [label(1, "100", (1, 11), False), label(2, "102", (1, 13), False)]
+    confirmed = [label(3, "105", (1, 12), True), label(4, "105", (1, 11), True)]
+    labels = make_sources(match_labels=wrong + confirmed).match_labels
     refresh(example, store)
     for _ in range(2):
         report = apply_verdicts(store, labels)
-        assert rows_of(report, "id", "action") == [("100", "updated"), ("102", "deleted"), ("105", "inserted")]
+        actions = dict(rows_of(report, "id", "action"))
+        assert actions == {"100": "updated", "102": "deleted", "105": "inserted"}
         assert rows_of(read_catalog(store), "id", "name", "suggest.price") == [
             ("100", "hotel hoa sen", ["1,200,000"]),
             ("101", "mini hotel thong xanh", ["800,000", "0"]),

@@ -223,7 +223,8 @@ def test_each_of_six_hundred_providers_gets_its_own_price_level(make_sources):
         listings=[tables.listing("1", key, "Sen", crawled_at=tables.at(5 if key[1] else 20)) for key in keys],
         prices=[tables.price(key, 1e5 * (1 + key[0] % 7)) for key in keys],
     )
-    typical, fair = np.array(rows_of(listings.fair_prices(sources, LAST_FORTNIGHT), "typical_price", "fair_price")).T
+    estimates = listings.fair_prices(sources, LAST_FORTNIGHT)
+    typical, fair = np.array(rows_of(estimates, "typical_price", "fair_price")).T
     assert len(fair) == 600
     np.testing.assert_allclose(fair, typical, rtol=0.01)
 
@@ -238,7 +239,8 @@ def test_forecasts_stay_finite_and_positive_at_the_ends_of_a_double(make_sources
 def test_mined_rules_change_whole_words_only(spark):
     rules = {"so": "", "ks": "hotel", "ks mini": "mini hotel"}
     names = spark.sql("VALUES ('KS Resort so 5'), ('So Sen ks mini'), (NULL) AS names(name)")
-    assert rows_of(names, name_key("name", word_rules=rules)) == [(None,), ("hotel resort 5",), ("sen mini hotel",)]
+    keys = rows_of(names, name_key("name", word_rules=rules))
+    assert keys == [(None,), ("hotel resort 5",), ("sen mini hotel",)]
 
 
 def test_rules_mined_from_earlier_verdicts_add_true_links_among_later_ones(spark, data_dir):
@@ -263,4 +265,5 @@ def test_each_mined_phrase_has_one_rule_and_none_undoes_a_built_in_one(make_sour
         listings=[tables.listing("1", (1, n), f"{listed} Hoa Sen") for n, (_, listed) in pairs],
         match_labels=[tables.label(n, str(n), (1, n), True) for n, _ in pairs],
     )
-    assert rows_of(rewrite_rules(sources)) == [("noise", "moi", "", 3, 1.0), ("synonym", "ks", "hotel", 3, 1.0)]
+    expected = [("noise", "moi", "", 3, 1.0), ("synonym", "ks", "hotel", 3, 1.0)]
+    assert rows_of(rewrite_rules(sources)) == expected

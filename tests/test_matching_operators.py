@@ -139,12 +139,13 @@ def test_one_to_one_links_are_the_same_when_no_component_counts_as_small(spark,
 
 def test_nearest_neighbours_equal_a_full_search_with_ties_and_hot_points(spark, as_if_huge):
     chance = random.Random(6)
-    points = [[float(chance.randrange(3)), chance.random() ** 8, chance.choice([0, 1e-7, 0.5, 900.0])] for _ in range(400)]
+    heights = [0, 1e-7, 0.5, 900]
+    points = [[chance.randrange(3), chance.random() ** 8, chance.choice(heights)] for _ in range(400)]
     points = [[float(value) for value in point] for point in points + [[1, 1, 1]] * 200]
     rows = [(n, int(n < 4), min(chance.randrange(30), 9), point) for n, point in enumerate(points)]
     expected = []
     for number, area, kin, point in rows:
-        others = ((dist(point, there), n) for n, place, family, there in rows if place == area and family != kin)
+        others = ((dist(point, row[3]), row[0]) for row in rows if row[1] == area and row[2] != kin)
         nearest = sorted(others, key=lambda other: (round(other[0], 6), other[1]))[:3]
         expected += [(number, position, n) for position, (_, n) in enumerate(nearest, 1)]
     (frame,) = materialize_all(spark.createDataFrame(rows, "id int, area int, kin int, point array<double>"))

@@ -7,7 +7,7 @@ import pytest
 from stayweave import specs
 from stayweave.registry import all_queries
 from tests import tables
-from tests.support import assert_same_table, database_over, plan_of
+from tests.support import assert_same_table, database_over, plan_of, recorded_writes
 
 QUERIES = all_queries()
 SPECIFIED = sorted(set(QUERIES) & set(specs.names()))
@@ -26,7 +26,13 @@ def expected(name, folder):
 
 
 @pytest.fixture(scope="module")
-def results(spark, odd_dir, request):
+def written():
+    with recorded_writes() as frames:
+        yield frames
+
+
+@pytest.fixture(scope="module")
+def results(spark, odd_dir, written, request):
     """The selected queries, run side by side because each leaves most cores idle."""
     selected = [item for item in request.session.items if "results" in item.fixturenames]
     with ThreadPoolExecutor(6) as pool:
@@ -42,23 +48,37 @@ def test_query_meets_its_specification(results, odd_dir, name):
     assert [node for node in UNWANTED if node in plan] == []
 
 
+def test_no_table_that_those_queries_stored_had_an_unwanted_plan(written):
+    with ThreadPoolExecutor(6) as pool:
+        plans = list(pool.map(plan_of, written))
+    assert [plan for plan in plans if any(node in plan for node in UNWANTED)] == []
+
+
 def check_together(spark, names, folder):
     with ThreadPoolExecutor(6) as pool:
         for name, (rows, _) in zip(names, pool.map(lambda name: run(spark, name, folder), names)):
             assert_same_table(rows, expected(name, folder))
 
 
-def test_salted_and_sliced_plans_give_the_same_results(spark, odd_dir, as_if_huge):
-    names = [
-        "build_catalog",
-        "match_listings_to_masters",
-        "listing_history",
-        "market_price_summary",
-        "price_outliers",
-        "value_frontier",
-        "validate_sources",
-    ]
-    check_together(spark, names, odd_dir)
+# Between them these reach each salted join and sliced scan of the specified queries.
+SALTED_OR_SLICED = {
+    "catalog": """build_catalog collect_offers update_catalog_incrementally apply_match_verdicts
+        merge_duplicate_masters listing_history join_prices""",
+    "matching": """match_listings_to_masters match_names_by_edit_distance match_by_street_address
+        approx_similar_names best_master_per_listing assign_one_to_one cluster_hotel_records
+        match_rule_accuracy learn_name_rewrite_rules""",
+    "prices and quality": """market_price_summary price_outliers value_frontier validate_sources
+        listing_funnel stale_offers suggest_locality_aliases attribute_conflicts complete_master_records
+        consensus_star_ratings""",
+    "search": """search_batch search_by_hotel_name recommend_similar_hotels empty_search_report
+        hotel_impressions price_at_search_time""",
+    "streams": "stream_listing_links stream_first_price_after_crawl stream_search_sessions",
+}
+
+
+@pytest.mark.parametrize("subject", SALTED_OR_SLICED)
+def test_salted_and_sliced_plans_give_the_same_results(spark, odd_dir, as_if_huge, subject):
+    check_together(spark, SALTED_OR_SLICED[subject].split(), odd_dir)
 
 
 def test_empty_tables_give_empty_results_or_zero_counts(spark, tmp_path):

@@ -144,7 +144,8 @@ def test_a_replay_delivers_every_row_once_and_some_of_them_late(spark, odd_dir,
 def test_a_file_without_a_column_stops_the_stream_and_state_is_in_rocksdb(spark, store, tmp_path):
     inbox, prices = tmp_path / "inbox", tables.as_arrow("prices", [price((1, 1), 500.0), price((1, 2), None)])
     inbox.mkdir()
-    job = crawls.keep_latest_prices(read_stream(spark, str(inbox), "prices"), store).trigger(availableNow=True)
+    stream = read_stream(spark, str(inbox), "prices")
+    job = crawls.keep_latest_prices(stream, store).trigger(availableNow=True)
     pq.write_table(prices, inbox / "whole.parquet")
     running = job.start()
     running.awaitTermination()
