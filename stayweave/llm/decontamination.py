@@ -46,7 +46,7 @@ class Matching:
     appear whole, and a long quotation counts however long the item is.
 
     A gram is a seed unless more than ``common_items`` items have it, or it occurs by chance more than
-    ``common_rate`` times per word of the corpus. Hits that adjoin another are not put down to chance, so
+    ``common_rate`` times per word of the corpus. Hits close to another one are not put down to chance, so
     an item is found even if it has leaked everywhere. The rarest quarter of an item's grams always seed.
     """
 
@@ -179,7 +179,8 @@ def _words_and_grams(texts: pa.Array, length: int) -> pa.StructArray:
 def _sightings(texts: pa.Array, length: int, grams: BitFilter) -> pa.StructArray:
     words = _plain_words(texts)
     owners, firsts, found = _grams(words, length, grams)
-    alone = (np.diff(firsts, prepend=-2) != 1) & (np.diff(firsts, append=-2) != 1)
+    apart = np.diff(firsts, prepend=-np.inf, append=np.inf) > 2 * length
+    alone = apart[:-1] & apart[1:]
     return structs(n_words=words.counts, hits=lists(structs(gram=found, alone=alone), owners, len(texts)))
 
 

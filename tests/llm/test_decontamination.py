@@ -46,7 +46,7 @@ def test_edited_and_mass_copied_items_are_found_and_stock_phrases_are_not(spark)
         items[12] + prose(51, 300) + items[3] + items[4],
         items[12][:4] + around,
         *(prose(100 + n, 9) + STOCK_PHRASE + prose(200 + n, 9) for n in range(30)),
-        *(prose(300 + n, 9) + edited(items[1], [9]) for n in range(30)),
+        *(prose(300 + n, 9) + edited(items[1], range(3, 99, 4)) for n in range(30)),
     ]
     benchmark = table(spark, enumerate(map(text, items)), ITEMS)
     leaks = dict(rows_of(find_leaks(table(spark, enumerate(map(text, texts))), benchmark)))
