@@ -33,12 +33,12 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document with pseudonyms in its text, and with ``n_chars``, if it has that, up to date."""
-    replaced = pseudonymise(docs, configured_key())
+    """Every document with pseudonyms in its text. Any ``n_chars`` changes by as much as the text does."""
     if "n_chars" not in docs.columns:
-        return replaced
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return replaced.withColumn("n_chars", F.coalesce(length, "n_chars"))
+        return pseudonymise(docs, configured_key())
+    length = F.zeroifnull(F.length("text"))
+    replaced = pseudonymise(docs.withColumn("n_chars", F.col("n_chars") - length), configured_key())
+    return replaced.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

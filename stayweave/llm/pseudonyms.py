@@ -168,8 +168,8 @@ def _permute_values(
     if not cipher.key or not kinds or set(kinds) - KINDS.keys():
         raise ValueError(f"a key and some of the kinds {', '.join(KINDS)} are needed")
     choices = "|".join(f"(?P<{kind}>{KINDS[kind][0]})" for kind in KINDS if kind in kinds)
-    # A value is no part of a longer word, but a date may run on into a time of day.
-    pattern = re.compile(rf"(?<![A-Za-z\d])(?:{choices})(?:(?![A-Za-z\d])|(?=T\d\d:))", re.ASCII)
+    # A value is no part of a longer code, but may run on into a word, and a date into a time of day.
+    pattern = re.compile(rf"(?<![A-Za-z\d])(?:{choices})(?:(?![A-Za-z]*+\d)|(?=T\d\d:))", re.ASCII)
 
     def rewritten(texts: pa.Array) -> pa.StructArray:
         results = [_rewrite(text, pattern, cipher) for text in texts.to_pylist()]

@@ -71,7 +71,7 @@ def test_equal_values_stay_linked_however_they_are_written(images):
 
 
 def test_odd_rows_pass_through_and_only_the_key_restores_the_rest(spark):
-    private = text(prose(1, 100_000), [" and ".join(VALUES)])
+    private = text(prose(1, 100_000), [" and ".join(VALUES), "4111111111111111expires"])
     endless = "x" * 10**5 + "@" + "1" * 10**5
     rows = [(1, None), (2, ""), (3, CLEAN), (4, private), (4, private), (None, endless)]
     documents = table(spark, rows)
