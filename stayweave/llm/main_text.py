@@ -9,6 +9,7 @@ Density cannot tell an article from a long notice or comment, so what the markup
 such is removed first, and a declared article bounds the search.
 """
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from math import e, log
@@ -21,11 +22,10 @@ from stayweave.llm.page_tree import Node, parse_page
 
 # The elements, and the words in ids, classes and roles, that mark what surrounds an article.
 _SURROUNDING_TAGS = frozenset("aside dialog footer menu nav".split())
-_SURROUNDING_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts alert breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus footer menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies reply share sidebar "
-    "social sponsor sponsored subscribe widget".split()
+_SURROUNDING_NAME = re.compile(
+    "ads?|ad(box|slot|unit)|alert|complementary|consent|contentinfo|copyright|dialog|disqus|foot|modal|"
+    ".*nav|nav(bar|igation)|notice|pagination|popup|promo|related|replies|reply|share|side|social|"
+    "subscribe|widget|.*(advert|breadcrumb|comment(?!ary)|cookie|footer|menu|newsletter|sidebar|sponsor).*"
 )
 # These mark the head of the site, unless they lie within the article and head that.
 _HEADER_NAMES = frozenset("banner header masthead topbar".split())
@@ -96,7 +96,8 @@ def composite_density(node: Node, body: Node) -> float:
 
 def _without_surroundings(nodes: list[Node]) -> list[Node]:
     """Remove the subtrees that declare themselves as something else than the article."""
-    holds, in_article = defaultdict(set), {*_within(nodes, "article", False), *_within(nodes, "main", False)}
+    in_article, in_main = (set(_within(nodes, tag, filled=False)) for tag in ("article", "main"))
+    holds = defaultdict(set)
     for node in reversed(nodes[1:]):
         if node in holds:
             holds[node.parent] |= holds[node]
@@ -107,12 +108,13 @@ def _without_surroundings(nodes: list[Node]) -> list[Node]:
         if node.tag in _SURROUNDING_TAGS:
             return False
         if node.tag == "header" or node.names & _HEADER_NAMES:
-            heads_article = node in in_article or bool(node.names & _ARTICLE_NAMES)
+            heads_article = node in in_article or node in in_main or bool(node.names & _ARTICLE_NAMES)
             return "main" in holds[node] or heads_article and "h1" in holds[node]
         # A form or a misleading class may wrap the whole page.
-        if node.tag == "form" or node.names & _SURROUNDING_NAMES:
+        if node.tag == "form" or any(map(_SURROUNDING_NAME.fullmatch, node.names)):
             return node.tag == "main" or "main" in holds[node] or holds[node] >= {"h1", "p"}
-        return True
+        # An article within an article is how HTML marks a comment.
+        return node.tag != "article" or node.parent not in in_article or "h1" in holds[node]
 
     return _pruned(nodes[0], belongs)
 
@@ -162,7 +164,7 @@ def _markup(node: Node) -> tuple:
 
 
 def _within(nodes: list[Node], tag: str, filled: bool = True) -> list[Node]:
-    """The elements with this tag or role, by default only those with plain text, and all within them."""
+    """The elements with this tag, by default only those with plain text, and all within them."""
     inside = {}
     for node in nodes:
         if node.parent in inside or node.tag == tag and (not filled or node.n_chars > node.n_link_chars):

@@ -27,6 +27,8 @@ LAYOUTS = [
     "<form><label>Mail</label><input></form><section id=readerComments>{comments}</section></article>",
     "<div>{menu}</div><div><div>{article}</div><div><h3>More</h3>{menu}</div></div><div>{notice}</div>",
     "<div class=x1>{menu}</div><div class=x2>{article}</div><div class=x3>{comments}</div>",
+    "<div id=topnav>{notice}</div><article>{article}<article>{comments}</article></article>",
+    "<div>{article}<div class=cookiebar>{notice}</div></div>",
     "<table><tr><td>{menu}<td>{article}<tr><td>{notice}</table>",
     "<form><div class='page has-sidebar'>{menu}<div>{article}</div></div></form>",
     "{menu}<div>{title}<section>{opening}</section><blockquote>{ending}</blockquote>{menu}</div>",
