@@ -30,7 +30,7 @@ def prepare(sources: Sources, store: Store, run: int | None = None) -> None:
     sources.require(*SOURCE_TABLES, "locality_aliases")
     tables = [
         (CLEAN_LISTINGS, lambda: stamped(enrich.clean_listings(sources), run)),
-        (CLEAN_MASTERS, lambda: sources.masters.where("province_id IS NOT NULL")),
+        (CLEAN_MASTERS, lambda: clean_masters(sources)),
         (SERVICE_SCORES, lambda: service_table(sources)),
         (PROVINCE_DIM, lambda: enrich.province_names(sources.provinces)),
         (PROVIDER_DIM, lambda: enrich.provider_names(sources.providers)),
@@ -43,6 +43,11 @@ def prepare(sources: Sources, store: Store, run: int | None = None) -> None:
     run_together(store.spark, *(partial(upsert, *table) for table in tables))
 
 
+def clean_masters(sources: Sources) -> DataFrame:
+    """The masters that name a province, without which they can never be matched."""
+    return sources.masters.where("province_id IS NOT NULL")
+
+
 def stamped(rows: DataFrame, run: int | None) -> DataFrame:
     """Add ``last_run``, which shows later which rows a refresh no longer produces."""
     return rows.withColumn("last_run", F.lit(run).cast("int"))

@@ -7,7 +7,7 @@ from stayweave.functions import keys, scores, text
 from stayweave.functions.formats import price_text
 from stayweave.plans.cutoffs import LAST_FORTNIGHT
 from stayweave.plans.prepare import enrich, locate, service
-from stayweave.plans.prepare.job import CLEAN_MASTERS, prepare
+from stayweave.plans.prepare.job import CLEAN_MASTERS, clean_masters
 from stayweave.plans.prepare.queries import score_listings
 from stayweave.sources.raw import Sources
 from stayweave.sources.schemas import LISTING_KEY
@@ -172,9 +172,8 @@ def keyed_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """The clean masters, as the match job reads them from the store."""
-    store = Store.temporary(spark)
-    prepare(Sources.from_files(spark, source_dir), store)
-    return store[CLEAN_MASTERS].read()
+    masters = clean_masters(Sources.from_files(spark, source_dir))
+    return Store.temporary(spark)[CLEAN_MASTERS].upsert(masters).read()
 
 
 def _addresses(spark: SparkSession, source_dir: str) -> DataFrame:
