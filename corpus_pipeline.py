@@ -3,17 +3,21 @@
 Junk goes first, so that no good document is dropped in favour of a junk copy. Copies and benchmark leaks
 are found before pseudonyms change any word. Every stage but the last keeps the columns of its input, and
 each is written as Parquet before the next reads it, so a lost executor costs part of one stage at most.
+
+All stages read whole texts, treat a null text like an empty one, accept null ids, pass further columns
+through whatever their names, and give no rows for none. Repeated rows stay until the second stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayweave.llm.corpus import read_table, stored, training_labels
+from stayweave.llm.corpus import read_table, training_labels
 from stayweave.llm.decontamination import drop_contaminated
 from stayweave.llm.near_duplicates import drop_near_duplicates
 from stayweave.llm.pseudonyms import configured_key, pseudonymise
 from stayweave.llm.quality import QualityClassifier
 from stayweave.llm.tokens import encode
+from stayweave.sources.scratch import scratch_location, scratch_scope
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,6 +62,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder that also has ``labels`` and ``benchmark``."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_location(spark, name).uri
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs

@@ -28,6 +28,8 @@ class QualityClassifier:
 
         Nothing is sampled. The share of good documents is estimated unless ``prior`` gives it. Null,
         repeated and unknown ids in ``trusted`` have no effect; with no known one, all scores are 0.5.
+        Documents without an id count as unlabelled, repeated ones count each time, and no column but the
+        ``text`` enters a score.
         """
         measured = documents.select("doc_id", ratios(rule_counts("text")).alias("ratios"))
         marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
@@ -45,7 +47,7 @@ class QualityClassifier:
         return self.model.probability(_standardised(ratios(rule_counts(text)), self.centres, self.scales))
 
     def keep_good(self, documents: DataFrame) -> DataFrame:
-        """The rows that score 0.5 or more, with all their columns and repeats."""
+        """The rows that score 0.5 or more, with all their columns and repeats; none if there are none."""
         return documents.where(self.score("text") >= 0.5)
 
 

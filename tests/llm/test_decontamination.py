@@ -1,7 +1,7 @@
 """Edited copies of made-up benchmark items, against aligning every document with every item."""
 
 import numpy as np
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from stayweave.llm.alignment import GAP, MATCH, MISMATCH, align
@@ -23,7 +23,6 @@ def full_table_score(item, passage):
     return best
 
 
-@settings(deadline=None, database=None)
 @given(*[st.lists(st.integers(0, 3), max_size=25)] * 2, st.integers(1, 20))
 def test_alignment_equals_the_full_table(item, passage, min_score):
     found, score = align(np.array(item), np.array(passage), min_score), full_table_score(item, passage)

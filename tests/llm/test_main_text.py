@@ -1,7 +1,7 @@
 """Main text from made-up pages in several layouts."""
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from stayweave.llm.main_text import extract_main_text, main_text
@@ -61,7 +61,6 @@ def test_blocks_references_and_broken_markup(html, expected):
     assert main_text(html) == expected
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.sampled_from(TAG_FORMS), st.sampled_from(TAG_NAMES))))
 def test_any_soup_of_tags_gives_trimmed_blocks(tags):
     blocks = main_text("".join(form.format(name) for form, name in tags)).split("\n\n")

@@ -77,6 +77,7 @@ def test_odd_rows_pass_through_and_only_the_key_restores_the_rest(spark):
     documents = table(spark, rows)
     replaced = pseudonymise(documents, KEY)
     assert replaced.columns == documents.columns and "Exchange" not in plan_of(replaced)
+    assert pseudonymise(documents.limit(0), KEY).isEmpty()
     changed = [row for row in rows_of(replaced, "doc_id", "text") if row not in rows]
     assert [doc_id for doc_id, _ in changed] == [4, 4] and not any(value in changed[0][1] for value in VALUES)
     assert rows_of(restore(replaced, KEY)) == rows_of(documents) != rows_of(restore(replaced, b"another key"))

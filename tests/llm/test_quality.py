@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -31,7 +31,6 @@ def documents(spark):
     return table(spark, [*enumerate(map(text, texts)), *ODD_ROWS])
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.none() | st.lists(st.sampled_from(PIECES)).map("".join)))
 def test_counts_equal_a_plain_count(texts):
     for value, counts in zip(texts, rule_statistics._count(pa.array(texts, pa.string())).to_pylist()):

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from stayweave.llm import batches
@@ -94,7 +94,6 @@ def test_a_minimiser_must_fit_in_a_window():
         Sampling(window=10)
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.none() | st.text("ab \n\x0c\0é ", max_size=90) | st.text("ab", min_size=30)))
 def test_words_and_their_hashes_agree_with_a_plain_split(texts):
     words, expected = Words(pa.array(texts, pa.string())), [split(value) for value in texts]

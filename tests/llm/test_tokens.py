@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
@@ -29,7 +29,6 @@ def both(model):
     return Transducer(model), SentencePieceProcessor(model_proto=model)
 
 
-@settings(deadline=None, database=None)
 @given(texts=TEXTS)
 def test_ids_and_their_text_equal_those_of_the_library(both, texts):
     transducer, library = both
@@ -70,7 +69,7 @@ def test_odd_rows_come_back_whole_without_a_shuffle(spark, both):
     texts = [None, "", " ", "<s> twice", "<s> twice", " " * 3000, text(prose(1, 300_000)), "a\0\r\n𠀀", "a▁b"]
     documents = table(spark, [(None, value) for value in texts]).withColumnRenamed("count", "token_ids")
     encoded = encode(documents, verify=True)
-    assert "Exchange" not in plan_of(encoded)
+    assert "Exchange" not in plan_of(encoded) and encode(documents.limit(0)).isEmpty()
     rows = encoded.collect()
     assert sorted(str(row.text) for row in rows) == sorted(map(str, texts))
     for row in rows:
