@@ -82,8 +82,12 @@ class IsolationForest:
 
         Counting equal points once keeps a large group of copies from passing as normal.
         """
-        distinct = points.toDF("point").distinct()
-        drawn = distinct.orderBy(F.xxhash64("point")).limit(n_trees * sample_size).collect()
+        points, n_wanted = points.toDF("point"), n_trees * sample_size
+        draw = F.pmod(F.xxhash64("point"), F.lit(2**52)) / 2**52
+        n_distinct = points.agg(F.approx_count_distinct(draw)).first()[0]
+        # Without this thinning, every task would send back a whole sample of its own.
+        likely = points.where(draw * n_distinct < 1.2 * n_wanted).distinct()
+        drawn = likely.orderBy(draw).limit(n_wanted).collect()
         sample = np.reshape([row.point for row in drawn], (-1, n_features))
         return cls.grow(sample, n_trees, sample_size)
 
