@@ -27,8 +27,8 @@ def encode(documents: DataFrame, model_path: str | None = None, verify: bool = F
     """Add each whole text's ``token_ids`` and ``n_tokens`` to its row.
 
     With ``verify``, ``round_trip`` says whether the ids decode to the text. It is false only where the
-    normaliser loses something, as for U+2581, the mark that stands for a space. The model defaults to
-    ``DEFAULT_MODEL`` in the folder that the environment variable TOKENIZER_DIR names.
+    normaliser loses something: by a character rule, or at U+2581, the mark that stands for a space. The
+    model defaults to ``DEFAULT_MODEL`` in the folder that the environment variable TOKENIZER_DIR names.
 
     A null text has null ids and an empty text none; both count 0 and pass the round trip. Repeated rows
     repeat, columns with these names are replaced, and an empty table gives an empty one.

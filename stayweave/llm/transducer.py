@@ -10,8 +10,10 @@ A unigram piece weighs its negative log probability. BPE scores are merge ranks,
 nothing. But a sequence is the one that merging gives exactly if each two neighbours are what merging
 gives for their own text (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023). So there
 an arc weighs infinity, the semiring's zero, after a piece that it cannot follow, and one path remains.
+A user-defined symbol, such as a chat marker, is one arc that no other crosses.
 """
 
+import re
 from functools import lru_cache
 from itertools import pairwise
 
@@ -21,8 +23,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
+from stayweave.llm.normaliser import SPACE_MARK, Normaliser, longest_of
+
 _Kind = ModelProto.SentencePiece
-_SPACE_MARK = "\u2581"
 _FALLBACK_WEIGHT = 1e4
 _CACHED_PAIRS = 2**18
 
@@ -36,9 +39,8 @@ class Transducer:
     def __init__(self, serialised_model: bytes):
         model = ModelProto.FromString(serialised_model)
         _check_supported(model)
-        self._normaliser = model.normalizer_spec
         self._by_merges = model.trainer_spec.model_type == TrainerSpec.BPE
-        self._spellings = [piece.piece.replace(_SPACE_MARK, " ") for piece in model.pieces]
+        self._spellings = [piece.piece.replace(SPACE_MARK, " ") for piece in model.pieces]
         kinds = np.array([piece.type for piece in model.pieces])
         scores = np.array([piece.score for piece in model.pieces])
         self._is_piece, self._byte_ids = kinds == _Kind.NORMAL, np.flatnonzero(kinds == _Kind.BYTE)
@@ -47,7 +49,14 @@ class Transducer:
         self._ranks = {self._spellings[number]: -float(scores[number]) for number in piece_ids}
         self._may_follow = lru_cache(_CACHED_PAIRS)(self._survives_merging)
 
-        surfaces = {number: self._spellings[number].encode() for number in piece_ids}
+        symbol_ids = np.flatnonzero(kinds == _Kind.USER_DEFINED).tolist()
+        self._weights[symbol_ids] = 0.0
+        symbols = [self._spellings[number] for number in symbol_ids]
+        self._symbols = re.compile(longest_of(symbols)) if symbols else None
+        protected = [model.pieces[number].piece for number in symbol_ids]
+        self._normaliser = Normaliser(model.normalizer_spec, protected)
+
+        surfaces = {number: self._spellings[number].encode() for number in piece_ids + symbol_ids}
         self._compile_lexicon(surfaces)
         surfaces |= {number: bytes([byte]) for byte, number in enumerate(self._byte_ids)}
         surfaces[model.trainer_spec.unk_id] = model.trainer_spec.unk_surface.encode()
@@ -55,7 +64,7 @@ class Transducer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; null for null."""
-        segments, first_segments = self._segments(self._normalise(texts.fill_null("")))
+        segments, first_segments = self._segments(self._normaliser.apply(texts))
         distinct = segments.dictionary_encode()
         paths = self._shortest_paths(distinct.dictionary).take(distinct.indices)
         offsets = paths.offsets.take(first_segments)
@@ -65,8 +74,10 @@ class Transducer:
         """The inverse transduction. Null ids give nothing, and bytes that are no text give U+FFFD."""
         surfaces = self._surfaces.take(ids.flatten()).fill_null(b"")
         offsets = np.cumulative_sum(ids.value_lengths().fill_null(0).to_numpy(), include_initial=True)
+        prefix = self._normaliser.prefix
+        if self._normaliser.squeezes:
+            surfaces, prefix = _without_leading_blanks(surfaces, offsets), " "
         spelled = pa.ListArray.from_arrays(offsets.astype(np.int32), surfaces, mask=ids.is_null())
-        prefix = " " if self._normaliser.add_dummy_prefix else ""
         texts = [
             None if text is None else text.decode(errors="replace").removeprefix(prefix)
             for text in pc.binary_join(spelled, b"").to_pylist()
@@ -88,13 +99,6 @@ class Transducer:
         self._outputs = np.full(len(arcs) + 1, -1, np.int32)
         self._outputs[list(finals)] = list(finals.values())
 
-    def _normalise(self, texts: pa.Array) -> list[bytes]:
-        if self._normaliser.remove_extra_whitespaces:
-            texts = pc.replace_substring_regex(texts, "^ +| +$|( ) +", r"\1")
-        prefix = b" " if self._normaliser.add_dummy_prefix else b""
-        raw = texts.cast(pa.large_binary()).to_pylist()
-        return [text and prefix + text.replace(_SPACE_MARK.encode(), b" ") for text in raw]
-
     def _segments(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
         """Cut between bytes that no piece joins, since every path is at the start state there.
 
@@ -105,6 +109,11 @@ class Transducer:
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self._joinable[data[:-1], data[1:]]
         is_cut[text_starts] = True
+        for origin, text in zip(text_starts, texts) if self._symbols else ():
+            for symbol in self._symbols.finditer(text):
+                start, stop = origin + symbol.start(), origin + symbol.end()
+                is_cut[start:stop] = False
+                is_cut[start] = is_cut[stop] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers), cuts.searchsorted(text_starts)
@@ -182,13 +191,24 @@ class Transducer:
         return parts == [left, right]
 
 
+def _without_leading_blanks(surfaces: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """Empty the lone spaces with which each sequence begins."""
+    blank = pc.is_in(surfaces, pa.array([b"", b" "])).to_numpy(zero_copy_only=False)
+    n_filled = np.cumulative_sum(~blank, include_initial=True)
+    return pc.if_else(n_filled[1:] == np.repeat(n_filled[offsets[:-1]], np.diff(offsets)), b"", surfaces)
+
+
 def _check_supported(model: ModelProto) -> None:
+    kinds = {piece.type for piece in model.pieces}
+    by_merges = model.trainer_spec.model_type == TrainerSpec.BPE
     needs = {
         "byte fallback": model.trainer_spec.byte_fallback,
         "the unigram or BPE type": model.trainer_spec.model_type in (TrainerSpec.UNIGRAM, TrainerSpec.BPE),
         "spaces before words": not model.trainer_spec.treat_whitespace_as_suffix,
-        "no character map": not model.normalizer_spec.precompiled_charsmap,
-        "no user-defined pieces": all(piece.type != _Kind.USER_DEFINED for piece in model.pieces),
+        "a mark for spaces": model.normalizer_spec.escape_whitespaces,
+        "no rules for decoding": not model.denormalizer_spec.precompiled_charsmap,
+        "the BPE type for user-defined symbols": by_merges or _Kind.USER_DEFINED not in kinds,
+        "the unigram type for unused pieces": not by_merges or _Kind.UNUSED not in kinds,
     }
     if unmet := [need for need, met in needs.items() if not met]:
         raise ValueError(f"the SentencePiece model must have {' and '.join(unmet)}")

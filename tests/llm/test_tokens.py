@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from stayweave.llm.tokens import DEFAULT_MODEL, decode, encode
@@ -18,6 +18,11 @@ from tests.support import plan_of, rows_of
 UNBROKEN = st.text("aest ", min_size=70, max_size=200).map(lambda value: value.replace(" ", "in"))
 TEXTS = st.lists(st.text(max_size=40) | st.text("aeinst  \n.é▁日本😀1", max_size=60) | UNBROKEN, max_size=5)
 
+# Made-up markers: one begins another, two overlap, and the character rules would rewrite most of them.
+SYMBOLS = ["<Turn>", "<Turn>Ａ", "\n\n", "aeaA", "Aea", "▁▁▁ﬁ", f"<{'Long' * 20}>"]
+REWRITTEN = [*"aeAＡﬁ①½¨İß㍿ｶﾞ\u0301\u0323\u1100\u1161\u11a8\u200b\u3000\0\x01\t\n ▁", "  ", "the", *SYMBOLS]
+UNNORMALISED = st.lists(st.lists(st.sampled_from(REWRITTEN), max_size=30).map("".join), max_size=5)
+
 
 @pytest.fixture(scope="module")
 def model():
@@ -37,6 +42,32 @@ def test_ids_and_their_text_equal_those_of_the_library(both, texts):
     assert transducer.decode(ids).to_pylist() == list(map(library.decode, ids.to_pylist()))
 
 
+@pytest.fixture(
+    scope="module",
+    params=[("nmt_nfkc", True, []), ("nfkc", False, SYMBOLS), ("nmt_nfkc_cf", True, SYMBOLS)],
+    ids=lambda variant: variant[0],
+)
+def both_with_rules(model, request):
+    rules, squeezes, symbols = request.param
+    changed = ModelProto.FromString(model)
+    holder = ModelProto.FromString(SentencePieceNormalizer(rule_name=rules).serialized_model_proto())
+    changed.normalizer_spec.precompiled_charsmap = holder.normalizer_spec.precompiled_charsmap
+    changed.normalizer_spec.remove_extra_whitespaces = squeezes
+    for symbol in symbols:
+        changed.pieces.add(piece=symbol, type=ModelProto.SentencePiece.USER_DEFINED)
+    serialised = changed.SerializeToString()
+    return Transducer(serialised), SentencePieceProcessor(model_proto=serialised)
+
+
+@given(texts=UNNORMALISED | TEXTS)
+def test_character_rules_and_user_defined_symbols_work_as_in_the_library(both_with_rules, texts):
+    transducer, library = both_with_rules
+    assert library.encode("ﬁ①") == library.encode("fi1")
+    ids = transducer.encode(pa.array(texts, pa.string()))
+    assert ids.to_pylist() == list(map(library.encode, texts))
+    assert transducer.decode(ids).to_pylist() == list(map(library.decode, ids.to_pylist()))
+
+
 def test_a_unigram_model_takes_the_likeliest_path_and_squeezes_spaces(model):
     # The pieces and their scores are made up for this test.
     unigram = ModelProto.FromString(model)
