@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Collection
 from datetime import date
+from ipaddress import IPv6Address, IPv6Network
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from uuid import uuid4
 
@@ -27,6 +28,30 @@ KEY_VARIABLE = "STAYWEAVE_PSEUDONYM_KEY"
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _SSN_AREAS = [area for area in range(1, 900) if area != 666]
 _TO_LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
+_PUBLIC_IPV6 = IPv6Network("2000::/3")
+_MONTHS = "January February March April May June July August September October November December".split()
+
+# The countries whose IBANs have each length. In one written in groups, nothing else shows where it ends.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 def _email(value: str, cipher: Feistel) -> str:
@@ -92,24 +117,45 @@ def _ipv4(value: str, cipher: Feistel) -> str | None:
     return ".".join(map(str, cipher.digits([int(part) for part in parts], [256] * 4, "ipv4")))
 
 
+def _ipv6(value: str, cipher: Feistel) -> str | None:
+    """Gives another public address, in its shortest spelling."""
+    try:
+        number = int(IPv6Address(value)) - int(_PUBLIC_IPV6[0])
+    except ValueError:
+        return None
+    return str(_PUBLIC_IPV6[cipher.number(number, _PUBLIC_IPV6.num_addresses, "ipv6")])
+
+
 def _date(value: str, cipher: Feistel) -> str | None:
-    """A date that ends in its year is read with the day first, and failing that with the month first.
+    """Digits that end in their year are read with the day first, and failing that with the month first.
 
     The second kind is permuted within itself, so that a pseudonym is read in the same order again.
     """
-    year_first = value[:4].isdigit()
-    mark = value[4 if year_first else 2]
-    year, month, day = map(int, value.split(mark)[:: 1 if year_first else -1])
-    month_first = not year_first and month > 12
+    parts = re.split(r"(\W+)", value)
+    order = _date_order(*parts[:3:2])
+    written = dict(zip(order, parts[::2]))
+    named = written["month"] in _MONTHS
+    month = _MONTHS.index(written["month"]) + 1 if named else int(written["month"])
     try:
-        number = _DAYS.index(date(year, *((day, month) if month_first else (month, day))).toordinal())
+        number = _DAYS.index(date(int(written["year"]), month, int(written["day"])).toordinal())
     except ValueError:
         return None
     number = cipher.number(number, len(_DAYS), "date")
-    while month_first and date.fromordinal(_DAYS[number]).day <= 12:
+    while order[0] == "month" and not named and date.fromordinal(_DAYS[number]).day <= 12:
         number = cipher.number(number, len(_DAYS), "date")
-    layout = "%Y %m %d" if year_first else "%m %d %Y" if month_first else "%d %m %Y"
-    return date.fromordinal(_DAYS[number]).strftime(layout.replace(" ", mark))
+    image = date.fromordinal(_DAYS[number])
+    padded = written["day"][0] == "0" if named else min(map(len, written.values())) > 1
+    fields = {name: str(getattr(image, name)).zfill(2 if padded else 1) for name in order}
+    if named:
+        fields["month"] = _MONTHS[image.month - 1]
+    parts[::2] = fields.values()
+    return "".join(parts)
+
+
+def _date_order(first: str, second: str) -> tuple[str, str, str]:
+    if first in _MONTHS or second.isdigit() and len(first) < 4 and int(second) > 12:
+        return "month", "day", "year"
+    return ("year", "month", "day") if len(first) == 4 else ("day", "month", "year")
 
 
 def _digits_of(value: str) -> str:
@@ -122,14 +168,32 @@ def _laid_out(symbols: str, layout: str) -> str:
     return "".join(next(remaining) if char in ascii_letters + digits else char for char in layout)
 
 
+def _grouped_iban(length: int, countries: str) -> str:
+    last_group = rf" [A-Z\d]{{{length % 4}}}" if length % 4 else ""
+    return rf"(?:{countries.replace(' ', '|')})\d\d(?: [A-Z\d]{{4}}){{{length // 4 - 1}}}{last_group}"
+
+
+_IBANS = (
+    *(_grouped_iban(length, countries) for length, countries in _IBAN_COUNTRIES.items()),
+    r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?)",
+)
+_DATES = (
+    r"\d{4}(?:-\d\d-|/\d\d/)\d\d",
+    r"\d\d(?:-\d\d-|/\d\d/|\.\d\d\.)\d{4}",
+    r"(?<!\d[./])\d\d?(?:/\d\d?/|\.\d\d?\.)\d{4}",
+    rf"\d\d? (?:{'|'.join(_MONTHS)}) \d{{4}}",
+    rf"(?=[A-Z])(?:{'|'.join(_MONTHS)}) \d\d?,? \d{{4}}",
+)
+
 # Each kind's pattern, and the function that gives a valid value's pseudonym. Earlier kinds go first.
 KINDS = {
     "email": (r"(?u:\w[\w.%+-]{0,63}+@(?:[\w-]{1,63}\.){1,8})[A-Za-z]{2,24}", _email),
-    "iban": (r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?)", _iban),
+    "iban": (rf"(?=[A-Z][A-Z]\d)(?:{'|'.join(_IBANS)})", _iban),
     "ipv4": (r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ipv4),
+    "ipv6": (r"[23][\dA-Fa-f]{3}(?:::?[\dA-Fa-f]{1,4}){2,7}", _ipv6),
     "card": (r"(?<!\d\.)\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     "ssn": (r"\d{3}-\d\d-\d{4}", _ssn),
-    "date": (r"\d{4}(?:-\d\d-|/\d\d/)\d\d|\d\d(?:-\d\d-|/\d\d/|\.\d\d\.)\d{4}", _date),
+    "date": ("|".join(_DATES), _date),
     "phone": (
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:(?:[ .-]| ?\(|\) ?)?\d){7,14}",
         _phone,
@@ -158,7 +222,11 @@ def pseudonymise(
 
 
 def restore(documents: DataFrame, key: bytes, kinds: Collection[str] = tuple(KINDS)) -> DataFrame:
-    """Undo ``pseudonymise`` with the same key and kinds."""
+    """Undo ``pseudonymise`` with the same key and kinds.
+
+    A pseudonym does not record every detail of spelling: an IPv6 address comes back in its shortest form,
+    and a date may gain or lose a leading zero unless it was all digits with two for the day and month.
+    """
     return _permute_values(documents, Feistel(key, inverse=True), kinds)
 
 
@@ -187,14 +255,15 @@ def _permute_values(
 
 
 def _rewrite(text: str | None, pattern: re.Pattern, cipher: Feistel) -> tuple[str | None, list]:
-    counts = Counter()
-
-    def pseudonym(match: re.Match) -> str:
+    """The text with its valid values permuted, or None if it has none, and their counts by kind."""
+    counts, parts, done, position = Counter(), [], 0, 0
+    while match := pattern.search(text or "", position):
         _, permute = KINDS[match.lastgroup]
         if (image := permute(match[0], cipher)) is None:
-            return match[0]
+            # What only looks like a value may overlap a real one, as a booking code before a card does.
+            position = match.start() + 1
+            continue
         counts[match.lastgroup] += 1
-        return image
-
-    changed = pattern.sub(pseudonym, text or "")
-    return changed if counts else None, sorted(counts.items())
+        parts += text[done : match.start()], image
+        done = position = match.end()
+    return "".join([*parts, text[done:]]) if counts else None, sorted(counts.items())

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, timedelta
+from ipaddress import IPv6Address
 
 import pytest
 
@@ -83,6 +84,37 @@ def test_odd_rows_pass_through_and_only_the_key_restores_the_rest(spark):
     assert rows_of(restore(replaced, KEY)) == rows_of(documents) != rows_of(restore(replaced, b"another key"))
 
 
+def test_neighbouring_codes_and_amounts_hide_no_value(spark):
+    cases = [
+        ("", "BE68 5390 0754 7034", " 100 EUR"),
+        ("", "ES91 2100 0418 4502 0005 1332", " SWIFT"),
+        ("", "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "."),
+        ("booking AB12 ", "4111 1111 1111 1111", ""),
+    ]
+    texts = [written for case in cases for written in (case[1], "".join(case))]
+    documents = table(spark, enumerate(texts))
+    replaced = pseudonymise(documents, KEY)
+    images = [image for _, image in rows_of(replaced, "doc_id", "text")]
+    for (before, value, after), alone, within in zip(cases, images[::2], images[1::2]):
+        assert alone != value and shape(alone) == shape(value) and within == before + alone + after
+    assert rows_of(restore(replaced, KEY)) == rows_of(documents)
+
+
+def test_other_spellings_of_a_date_or_address_get_the_same_pseudonym(spark):
+    dates = ["1984-04-03", "3/4/1984", "3.4.1984", "3 April 1984", "April 3, 1984"]
+    addresses = ["2001:db8::8a2e:370:7334", "2001:0DB8:0:0:0:8A2E:0370:7334"]
+    clean = ["31 April 1984", "May 1984", "10.0.1.1984", "2024:10:30", "abc::def"]
+    replaced = pseudonymise(table(spark, enumerate(dates + addresses + clean)), KEY)
+    images = [image for _, image in rows_of(replaced, "doc_id", "text")]
+    day = date.fromisoformat(images[0])
+    numeric = [mark.join(map(str, (day.day, day.month, day.year))) for mark in "/."]
+    assert images[1:5] == [*numeric, f"{day.day} {day:%B %Y}", f"{day:%B} {day.day}, {day.year}"] != dates[1:]
+    assert IPv6Address(images[5]) == IPv6Address(images[6]) != IPv6Address(addresses[0])
+    assert images[7:] == clean
+    restored = [value for _, value in rows_of(restore(replaced, KEY), "doc_id", "text")]
+    assert restored[1] in ("3/4/1984", "03/04/1984") and restored[3:7] == dates[3:] + addresses[:1] * 2
+
+
 def test_only_the_chosen_kinds_are_replaced(spark, images):
     documents = table(spark, [(1, "1984-02-29T10:00 from 192.0.2.17")])
     replaced = pseudonymise(documents, KEY, ["date"])
