@@ -10,6 +10,7 @@ from stayweave.llm.corpus import stored
 from stayweave.llm.isolation_forest import IsolationForest
 from stayweave.llm.positive_unlabelled import LogisticModel, fit_positive_unlabelled
 from stayweave.llm.rule_statistics import RATIOS, ratios, rule_counts
+from stayweave.operators.joins import salted_join
 
 _ANOMALY_BINS = 1000
 
@@ -33,7 +34,7 @@ class QualityClassifier:
         """
         measured = documents.select("doc_id", ratios(rule_counts("text")).alias("ratios"))
         marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
-        rows = stored(measured.join(stored(marks), "doc_id", "left").drop("doc_id").fillna(False))
+        rows = stored(salted_join(measured, stored(marks), ["doc_id"], "left").drop("doc_id").fillna(False))
         each = [F.col("ratios")[index] for index in range(len(RATIOS))]
         centres, scales = rows.agg(
             F.array(*(F.coalesce(F.avg(ratio), F.lit(0.0)) for ratio in each)),
@@ -76,7 +77,8 @@ def apply_quality_rules(
     verdicts = stored(labels.where("quality IN (0, 1)").select("doc_id", "quality").distinct())
     # The root of a share varies about equally by chance whether the share is small or large.
     point = F.transform(ratios(counts), lambda ratio: F.sqrt(ratio)).alias("point")
-    labelled = stored(rows.where("NOT base_failed").join(verdicts, "doc_id").select(point, "quality"))
+    labelled = salted_join(rows.where("NOT base_failed"), verdicts, ["doc_id"])
+    labelled = stored(labelled.select(point, "quality"))
     good = labelled.where("quality = 1").select("point")
     forest = IsolationForest.fit(good, len(RATIOS), n_trees, sample_size)
     threshold = _calibrated_threshold(labelled.withColumn("anomaly", forest.anomaly(F.col("point"))))
