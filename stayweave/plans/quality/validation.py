@@ -1,4 +1,8 @@
-"""Checking the tables that attach to listings before a refresh relies on them."""
+"""Checking the tables that attach to listings before a refresh relies on them.
+
+Each table is shuffled once, to find its repeats, and shrinks to totals per key. Only those meet the
+listings. A second scan picks the faulty rows, for which it needs no more than the orphaned keys.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,6 +15,7 @@ from stayweave.functions.scores import is_finite, is_valid_price
 from stayweave.operators.joins import salted_join, union_all
 from stayweave.sources.raw import Sources
 from stayweave.sources.schemas import AMENITY_FLAGS, LISTING_KEY
+from stayweave.sources.scratch import materialize_all
 from stayweave.sources.store import Layout, Store
 
 QUARANTINE = Layout("quarantine")
@@ -24,6 +29,14 @@ class _Check:
     listing_columns: Sequence[str]
     is_usable: Column
 
+    @property
+    def lacks_key(self) -> Column:
+        return ~_all_present(self.listing_columns)
+
+    @property
+    def is_unusable(self) -> Column:
+        return ~self.is_usable.eqNullSafe(True)
+
 
 def validate(sources: Sources, store: Store) -> DataFrame:
     """Count each table's rows, repeats and faults, and replace the quarantine with the faulty rows.
@@ -38,27 +51,39 @@ def validate(sources: Sources, store: Store) -> DataFrame:
         _Check("quality", ["hotel_id"], is_finite("cleanliness_score") & is_finite("meal_score")),
     ]
     sources.require("listings", *(check.table for check in checks))
-    faulty = union_all(_faulty_rows(check, sources) for check in checks)
-    faults = store[QUARANTINE].overwrite(faulty).read().groupBy("table_name").agg(
-        *(F.count_if(F.array_contains("reasons", reason)).alias(f"n_{reason}") for reason in _REASONS)
-    )
-    sizes = union_all(_rows_and_repeats(check.table, sources) for check in checks)
-    return sizes.join(faults, "table_name", "left").fillna(0).select(
-        "table_name", "n_rows", "n_null_key", "n_orphan", "n_repeated", "n_unusable"
-    )
+    totals = materialize_all(*(_totals_by_key(check, sources) for check in checks))
+    orphans = materialize_all(*(keys.where("orphan") for keys in totals))
+    tables = (sources.table(check.table) for check in checks)
+    store[QUARANTINE].overwrite(union_all(map(_faulty_rows, checks, tables, totals, orphans)))
+    return union_all(map(_summary, checks, totals))
 
 
 def _all_present(columns: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
-def _faulty_rows(check: _Check, sources: Sources) -> DataFrame:
-    rows, key = sources.table(check.table), check.listing_columns
-    listed = sources.listings.withColumnRenamed("id", "hotel_id").select(*key).distinct()
-    has_key = _all_present(key)
-    faults = (~has_key, has_key & F.isnull("listed"), ~check.is_usable.eqNullSafe(True))
+def _rows_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("count")))
+
+
+def _totals_by_key(check: _Check, sources: Sources) -> DataFrame:
+    """Each key's ``count`` of rows, its repeated and unusable ones, and whether it is an ``orphan``."""
+    rows, key = sources.table(check.table), list(check.listing_columns)
+    totals = rows.groupBy(rows.columns).count().groupBy(key).agg(
+        F.sum("count").alias("count"),
+        F.sum(F.col("count") - 1).alias("n_repeated"),
+        _rows_where(check.is_unusable).alias("n_unusable"),
+    )
+    listed = sources.listings.withColumnRenamed("id", "hotel_id").select(*key, F.lit(True).alias("listed"))
+    marked = totals.join(listed.distinct(), key, "left")
+    return marked.withColumn("orphan", ~check.lacks_key & F.isnull("listed")).drop("listed")
+
+
+def _faulty_rows(check: _Check, rows: DataFrame, totals: DataFrame, orphans: DataFrame) -> DataFrame:
+    key = check.listing_columns
+    faults = (check.lacks_key, F.isnotnull("orphan"), check.is_unusable)
     return (
-        salted_join(rows, listed.withColumn("listed", F.lit(True)), key, "left")
+        salted_join(rows, orphans.select(*key, "orphan"), key, "left", counts=totals)
         .where(F.greatest(*faults))
         .select(
             F.lit(check.table).alias("table_name"),
@@ -68,9 +93,13 @@ def _faulty_rows(check: _Check, sources: Sources) -> DataFrame:
     )
 
 
-def _rows_and_repeats(table: str, sources: Sources) -> DataFrame:
-    rows = sources.table(table)
-    copies = rows.groupBy(rows.columns).count()
-    return copies.selectExpr(
-        f"'{table}' AS table_name", "sum(count) AS n_rows", "sum(count - 1) AS n_repeated"
-    )
+def _summary(check: _Check, totals: DataFrame) -> DataFrame:
+    counts = {
+        "n_rows": F.sum("count"),
+        "n_null_key": _rows_where(check.lacks_key),
+        "n_orphan": _rows_where(F.col("orphan")),
+        "n_repeated": F.sum("n_repeated"),
+        "n_unusable": F.sum("n_unusable"),
+    }
+    filled = (F.zeroifnull(count).alias(name) for name, count in counts.items())
+    return totals.select(F.lit(check.table).alias("table_name"), *filled)

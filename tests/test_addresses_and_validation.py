@@ -6,7 +6,7 @@ from stayweave.plans.prepare.addresses import ADDRESS_PARTS, with_address_parts
 from stayweave.plans.prepare.queries import parse_address_parts
 from stayweave.plans.quality.validation import QUARANTINE, validate
 from tests import tables
-from tests.support import query, rows_of
+from tests.support import plan_of, query, recorded_writes, rows_of
 
 PARTS = {
     "Số 12/3B Ngõ 45 Đội Cấn, Phường Cống Vị, Ba Đình, Hà Nội, Việt Nam": (
@@ -50,3 +50,11 @@ def test_faulty_rows_reach_the_quarantine_with_all_their_reasons(make_sources, s
         ("urls", ["null_key"], urls[3]),
         *[("urls", ["orphan", "unusable"], urls[1])] * 2,
     ]
+
+
+def test_validation_scans_prices_twice_and_joins_listings_to_totals_only(example, store):
+    with recorded_writes() as written:
+        report = validate(example, store)
+    plans = [plan_of(frame).splitlines() for frame in (*written, report)]
+    assert sum("FileScan" in line and "final_amount_min" in line for plan in plans for line in plan) == 2
+    assert "listings.parquet" not in " ".join(written[-1].inputFiles() + report.inputFiles())
