@@ -13,7 +13,7 @@ from stayweave.operators.edit_join import edit_distance_join
 from stayweave.operators.joins import broadcast_if_small, salted_join
 from stayweave.operators.neighbours import nearest_neighbours
 from stayweave.operators.set_join import containment_join
-from stayweave.operators.top import count_and_top
+from stayweave.operators.top import count_and_top, top_rows
 from stayweave.plans.matching.names import is_served
 from stayweave.plans.prepare.enrich import province_names
 from stayweave.plans.prepare.locate import with_province
@@ -50,18 +50,27 @@ def facets(catalog: DataFrame) -> DataFrame:
 
 
 def hotels_by_name(catalog: DataFrame, sources: Sources) -> DataFrame:
-    """For each key that is no province, the five best hotels whose names hold all its words."""
+    """For each key that is no province, the five best hotels whose names hold all its words.
+
+    Hotels with the same words shrink to their count and their best five before they meet any key, so a
+    common name is one hit however many hotels bear it.
+    """
     typed = with_normalized_key(sources.requests.select("search_key").distinct())
     keys = _other_than_provinces(typed.select("normalized_key").distinct(), sources.provinces)
     keys = keys.withColumn("words", word_set("normalized_key"))
     hotels = materialize(
         searchable(catalog).select("id", "province", "rank", word_set("name").alias("tokens"))
     )
-    hits = containment_join(keys.selectExpr("words", "words AS tokens").distinct(), hotels)
-    best = count_and_top(hits, ["words"], [*best_value_first(), "province"], rules.PAGE_SIZE)
+    names = materialize(count_and_top(hotels, ["tokens"], [*best_value_first(), "province"], rules.PAGE_SIZE))
+    wanted = keys.selectExpr("words", "words AS tokens").distinct()
+    hits = materialize(containment_join(wanted, names.withColumnRenamed("count", "n_hotels")))
+    contenders = hits.select("words", F.explode("top").alias("hotel"))
+    firsts = top_rows(contenders, ["words"], ["hotel"], rules.PAGE_SIZE)
+    best = firsts.groupBy("words").agg(F.sort_array(F.collect_list("hotel")).alias("top"))
+    best = best.join(hits.groupBy("words").agg(F.sum("n_hotels").alias("n_hits")), "words")
     return (
         salted_join(keys, best, ["words"])
-        .selectExpr("normalized_key", "count AS n_hits", "posexplode(top) AS (index, hotel)")
+        .selectExpr("normalized_key", "n_hits", "posexplode(top) AS (index, hotel)")
         .selectExpr("normalized_key", "index + 1 AS position", "hotel.id", "hotel.province", "n_hits")
     )
 
