@@ -17,6 +17,8 @@ class Alignment(NamedTuple):
 
 def align(item: np.ndarray, passage: np.ndarray, min_score: int = 1) -> Alignment | None:
     """The best local alignment, the earliest and then shortest in a tie, if it reaches ``min_score``."""
+    if _score_ceiling(item, passage) < min_score:
+        return None
     score, item_stop, stop = _best_end(item, passage, min_score)
     if score < min_score:
         return None
@@ -24,6 +26,14 @@ def align(item: np.ndarray, passage: np.ndarray, min_score: int = 1) -> Alignmen
     return Alignment(score, stop - length, stop)
 
 
+def _score_ceiling(item: np.ndarray, passage: np.ndarray) -> int:
+    """What the best stretch would earn if the item's words matched in any order. No alignment earns more."""
+    ordered = np.sort(item)
+    in_item = ordered.searchsorted(passage, "right") > ordered.searchsorted(passage)
+    totals = np.cumulative_sum(np.where(in_item, MATCH, max(MISMATCH, GAP)), include_initial=True)
+    return int((totals - np.minimum.accumulate(totals)).max())
+
+
 def _best_end(item: np.ndarray, passage: np.ndarray, min_score: int) -> tuple[int, int, int]:
     """The best score and its cell. Keeps one row of the table, and gives up once it cannot succeed."""
     gaps = GAP * np.arange(len(passage) + 1)

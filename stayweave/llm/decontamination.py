@@ -1,8 +1,8 @@
 """Finding copies of benchmark items in training documents, even edited ones.
 
 Texts are compared as lower-case words without punctuation. An item's rare runs of three words are its
-seeds. The corpus is scanned twice and never shuffled: once to count the items' grams in it, and once to
-cut out the passages around seeds. Those are joined to the items by their seeds, and aligned with them.
+seeds. The corpus is scanned once, to cut out the passages around seeds. Only those are shuffled: they are
+joined to the items by their seeds, and aligned with them.
 """
 
 from dataclasses import dataclass
@@ -29,7 +29,6 @@ _SEPARATORS = WHITE_SPACE + punctuation.encode()
 _WIDE_SEPARATORS = "[\u00a0¡«·»¿\u2000-\u206f\u3000-\u3003\uff01\uff0c\uff1a\uff1b\uff1f]"
 
 _GRAMS = "array<struct<gram: bigint, position: int>>"
-_SIGHTINGS = "n_words bigint, hits array<struct<gram: bigint, alone: boolean>>"
 _PASSAGES = f"array<struct<first: int, words: array<bigint>, hits: {_GRAMS}>>"
 _ALIGNMENTS = "array<struct<score: int, start: int, stop: int>>"
 
@@ -45,13 +44,11 @@ class Matching:
     ``fewest_words`` equal words earn, and no more than ``enough_words`` do. So a very short item must
     appear whole, and a long quotation counts however long the item is.
 
-    A gram is a seed unless more than ``common_items`` items have it, or it occurs by chance more than
-    ``common_rate`` times per word of the corpus. Hits close to another one are not put down to chance, so
-    an item is found even if it has leaked everywhere. The rarest quarter of an item's grams always seed.
+    A gram is a seed unless more than ``common_items`` items have it, however often the corpus has it.
+    The rarest quarter of an item's grams always seed.
     """
 
     seed_words: int = 3
-    common_rate: float = 1e-7
     common_items: int = 8
     min_similarity: float = 0.5
     fewest_words: int = 8
@@ -91,8 +88,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
     """The ``leaks`` of each distinct ``document`` that has any."""
     texts, items = identified(documents), _items(benchmark, matching)
     grams = stored(items.select("item", F.inline("grams")).withColumnRenamed("position", "offset"))
-    counts = _corpus_counts(texts, grams, matching)
-    seeds = stored(_seeds(grams, counts, matching))
+    seeds = stored(_seeds(grams, matching))
 
     reach = 2 * (items.agg(F.max(F.size("words"))).first()[0] or 0)
     wanted = BitFilter.of(seeds.select("gram"), _BITS_PER_GRAM)
@@ -100,7 +96,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
     passages = stored(texts.select("document", F.inline(over_texts(cut, _PASSAGES, "text"))))
     passage = ["document", "first"]
     hits = passages.select(*passage, F.inline("hits"))
-    seeded = tiled_join(hits, seeds, ["gram"], counts, seeds.groupBy("gram").count())
+    seeded = tiled_join(hits, seeds, ["gram"], hits.groupBy("gram").count(), seeds.groupBy("gram").count())
     origins = F.sort_array(F.collect_set(F.col("position") - F.col("offset"))).alias("origins")
     pairs = salted_join(stored(seeded.groupBy(*passage, "item").agg(origins)), items.drop("grams"), ["item"])
     candidates = F.collect_list(F.struct("item", "item_id", "words", "origins")).alias("candidates")
@@ -126,28 +122,10 @@ def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     return stored(items.withColumn("item", F.monotonically_increasing_id()))
 
 
-def _corpus_counts(texts: DataFrame, grams: DataFrame, matching: Matching) -> DataFrame:
-    """Each gram's ``count`` of hits and ``n_alone``; ``n_words`` adds up to the size of the corpus."""
-    wanted = BitFilter.of(grams.select("gram"), _BITS_PER_GRAM)
-    sight = partial(_sightings, length=matching.seed_words, grams=wanted)
-    seen = texts.select(over_texts(sight, _SIGHTINGS, "text").alias("seen"))
-    hits = seen.select("seen.n_words", F.posexplode_outer("seen.hits").alias("number", "hit"))
-    counts = hits.groupBy("hit.gram").agg(
-        F.count("hit").alias("count"),
-        F.count_if("hit.alone").alias("n_alone"),
-        F.expr("sum(if(number > 0, 0, n_words)) AS n_words"),
-    )
-    return stored(counts)
-
-
-def _seeds(grams: DataFrame, counts: DataFrame, matching: Matching) -> DataFrame:
+def _seeds(grams: DataFrame, matching: Matching) -> DataFrame:
     """The rare ones of the items' ``grams``."""
-    n_words = counts.agg(F.sum("n_words")).first()[0] or 1
-    holders = grams.groupBy("gram").agg(F.count_distinct("item").alias("n_items"))
-    # One lone hit may be the very leak that is sought, so it is no sign that a gram is common.
-    by_chance = (F.col("n_alone") - 1) / (matching.common_rate * n_words)
-    commonness = F.greatest(by_chance, F.col("n_items") / matching.common_items).alias("commonness")
-    ratings = stored(holders.join(counts, "gram", "left").select("gram", commonness))
+    commonness = (F.count_distinct("item") / matching.common_items).alias("commonness")
+    ratings = stored(grams.groupBy("gram").agg(commonness))
     rated = salted_join(grams, ratings, ["gram"])
     quartiles = rated.groupBy("item").agg(F.percentile("commonness", 0.25).alias("quartile"))
     return rated.join(quartiles, "item").where("commonness <= greatest(quartile, 1)").select(grams.columns)
@@ -176,14 +154,6 @@ def _words_and_grams(texts: pa.Array, length: int) -> pa.StructArray:
     )
 
 
-def _sightings(texts: pa.Array, length: int, grams: BitFilter) -> pa.StructArray:
-    words = _plain_words(texts)
-    owners, firsts, found = _grams(words, length, grams)
-    apart = np.diff(firsts, prepend=-np.inf, append=np.inf) > 2 * length
-    alone = apart[:-1] & apart[1:]
-    return structs(n_words=words.counts, hits=lists(structs(gram=found, alone=alone), owners, len(texts)))
-
-
 def _passages(texts: pa.Array, length: int, seeds: BitFilter, reach: int) -> pa.ListArray:
     """The stretches of words within ``reach`` of a seed, merged so that no word is in two of them."""
     words = _plain_words(texts)

@@ -1,6 +1,7 @@
 """Edited copies of made-up benchmark items, against aligning every document with every item."""
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -58,6 +59,18 @@ def test_edited_and_mass_copied_items_are_found_and_stock_phrases_are_not(spark)
     assert [len(leaks[doc_id]) for doc_id in (1, 2, 3, 4, 5, 7, 8, 40)] == [1, 1, 1, 1, 0, 0, 0, 1]
 
 
+@pytest.mark.parametrize("n_copies", [1, 2, 1000])
+def test_a_copy_with_one_lone_seed_is_found_however_often_it_occurs(spark, n_copies):
+    # The item and its edited copies are made up for this test. Only their first three words are a seed.
+    item = prose(1, 38)
+    copy = edited(item, range(3, 38, 3))
+    texts = [text(prose(100 + n, 9), copy, prose(5000 + n, 9)) for n in range(n_copies)]
+    documents = table(spark, enumerate([*texts, text(prose(2, 9), item[:3], prose(3, 40))]))
+    leaks = dict(rows_of(find_leaks(documents, table(spark, [(7, text(item))], ITEMS))))
+    assert leaks.pop(n_copies) == []
+    assert [[leak[:2] for leak in found] for found in leaks.values()] == [[(7, 40)]] * n_copies
+
+
 def test_odd_rows_on_both_sides_and_any_case_or_punctuation(spark, as_if_huge):
     item, unnamed = prose(1, 20), prose(2, 20)
     items = [(1, text(item)), (1, text(item)), (2, None), (3, ""), (4, "too short"), (None, text(unnamed))]
