@@ -1,6 +1,6 @@
 """Finding copies of benchmark items in training documents, even edited ones.
 
-Texts are compared as lower-case words without punctuation. An item's rare runs of three words are its
+Texts are compared as lower-case words without punctuation. All of an item's runs of three words are its
 seeds. The corpus is scanned once, to cut out the passages around seeds. Only those are shuffled: they are
 joined to the items by their seeds, and aligned with them.
 """
@@ -44,12 +44,11 @@ class Matching:
     ``fewest_words`` equal words earn, and no more than ``enough_words`` do. So a very short item must
     appear whole, and a long quotation counts however long the item is.
 
-    A gram is a seed unless more than ``common_items`` items have it, however often the corpus has it.
-    The rarest quarter of an item's grams always seed.
+    Every run of ``seed_words`` words is a seed, however many items or documents have it: frequency cannot
+    tell a stock phrase from a shared or much copied passage, so only the alignment decides.
     """
 
     seed_words: int = 3
-    common_items: int = 8
     min_similarity: float = 0.5
     fewest_words: int = 8
     enough_words: int = 13
@@ -87,8 +86,7 @@ def drop_contaminated(
 def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The ``leaks`` of each distinct ``document`` that has any."""
     texts, items = identified(documents), _items(benchmark, matching)
-    grams = stored(items.select("item", F.inline("grams")).withColumnRenamed("position", "offset"))
-    seeds = stored(_seeds(grams, matching))
+    seeds = stored(items.select("item", F.inline("grams")).withColumnRenamed("position", "offset"))
 
     reach = 2 * (items.agg(F.max(F.size("words"))).first()[0] or 0)
     wanted = BitFilter.of(seeds.select("gram"), _BITS_PER_GRAM)
@@ -122,15 +120,6 @@ def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     return stored(items.withColumn("item", F.monotonically_increasing_id()))
 
 
-def _seeds(grams: DataFrame, matching: Matching) -> DataFrame:
-    """The rare ones of the items' ``grams``."""
-    commonness = (F.count_distinct("item") / matching.common_items).alias("commonness")
-    ratings = stored(grams.groupBy("gram").agg(commonness))
-    rated = salted_join(grams, ratings, ["gram"])
-    quartiles = rated.groupBy("item").agg(F.percentile("commonness", 0.25).alias("quartile"))
-    return rated.join(quartiles, "item").where("commonness <= greatest(quartile, 1)").select(grams.columns)
-
-
 def _plain_words(texts: pa.Array) -> Words:
     return Words(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATORS, " "), _SEPARATORS)
 

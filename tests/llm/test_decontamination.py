@@ -71,6 +71,20 @@ def test_a_copy_with_one_lone_seed_is_found_however_often_it_occurs(spark, n_cop
     assert [[leak[:2] for leak in found] for found in leaks.values()] == [[(7, 40)]] * n_copies
 
 
+@pytest.mark.parametrize("n_items", [8, 9, 100])
+def test_a_passage_is_found_however_many_items_share_it(spark, as_if_huge, n_items):
+    # The items and the whole, edited and partial quotations are made up for this test.
+    shared = prose(1, 30)
+    items = [shared + prose(100 + n, 15) for n in range(n_items)]
+    quotations = [shared, edited(shared, range(3, 30, 3)), shared[:12]] * 3
+    texts = [prose(10 + n, 9) + words + prose(30 + n, 9) for n, words in enumerate(quotations)]
+    benchmark = table(spark, enumerate(map(text, items)), ITEMS)
+    leaks = dict(rows_of(find_leaks(table(spark, enumerate(map(text, texts))), benchmark)))
+    assert [len(leaks[doc_id]) for doc_id in range(9)] == [n_items, n_items, 0] * 3
+    for doc_id, words in enumerate(texts):
+        assert all(score == full_table_score(items[n], words) for n, score, *_ in leaks[doc_id])
+
+
 def test_odd_rows_on_both_sides_and_any_case_or_punctuation(spark, as_if_huge):
     item, unnamed = prose(1, 20), prose(2, 20)
     items = [(1, text(item)), (1, text(item)), (2, None), (3, ""), (4, "too short"), (None, text(unnamed))]
