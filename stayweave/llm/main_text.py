@@ -6,7 +6,7 @@ The least density on its path from the body is the threshold for further parts o
 and Liao, "DOM based content extraction via text density", SIGIR 2011).
 
 Density cannot tell an article from a long notice or comment, so what the markup itself declares to be
-such is removed first, and a declared article bounds the search.
+such is removed first. All remaining nodes compete, and a peak within a declared article widens to it.
 """
 
 import re
@@ -67,7 +67,7 @@ def main_text(html: str) -> str:
         if not node.text or len(node.parent.children) > 1:
             sums[node.parent] += densities[node]
 
-    peak = max(_within(nodes, "article") or _within(nodes, "main") or nodes, key=sums.__getitem__)
+    peak = max(nodes, key=sums.__getitem__)
     threshold = min(densities[node] for node in _path_to_body(peak))
     parts = {_whole_text_around(peak)}
     for node in _walk(body, lambda node: densities[node] >= threshold):
@@ -96,7 +96,7 @@ def composite_density(node: Node, body: Node) -> float:
 
 def _without_surroundings(nodes: list[Node]) -> list[Node]:
     """Remove the subtrees that declare themselves as something else than the article."""
-    in_article, in_main = (set(_within(nodes, tag, filled=False)) for tag in ("article", "main"))
+    in_article, in_main = (set(_within(nodes, tag)) for tag in ("article", "main"))
     holds = defaultdict(set)
     for node in reversed(nodes[1:]):
         if node in holds:
@@ -136,18 +136,26 @@ def _whole_text_around(node: Node) -> Node:
 def _without_replies(nodes: list[Node]) -> list[Node]:
     """Remove lists of like records, as unmarked comments are, beside a headline with its own text."""
     headline = next((node for node in nodes if node.tag == "h1" and not node.n_link_chars), None)
-    if not headline or sum(other.tag == "p" for other in headline.parent.children) < 2:
+    if not headline or not (story := _story_of(headline)):
         return nodes
 
     def is_no_list(node: Node) -> bool:
         records = Counter(_markup(child) for child in node.children if len(child.children) > 1)
         return node in article or max(records.values(), default=0) < 2
 
-    article = {*_path_to_body(headline), *_walk(headline.parent, lambda _: True)}
-    article.update(_within(nodes, "article", filled=False))
+    article = {*_path_to_body(headline), *_walk(story, lambda _: True)}
+    article.update(_within(nodes, "article"))
     return _pruned(nodes[0], is_no_list)
 
 
+def _story_of(headline: Node) -> Node | None:
+    """The headline's parent, or else the article or main part around it, if it has several paragraphs."""
+    if sum(other.tag == "p" for other in headline.parent.children) > 1:
+        return headline.parent
+    around = next((above for above in _path_to_body(headline) if above.tag in ("article", "main")), None)
+    return around if around and sum(node.tag == "p" for node in _walk(around, lambda _: True)) > 1 else None
+
+
 def _pruned(body: Node, stays: Callable[[Node], bool]) -> list[Node]:
     """The nodes that remain when the subtrees that do not stay are taken out of the tree."""
     remaining = list(_walk(body, stays))
@@ -163,11 +171,11 @@ def _markup(node: Node) -> tuple:
     return node.tag, node.names
 
 
-def _within(nodes: list[Node], tag: str, filled: bool = True) -> list[Node]:
-    """The elements with this tag, by default only those with plain text, and all within them."""
+def _within(nodes: list[Node], tag: str) -> list[Node]:
+    """The elements with this tag, and all within them."""
     inside = {}
     for node in nodes:
-        if node.parent in inside or node.tag == tag and (not filled or node.n_chars > node.n_link_chars):
+        if node.parent in inside or node.tag == tag:
             inside[node] = None
     return list(inside)
 

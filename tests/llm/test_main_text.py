@@ -28,6 +28,8 @@ LAYOUTS = [
     "<div>{menu}</div><div><div>{article}</div><div><h3>More</h3>{menu}</div></div><div>{notice}</div>",
     "<div class=x1>{menu}</div><div class=x2>{article}</div><div class=x3>{comments}</div>",
     "<div id=topnav>{notice}</div><article>{article}<article>{comments}</article></article>",
+    "<article><header>{title}</header>{opening}{ending}</article><div>{comments}</div>",
+    "<main><header>{title}</header>{opening}{ending}</main><div>{comments}</div>",
     "<div>{article}<div class=cookiebar>{notice}</div></div>",
     "<table><tr><td>{menu}<td>{article}<tr><td>{notice}</table>",
     "<form><div class='page has-sidebar'>{menu}<div>{article}</div></div></form>",
@@ -43,6 +45,12 @@ def test_the_whole_article_is_found_and_nothing_else(layout):
     assert main_text(layout.format(**PARTS)).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_a_denser_story_wins_over_a_teaser_whatever_its_tag(tag):
+    page = f"{PARTS['menu']}<div>{PARTS['article']}</div><{tag}><p>{PARTS['notice']}</p></{tag}>"
+    assert main_text(page).split("\n\n") == BLOCKS
+
+
 @pytest.mark.parametrize(
     "html, expected",
     [
