@@ -1,5 +1,6 @@
 """The models, judged on rows that they were not trained on."""
 
+import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayweave.functions.keys import name_key
+from stayweave.operators.best_pairs import best_pairs
 from stayweave.operators.top import top_rows
 from stayweave.plans.cutoffs import LAST_FORTNIGHT, LAST_WEEK
 from stayweave.plans.learning import listings, matcher, queries
@@ -19,7 +21,7 @@ from stayweave.plans.matching.queries import match_listings_to_masters
 from stayweave.sources.raw import Sources
 from stayweave.sources.schemas import LISTING_KEY
 from tests import tables
-from tests.support import assert_same_rows, query, rows_of
+from tests.support import assert_same_rows, query, recorded_writes, rows_of
 
 MODELS = [
     queries.learn_match_classifier,
@@ -216,6 +218,47 @@ def test_model_links_equal_scoring_all_pairs_at_any_crowd(spark, data_dir, tmp_p
         assert rows_of(matcher.accepted_links(*profiles, model, 3, crowd)) == expected
 
 
+def test_hotels_without_a_door_are_linked_without_storing_all_their_pairs(make_sources):
+    size, ward = 60, "Phường Sen, Hà Nội"
+    scores = [{"overall_score": 8 + n / 100} for n in range(size)]
+    sources = make_sources(
+        provinces=tables.PROVINCES,
+        masters=[tables.master(str(n), "Sen", 1, ward, **scores[n]) for n in range(size)],
+        listings=[tables.listing(str(n), (1, n), "Sen", f"{n} Mai, {ward}", **scores[n]) for n in range(size)],
+    )
+    profiles = matcher.hotel_profiles(sources)
+    model = matcher.train(matcher.labelled_pairs(sources.match_labels, *profiles), LAST_WEEK)
+    with recorded_writes() as written:
+        links = rows_of(matcher.accepted_links(*profiles, model, 3))
+    assert links == rows_of(links_by_scoring_all_pairs(*profiles, model)) and len(links) == 3 * size
+    assert max(rows.count() for rows in written) <= 4 * size
+
+
+@pytest.mark.parametrize("n_left, n_right, tile_rows", [(90, 200, 1000), (200, 90, 1000), (90, 90, 40)])
+def test_best_pairs_hold_the_best_partners_of_every_row(spark, n_left, n_right, tile_rows):
+    chance = random.Random(4)
+
+    def row(number):
+        words = chance.sample("abcdefgh", chance.randrange(5)) + [str(chance.randrange(150))] * (number % 2)
+        return 0, number, words if number % 9 else None, chance.random() if number % 7 else None
+
+    def score(one, other):
+        sets = [set(words or []) for words in (one[2], other[2])]
+        nearness = 0.5 if None in (one[3], other[3]) else np.exp(-abs(one[3] - other[3]))
+        return 2 * len(sets[0] & sets[1]) / max(1, *map(len, sets)) - nearness
+
+    left, right = ([row(number) for number in range(size)] for size in (n_left, n_right))
+    frames = (
+        spark.createDataFrame(rows, f"block bigint, {side}_id int, words array<string>, level double")
+        for side, rows in (("left", left), ("right", right))
+    )
+    found = rows_of(best_pairs(*frames, {"words": 2}, {"level": -1}, 0.3, 2, tile_rows))
+    assert len(found) == len(set(found)) and all(score(left[a], right[b]) > 0.299 for a, b in found)
+    for other in right:
+        best = sorted(left, key=lambda one: -score(one, other))[:2]
+        assert {(one[1], other[1]) for one in best if score(one, other) >= 0.3} <= set(found)
+
+
 def test_each_of_six_hundred_providers_gets_its_own_price_level(make_sources):
     keys = [(provider, number) for provider in range(600) for number in range(4)]
     sources = make_sources(
