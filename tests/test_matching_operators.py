@@ -14,7 +14,7 @@ from stayweave.operators.set_join import containment_join, jaccard_join
 from stayweave.plans.matching.choice import one_to_one_links
 from stayweave.sources.raw import Sources
 from stayweave.sources.scratch import materialize_all
-from tests.support import query, rows_of
+from tests.support import query, recorded_writes, rows_of
 
 
 def levenshtein(left, right):
@@ -62,6 +62,15 @@ def test_jaccard_join_finds_exactly_the_similar_pairs(spark, threshold, crowd):
     assert rows_of(jaccard_join(*frames, ["area"], threshold, crowd)) == similar
 
 
+def test_jaccard_join_does_not_multiply_the_sets_of_crowded_blocks(spark):
+    sets = random_sets(1)
+    frame = spark.createDataFrame(sets, "area int, text string, tokens array<string>")
+    with recorded_writes() as written:
+        similar = jaccard_join(frame, frame, ["area"], 0.6, crowd=1)
+    assert rows_of(similar.where("similarity = 1"), "left_text") == [(text,) for _, text, _ in sets if text]
+    assert max(rows.count() for rows in written) <= 2 * len(sets)
+
+
 @pytest.mark.parametrize("crowd", [1000, 1])
 def test_containment_join_finds_each_superset_once(spark, as_if_huge, crowd):
     wanted, held = [*random_sets(3), (0, "az", ["a", "z"])], random_sets(4)
