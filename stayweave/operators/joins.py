@@ -16,8 +16,13 @@ from stayweave.sources.scratch import materialize, materialize_all
 
 BROADCAST_BYTES_SETTING = "spark.stayweave.broadcastBytes"
 ROWS_PER_SALT_SETTING = "spark.stayweave.rowsPerSalt"
+BYTES_PER_TASK_SETTING = "spark.stayweave.bytesPerTask"
 
-_DEFAULTS = {BROADCAST_BYTES_SETTING: 10 * 2**20, ROWS_PER_SALT_SETTING: 10_000}
+_DEFAULTS = {
+    BROADCAST_BYTES_SETTING: 10 * 2**20,
+    ROWS_PER_SALT_SETTING: 10_000,
+    BYTES_PER_TASK_SETTING: 4 * 2**20,
+}
 
 # At most this many keys are salted. Any other key holds under a ten-thousandth of the rows.
 _MAX_HOT_KEYS = 10_000
@@ -37,6 +42,14 @@ def size_in_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def task_count(rows: DataFrame) -> int:
+    """Over how many tasks to deal ``rows`` so that a task's share does not grow with their files."""
+    spark, sizes = rows.sparkSession, _source_sizes(rows)
+    if _UNKNOWN_SIZE in sizes:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, sum(sizes) // _setting(rows, BYTES_PER_TASK_SETTING))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` are within the limit for a broadcast."""
     return size_in_bytes(rows) <= _setting(rows, BROADCAST_BYTES_SETTING)

@@ -1,7 +1,7 @@
 """Each listing's prices over time.
 
-Raw crawls are first reduced to one row per listing and night, inside each task. The windows that
-follow then see no more rows of a listing than the calendar has nights, however often it is crawled.
+Raw crawls are first reduced to one row per listing and night, in tasks of bounded size. The windows
+that follow then see no more rows of a listing than the calendar has nights, however often it is crawled.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stayweave import rules
 from stayweave.functions.keys import price_key
-from stayweave.operators.joins import salted_join
+from stayweave.operators.joins import salted_join, task_count
 from stayweave.operators.percentiles import exact_percentiles
 from stayweave.plans.prepare.enrich import valid_prices
 from stayweave.plans.prepare.locate import newest_first
@@ -28,10 +28,23 @@ _SKETCH_BITS = 14
 
 
 def daily_prices(prices: DataFrame) -> DataFrame:
-    """Per listing and night the ``price`` crawled last, the lowest on a tie, and ``n_crawls``."""
-    latest = F.min(F.struct(newest_first(), "final_amount_min"))["final_amount_min"]
-    nights = valid_prices(prices).groupBy(LISTING_NIGHT)
-    return nights.agg(latest.alias("price"), F.count("*").alias("n_crawls"))
+    """Per listing and night the ``price`` crawled last, the lowest on a tie, and ``n_crawls``.
+
+    Choosing a crawl takes a sort, so the rows are dealt over more tasks as their files grow. A night is
+    first reduced per input partition, which spreads a much-crawled one. The result lies by listing, so
+    that a window or an aggregate per listing runs in the same tasks.
+    """
+    n_tasks = task_count(prices)
+    crawls = valid_prices(prices).withColumn("_part", F.spark_partition_id())
+    latest = F.min(F.struct(newest_first(), "final_amount_min"))
+    return (
+        crawls.repartition(n_tasks, *LISTING_NIGHT, "_part")
+        .groupBy(*LISTING_NIGHT, "_part")
+        .agg(latest.alias("latest"), F.count("*").alias("n_crawls"))
+        .repartition(n_tasks, *LISTING_KEY)
+        .groupBy(LISTING_NIGHT)
+        .agg(F.expr("min(latest).final_amount_min AS price"), F.expr("nvl(sum(n_crawls), 0) AS n_crawls"))
+    )
 
 
 def with_price_key(daily: DataFrame) -> DataFrame:
