@@ -36,3 +36,12 @@ def test_periods_take_more_tasks_as_the_prices_grow(prices):
         (date(2024, 3, 8), 801.0, 801 / 401, N_LISTINGS),
     ]
     assert largest_share_of_a_task(periods) < 0.08
+
+
+def test_the_calendar_takes_more_tasks_as_the_prices_grow(prices):
+    nights = daily.calendar(prices)
+    assert rows_of(nights.groupBy(F.day("price_date"), "price", "age_days", "mean_7d").count()) == [
+        *((4 + age, 401.0, age, 401.0, N_LISTINGS) for age in range(3)),
+        (8, 801.0, 0, 501.0, N_LISTINGS),
+    ]
+    assert largest_share_of_a_task(nights) < 0.08
