@@ -79,11 +79,13 @@ def salted_join(
     how: str = "inner",
     costly: bool = False,
     counts: DataFrame | None = None,
+    grouped: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join of ``rows`` with hot keys to a ``lookup`` without.
 
     Counting the keys reads ``rows`` a second time, so rows that are ``costly`` to compute are stored.
     A caller that already has the ``count`` of rows per key passes ``counts`` and saves that pass.
+    A lookup that has just been ``grouped`` by the key is not shuffled again unless a key is hot.
     """
     on = list(on)
     if is_small(rows):
@@ -91,7 +93,10 @@ def salted_join(
     if may_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
     rows = materialize(rows) if costly else rows
-    return shuffled_join(rows, lookup, on, rows.groupBy(on).count() if counts is None else counts, how)
+    counts = rows.groupBy(on).count() if counts is None else counts
+    if grouped and not _may_have_hot_keys(rows, on):
+        return rows.join(lookup.hint("merge"), on, how)
+    return shuffled_join(rows, lookup, on, counts, how)
 
 
 def shuffled_join(
@@ -146,6 +151,14 @@ def _deal_and_copy(
     )
 
 
+def _may_have_hot_keys(rows: DataFrame, on: Sequence[str]) -> bool:
+    """Count buckets of keys, which shuffles little: a key has no more rows than its bucket has."""
+    rows_per_salt = _setting(rows, ROWS_PER_SALT_SETTING)
+    n_buckets = 1 + 4 * rows.count() // rows_per_salt
+    buckets = rows.groupBy(F.pmod(F.xxhash64(*on), n_buckets)).count()
+    return not buckets.where(F.col("count") > rows_per_salt).isEmpty()
+
+
 def _hottest(counts: DataFrame) -> DataFrame:
     """The hashes of a bounded number of keys, each once, with the number of salts that they need."""
     rows_per_salt = _setting(counts, ROWS_PER_SALT_SETTING)

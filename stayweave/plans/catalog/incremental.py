@@ -5,23 +5,34 @@ reviews. Each can be combined with the same figure of a new batch, so no raw row
 only the hotels whose listings changed are rebuilt and written.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayweave.functions.keys import name_key
-from stayweave.operators.joins import union_all
+from stayweave.operators.joins import is_small, union_all
 from stayweave.plans.catalog.job import CATALOG, republish_groups
 from stayweave.plans.matching.names import NAME_GROUP
 from stayweave.plans.prepare import enrich
 from stayweave.plans.prepare.locate import latest_crawls, place_in_provinces
 from stayweave.plans.prepare.service import service_scores
-from stayweave.sources.raw import Sources
+from stayweave.sources.raw import CRAWLED_TABLES, Sources
 from stayweave.sources.schemas import LISTING_KEY
 from stayweave.sources.scratch import materialize, scratch_scope
 from stayweave.sources.store import Layout, Store
 
 LISTING_TOTALS = Layout("listing_totals", LISTING_KEY)
 
+# All that the catalogue takes from a crawl, in the order that decides between crawls of one instant.
+_CRAWL_COLUMNS = [*LISTING_KEY, "id", "name", "address", "crawled_at"]
+
+# All that a listing's offer takes from its totals.
+_OFFERED = [*NAME_GROUP, "province", "hotel_id", "final_amount_min", "review"]
+
+# From this share of the stored listings on, a batch is merged with all totals instead of patching them.
+_MOST_LISTINGS = 0.5
+
 
 def apply_batch(batch: Sources, store: Store, number: int) -> None:
     """Bring the catalogue up to date with one batch of listings, prices and reviews.
@@ -39,35 +50,64 @@ def apply_batch(batch: Sources, store: Store, number: int) -> None:
         return
     with scratch_scope(store.spark):
         stored = totals.read() if totals.exists() else None
-        updated = materialize(_updated_totals(batch, stored))
-        untouched = [] if stored is None else [stored.join(updated, LISTING_KEY, "anti")]
-        republish_groups(
-            store,
-            groups=updated.select(F.inline(F.array(F.struct(*NAME_GROUP), "former_group"))),
-            masters=batch.masters,
-            listings=enrich.finish_listings(union_all([updated, *untouched]), batch),
-            service=service_scores(batch),
-            kept_by="update",
-        )
-        totals.patch(updated.drop("former_group"), run=number)
-
-
-def _updated_totals(batch: Sources, stored: DataFrame | None) -> DataFrame:
-    """The totals of each listing key in the batch, with its name group now and before.
+        if stored is None or _touches_most(batch, stored):
+            with totals.overwriting(_updated_totals(batch, stored, whole=True), number) as updated:
+                _republish(batch, store, updated, updated)
+        else:
+            updated = materialize(_updated_totals(batch, stored, whole=False))
+            _republish(batch, store, updated, union_all([updated, stored.join(updated, LISTING_KEY, "anti")]))
+            totals.patch(union_all([updated, stored.limit(0)]).select(stored.columns), run=number)
+
+
+def _republish(batch: Sources, store: Store, updated: DataFrame, totals: DataFrame) -> None:
+    """Rebuild, from all ``totals``, the hotels in which an ``updated`` listing's offer has changed."""
+    republish_groups(
+        store,
+        groups=updated.where("changed").select(F.inline(F.array(F.struct(*NAME_GROUP), "former_group"))),
+        masters=batch.masters,
+        listings=enrich.zero_for_missing_numbers(totals),
+        service=service_scores(batch),
+        finish=partial(enrich.finish_listings, sources=batch),
+        kept_by="update",
+    )
 
+
+def _touches_most(batch: Sources, stored: DataFrame) -> bool:
+    """Whether picking the batch's listings out of large totals would move more than merging them all."""
+    if is_small(stored):
+        return False
+    keys = union_all(batch.table(name).select(LISTING_KEY) for name in CRAWLED_TABLES)
+    n_keys = keys.select(F.approx_count_distinct(F.xxhash64(*LISTING_KEY))).first()[0]
+    return n_keys >= _MOST_LISTINGS * stored.count()
+
+
+def _updated_totals(batch: Sources, stored: DataFrame | None, whole: bool) -> DataFrame:
+    """The totals of each listing key in the batch, and with ``whole`` of the other keys too.
+
+    They say whether the key's offer has ``changed``, and the ``former_group`` if it has left a name group.
     A key may have prices and reviews before its first crawl arrives, so it keeps them meanwhile.
     """
-    rows = union_all(
-        [batch.listings, enrich.lowest_prices(batch.prices), enrich.count_reviews(batch.reviews)]
-    ).withColumn("former_group", F.lit(None).cast("struct<province_id bigint, name_key string>"))
-    if stored is not None:
-        earlier = stored.join(rows.select(LISTING_KEY).distinct(), LISTING_KEY, "semi")
-        as_crawled = {"id": F.col("hotel_id"), "former_group": F.struct(*NAME_GROUP)}
-        rows = rows.union(earlier.withColumns(as_crawled).select(rows.columns))
+    crawls = batch.listings.select(_CRAWL_COLUMNS)
+    rows = union_all([crawls, enrich.lowest_prices(batch.prices), enrich.count_reviews(batch.reviews)])
+    if stored is None:
+        stored = _placed(rows, batch).limit(0)
+    elif not whole:
+        stored = stored.join(rows.select(LISTING_KEY).distinct(), LISTING_KEY, "semi")
+    as_crawled = stored.withColumns({"id": F.col("hotel_id"), "former": F.struct(*_OFFERED)})
     merged = latest_crawls(
-        rows,
+        union_all([rows, as_crawled.select(*rows.columns, "former")]),
         final_amount_min=F.min("final_amount_min"),
         review=F.sum("review"),
-        former_group=F.max("former_group"),
+        former=F.max("former"),
     )
-    return place_in_provinces(merged, batch).withColumn("name_key", name_key("name"))
+    former_group = F.struct(*(f"former.{name}" for name in NAME_GROUP))
+    return (
+        _placed(merged, batch)
+        .withColumn("changed", ~F.col("former").eqNullSafe(F.struct(*_OFFERED)))
+        .withColumn("former_group", F.nullif(former_group, F.struct(*NAME_GROUP)))
+        .drop("former")
+    )
+
+
+def _placed(crawls: DataFrame, batch: Sources) -> DataFrame:
+    return place_in_provinces(crawls, batch).withColumn("name_key", name_key("name"))

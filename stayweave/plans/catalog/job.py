@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stayweave.functions.formats import offer_as_map, offer_as_struct
 from stayweave.operators.joins import salted_join
-from stayweave.plans.catalog.offers import CATALOG_COLUMNS, catalog_from, catalog_masters, consolidate
+from stayweave.plans.catalog.offers import CATALOG_COLUMNS, Finish, catalog_from, catalog_masters, consolidate
 from stayweave.plans.matching.names import NAME_GROUP, keyed
 from stayweave.plans.prepare.job import (
     CLEAN_LISTINGS,
@@ -49,16 +49,18 @@ def republish_groups(
     masters: DataFrame,
     listings: DataFrame,
     service: DataFrame,
+    finish: Finish | None = None,
     **notes: object,
 ) -> DataFrame:
     """Rebuild only the hotels of some name groups, deleting those that have no offer left.
 
-    ``listings`` must hold all keyed clean listings of those groups. The rules are those with which the
-    catalogue was published. Returns the ids of the hotels.
+    ``listings`` must hold all keyed clean listings of those groups, but for what ``finish`` adds. The rules
+    are those with which the catalogue was published. Returns the ids of the hotels.
     """
     wanted, legacy = groups.select(NAME_GROUP).distinct(), has_legacy_rules(store)
-    affected = materialize(salted_join(catalog_masters(masters, legacy), wanted, NAME_GROUP, "semi"))
-    hotels = stored_form(consolidate(affected, listings, service, legacy))
+    matchable = catalog_masters(masters, legacy)
+    affected = materialize(salted_join(matchable, wanted, NAME_GROUP, "semi", grouped=True))
+    hotels = stored_form(consolidate(affected, listings, service, legacy, finish))
     store[CATALOG].noting(**notes).patch(hotels, retract=affected)
     return affected.select("id")
 

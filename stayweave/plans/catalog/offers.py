@@ -1,5 +1,7 @@
 """Consolidating scored listings and their masters into one catalogue row per hotel."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,8 @@ OFFER_INPUTS = [
     "review",
 ]
 
+Finish = Callable[[DataFrame], DataFrame]
+
 
 def catalog_masters(masters: DataFrame, legacy: bool = False) -> DataFrame:
     """The masters that can be matched, with the columns that the catalogue takes from them."""
@@ -66,18 +70,27 @@ def offer_summaries(offers: DataFrame, legacy: bool = False, by: list[str] = NAM
 
 
 def consolidate(
-    masters: DataFrame, listings: DataFrame, service: DataFrame, legacy: bool = False
+    masters: DataFrame,
+    listings: DataFrame,
+    service: DataFrame,
+    legacy: bool = False,
+    finish: Finish | None = None,
 ) -> DataFrame:
     """Every linked master with the summary of its offers, which gives it all ``CATALOG_COLUMNS``.
 
     ``masters`` come from ``catalog_masters`` and ``listings`` are clean and keyed. Those without a
     master are dropped before any list is built, and a list is built once per name group, so nothing
     is gathered that is not one cell of the result.
+
+    The listings may leave their link and provider to ``finish``, which adds them last, so that the
+    joins before need not carry them.
     """
     groups = masters.select(NAME_GROUP).distinct()
-    linked = salted_join(listings.select(OFFER_INPUTS), groups, NAME_GROUP, "semi", costly=True)
-    summaries = offer_summaries(with_value_for_money(linked, service), legacy)
-    hotels = salted_join(zero_for_missing_numbers(masters), summaries, NAME_GROUP)
+    inputs = listings.select([name for name in OFFER_INPUTS if not (finish and name in ("url", "domain"))])
+    linked = salted_join(inputs, groups, NAME_GROUP, "semi", costly=finish is None, grouped=True)
+    offers = with_value_for_money(linked, service)
+    summaries = offer_summaries(finish(offers) if finish else offers, legacy)
+    hotels = salted_join(zero_for_missing_numbers(masters), summaries, NAME_GROUP, grouped=True)
     return hotels.withColumnRenamed("name_key", "name")
 
 

@@ -52,7 +52,8 @@ def with_service(
     listings: DataFrame, service: DataFrame, columns: Sequence[str] = ("scoreservice",)
 ) -> DataFrame:
     """Add columns of the service scores by hotel id, which any number of listings may share."""
-    return salted_join(listings, service.select("hotel_id", *columns), ["hotel_id"], "left", costly=True)
+    scored = service.select("hotel_id", *columns)
+    return salted_join(listings, scored, ["hotel_id"], "left", costly=True, grouped=True)
 
 
 def with_value_for_money(listings: DataFrame, service: DataFrame) -> DataFrame:

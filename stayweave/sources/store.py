@@ -7,7 +7,8 @@ Each table is meant to have one writer at a time.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from uuid import uuid4
@@ -105,10 +106,17 @@ class Table:
     def overwrite(self, rows: DataFrame, run: int | None = None) -> "Table":
         """Make ``rows`` the whole table."""
         if not self.holds(run):
-            base, folders = self._latest(), [self.write_folder(rows)]
-            self._commit(replace(base, schema=rows.schema.jsonValue(), folders=folders, patches=()), run)
+            self._commit(self._written_whole(rows), run)
         return self
 
+    @contextmanager
+    def overwriting(self, rows: DataFrame, run: int | None = None) -> Iterator[DataFrame]:
+        """Write ``rows`` for a block to read, and make them the whole table once the block has succeeded."""
+        state = self._written_whole(rows)
+        yield self._rows(state)
+        if not self.holds(run):
+            self._commit(state, run)
+
     def append(self, rows: DataFrame, run: int | None = None) -> "Table":
         """Add rows whose keys are known to be new."""
         base = self._latest()
@@ -160,6 +168,10 @@ class Table:
         self._writer(rows).options(**layout.options).save((self._data / name).uri, layout.file_format)
         return name
 
+    def _written_whole(self, rows: DataFrame) -> Commit:
+        base, folders = self._latest(), [self.write_folder(rows)]
+        return replace(base, schema=rows.schema.jsonValue(), folders=folders, patches=())
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         partition = self.layout.partition_by
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
@@ -190,11 +202,12 @@ class Table:
         key = list(self.layout.key)
         extended = StructType(list(schema)).add("_live", "boolean").add("_patch", "integer")
         paths = [(self._data / name).uri for name in patches]
-        changes = self.spark.read.schema(extended).parquet(*paths)
+        last = self.spark.read.schema(extended).parquet(paths[-1])
         if len(patches) == 1:
-            return changes
-        newest = changes.groupBy(key).agg(F.max("_patch").alias("_patch"))
-        return changes.join(newest, [*key, "_patch"], "semi")
+            return last
+        earlier = self.spark.read.schema(extended).parquet(*paths[:-1])
+        newest = earlier.union(last).groupBy(key).agg(F.max("_patch").alias("_patch"))
+        return last.unionByName(earlier.join(newest, [*key, "_patch"], "semi"))
 
     def _read_folders(self, names: Sequence[str], schema: StructType) -> DataFrame:
         layout = self.layout

@@ -135,6 +135,23 @@ def test_batches_insert_update_and_delete_hotels_exactly_once(changing, store, m
         assert offers() == [("far", ["500"], 3), ("mai", ["700"], 0)]
 
 
+def test_a_batch_writes_large_totals_once_and_only_the_hotels_that_changed(make_sources, store, as_if_huge):
+    names = ["sen", "mai", "lan"]
+    sources = make_sources(
+        provinces=tables.PROVINCES,
+        masters=[master(name, name) for name in names],
+        listings=[listing(str(n), (1, n), name, crawled_at=at(5)) for n, name in enumerate(names)],
+        prices=[price((1, n), 500.0, at(5)) for n in range(3)]
+        + [price((1, n), 400.0 + 100 * n, at(15)) for n in range(3)],
+    )
+    apply_batch(sources.crawled(before=at(10)), store, 1)
+    with recorded_writes() as written:
+        apply_batch(sources.crawled(since=at(10)), store, 2)
+    assert sum("crawled_at" in rows.columns for rows in written) == 1
+    assert set(rows_of(store.spark.read.parquet(store[CATALOG].folders()[-1]), "id")) == {("sen",)}
+    assert rows_of(read_catalog(store), "id", "price") == [("lan", "500"), ("mai", "500"), ("sen", "400")]
+
+
 def test_retiring_deletes_vanished_listings_and_a_second_run_finds_none(changing, store):
     refresh(changing, store)
     report = retire_listings(store, changing.listings, unseen_since=at(20))
