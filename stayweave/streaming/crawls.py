@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -29,6 +29,10 @@ from stayweave.streaming.plumbing import handle_batches, overlapping, upsert_cha
 
 _CRAWL = [*LISTING_KEY, "crawled_at"]
 
+# The filter of crawled listings has so many sections, each for its own periods and of so many words.
+_SECTIONS = 16
+_WORDS = 2**15
+
 LATEST_PRICES = Layout("latest_prices", LISTING_KEY)
 REVIEW_COUNTS = Layout("review_counts", LISTING_KEY)
 LISTING_LINKS = Layout("listing_links", LISTING_KEY)
@@ -134,12 +138,34 @@ def first_prices(crawls: DataFrame, quotes: DataFrame, within: timedelta) -> Dat
     spans = crawls.groupBy(LISTING_KEY).agg(
         F.min("crawled_at").alias("earliest"), F.max(deadline).alias("latest")
     )
-    relevant = overlapping(quotes, LISTING_KEY, "priced_at", "priced_at", spans).select(quotes.columns)
+    near = _near_a_crawl(quotes, crawls, within)
+    relevant = overlapping(near, LISTING_KEY, "priced_at", "priced_at", spans).select(quotes.columns)
     following = asof_join(crawls, relevant, LISTING_KEY, "crawled_at", "priced_at", forward=True)
     in_time = F.col("priced_at") <= deadline
     return following.withColumns({name: F.when(in_time, F.col(name)) for name in ("priced_at", "price")})
 
 
+def _near_a_crawl(quotes: DataFrame, crawls: DataFrame, within: timedelta) -> DataFrame:
+    """Every quote in reach of one of the crawls, and some others, found without shuffling the quotes.
+
+    A crawl reaches into two periods of that length, and sets its listing's bit for each in a filter of
+    fixed size. Periods have their own sections, so the many recent crawls leave those of the past sparse.
+    """
+    length = max(within // timedelta(microseconds=1), 1)
+
+    def word_and_bit(period: Column) -> tuple[Column, Column]:
+        place = F.pmod(F.xxhash64(*(F.col(name).cast("bigint") for name in LISTING_KEY), period), 64 * _WORDS)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
+        return F.pmod(period, _SECTIONS) * _WORDS + F.shiftright(place, 6), bit
+
+    reached = crawls.selectExpr("*", "explode(array(0, 1)) AS step")
+    word, bit = word_and_bit(F.expr(f"unix_micros(crawled_at) div {length} + step"))
+    crawled = reached.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    word, bit = word_and_bit(F.expr(f"unix_micros(priced_at) div {length}"))
+    is_set = (F.col("word") == word) & (F.col("bits").bitwiseAND(bit) != 0)
+    return quotes.join(F.broadcast(crawled), is_set, "semi")
+
+
 def _improvable(answered: DataFrame, prices: DataFrame, within: timedelta) -> DataFrame:
     """The answered crawls for which one of the new prices might come first."""
     spans = prices.groupBy(LISTING_KEY).agg(

@@ -1,6 +1,7 @@
 """The streaming jobs batch by batch, with late rows and crashes. All rows are made up."""
 
 import json
+from datetime import timedelta
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stayweave.plans.catalog.job import refresh
+from stayweave.plans.pricing.daily import price_quotes
 from stayweave.session import configured
 from stayweave.sources.raw import Sources
 from stayweave.sources.store import Table
@@ -100,6 +102,19 @@ def test_first_prices_do_not_depend_on_which_stream_runs_ahead(feed, store):
     assert rows_of(table.read(), "crawled_at", "price") == [(at(10), 800.0), (at(20), None)]
 
 
+def test_prices_far_from_every_crawl_stay_out_of_the_join(make_sources, monkeypatch):
+    sources = make_sources(
+        listings=[listing("1", (1, 1), "Sen", crawled_at=at(day)) for day in (1, 26)],
+        prices=[price((1, n), 100.0 + day, at(day)) for n in range(10) for day in range(3, 31)],
+    )
+    joined, join = [], crawls.overlapping
+    monkeypatch.setattr(crawls, "overlapping", lambda rows, *rest: joined.append(rows) or join(rows, *rest))
+    asked = sources.listings.select("domain_id", "domain_hotel_id", "crawled_at")
+    answers = crawls.first_prices(asked, price_quotes(sources.prices), timedelta(hours=48))
+    assert rows_of(answers, "crawled_at", "price") == [(at(1), 103.0), (at(26), 126.0)]
+    assert len(rows_of(*joined)) <= 8
+
+
 def test_each_request_is_answered_exactly_once(feed, example, store):
     refresh(example, store)
     job = searches.keep_answering(feed.stream("requests"), store)
