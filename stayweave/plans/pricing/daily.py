@@ -4,7 +4,7 @@ Raw crawls are first reduced to one row per listing and night, in tasks of bound
 that follow then see no more rows of a listing than the calendar has nights, however often it is crawled.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayweave import rules
@@ -23,6 +23,9 @@ LISTING_NIGHT = [*LISTING_KEY, "price_date"]
 
 _WEEK_DAYS = 7
 
+# A default input partition of 128 MiB holds this many tasks' shares of 4 MiB.
+_SALTS_PER_PARTITION = 32
+
 # 2^14 registers estimate a distinct count to within about 0.8%.
 _SKETCH_BITS = 14
 
@@ -31,11 +34,13 @@ def daily_prices(prices: DataFrame) -> DataFrame:
     """Per listing and night the ``price`` crawled last, the lowest on a tie, and ``n_crawls``.
 
     Choosing a crawl takes a sort, so the rows are dealt over more tasks as their files grow. A night is
-    first reduced per input partition, which spreads a much-crawled one. The result lies by listing, so
-    that a window or an aggregate per listing runs in the same tasks.
+    first reduced in parts, by input partition and crawl time, which spreads a much-crawled one even if it
+    lies in one file. The result lies by listing, so that a window or an aggregate per listing runs in the
+    same tasks.
     """
     n_tasks = task_count(prices)
-    crawls = valid_prices(prices).withColumn("_part", F.spark_partition_id())
+    salt = F.pmod(F.xxhash64("crawled_at"), F.lit(_SALTS_PER_PARTITION))
+    crawls = valid_prices(prices).withColumn("_part", F.spark_partition_id() + salt)
     latest = F.min(F.struct(newest_first(), "final_amount_min"))
     return (
         crawls.repartition(n_tasks, *LISTING_NIGHT, "_part")
@@ -89,17 +94,26 @@ def constant_periods(daily: DataFrame) -> DataFrame:
 
 
 def calendar(prices: DataFrame) -> DataFrame:
-    """Daily prices, carried over gaps for one refresh interval, with their mean over a week."""
+    """Daily prices, carried over gaps for one refresh interval, with their mean over a week.
+
+    Each daily price takes the six before it along, which are all that its weeks can hold. The windows
+    thus use the order that the daily prices already have, and the carried nights are never sorted.
+    """
     last_night = valid_prices(prices).select(F.max("price_date")).scalar()
-    by_night = Window.partitionBy(LISTING_KEY).orderBy(F.unix_date("price_date"))
+    by_night = Window.partitionBy(LISTING_KEY).orderBy("price_date")
     holds_until = F.coalesce(F.date_sub(F.lead("price_date").over(by_night), 1), last_night)
     oldest = F.least(F.datediff(holds_until, "price_date"), F.lit(rules.REFRESH_INTERVAL.days))
+    earlier = {f"held_{back}": F.lag("held", back).over(by_night) for back in range(_WEEK_DAYS - 1, 0, -1)}
+    own_nights = F.array_repeat("price", F.least(F.col("age_days") + 1, F.lit(_WEEK_DAYS)))
+    mean = F.aggregate("week", F.lit(0.0), lambda total, price: total + price) / F.size("week")
     return (
         daily_prices(prices)
-        .withColumn("oldest", oldest)
-        .selectExpr("*", "explode(sequence(0, oldest)) AS age_days")
-        .selectExpr(*LISTING_KEY, "date_add(price_date, age_days) AS price_date", "price", "age_days")
-        .withColumn("mean_7d", F.avg("price").over(by_night.rangeBetween(1 - _WEEK_DAYS, 0)))
+        .withColumn("held", F.struct("price_date", "price", oldest.alias("oldest")))
+        .withColumns(earlier)
+        .selectExpr("*", "explode(sequence(0, held.oldest)) AS age_days")
+        .withColumn("price_date", F.date_add("price_date", "age_days"))
+        .withColumn("week", F.concat(*(_nights_in_week(F.col(name)) for name in earlier), own_nights))
+        .select(*LISTING_NIGHT, "price", "age_days", mean.alias("mean_7d"))
     )
 
 
@@ -141,3 +155,9 @@ def crawl_coverage(prices: DataFrame) -> DataFrame:
     return nights.withColumns(
         {"listings_1d": F.hll_sketch_estimate("sketch"), "listings_7d": F.hll_sketch_estimate(week)}
     ).drop("sketch")
+
+
+def _nights_in_week(held: Column) -> Column:
+    """An earlier price, once for each night that it held in the week up to ``price_date``."""
+    reach = F.datediff(held["price_date"], "price_date") + held["oldest"] + _WEEK_DAYS
+    return F.array_repeat(held["price"], F.least(F.zeroifnull(reach), held["oldest"] + 1))

@@ -1,6 +1,8 @@
 """Daily prices and their reports, when the crawls are many for one task."""
 
 from datetime import date
+from random import Random
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from stayweave.operators.joins import size_in_bytes
 from stayweave.plans.pricing import daily
 from stayweave.session import configured
-from tests.support import rows_of
+from tests.support import assert_rows, plan_of, rows_of
 from tests.tables import at, price
 
 N_LISTINGS = 400
@@ -29,6 +31,15 @@ def largest_share_of_a_task(rows):
     return max(counts) / sum(counts)
 
 
+def bytes_dealt_to_each_task(rows):
+    """Compute ``rows`` and list what every task reads, over a chain of shuffles."""
+    rows.collect()
+    stage, sizes = rows._jdf.queryExecution().executedPlan().executedPlan(), []
+    while (stage := stage.plan().collectLeaves().head()).nodeName() == "ShuffleQueryStage":
+        sizes += stage.mapStats().get().bytesByPartitionId()
+    return sizes
+
+
 def test_periods_take_more_tasks_as_the_prices_grow(prices):
     periods = daily.constant_periods(daily.daily_prices(prices))
     assert rows_of(periods.groupBy("first_date", "price", "change_ratio").count()) == [
@@ -45,3 +56,30 @@ def test_the_calendar_takes_more_tasks_as_the_prices_grow(prices):
         (8, 801.0, 0, 501.0, N_LISTINGS),
     ]
     assert largest_share_of_a_task(nights) < 0.08
+
+
+def test_a_much_crawled_night_of_one_file_is_sorted_by_many_tasks(spark, make_sources):
+    crawls = [price((1, 1), 100.0 + n, at(4, seconds=n // 2)) for n in range(20_000)]
+    table = make_sources(prices=crawls).prices
+    with configured(spark, {"spark.stayweave.bytesPerTask": str(size_in_bytes(table) // 40)}):
+        nights = daily.daily_prices(table)
+    sizes = bytes_dealt_to_each_task(nights)
+    assert rows_of(nights) == [(1, 1, date(2024, 3, 4), 20_098.0, 20_000)]
+    assert max(sizes) / sum(sizes) < 0.2
+
+
+def test_the_calendar_adds_no_sort_to_the_daily_prices(prices):
+    assert plan_of(daily.calendar(prices)).count("Sort [") == 2
+    assert plan_of(daily.daily_prices(prices)).count("Sort [") == 2
+
+
+def test_the_weekly_mean_counts_every_carried_night_once_whatever_the_gaps(make_sources):
+    random, days, crawls, expected = Random(0), range(1, 12), [], []
+    for listing in range(1, 2 ** len(days)):
+        observed = {day: random.uniform(1, 1000) for day in days if listing >> (day - 1) & 1}
+        crawls += [price((1, listing), amount, at(day)) for day, amount in observed.items()]
+        ages = {day: age for day in days for age in (2, 1, 0) if day - age in observed}
+        for day, age in ages.items():
+            week = [observed[night - ages[night]] for night in ages if day - 7 < night <= day]
+            expected.append((1, listing, date(2024, 3, day), observed[day - age], age, fmean(week)))
+    assert_rows(rows_of(daily.calendar(make_sources(prices=crawls).prices)), expected)
